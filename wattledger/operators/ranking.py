@@ -18,17 +18,17 @@ _BANDS_OVERALL = 2048
 _BANDS_PER_GROUP = 16
 
 
-def with_rank_offsets(
+def with_ranks(
     rows: DataFrame,
     value: str,
     by: Sequence[str] = (),
     ties: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """Add ``below``, how many rows of the group come earlier, and ``total``, the size of the group.
+    """Rank each group of ``by`` on the non-null ``value``, then on ``ties``, in ascending order.
 
-    Rows are ordered by ``value``, then ``ties``; together these must be unique and not null within
-    a group of ``by``. A row stands for ``weight`` rows, or for one.
+    Adds ``below`` (rows that come strictly earlier), ``tied`` (rows level with this one, itself
+    included) and ``total`` (rows in the group). A row counts as ``weight`` rows, or as one.
     """
     scale = _BANDS_PER_GROUP if by else _BANDS_OVERALL
     size = F.col(weight) if weight else F.lit(1)
@@ -44,33 +44,40 @@ def with_rank_offsets(
         F.sum("_size").over(all_bands).alias("total"),
     )
 
-    so_far = Window.partitionBy(*by, "_band").orderBy(value, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy(*by, "_band").orderBy(value, *ties)
+    tied = F.sum(size).over(order.rangeBetween(Window.currentRow, Window.currentRow))
     return (
         banded.join(offsets, [*by, "_band"], "left")
-        .withColumn("below", F.col("_offset") + F.sum(size).over(so_far) - size)
+        .withColumns({"below": F.col("_offset") + F.sum(size).over(order) - tied, "tied": tied})
         .drop("_band", "_offset")
     )
 
 
 def ranked_values(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct non-null value, with ``copies``, ``below`` and ``total``.
+    """One row per group and distinct non-null value, which holds the ranks ``below + 1`` to ``below + tied``.
 
-    The value holds the ascending ranks ``below + 1`` to ``below + copies``. Counting first means
-    that a value shared by most rows is still one row here.
+    Counting first means that a value shared by most rows is still one row to rank.
     """
-    counts = rows.where(all_present(value)).groupBy(*by, value).agg(F.count("*").alias("copies"))
-    return with_rank_offsets(counts, value, by, weight="copies")
+    counts = rows.where(all_present(*by, value)).groupBy(*by, value).agg(F.count("*").alias("_copies"))
+    return with_ranks(counts, value, by, weight="_copies").drop("_copies")
 
 
 def value_at_rank(value: str, rank: Column) -> Column:
-    """Aggregate over :func:`ranked_values`: the value at a 1-based ascending rank, null at rank 0."""
-    holds_rank = (F.col("below") < rank) & (rank <= F.col("below") + F.col("copies"))
+    """Aggregate over ranked rows: the value at a 1-based ascending rank, or null at rank 0."""
+    holds_rank = (F.col("below") < rank) & (rank <= F.col("below") + F.col("tied"))
     return F.min(F.when(holds_rank, F.col(value)))
 
 
-def mid_rank() -> Column:
-    """The mean of the ranks that a row of :func:`ranked_values` holds."""
-    return F.col("below") + (F.col("copies") + 1) / 2
+def median_value(value: str) -> Column:
+    """Aggregate over ranked rows: the middle value, or the mean of the middle two."""
+    middle = (F.col("total") + 1) / 2
+    return (value_at_rank(value, F.floor(middle)) + value_at_rank(value, F.ceil(middle))) / 2
+
+
+def with_centred_rank(rows: DataFrame, value: str, by: Sequence[str], weight: str, name: str) -> DataFrame:
+    """Add the rank of ``value`` less the group's mean rank; tied rows share the mean of their ranks."""
+    centred = F.col("below") + (F.col("tied") - F.col("total")) / 2
+    return with_ranks(rows, value, by, weight=weight).withColumn(name, centred).drop("below", "tied", "total")
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -34,9 +34,9 @@ def merge_spans(spans: DataFrame, by: Sequence[str], max_gap: int, measures: Mea
 
 
 def find_runs(
-    spans: DataFrame, by: Sequence[str], max_gap: int, block_length: int, measures: Measures
+    spans: DataFrame, by: Sequence[str], max_gap: int, block_length: int, measures: Measures, min_length: int = 1
 ) -> DataFrame:
-    """As :func:`merge_spans`, for any number of spans that do not overlap.
+    """The runs of at least ``min_length`` that any number of non-overlapping spans merge into.
 
     Spans are first merged within blocks of the axis. Only the pieces that reach the edge of their
     block, at most two of each, can go on into another, so only they meet in the group's own window.
@@ -45,14 +45,17 @@ def find_runs(
     pieces = merge_spans(blocked, [*by, "_block"], max_gap, measures)
     block_start = F.col("_block") * block_length
     enclosed = (F.col("start") - block_start >= max_gap) & (block_start + block_length - F.col("end") > max_gap)
-    regrouped = pieces.withColumn("_block", F.when(enclosed, F.col("_block")))
-    return merge_spans(regrouped, [*by, "_block"], max_gap, measures).drop("_block")
+    long_enough = F.col("end") - F.col("start") + 1 >= min_length
+    regrouped = pieces.where(long_enough | ~enclosed).withColumn("_block", F.when(enclosed, F.col("_block")))
+    return merge_spans(regrouped, [*by, "_block"], max_gap, measures).where(long_enough).drop("_block")
 
 
-def half_hour_runs(spans: DataFrame, by: Sequence[str], measures: Measures | None = None) -> DataFrame:
+def half_hour_runs(
+    spans: DataFrame, by: Sequence[str], measures: Measures | None = None, min_periods: int = 1
+) -> DataFrame:
     """Maximal runs of consecutive slots as ``start_at``, ``end_at``, ``periods`` and the measures."""
     measures = measures or {}
-    return find_runs(spans, by, 1, BLOCK_SLOTS, measures).select(
+    return find_runs(spans, by, 1, BLOCK_SLOTS, measures, min_periods).select(
         *by,
         slot_start("start").alias("start_at"),
         slot_start(F.col("end") + 1).alias("end_at"),

@@ -16,7 +16,7 @@ def price_duration(fact: DataFrame) -> DataFrame:
     Only distinct prices are ranked; each is then expanded to the run of ranks that its copies hold.
     """
     last_rank = F.col("total") - F.col("below")
-    first_rank = last_rank - F.col("copies") + 1
+    first_rank = last_rank - F.col("tied") + 1
     ranks = expand_range(ranked_values(fact, SBP), first_rank, last_rank, "rank_desc", spread=True)
     return ranks.select(F.col(SBP).alias("price"), "rank_desc")
 
