@@ -48,8 +48,15 @@ def on_clock(periods: DataFrame) -> DataFrame:
 
 
 def daily_price_curves(prices: DataFrame) -> DataFrame:
-    """The market-days whose periods 1..48 are all priced, with these prices in order as ``curve``."""
+    """The market-days whose periods 1..48 are all priced.
+
+    Gives these prices in order as ``curve``, with their ``mean`` and population standard ``deviation``.
+    """
     usual = priced_periods(prices).where(F.col("settlement_period").between(1, USUAL_DAY_PERIODS))
     points = F.sort_array(F.collect_list(F.struct("settlement_period", "sbp_gbp_mwh")))
-    days = usual.groupBy(*DAY).agg(points["sbp_gbp_mwh"].alias("curve"))
+    days = usual.groupBy(*DAY).agg(
+        points["sbp_gbp_mwh"].alias("curve"),
+        F.avg("sbp_gbp_mwh").alias("mean"),
+        F.stddev_pop("sbp_gbp_mwh").alias("deviation"),
+    )
     return days.where(F.size("curve") == USUAL_DAY_PERIODS)

@@ -10,6 +10,7 @@ BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
+DOUBLE_ARRAY = T.ArrayType(DOUBLE)
 INT = T.IntegerType()
 LONG = T.LongType()
 STRING = T.StringType()
