@@ -5,6 +5,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from wattledger.schemas import STORED_FEEDS
@@ -60,10 +61,34 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir, tolerance: float = 1e-9) -> None:
-    """Assert that ``frame`` has the column names, types and rows that ``sql`` gives over the folder."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir) -> int:
+    """Assert that ``frame`` has the names, types and rows that ``sql`` gives over the folder; return how many."""
     connection = connect(data_dir)
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
     columns = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     assert frame.dtypes == columns, f"got columns {frame.dtypes}, expected {columns}"
-    assert_same_rows(frame, connection.execute(sql).fetchall(), tolerance)
+    expected = connection.execute(sql).fetchall()
+    assert_same_rows(frame, expected)
+    return len(expected)
+
+
+def sql_rows(feeds, sql: str) -> list[tuple]:
+    """The rows of DuckDB SQL over a folder of feeds."""
+    return connect(feeds.folder).execute(sql).fetchall()
+
+
+def sql_frame(feeds, sql: str) -> pd.DataFrame:
+    """The same as a pandas frame."""
+    return connect(feeds.folder).execute(sql).df()
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run the frame, and return the physical plan that adaptive execution ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_in(table) -> dict[str, set[str]]:
+    """The data files of a warehouse table, by partition folder."""
+    folders = (folder for folder in Path(table.location.path).iterdir() if "=" in folder.name)
+    return {folder.name: {file.name for file in folder.glob("*.parquet")} for folder in folders}

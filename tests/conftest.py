@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_feeds
+from tests.rows import stored
 from wattledger.session import local_session
+from wattledger.sources.feeds import Feeds
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -15,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            # Hundreds of tiny queries spend their time compiling, so use only the quick compiler.
+            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Neither UTC nor London, so that any result that leans on the session's zone goes wrong.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -25,8 +30,30 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample(spark) -> Feeds:
+    """Realistic feeds of a dozen markets."""
+    return Feeds(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Feeds:
+    """Small feeds that are full of odd rows."""
+    return stored(spark, tmp_path_factory.mktemp("awkward"), **awkward_feeds())
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes Spark settings until the test ends."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -30,7 +30,9 @@ def fit_kmeans(days: DataFrame, vector: str, clusters: int, seed: int) -> KMeans
         return None
     laid_out = days.repartition(math.ceil(count / _DAYS_PER_TASK), *DAY).sortWithinPartitions(*DAY)
     with cached(laid_out.select(array_to_vector(vector).alias("features"))) as points:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster_id").fit(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, solver="row", predictionCol="cluster_id")
+        return kmeans.fit(points)
 
 
 def daily_shapes(prices: DataFrame) -> DataFrame:

@@ -25,19 +25,20 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _examples(conditions: DataFrame, cutoff: dt.date) -> DataFrame:
+def classifier_examples(conditions: DataFrame, cutoff: dt.date) -> DataFrame:
+    """The inputs and the label of every priced period. No price is among the inputs."""
     rows = with_market_means(conditions, cutoff, "wind_cover", "wind_pct", "demand_mw").where(all_present(SBP))
     return rows.select(*PERIOD, (F.col(SBP) < 0).cast("double").alias("label"), feature_vector(_features()))
 
 
-def train_classifier(conditions: DataFrame, cutoff: dt.date, path: str) -> None:
-    """Fit a logistic regression to the priced periods before the cutoff, and save it."""
+def train_classifier(examples: DataFrame, cutoff: dt.date, path: str) -> None:
+    """Fit a logistic regression to the examples before the cutoff, and save it."""
     estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
-    train(_examples(conditions, cutoff), cutoff, estimator, path, (0.0, 1.0), len(_features()))
+    train(examples, cutoff, estimator, path, (0.0, 1.0), len(_features()))
 
 
-def classify_periods(conditions: DataFrame, cutoff: dt.date, path: str) -> DataFrame:
+def classify_periods(examples: DataFrame, cutoff: dt.date, path: str) -> DataFrame:
     """For each priced period from the cutoff on: whether it was negative, and the model's ``probability``."""
-    return score(_examples(conditions, cutoff), cutoff, path).select(
+    return score(examples, cutoff, path).select(
         *PERIOD, (F.col("label") == 1).alias("is_negative"), vector_to_array("probability")[1].alias("probability")
     )

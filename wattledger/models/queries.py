@@ -29,9 +29,10 @@ def robust_wind_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_price_classifier(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Learn the chance of a negative price from wind, demand and calendar, and score later periods."""
-    conditions, path = materialise(_conditions(Feeds(spark, data_dir))), Scratch(spark).folder.path
-    negative_prices.train_classifier(conditions, cutoff, path)
-    return negative_prices.classify_periods(conditions, cutoff, path)
+    examples = negative_prices.classifier_examples(materialise(_conditions(Feeds(spark, data_dir))), cutoff)
+    path = Scratch(spark).folder.path
+    negative_prices.train_classifier(examples, cutoff, path)
+    return negative_prices.classify_periods(examples, cutoff, path)
 
 
 def price_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:

@@ -49,7 +49,7 @@ def with_ranks(
     return (
         banded.join(offsets, [*by, "_band"], "left")
         .withColumns({"below": F.col("_offset") + F.sum(size).over(order) - tied, "tied": tied})
-        .drop("_band", "_offset")
+        .select(*rows.columns, "below", "tied", "total")
     )
 
 

@@ -51,8 +51,9 @@ def best_schedule(periods: DataFrame, gain: Column, start_cost: float) -> DataFr
         return state(F.greatest(best["off"], best["on"]), on)
 
     def after_month(best: Column, month: Column) -> Column:
-        ends = ("off", "on")
-        return state(*(F.greatest(best["off"] + month["if_off"][end], best["on"] + month["if_on"][end]) for end in ends))
+        off = F.greatest(best["off"] + month["if_off"]["off"], best["on"] + month["if_on"]["off"])
+        on = F.greatest(best["off"] + month["if_off"]["on"], best["on"] + month["if_on"]["on"])
+        return state(off, on)
 
     impossible, nothing = F.lit(float("-inf")), F.lit(0.0)
     is_off, is_on = state(nothing, impossible), state(impossible, nothing)

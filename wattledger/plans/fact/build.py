@@ -12,7 +12,7 @@ from wattledger.operators.periods import keyed
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.schemas import FACT
 from wattledger.sources.feeds import Feeds
-from wattledger.sources.warehouse import FACT_POWER_MARKET, Warehouse
+from wattledger.sources.warehouse import FACT_INPUTS, FACT_POWER_MARKET, Warehouse
 
 
 def build_fact(
@@ -38,21 +38,23 @@ def rebuild_with_sql(
     commodities: DataFrame,
     warehouse: Warehouse,
     params: MarketParams = DEFAULTS,
+    catalog_name: str = FACT_POWER_MARKET.name,
 ) -> None:
-    """Drop and recreate the catalog table ``fact_power_market`` by running ``rebuild_fact.sql``.
+    """Drop and recreate the fact, as ``catalog_name`` in the current database, from ``rebuild_fact.sql``.
 
     The script is for teams that work in SQL. It differs from :func:`build_fact` in one way: price
     rows with a null date or period stay, so that the null checks have something to find.
     """
-    prices.createOrReplaceTempView("stg_system_prices")
-    readings.createOrReplaceTempView("stg_fuel_mix")
-    commodities.createOrReplaceTempView("dim_commodity_prices")
-    table = warehouse.table(FACT_POWER_MARKET)
+    spark, table = warehouse.spark, warehouse.table(FACT_POWER_MARKET)
+    for rows, spec in zip((prices, readings, commodities), FACT_INPUTS, strict=True):
+        rows.createOrReplaceTempView(spec.name)
     table.recover()
-    arguments = {**asdict(params), "location": table.location.path}
+    # Unqualified, the name could mean a temporary view.
+    qualified = f"`{spark.catalog.currentDatabase()}`.`{catalog_name}`"
+    arguments = {**asdict(params), "table_name": qualified, "location": table.location.uri()}
     script = files(__package__).joinpath("rebuild_fact.sql").read_text(encoding="utf-8")
     for statement in filter(str.strip, script.split(";")):
-        warehouse.spark.sql(statement, args=arguments)
+        spark.sql(statement, args=arguments)
 
 
 def read_range(

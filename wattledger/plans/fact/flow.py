@@ -11,21 +11,14 @@ from wattledger.plans.fact.views import register_views
 from wattledger.plans.ingest.commodities import load_commodities
 from wattledger.plans.ingest.staging import LOAD_ALL, LoadOptions, load_dataset, staging_table
 from wattledger.sources.responses import ResponseArchive
-from wattledger.sources.warehouse import (
-    DIM_COMMODITY_PRICES,
-    FACT_POWER_MARKET,
-    STG_FUEL_MIX,
-    STG_SYSTEM_PRICES,
-    Warehouse,
-)
+from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, FACT_INPUTS, FACT_POWER_MARKET, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def publish_staged(warehouse: Warehouse, params: MarketParams = DEFAULTS, strict: bool = False) -> PublishReport:
     """Build, check and publish the fact from the warehouse's own staging tables and dimension."""
-    inputs = [warehouse.table(spec).read() for spec in (STG_SYSTEM_PRICES, STG_FUEL_MIX, DIM_COMMODITY_PRICES)]
-    return publish_fact(*inputs, warehouse, params, strict)
+    return publish_fact(*(warehouse.table(spec).read() for spec in FACT_INPUTS), warehouse, params, strict)
 
 
 def run_flow(

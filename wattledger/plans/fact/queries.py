@@ -29,7 +29,8 @@ def market_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_fact_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from the SQL script, which keeps rows with null keys."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    build.rebuild_with_sql(feeds.prices(), feeds.readings(), feeds.commodities(), warehouse)
+    inputs = feeds.prices(), feeds.readings(), feeds.commodities()
+    build.rebuild_with_sql(*inputs, warehouse, catalog_name=f"scratch_{FACT_POWER_MARKET.name}")
     return warehouse.table(FACT_POWER_MARKET).read()
 
 

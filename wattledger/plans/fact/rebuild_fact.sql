@@ -1,9 +1,9 @@
 -- Recreates the fact table from stg_system_prices, stg_fuel_mix and dim_commodity_prices.
--- The named parameters are the fields of MarketParams and the table's location.
+-- The named parameters are the fields of MarketParams and the table's name and location.
 
-DROP TABLE IF EXISTS fact_power_market;
+DROP TABLE IF EXISTS IDENTIFIER(:table_name);
 
-CREATE TABLE fact_power_market (
+CREATE TABLE IDENTIFIER(:table_name) (
     market_id BIGINT,
     date DATE,
     settlement_period INT,
@@ -52,6 +52,6 @@ fact AS (
         ON prices.market_id = costs.market_id
         AND prices.date = costs.date
 )
-INSERT OVERWRITE TABLE fact_power_market
+INSERT OVERWRITE TABLE IDENTIFIER(:table_name)
 SELECT * FROM fact
 SORT BY month, date, settlement_period, market_id;

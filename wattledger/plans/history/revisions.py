@@ -40,7 +40,9 @@ def wind_share_as_known(prices: DataFrame, readings: DataFrame) -> DataFrame:
     Prices and readings are put on one timeline per period, so running sums replace pairing them.
     """
     deliveries = (
-        filed_readings(readings).groupBy(*PERIOD, "published_at").agg(*generation_sums(), F.count("*").alias("readings"))
+        filed_readings(readings)
+        .groupBy(*PERIOD, "published_at")
+        .agg(*generation_sums(), F.count("*").alias("readings"))
     )
     records = keyed(prices).select("record_id", *PERIOD, "published_at").distinct()
     known = Window.partitionBy(*PERIOD).orderBy("published_at")

@@ -12,7 +12,7 @@ from wattledger.functions.columns import all_present
 from wattledger.operators.daily import fill_gaps
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.schemas import COMMODITIES, DAY, LONG, MARKET, STRING, schema
-from wattledger.sources.quotes import CARBON, GAS, quote_lines, read_quote_files
+from wattledger.sources.quotes import CARBON, GAS, quote_lines, read_quote_lines
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import TableSpec
 from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, Warehouse
@@ -136,10 +136,8 @@ def load_commodities(
     the load before the dimension is touched. Paths are as :func:`read_quote_files` takes them.
     """
     table = warehouse.table(DIM_COMMODITY_PRICES)
-    gas = read_quote_files(warehouse.spark, gas_path, GAS, market_id)
-    carbon = read_quote_files(warehouse.spark, carbon_path, CARBON, market_id)
     with Scratch(warehouse.spark) as scratch:
-        lines = scratch.keep(quote_lines(gas.unionByName(carbon)))
+        lines = scratch.keep(read_quote_lines(warehouse.spark, gas_path, carbon_path, market_id))
         findings = report_findings(lines, warehouse)
         loaded = scratch.keep(commodity_dimension(lines, params))
         rows = check_dimension(loaded)

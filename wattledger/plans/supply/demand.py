@@ -43,7 +43,8 @@ def peak_periods(demand: DataFrame, prices: DataFrame, count: int = 3, clear_day
         return F.when((F.size(chosen) < count) & is_clear, F.concat(chosen, F.array(day))).otherwise(chosen)
 
     listed = contenders.groupBy(*MARKET).agg(F.sort_array(F.collect_list("peak")).alias("days"))
-    picked = listed.select(*MARKET, F.posexplode(F.aggregate("days", F.slice("days", 1, 1), pick)).alias("place", "peak"))
+    picks = F.aggregate("days", F.slice("days", 1, 1), pick)
+    picked = listed.select(*MARKET, F.posexplode(picks).alias("place", "peak"))
     peaks = picked.select(*MARKET, (F.col("place") + 1).alias("peak_no"), "peak.*")
     return peaks.join(priced_periods(prices), list(PERIOD), "left").select(
         *MARKET, "peak_no", "date", "settlement_period", "demand_mw", SBP

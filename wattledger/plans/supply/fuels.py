@@ -17,11 +17,12 @@ def daily_fuel_energy(readings: DataFrame) -> DataFrame:
     Versions share their period, fuel and ``reading_at``; the latest published wins, then the greatest.
     A period's energy is half an hour at the mean of its readings.
     """
+    last_version = F.max(F.struct("published_at", "generation_mw"))
     kept = (
         filed_readings(readings)
         .where(all_present("generation_mw", "reading_at", "published_at"))
         .groupBy(*PERIOD, fuel_name().alias("fuel"), "reading_at")
-        .agg(F.max(F.struct("published_at", "generation_mw"))["generation_mw"].alias("mw"), F.count("*").alias("versions"))
+        .agg(last_version["generation_mw"].alias("mw"), F.count("*").alias("versions"))
     )
     # With the versions gone a market-day is small, and one shuffle by day serves all three steps.
     periods = (

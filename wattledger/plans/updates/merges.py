@@ -67,8 +67,8 @@ def replace_fuel_days(source: DataFrame, warehouse: Warehouse) -> DataFrame:
     table, changes = warehouse.table(STG_FUEL_MIX), warehouse.table(FUEL_CHANGES)
     with cached(source):
         stored_days = table.read_partitions(table.partitions_of(source)).select(*DAY).distinct()
-        days = source.select(*DAY).distinct().join(stored_days.withColumn("outcome", F.lit("replaced")), list(DAY), "left")
-        changes.write(days.fillna({"outcome": "added"}))
+        replaced = stored_days.withColumn("outcome", F.lit("replaced"))
+        changes.write(source.select(*DAY).distinct().join(replaced, list(DAY), "left").fillna({"outcome": "added"}))
         table.replace_matching(source, DAY, changes.read())
 
     words = table.read().groupBy(*DAY, period_word("settlement_period")).agg(
@@ -113,5 +113,5 @@ def describe_append(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per market and day of the demand table: its rows, how many an append added, and their demand."""
     final = after.groupBy(*DAY).agg(F.count("*").alias("row_count"), F.sum("demand_mw").alias("demand_sum"))
     earlier = before.groupBy(*DAY).agg(F.count("*").alias("earlier_rows"))
-    appended = F.col("row_count") - F.coalesce("earlier_rows", F.lit(0))
-    return final.join(earlier, list(DAY), "left").select(*DAY, "row_count", appended.alias("appended_rows"), "demand_sum")
+    appended = (F.col("row_count") - F.coalesce("earlier_rows", F.lit(0))).alias("appended_rows")
+    return final.join(earlier, list(DAY), "left").select(*DAY, "row_count", appended, "demand_sum")

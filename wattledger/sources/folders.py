@@ -32,6 +32,11 @@ class Location:
         file_system, path = self.resolve()
         file_system.createNewFile(path)
 
+    def uri(self) -> str:
+        """The absolute form of the path, which means the same to every reader."""
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toString()
+
     def resolve(self) -> tuple:
         """The Hadoop ``FileSystem`` and ``Path`` of this location."""
         context = self.spark.sparkContext

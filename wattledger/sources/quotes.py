@@ -41,6 +41,12 @@ def read_quote_files(spark: SparkSession, path: str, commodity: str, market_id:
     )
 
 
+def read_quote_lines(spark: SparkSession, gas_path: str, carbon_path: str, market_id: int | None = None) -> DataFrame:
+    """The :func:`quote_lines` of the files of both commodities."""
+    gas = read_quote_files(spark, gas_path, GAS, market_id)
+    return quote_lines(gas.unionByName(read_quote_files(spark, carbon_path, CARBON, market_id)))
+
+
 def export_quote_files(files: DataFrame, commodity: str, folder: Location) -> str:
     """Write one commodity's stored downloads out as files, laid out for :func:`read_quote_files`."""
     path = (folder / commodity).path

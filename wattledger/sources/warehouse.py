@@ -18,6 +18,9 @@ FACT_POWER_MARKET = TableSpec(
     "fact_power_market", schemas.FACT, "date", order=("date", "settlement_period", "market_id")
 )
 
+FACT_INPUTS = (STG_SYSTEM_PRICES, STG_FUEL_MIX, DIM_COMMODITY_PRICES)
+CORE_TABLES = (*FACT_INPUTS, STG_DEMAND_INDO, FACT_POWER_MARKET)
+
 
 class Warehouse:
     """The tables under one root folder, which must be reachable from every executor."""

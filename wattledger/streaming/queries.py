@@ -2,56 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.sources.feeds import Feeds, FeedStreams
+from wattledger.sources.feeds import FeedStreams
+from wattledger.sources.tables import TableSpec
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming import fact, prices, readings, staging
+from wattledger.streaming.jobs import start_named_job
 
 
 def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price staging table kept current as responses land, with refetches replacing earlier ones."""
-    warehouse = Warehouse.scratch(spark)
-    staging.start_price_staging(FeedStreams(spark, data_dir).responses(), warehouse).awaitTermination()
-    return warehouse.table(staging.LIVE_PRICES).read().drop("request_date")
+    return _caught_up(spark, data_dir, staging.LIVE_PRICES).drop("request_date")
 
 
 def stream_market_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live fact of one row per period, from the price and generation streams."""
-    streams, warehouse = FeedStreams(spark, data_dir), Warehouse.scratch(spark)
-    read_commodities = Feeds(spark, data_dir).commodities
-    fact.start_live_fact(streams.prices(), streams.readings(), read_commodities, warehouse).awaitTermination()
-    return warehouse.table(fact.LIVE_FACT).read()
+    return _caught_up(spark, data_dir, fact.LIVE_FACT)
 
 
 def stream_negative_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per period that ever priced below zero, withdrawn when a revision lifts the price."""
-    warehouse = Warehouse.scratch(spark)
-    prices.start_alerts(FeedStreams(spark, data_dir).prices(), warehouse).awaitTermination()
-    return warehouse.table(prices.ALERTS).read()
+    return _caught_up(spark, data_dir, prices.ALERTS)
 
 
 def stream_price_demand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed price paired with the demand published within an hour of it, or with none."""
-    streams, warehouse = FeedStreams(spark, data_dir), Warehouse.scratch(spark)
-    prices.start_pairing(streams.prices(), streams.demand(), warehouse).awaitTermination()
-    return warehouse.table(prices.PAIRS).read()
+    return _caught_up(spark, data_dir, prices.PAIRS)
 
 
 def stream_wind_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live wind share per market and half-hour of measurement time."""
-    warehouse = Warehouse.scratch(spark)
-    readings.start_wind_share(FeedStreams(spark, data_dir).readings(), warehouse).awaitTermination()
-    return warehouse.table(readings.LIVE_WIND_SHARE).read().drop("wind_generation_mw", "batch_id")
+    return _caught_up(spark, data_dir, readings.LIVE_WIND_SHARE).drop("wind_generation_mw", "batch_id")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's unbroken stretches of generation readings; outages are the breaks between them."""
-    warehouse = Warehouse.scratch(spark)
-    readings.start_sessions(FeedStreams(spark, data_dir).readings(), warehouse).awaitTermination()
-    return warehouse.table(readings.FEED_SESSIONS).read().drop("batch_id")
+    return _caught_up(spark, data_dir, readings.FEED_SESSIONS).drop("batch_id")
 
 
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily delay of the generation feed; late readings are diverted to a table of their own."""
+    return _caught_up(spark, data_dir, readings.FEED_DELAYS)
+
+
+def _caught_up(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    readings.start_delay_monitor(FeedStreams(spark, data_dir).readings(), warehouse).awaitTermination()
-    return warehouse.table(readings.FEED_DELAYS).read()
+    start_named_job(table.name, FeedStreams(spark, data_dir), warehouse).awaitTermination()
+    return warehouse.table(table).read()
