@@ -62,6 +62,15 @@ def test_fuel_coverage_is_within_five_percent(feeds):
         assert ((both[name] - both[f"{name}_estimate"]).abs() <= np.maximum(2, 0.05 * both[name])).all()
 
 
+def test_repeated_readings_change_no_estimate(spark):
+    readings = spark.range(0, 100_000, 1, 1).selectExpr(
+        "id AS market_id", "DATE'2026-04-01' AS date", "1 AS settlement_period", "'wind' AS fuel_type"
+    )
+    estimates = summaries.fuel_coverage(readings).drop("readings")
+    assert_same_rows(summaries.fuel_coverage(readings.union(readings).repartition(5)).drop("readings"), estimates)
+    assert estimates.first().markets == pytest.approx(100_000, rel=0.05)
+
+
 def test_scatter_sample_is_even_weighted_and_repeatable(feeds):
     result = queries.fact_scatter_sample(feeds.spark, feeds.folder)
     drawn = result.toPandas().astype({"date": "datetime64[us]"})

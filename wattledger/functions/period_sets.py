@@ -24,3 +24,8 @@ def period_bit(period: ColumnOrName) -> Column:
 def whole_day_bits(periods: ColumnOrName) -> Column:
     """Word 0 of a day that holds exactly the periods ``1..periods``."""
     return period_bit(as_column(periods) + 1) - 2
+
+
+def periods_in(word: ColumnOrName) -> Column:
+    """The periods that a word 0 holds, as an ascending array."""
+    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda period: F.getbit(word, period) == 1)

@@ -22,7 +22,7 @@ def train(
     One neutral example for each of the ``prior_labels`` joins them. It weighs nothing against real
     data, but gives a history that is empty, or holds one label only, a sensible model.
     """
-    prior = examples.sparkSession.range(1).select(
+    prior = examples.sparkSession.range(1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), width).alias("inputs"), F.explode(F.lit(list(prior_labels))).alias("label")
     )
     history = examples.where((F.col("date") < cutoff) & F.col("label").isNotNull()).select("inputs", "label")

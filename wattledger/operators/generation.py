@@ -1,11 +1,17 @@
 """Reductions of the generation feed, the largest input, to one row per settlement period."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import all_present, percentage
 from wattledger.schemas import PERIOD
 
+# Every text that upper-cases to WIND. Looking these up is cheaper than upper-casing each reading,
+# and a Parquet scan can apply the test itself.
+_WIND_SPELLINGS = ["".join(letters) for letters in product("Ww", "Iiı", "Nn", "Dd")]
+
 
 def fuel_name() -> Column:
     """A reading's fuel as fuels are compared: upper-cased, but not trimmed."""
@@ -14,7 +20,7 @@ def fuel_name() -> Column:
 
 def is_wind() -> Column:
     """True for ``WIND`` in any case; ``WIND_OFFSHORE`` and padded names are other fuels."""
-    return fuel_name() == "WIND"
+    return F.col("fuel_type").isin(_WIND_SPELLINGS)
 
 
 def filed_readings(readings: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ costs AS (
     FROM dim_commodity_prices
 ),
 fact AS (
-    SELECT /*+ REBALANCE(month) */
+    SELECT /*+ REBALANCE(date) */
            prices.market_id, prices.date, prices.settlement_period, sbp_gbp_mwh, ssp_gbp_mwh,
            wind_pct, gas_gbp_mwh, carbon_gbp_mwh,
            sbp_gbp_mwh - gas_gbp_mwh * :heat_rate AS spark_spread_gbp_mwh,

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.errors import DataQualityError
@@ -47,21 +47,53 @@ def daily_quotes(lines: DataFrame, commodity: str) -> DataFrame:
     return dated.groupBy(*DAY).agg(F.avg("price").alias(PRICE_COLUMNS[commodity]), F.count("price").alias("quotes"))
 
 
+def _aligned_series(lines: DataFrame) -> DataFrame:
+    """Both daily means on every date of either series: an outer join, made as one conditional aggregate."""
+    means = [
+        F.avg(F.when(F.col("commodity") == commodity, F.col("price"))).alias(name)
+        for commodity, name in PRICE_COLUMNS.items()
+    ]
+    return lines.where(all_present("date")).groupBy(*DAY).agg(*means)
+
+
 def commodity_dimension(lines: DataFrame, params: MarketParams = DEFAULTS) -> DataFrame:
     """Both daily series on every date that either was quoted, with gaps filled and the default rate.
 
     A gap takes the latest earlier price, or the earliest where there is none. A market that lacks
-    one series altogether gives no rows. One conditional aggregate aligns the series without a join.
+    one series altogether gives no rows.
     """
-    means = [
-        F.avg(F.when(F.col("commodity") == commodity, F.col("price"))).alias(name)
-        for commodity, name in PRICE_COLUMNS.items()
-    ]
     prices = list(PRICE_COLUMNS.values())
-    filled = fill_gaps(lines.where(all_present("date")).groupBy(*DAY).agg(*means), prices)
+    filled = fill_gaps(_aligned_series(lines), prices)
     return filled.where(all_present(*prices)).withColumn("eur_gbp", F.lit(params.eur_gbp))
 
 
+def fill_report(lines: DataFrame) -> DataFrame:
+    """Per market and commodity, how many days of the dimension are quoted, and how the rest are filled.
+
+    ``backfilled_days`` hold a price from their own future, and ``max_age_days`` is the stalest
+    carried price. ``unfilled_days`` belong to a series without any price, which fails its market.
+    """
+    series = [
+        F.struct(F.lit(commodity).alias("commodity"), F.when(all_present(name), F.col("date")).alias("quoted_on"))
+        for commodity, name in PRICE_COLUMNS.items()
+    ]
+    last_quoted = F.max("quoted_on").over(Window.partitionBy(*MARKET, "commodity").orderBy("date"))
+    days = _aligned_series(lines).select(*DAY, F.inline(F.array(*series)))
+    age = F.col("age")
+    before_first_quote, ever_quoted = F.count_if(age.isNull()), F.count(age) > 0
+    return (
+        days.withColumn("age", F.datediff("date", last_quoted))
+        .groupBy(*MARKET, "commodity")
+        .agg(
+            F.count_if(age == 0).alias("quoted_days"),
+            F.count_if(age > 0).alias("carried_days"),
+            F.when(ever_quoted, before_first_quote).otherwise(0).alias("backfilled_days"),
+            F.when(ever_quoted, 0).otherwise(before_first_quote).alias("unfilled_days"),
+            F.max(age).alias("max_age_days"),
+        )
+    )
+
+
 def audit_quote_files(files: DataFrame) -> DataFrame:
     """For every stored file, the price column it resolves to and how much of it is unreadable."""
     has_line, has_date, has_price = (F.col(name).isNotNull() for name in ("line", "date", "price"))
@@ -121,23 +153,17 @@ def check_dimension(dimension: DataFrame) -> int:
     return rows
 
 
-def load_commodities(
-    warehouse: Warehouse,
-    gas_path: str,
-    carbon_path: str,
-    *,
-    market_id: int | None = None,
-    params: MarketParams = DEFAULTS,
-    strict: bool = False,
+def load_quote_lines(
+    lines: DataFrame, warehouse: Warehouse, params: MarketParams = DEFAULTS, strict: bool = False
 ) -> CommodityLoadReport:
-    """Replace the dimension rows of every market whose quote files give both a gas and a carbon series.
+    """Replace the dimension rows of every market whose quote lines give both a gas and a carbon series.
 
     Other markets keep the rows they had. With ``strict``, a failed market or an empty result stops
-    the load before the dimension is touched. Paths are as :func:`read_quote_files` takes them.
+    the load before the dimension is touched.
     """
     table = warehouse.table(DIM_COMMODITY_PRICES)
     with Scratch(warehouse.spark) as scratch:
-        lines = scratch.keep(read_quote_lines(warehouse.spark, gas_path, carbon_path, market_id))
+        lines = scratch.keep(lines)
         findings = report_findings(lines, warehouse)
         loaded = scratch.keep(commodity_dimension(lines, params))
         rows = check_dimension(loaded)
@@ -148,3 +174,20 @@ def load_commodities(
             log.error("%s; their earlier rows stay in %s", problem, table.spec.name)
         table.replace_matching(loaded, MARKET)
     return CommodityLoadReport(rows, findings)
+
+
+def load_commodities(
+    warehouse: Warehouse,
+    gas_path: str,
+    carbon_path: str,
+    *,
+    market_id: int | None = None,
+    params: MarketParams = DEFAULTS,
+    strict: bool = False,
+) -> CommodityLoadReport:
+    """Run :func:`load_quote_lines` on the CSV files at two paths.
+
+    Each is a file, a pattern or a folder, either of the one ``market_id`` or of ``market_id=N`` folders.
+    """
+    lines = read_quote_lines(warehouse.spark, gas_path, carbon_path, market_id)
+    return load_quote_lines(lines, warehouse, params, strict)

@@ -15,7 +15,7 @@ def _field(name: str) -> str:
     return f"json_extract_string(record, '$.{name}')"
 
 
-def _records(dataset: str, measures: str) -> str:
+def _records(dataset: str, measures: str, condition: str = HAS_KEY) -> str:
     return f"""(
     WITH chosen AS (
         SELECT market_id, request_date, json_extract(document, '$.data[*]') AS records FROM {_VERDICTS}
@@ -27,7 +27,7 @@ def _records(dataset: str, measures: str) -> str:
         FROM (SELECT market_id, request_date, unnest(records) AS record, unnest(range(len(records))) AS place
               FROM chosen)
     )
-    SELECT * FROM typed WHERE {HAS_KEY})"""
+    SELECT * FROM typed WHERE {condition})"""
 
 
 FETCHED_PRICES = _records(
@@ -68,6 +68,22 @@ SELECT response_id, market_id, dataset, request_date, verdict,
 FROM {_VERDICTS}
 """
 
+
+def _outcomes(dataset: str) -> str:
+    return f"""
+    SELECT market_id, '{dataset}' AS dataset,
+           CASE WHEN date IS NULL THEN 'invalid_date' WHEN settlement_period IS NULL THEN 'invalid_settlement_period'
+                WHEN dataset = 'FUELINST' AND fuel IS NULL THEN 'invalid_fuel_type' ELSE 'staged' END AS outcome
+    FROM {_records(dataset, f"{_field('fuelType')} AS fuel", "true")}"""
+
+
+RECORD_LOSSES = f"""
+SELECT market_id, dataset, outcome, count(*) AS records,
+       100e0 * records / sum(records) OVER (PARTITION BY market_id, dataset) AS share_pct
+FROM ({_outcomes("system-prices")} UNION ALL {_outcomes("FUELINST")} UNION ALL {_outcomes("INDO")})
+GROUP BY market_id, dataset, outcome
+"""
+
 FETCH_BACKLOG = f"""
 WITH days AS (
     SELECT market_id, CAST(unnest(generate_series(min(request_date), max(request_date), INTERVAL 1 DAY)) AS DATE) AS day
@@ -140,6 +156,19 @@ FROM (
 WHERE gas IS NOT NULL AND carbon IS NOT NULL
 """
 
+COMMODITY_FILL_REPORT = f"""
+WITH lines AS (SELECT * FROM {_QUOTE_LINES} WHERE date IS NOT NULL),
+quoted AS (SELECT DISTINCT market_id, commodity, date FROM lines WHERE price IS NOT NULL),
+days AS (SELECT DISTINCT market_id, unnest(['gas', 'carbon']) AS commodity, date FROM lines)
+SELECT days.market_id, days.commodity, count(*) FILTER (days.date = quoted.date) AS quoted_days,
+       count(*) FILTER (days.date > quoted.date) AS carried_days,
+       if(quoted_days > 0, count(*) - count(quoted.date), 0) AS backfilled_days,
+       if(quoted_days > 0, 0, count(*)) AS unfilled_days, CAST(max(days.date - quoted.date) AS INT) AS max_age_days
+FROM days ASOF LEFT JOIN quoted
+    ON days.market_id = quoted.market_id AND days.commodity = quoted.commodity AND days.date >= quoted.date
+GROUP BY days.market_id, days.commodity
+"""
+
 QUOTE_FILE_AUDIT = f"""
 SELECT file_id, files.market_id, files.commodity, price_column,
        if(price_column IS NULL, NULL, count(lines.market_id)) AS line_count,

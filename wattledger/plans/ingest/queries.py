@@ -62,6 +62,11 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.audit_responses(Feeds(spark, data_dir).responses())
 
 
+def record_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and dataset, how many fetched records staging drops, by reason."""
+    return staging.record_losses(Feeds(spark, data_dir).responses())
+
+
 def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each market, dataset and day that still lacks a good response."""
     return fetching.backlog(Feeds(spark, data_dir).responses())
@@ -102,3 +107,8 @@ def _daily_quotes(feeds: Feeds, commodity: str) -> DataFrame:
 def quote_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every quote file which price column it resolves to and how much is unreadable."""
     return commodities.audit_quote_files(Feeds(spark, data_dir).quote_files())
+
+
+def commodity_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each market's commodity series is quoted, carried forward or taken from later days."""
+    return commodities.fill_report(quote_lines(Feeds(spark, data_dir).quote_files()))

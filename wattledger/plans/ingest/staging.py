@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.errors import DataQualityError
+from wattledger.functions.columns import all_present, percentage, within
 from wattledger.functions.period_sets import period_bit, period_word
 from wattledger.schemas import DATE, DAY, INT, LONG, STRING, schema
 from wattledger.sources.responses import (
@@ -136,3 +137,21 @@ def describe_staging(warehouse: Warehouse) -> DataFrame:
     )
     totals = [F.sum(name).alias(name) for name in ("row_count", "periods", "null_values", "value_sum")]
     return words.groupBy("table_name", *DAY).agg(*totals)
+
+
+def record_losses(responses: DataFrame, options: LoadOptions = LOAD_ALL) -> DataFrame:
+    """A dry run of a load: per market and dataset, the ``records`` with each ``outcome``.
+
+    The outcome is ``staged`` or the reason for dropping the record; ``share_pct`` is its part of all.
+    """
+    responses = responses.where(within("request_date", options.first, options.last))
+    outcome = F.coalesce("reason", F.lit("staged")).alias("outcome")
+    records = [
+        current_entries(responses, dataset, options.fuels)
+        .where(all_present("position"))
+        .select("market_id", "dataset", outcome)
+        for dataset in options.datasets
+    ]
+    counts = reduce(DataFrame.unionByName, records).groupBy("market_id", "dataset", "outcome")
+    fetched = F.sum(F.count("*")).over(Window.partitionBy("market_id", "dataset"))
+    return counts.agg(F.count("*").alias("records"), percentage(F.count("*"), fetched).alias("share_pct"))

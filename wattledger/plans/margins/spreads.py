@@ -69,22 +69,17 @@ def spread_scenarios(
     ``margin_gbp_per_mw`` is what one MW earns by running whenever the spread is positive. The
     scenarios are columns of one aggregate, so no fact row is repeated for them.
     """
-
-    def outcome(heat_rate: float, gas_pct: int, carbon_pct: int) -> Column:
-        def spread(power: Column, gas: Column, carbon: Column) -> Column:
-            return power - heat_rate * gas * gas_pct / 100 - carbon * carbon_pct / 100
-
-        row_spread = spread(F.col(SBP), F.col(GAS), F.col(CARBON))
-        return F.struct(
-            F.lit(float(heat_rate)).alias("heat_rate"),
-            F.lit(gas_pct).alias("gas_pct"),
-            F.lit(carbon_pct).alias("carbon_pct"),
-            F.count("*").alias("row_count"),
-            spread(F.avg(SBP), F.avg(GAS), F.avg(CARBON)).alias("avg_css"),
-            F.count_if(row_spread > 0).alias("profitable_rows"),
-            (F.sum(F.greatest(row_spread, F.lit(0.0))) * PERIOD_HOURS).alias("margin_gbp_per_mw"),
-        )
-
-    outcomes = F.array(*(outcome(*scenario) for scenario in product(heat_rates, gas_pcts, carbon_pcts)))
+    outcomes = F.array(*(_scenario_outcome(*scenario) for scenario in product(heat_rates, gas_pcts, carbon_pcts)))
     markets = fact.where(all_present(CSS)).groupBy(*MARKET).agg(outcomes.alias("outcomes"))
     return markets.select(*MARKET, F.inline("outcomes"))
+
+
+def _scenario_outcome(heat_rate: float, gas_pct: int, carbon_pct: int) -> Column:
+    spread = f"{{}} - {heat_rate}D * {{}} * {gas_pct:d} / 100 - {{}} * {carbon_pct:d} / 100"
+    of_row = spread.format(SBP, GAS, CARBON)
+    of_means = spread.format(f"avg({SBP})", f"avg({GAS})", f"avg({CARBON})")
+    return F.expr(
+        f"""struct({heat_rate}D AS heat_rate, {gas_pct} AS gas_pct, {carbon_pct} AS carbon_pct,
+                   count(*) AS row_count, {of_means} AS avg_css, count_if({of_row} > 0) AS profitable_rows,
+                   sum(greatest({of_row}, 0)) * {PERIOD_HOURS}D AS margin_gbp_per_mw)"""
+    )

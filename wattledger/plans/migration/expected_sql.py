@@ -42,3 +42,20 @@ FROM (SELECT 'stg_system_prices' AS table_name, market_id, sound FROM {_PRICES}
       UNION ALL SELECT 'dim_commodity_prices', market_id, sound FROM {_COMMODITIES})
 GROUP BY table_name, market_id
 """
+
+_KEY_DEFECT = """CASE WHEN date IS NULL THEN 'invalid_date'
+                      WHEN settlement_period IS NULL THEN 'invalid_settlement_period' ELSE 'invalid_fuel_type' END"""
+
+MIGRATION_BLOCKERS = f"""
+SELECT table_name, market_id, reason, count(*) AS bad_rows
+FROM (SELECT 'stg_system_prices' AS table_name, market_id, sound, {_KEY_DEFECT} AS reason FROM {_PRICES}
+      UNION ALL SELECT 'stg_fuel_mix', market_id, sound, {_KEY_DEFECT} FROM {_FUEL}
+      UNION ALL SELECT 'stg_demand_indo', market_id, sound, {_KEY_DEFECT} FROM {_DEMAND}
+      UNION ALL SELECT 'dim_commodity_prices', market_id, sound,
+                       CASE WHEN date IS NULL THEN 'invalid_date'
+                            WHEN gas_p_per_therm IS NULL THEN 'invalid_gas_p_per_therm'
+                            WHEN carbon_eur_per_tco2 IS NULL THEN 'invalid_carbon_eur_per_tco2'
+                            ELSE 'repeated_key' END
+                FROM {_COMMODITIES})
+WHERE NOT sound GROUP BY table_name, market_id, reason
+"""

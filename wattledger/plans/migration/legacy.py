@@ -147,3 +147,15 @@ def reconcile(feeds: Feeds, warehouse: Warehouse, migrations: Sequence[Migration
         ]
     counts = [F.count_if(F.col("counter") == counter).alias(counter) for counter in counters]
     return reduce(DataFrame.unionByName, tagged).groupBy("table_name", *MARKET).agg(*counts)
+
+
+def blockers(feeds: Feeds, migrations: Sequence[Migration] = MIGRATIONS) -> DataFrame:
+    """A dry run: per typed table and market, the constraints that would stop it and the rows that break each."""
+    found = [
+        offending_rows(feeds.as_stored(migration.source), migration).select(
+            F.lit(migration.target.name).alias("table_name"), *MARKET, "reason"
+        )
+        for migration in migrations
+    ]
+    offending = reduce(DataFrame.unionByName, found)
+    return offending.groupBy("table_name", *MARKET, "reason").agg(F.count("*").alias("bad_rows"))

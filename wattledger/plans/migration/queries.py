@@ -14,6 +14,11 @@ def migrate_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.reconcile(feeds, warehouse)
 
 
+def migration_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What must be mended in the legacy tables before each market can migrate; nothing is written."""
+    return legacy.blockers(Feeds(spark, data_dir))
+
+
 def migrate_system_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the legacy text prices into the typed price staging table."""
     return _migrated(Feeds(spark, data_dir), legacy.PRICES)

@@ -5,9 +5,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import first_slot, periods_in_day, settlement_date_at, slot_at, slot_start
+from wattledger.functions.clock import (
+    SHORTEST_DAY_PERIODS,
+    first_slot,
+    is_real_period,
+    periods_in_day,
+    settlement_date_at,
+    slot_at,
+    slot_start,
+)
 from wattledger.functions.columns import all_present
-from wattledger.functions.period_sets import period_bit, period_word, whole_day_bits
+from wattledger.functions.period_sets import period_bit, period_word, periods_in, whole_day_bits
 from wattledger.operators.generation import filed_readings, fuel_name
 from wattledger.operators.periods import keyed, on_clock
 from wattledger.operators.ranking import first_rows
@@ -54,7 +62,7 @@ def missing_period_gaps(records: DataFrame) -> DataFrame:
         return F.struct(start.alias("start"), end.alias("end"))
 
     opens = F.col("opens")
-    absent = F.filter(F.sequence(F.lit(1), "length"), lambda period: F.getbit("present", period) == 0)
+    absent = periods_in(whole_day_bits("length") - F.col("present"))
     within_day = F.transform(absent, lambda period: span(opens + period - 1, opens + period - 1))
     until_next_day = span(opens + F.col("length"), F.col("resumes") - 1)
     spans = bounded.select(*MARKET, F.inline(F.array_append(within_day, until_next_day)))
@@ -106,13 +114,24 @@ def misfiled_readings(readings: DataFrame) -> DataFrame:
 
 
 def stuck_readings(readings: DataFrame, min_periods: int = 6) -> DataFrame:
-    """Runs of at least ``min_periods`` half-hours in which all of a fuel's readings hold one non-zero value."""
-    ranges = (
+    """Runs of at least ``min_periods`` half-hours in which all of a fuel's readings hold one non-zero value.
+
+    Any period with a single reading is flat, so most of the feed is. Only the values that fill enough
+    periods of a day, or that may run over its midnight, are put in order to find the runs.
+    """
+    flat = (
         filed_readings(readings)
-        .where(all_present("generation_mw"))
+        .where(all_present("generation_mw") & is_real_period("date", "settlement_period"))
         .groupBy(*PERIOD, fuel_name().alias("fuel"))
         .agg(F.min("generation_mw").alias("generation_mw"), F.max("generation_mw").alias("highest"))
+        .where((F.col("generation_mw") == F.col("highest")) & (F.col("highest") != 0))
+    )
+    series = [*MARKET, "fuel", "generation_mw"]
+    near_midnight = ~F.col("settlement_period").between(2, SHORTEST_DAY_PERIODS - 1)
+    days = flat.groupBy(*series, "date").agg(
+        F.bit_or(period_bit("settlement_period")).alias("held"),
+        ((F.count("*") >= min_periods) | F.bool_or(near_midnight)).alias("suspect"),
     )
-    flat = on_clock(ranges.where((F.col("generation_mw") == F.col("highest")) & (F.col("highest") != 0)))
-    runs = half_hour_runs(slots_as_spans(flat), [*MARKET, "fuel", "generation_mw"], min_periods=min_periods)
+    suspects = days.where("suspect").withColumn("settlement_period", F.explode(periods_in("held")))
+    runs = half_hour_runs(slots_as_spans(on_clock(suspects)), series, min_periods=min_periods)
     return runs.select(*MARKET, "fuel", "start_at", "end_at", "periods", "generation_mw")

@@ -19,8 +19,9 @@ SPREAD_SKETCHES = TableSpec("spread_sketches", schema(market_id=LONG, month=DATE
 _PERCENTILE_ACCURACY = 2000
 # A KLL sketch of this size takes about 20 KB and is off by about 0.4 percent of the ranks at worst.
 _KLL_SIZE = 800
-# A HyperLogLog sketch of 2 ** this many registers has a standard error of 0.8 percent.
-_HLL_BITS = 14
+# A theta sketch keeps the 2 ** this smallest hashes, for a standard error of 0.8 percent. Its
+# estimate depends only on the set of values, where a HyperLogLog sketch's also depends on their order.
+_THETA_BITS = 14
 
 
 def _month_and_all() -> Column:
@@ -70,11 +71,14 @@ def fuel_coverage(readings: DataFrame) -> DataFrame:
         .groupBy(fuel_name().alias("fuel"), month_of("date").alias("month"))
         .agg(
             F.count("*").alias("readings"),
-            F.hll_sketch_agg("market_id", _HLL_BITS).alias("markets"),
-            F.hll_sketch_agg(F.xxhash64(*PERIOD), _HLL_BITS).alias("market_periods"),
+            F.theta_sketch_agg("market_id", _THETA_BITS).alias("markets"),
+            F.theta_sketch_agg(F.xxhash64(*PERIOD), _THETA_BITS).alias("market_periods"),
         )
     )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("markets", "market_periods")]
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_BITS)).alias(name)
+        for name in ("markets", "market_periods")
+    ]
     return (
         months.withColumn("month", _month_and_all())
         .groupBy("fuel", "month")

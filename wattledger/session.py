@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Past this many sketches or lists in a task, Spark sorts all its remaining input; the default is 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every column expression takes longer than planning a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

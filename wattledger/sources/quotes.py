@@ -29,15 +29,15 @@ def read_quote_files(spark: SparkSession, path: str, commodity: str, market_id:
     The path is a file, a pattern or a folder. Either ``market_id`` names the market of all the
     files, or they lie in subfolders called ``market_id=N``.
     """
-    files = spark.read.text(path, wholetext=True)
+    files = spark.read.format("binaryFile").load(path)
     if market_id is None and "market_id" not in files.columns and not files.isEmpty():
         raise ValueError(f"{path}: quote files need a market_id argument or market_id=N folders")
     in_folders = market_id is None and "market_id" in files.columns
     return files.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col("path").alias("file_name"),
         (F.col("market_id") if in_folders else F.lit(market_id)).cast("long").alias("market_id"),
         F.lit(commodity).alias("commodity"),
-        F.col("value").alias("csv_text"),
+        F.col("content").cast("string").alias("csv_text"),
     )
 
 

@@ -143,8 +143,8 @@ def drop_superseded(classified: DataFrame) -> DataFrame:
 def unpack(classified: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One *entry* per record of a good response, and one per bad response.
 
-    An entry has its response's identity, the record's ``position`` and the typed ``fields``. If it
-    cannot be used it also has a ``reason`` and, where there is one, the JSON text of the ``record``.
+    An entry has its response's identity and, if it is a record, its ``position`` and typed ``fields``.
+    One that cannot be used also has a ``reason`` and the JSON text of its ``record``.
     """
     identity = ["response_id", *REQUEST]
     record_schema = schema(**{source: STRING for field in fields for source in field.sources})
@@ -156,6 +156,7 @@ def unpack(classified: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return (
         typed.withColumn("reason", F.when(is_good(), first_defect(fields)).otherwise(F.col("verdict")))
         .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+        .withColumn("position", F.when(is_good(), F.col("position")))
         .drop("verdict")
     )
 
@@ -175,7 +176,5 @@ def usable(entries: DataFrame) -> DataFrame:
 
 
 def rejected(entries: DataFrame) -> DataFrame:
-    """The entries that are set aside. A whole response has no ``position``."""
-    whole_response = ~F.col("reason").startswith("invalid_")
-    aside = entries.where(F.col("reason").isNotNull())
-    return aside.withColumn("position", F.when(~whole_response, F.col("position")))
+    """The entries that are set aside."""
+    return entries.where(F.col("reason").isNotNull())

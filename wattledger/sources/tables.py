@@ -150,9 +150,11 @@ class Table:
 
     def _write_counted(self, rows: DataFrame, target: Location, mode: str, dynamic: bool = False) -> int:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
-        # Rebalancing splits a large partition over many tasks and merges small ones into few files.
+        # Rebalancing splits a large date over many tasks and merges small ones into few files. In a
+        # large table each file so holds one date, and readers skip the others by their statistics.
         if self.spec.dated_by:
-            rows = rows.withColumn(self.spec.grain, self._partition()).hint("rebalance", self.spec.grain)
+            dated = rows.withColumns({self.spec.grain: self._partition(), "_date": self._date()})
+            rows = dated.hint("rebalance", "_date").drop("_date")
         else:
             rows = rows.hint("rebalance")
         counter = Observation()
