@@ -111,7 +111,7 @@ def _add_odd_rows(prices: list, readings: list, demands: list) -> None:
 
 def _add_hot_period(prices: list, readings: list, demands: list) -> None:
     for step in range(150):
-        prices.append(price(april(4), 9, float(step // 3 % 4 - 1), market=6, published=later(40 * step)))
+        prices.append(price(april(4), 9, float(step * step // 7 % 3 - 1), market=6, published=later(17 * step)))
         demands.append(demand(april(4), 9, float(step), market=6, published=later(25 * step)))
         readings += [reading(april(4), 9, "WIND" if step % 3 else "PS", 5.0, market=6, published=later(30 * step))] * 12
     prices += [prices[-1]] * 400

@@ -57,6 +57,7 @@ def hot_prices(spark, rows: int):
         "negative_price_episodes",
         "stuck_readings",
         "wind_ramps",
+        "price_revision_history",
         "wind_share_as_known",
         "demand_tightness",
         "spread_tail_risk",

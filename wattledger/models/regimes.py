@@ -72,7 +72,7 @@ def daily_scores(conditions: DataFrame, commodities: DataFrame, params: MarketPa
     return priced.select(*DAY, *_SIGNALS.values(), bounded.alias("scores"))
 
 
-def find_regimes(days: DataFrame, regimes: int = 3, switch_penalty: float = 2.0, seed: int = 0) -> DataFrame:
+def find_regimes(days: DataFrame, regimes: int = 3, switch_penalty: float = 4.0, seed: int = 0) -> DataFrame:
     """From :func:`daily_scores`, one row per market and spell, with its dates, regime and mean signals.
 
     A market's spells follow each other without overlap, and each ``start_date`` after the first is a

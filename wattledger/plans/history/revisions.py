@@ -1,14 +1,23 @@
-"""How a period's prices and wind share changed as publications came in."""
+"""How a period's prices and wind share changed as publications came in.
 
-from pyspark.sql import DataFrame, Window
+Nothing limits how often one period is revised, so its publications are ordered within hours, and
+what an hour must know of the others is worked out from one summary row per hour.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import all_present, percentage
+from wattledger.functions.columns import add_present, all_present, percentage
 from wattledger.operators.generation import filed_readings, generation_sums
 from wattledger.operators.periods import keyed, latest
 from wattledger.schemas import PERIOD
 
 _PRICES = ("sbp_gbp_mwh", "ssp_gbp_mwh")
+_HOUR = [*PERIOD, "hour"]
+
+
+def _publication_hour() -> Column:
+    return F.floor(F.unix_seconds("published_at") / 3600)
 
 
 def price_versions(prices: DataFrame) -> DataFrame:
@@ -17,42 +26,88 @@ def price_versions(prices: DataFrame) -> DataFrame:
     A publication opens a version if either price differs from the one before it. Of records
     published at the same instant only the greatest id counts, and redeliveries change nothing.
     """
-    publications = latest(keyed(prices), [*PERIOD, "published_at"], ["record_id"], _PRICES)
-    order = Window.partitionBy(*PERIOD).orderBy("published_at")
-    unchanged = F.lag(F.struct(*_PRICES)).over(order).eqNullSafe(F.struct(*_PRICES))
+    in_hour = Window.partitionBy(*_HOUR).orderBy("published_at")
+    changes = (
+        latest(keyed(prices), [*PERIOD, "published_at"], ["record_id"], _PRICES)
+        .select(*PERIOD, "published_at", _publication_hour().alias("hour"), F.struct(*_PRICES).alias("prices"))
+        .withColumn("repeats", F.lag("prices").over(in_hour).eqNullSafe(F.col("prices")))
+        .where(~F.col("repeats"))
+        .withColumns({"place": F.row_number().over(in_hour), "next_change": F.lead("published_at").over(in_hour)})
+    )
+    linked = changes.join(_links_between_hours(changes), _HOUR, "left").fillna({"carried": 0, "earlier_versions": 0})
+    return linked.where(F.col("place") > F.col("carried")).select(
+        *PERIOD,
+        (F.col("earlier_versions") + F.col("place") - F.col("carried")).cast("int").alias("version_no"),
+        "prices.*",
+        F.col("published_at").alias("valid_from"),
+        F.coalesce("next_change", "later_opening").alias("valid_to"),
+    )
+
+
+def _links_between_hours(changes: DataFrame) -> DataFrame:
+    """For the few periods published in several hours, how each hour joins the others.
+
+    ``carried`` is 1 if the hour's first publication only repeats the version that it found.
+    """
+    hours = changes.groupBy(*_HOUR).agg(
+        F.max("place").alias("changes"),
+        F.min_by("prices", "place").alias("opening"),
+        F.max_by("prices", "place").alias("closing"),
+        F.min("published_at").alias("first_change"),
+        F.min("next_change").alias("second_change"),
+    )
+    forwards = Window.partitionBy(*PERIOD).orderBy("hour")
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*PERIOD).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.col("carried")
+    first_opening = F.when(carried == 1, F.col("second_change")).otherwise(F.col("first_change"))
     return (
-        publications.withColumn("unchanged", unchanged)
-        .where(~F.col("unchanged"))
+        hours.withColumn("carried", F.lag("closing").over(forwards).eqNullSafe(F.col("opening")).cast("int"))
         .select(
-            *PERIOD,
-            F.row_number().over(order).alias("version_no"),
-            *_PRICES,
-            F.col("published_at").alias("valid_from"),
-            F.lead("published_at").over(order).alias("valid_to"),
+            *_HOUR,
+            carried,
+            F.sum(F.col("changes") - carried).over(earlier).alias("earlier_versions"),
+            F.min(first_opening).over(later).alias("later_opening"),
         )
+        .where(all_present("earlier_versions") | all_present("later_opening"))
     )
 
 
 def wind_share_as_known(prices: DataFrame, readings: DataFrame) -> DataFrame:
-    """For each price record: its period's final wind share, the share when it was published, and the
-    number of readings still to come.
+    """For each price record, its period's wind share in the end and as known at its publication.
 
-    Prices and readings are put on one timeline per period, so running sums replace pairing them.
+    ``later_readings`` counts the readings that were still to come. Prices and readings are put on
+    one timeline per period, so running sums take the place of pairing them.
     """
     deliveries = (
         filed_readings(readings)
         .groupBy(*PERIOD, "published_at")
         .agg(*generation_sums(), F.count("*").alias("readings"))
+        .withColumnsRenamed({"wind_generation_mw": "wind", "total_generation_mw": "total"})
+    )
+    records = keyed(prices).select("record_id", *PERIOD, "published_at", F.lit(0).alias("readings")).distinct()
+    timeline = deliveries.unionByName(records, allowMissingColumns=True).withColumn("hour", _publication_hour())
+
+    sums = ("wind", "total", "readings")
+    by_hour = Window.partitionBy(*PERIOD).orderBy("hour")
+    frames = {
+        "earlier": by_hour.rowsBetween(Window.unboundedPreceding, -1),
+        "final": by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    hours = timeline.groupBy(*_HOUR).agg(
+        *(F.sum(F.sum(name)).over(frame).alias(f"{span}_{name}") for span, frame in frames.items() for name in sums)
+    )
+    so_far = Window.partitionBy(*_HOUR).orderBy("published_at")
+    known = {f"known_{name}": add_present(F.col(f"earlier_{name}"), F.sum(name).over(so_far)) for name in sums}
+    return (
+        timeline.join(hours, _HOUR, "left")
+        .withColumns(known)
+        .where(all_present("record_id"))
+        .select(
+            "record_id",
+            *PERIOD,
+            percentage("final_wind", "final_total").alias("wind_pct"),
+            percentage("known_wind", "known_total").alias("known_wind_pct"),
+            (F.col("final_readings") - F.col("known_readings")).alias("later_readings"),
+        )
     )
-    records = keyed(prices).select("record_id", *PERIOD, "published_at").distinct()
-    known = Window.partitionBy(*PERIOD).orderBy("published_at")
-    final = known.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wind, total, count = F.sum("wind_generation_mw"), F.sum("total_generation_mw"), F.sum("readings")
-    timeline = deliveries.unionByName(records.withColumn("readings", F.lit(0)), allowMissingColumns=True)
-    return timeline.select(
-        "record_id",
-        *PERIOD,
-        percentage(wind.over(final), total.over(final)).alias("wind_pct"),
-        percentage(wind.over(known), total.over(known)).alias("known_wind_pct"),
-        (count.over(final) - count.over(known)).alias("later_readings"),
-    ).where(all_present("record_id"))

@@ -24,11 +24,8 @@ def daily_fuel_energy(readings: DataFrame) -> DataFrame:
         .groupBy(*PERIOD, fuel_name().alias("fuel"), "reading_at")
         .agg(last_version["generation_mw"].alias("mw"), F.count("*").alias("versions"))
     )
-    # With the versions gone a market-day is small, and one shuffle by day serves all three steps.
-    periods = (
-        kept.repartition(*DAY)
-        .groupBy(*PERIOD, "fuel")
-        .agg(F.count("*").alias("readings"), F.sum("versions").alias("versions"), F.avg("mw").alias("mw"))
+    periods = kept.groupBy(*PERIOD, "fuel").agg(
+        F.count("*").alias("readings"), F.sum("versions").alias("versions"), F.avg("mw").alias("mw")
     )
     days = periods.groupBy(*DAY, "fuel").agg(
         F.sum("readings").alias("readings"),

@@ -4,10 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from wattledger.schemas import DOUBLE, STORED_FEEDS
 
+BATCH_BYTES = 64 * 2**30
+
 _DATE_COLUMNS = ("settlement_date", "price_date")
 
 
@@ -60,13 +63,17 @@ class Feeds:
 
 @dataclass(frozen=True)
 class FeedStreams(Feeds):
-    """The same feeds as streams of the files that land in them, up to ``batch_bytes`` in a batch."""
+    """The same feeds as streams of the files that land in them."""
 
-    batch_bytes: int = 64 * 2**30
+    batch_bytes: int = BATCH_BYTES
 
     def as_stored(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(STORED_FEEDS[name]).option("maxBytesPerTrigger", self.batch_bytes)
-        # By default Spark ignores a file stamped a week before the newest one, as a restored file is.
-        reader = reader.option("maxFileAge", "36500d")
         # As a pattern, the name may be a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return file_stream(self.spark, STORED_FEEDS[name], self.batch_bytes).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, columns: StructType, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of landing files that takes about ``batch_bytes`` of them in a batch."""
+    # By default Spark ignores a file stamped a week before the newest one, as a restored file is.
+    return spark.readStream.schema(columns).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

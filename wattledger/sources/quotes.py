@@ -50,11 +50,10 @@ def read_quote_lines(spark: SparkSession, gas_path: str, carbon_path: str, marke
 def export_quote_files(files: DataFrame, commodity: str, folder: Location) -> str:
     """Write one commodity's stored downloads out as files, laid out for :func:`read_quote_files`."""
     path = (folder / commodity).path
-    texts = files.where(F.col("commodity") == commodity).select("market_id", "csv_text")
     # The cost lies in creating files and not in their bytes, so small partitions must not be merged.
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    writer = texts.repartition(tasks, "market_id", "csv_text").write.option("maxRecordsPerFile", 1)
-    writer.partitionBy("market_id").text(path)
+    texts = files.where(F.col("commodity") == commodity).repartitionByRange(tasks, "market_id", "file_id")
+    texts.select("market_id", "csv_text").write.option("maxRecordsPerFile", 1).partitionBy("market_id").text(path)
     return path
 
 

@@ -15,6 +15,7 @@ from wattledger.functions.columns import within
 from wattledger.functions.parsing import parse_iso_day, parse_number, parse_period
 from wattledger.operators.periods import latest
 from wattledger.schemas import STORED_FEEDS, STRING, schema
+from wattledger.sources.feeds import file_stream
 from wattledger.sources.fields import Field, first_defect
 from wattledger.sources.folders import Location
 
@@ -75,8 +76,7 @@ class ResponseArchive:
 
     def stream(self) -> DataFrame:
         """The archive as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(_RESPONSES).options(mode="FAILFAST", **_ARCHIVE_OPTIONS)
-        return reader.json(self.path).select(*_RESPONSES.names)
+        return file_stream(self.spark, _RESPONSES).options(mode="FAILFAST", **_ARCHIVE_OPTIONS).json(self.path)
 
     def records(
         self,

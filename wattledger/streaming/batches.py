@@ -63,8 +63,10 @@ def accumulate(
 
 
 def remember(table: Table, rows: DataFrame) -> list[dt.date]:
-    """Add a batch to a table of distinct rows. Returns the partitions touched."""
+    """Append the rows that a table of distinct rows does not hold yet. Returns the batch's partitions."""
+    rows = rows.select(*table.spec.schema.names)
     partitions = table.partitions_of(rows)
-    known = table.read_partitions(partitions).unionByName(rows.select(*table.spec.schema.names))
-    table.rewrite_partitions(known.distinct(), partitions)
+    # Narrowing the stored rows to those of the batch first means that a small batch never shuffles them.
+    seen = table.read_partitions(partitions).intersect(rows)
+    table.write(rows.subtract(seen), "append")
     return partitions

@@ -128,11 +128,11 @@ def apply_delay_batch(warehouse: Warehouse, readings: DataFrame) -> None:
 
     Repeats share their publication time, so only the days of publication in the batch are compared.
     """
+    is_late = F.col("delay_seconds") > LATE_AFTER_SECONDS
+    remember(warehouse.table(LATE_READINGS), readings.withColumn("delay_seconds", _delay_seconds()).where(is_late))
     seen = warehouse.table(SEEN_READINGS)
     days = remember(seen, readings)
     timed = seen.read_partitions(days).withColumn("delay_seconds", _delay_seconds())
-    is_late = F.col("delay_seconds") > LATE_AFTER_SECONDS
-    warehouse.table(LATE_READINGS).rewrite_partitions(timed.where(is_late), days)
     delays = timed.groupBy(*MARKET, utc_date("published_at").alias("publish_date")).agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("reading_at").isNull()).alias("untimed_readings"),
