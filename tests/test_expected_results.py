@@ -1,6 +1,7 @@
 """Every query that SQL can state, against that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from importlib.util import find_spec
 
 import pytest
@@ -17,27 +18,30 @@ STATED = {
     if (sql := getattr(importlib.import_module(f"{subject}.expected_sql"), name.upper(), None))
 }
 
-# The streaming tests put the awkward feeds through these in several batches instead.
-BATCH = [name for name in STATED if not name.startswith("stream_")]
 
-
-@pytest.mark.parametrize("name", BATCH)
-def test_awkward_feeds(name, awkward):
+def compare(name: str, feeds) -> int:
     query, sql = STATED[name]
-    result = query(awkward.spark, awkward.folder)
-    assert assert_matches_sql(result, sql, awkward.folder) > 0
+    return assert_matches_sql(query(feeds.spark.newSession(), feeds.folder), sql, feeds.folder)
+
+
+@pytest.fixture(scope="module", params=["awkward", pytest.param("sample", marks=pytest.mark.sample)])
+def comparisons(request):
+    """The selected comparisons on one set of feeds, run side by side as none can occupy the machine."""
+    feeds = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name, feeds) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.sample
 @pytest.mark.parametrize("name", STATED)
-def test_sample_feeds(name, sample):
-    query, sql = STATED[name]
-    assert_matches_sql(query(sample.spark, sample.folder), sql, sample.folder)
+def test_query_equals_its_sql(name, comparisons):
+    assert comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize(
     "name", ["raw_to_fact", "carbon_quartiles", "css_range", "null_profile", "dashboard_rollup", "stream_wind_share"]
 )
-def test_empty_feeds(name, spark, tmp_path):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, stored(spark, tmp_path).folder), sql, tmp_path)
+def test_query_equals_its_sql_on_empty_feeds(name, spark, tmp_path):
+    assert compare(name, stored(spark, tmp_path)) <= 1

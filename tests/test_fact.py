@@ -9,7 +9,7 @@ from tests.stops import stopped_before_writing, stopped_while_installing
 from wattledger.errors import DataQualityError
 from wattledger.params import MarketParams
 from wattledger.plans.fact import build, expected_sql, flow, queries, reports, validation, views
-from wattledger.plans.fact.publish import FACT_CHECKS, PublishReport, publish_fact
+from wattledger.plans.fact.publish import FACT_CHECKS, FACT_SHORT_DAYS, PublishReport, publish_fact
 from wattledger.plans.ingest.landing import land_quotes, land_responses
 from wattledger.sources.warehouse import FACT_POWER_MARKET, STG_FUEL_MIX
 
@@ -93,7 +93,7 @@ def test_strict_checks_raise_on_errors_and_only_warn_of_short_days(spark, caplog
     def enforce(periods):
         rows = [(1, april(1), period) for period in periods]
         fact = spark.createDataFrame(rows, "market_id long, date date, settlement_period int")
-        return validation.enforce(validation.check_fact(fact, fact))
+        return validation.enforce(validation.check_markets(validation.day_profile(fact), fact))
 
     assert enforce(range(5, 51)) == 0 and not caplog.text
     assert enforce([*range(1, 46), 1]) == 0 and "short" in caplog.text
@@ -122,6 +122,7 @@ def test_a_failed_market_keeps_its_published_rows(spark, warehouse, tmp_path):
     assert_same_rows(published(), [(1, april(2), 2.0), (2, april(1), 1.0), (3, april(1), 1.0)])
     failures = warehouse.table(FACT_CHECKS).read().where("stops_run").select("market_id", "check_name")
     assert_same_rows(failures, [(2, "period_range"), (3, "not_empty")])
+    assert_same_rows(warehouse.table(FACT_SHORT_DAYS).read(), [(1, april(2), 1), (2, april(2), 1)])
 
 
 def test_the_flow_resumes_at_the_stage_where_it_stopped(awkward, warehouse):

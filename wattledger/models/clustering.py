@@ -17,6 +17,7 @@ from wattledger.sources.warehouse import Warehouse
 MEAN_SHAPES = TableSpec("price_shapes", schema(cluster_id=INT, days=LONG, mean_shape=DOUBLE_ARRAY))
 
 _DAYS_PER_TASK = 250_000
+_MIN_TASKS = 4
 
 
 def fit_kmeans(days: DataFrame, vector: str, clusters: int, seed: int) -> KMeansModel | None:
@@ -28,7 +29,8 @@ def fit_kmeans(days: DataFrame, vector: str, clusters: int, seed: int) -> KMeans
     count = days.count()
     if not count:
         return None
-    laid_out = days.repartition(math.ceil(count / _DAYS_PER_TASK), *DAY).sortWithinPartitions(*DAY)
+    tasks = max(_MIN_TASKS, math.ceil(count / _DAYS_PER_TASK))
+    laid_out = days.repartition(tasks, *DAY).sortWithinPartitions(*DAY)
     with cached(laid_out.select(array_to_vector(vector).alias("features"))) as points:
         # The block solver fails when there are fewer distinct points than clusters.
         kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, solver="row", predictionCol="cluster_id")

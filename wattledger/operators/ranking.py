@@ -1,8 +1,9 @@
 """Exact ranks and order statistics without sorting a whole group in one task.
 
 Values are cut into narrow bands on a logarithmic scale. Rows are ranked within their band, and the
-band's offset, found from one row per band, is added. The bands need no look at the data, so the
-plans stay lazy and can back a view.
+band's offset, found from one row per band, is added. The number of bands follows the range of the
+values and not their count: all prices within a million pounds of zero fall into 57,000. The bands
+need no look at the data either, so the plans stay lazy and can back a view.
 """
 
 from collections.abc import Sequence

@@ -3,24 +3,24 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattledger.functions.clock import month_of
 from wattledger.operators.joins import lookup
-from wattledger.operators.periods import keyed
 from wattledger.params import DEFAULTS, MarketParams
+from wattledger.plans.fact import validation
 from wattledger.plans.fact.build import build_fact
-from wattledger.plans.fact.validation import CHECK_REPORT, check_fact, enforce
-from wattledger.schemas import MARKET
+from wattledger.schemas import DATE, DAY, LONG, MARKET, schema
+from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import TableSpec
 from wattledger.sources.warehouse import FACT_POWER_MARKET, Warehouse
 
-FACT_CHECKS = TableSpec("fact_checks", CHECK_REPORT, order=MARKET)
+FACT_CHECKS = TableSpec("fact_checks", validation.CHECK_REPORT, order=MARKET)
+FACT_SHORT_DAYS = TableSpec("fact_short_days", schema(market_id=LONG, date=DATE, periods=LONG), order=DAY)
 
 
 @dataclass(frozen=True)
 class PublishReport:
-    """How many rows were published, and how many markets were held back; ``fact_checks`` says why."""
+    """How many rows were published, and how many markets were held back."""
 
     rows: int
     failed_markets: int
@@ -36,18 +36,22 @@ def publish_fact(
 ) -> PublishReport:
     """Replace the published rows of each passing market. Every other market keeps the rows it had.
 
-    The checks only look at keys, which the fact takes from the prices, so they run before the joins
-    and the fact is built once. With ``strict``, one failed market stops the whole publication.
+    ``fact_checks`` says why a market failed, and ``fact_short_days`` lists the days that drew a
+    warning. With ``strict``, one failed market stops the whole publication. The checks only look at
+    keys, which the fact takes from the prices, so they run first and the fact is built just once.
     """
     checks = warehouse.table(FACT_CHECKS)
-    markets = prices.select(*MARKET).unionByName(commodities.select(*MARKET))
-    checks.write(check_fact(keyed(prices), markets, params))
-    failed_markets = enforce(checks.read(), strict)
-
-    verdicts = checks.read().groupBy(*MARKET).agg(F.bool_or("stops_run").alias("failed"))
-    passing = verdicts.where(~F.col("failed")).select(*MARKET)
-    accepted = lookup(keyed(prices), verdicts.where("failed").select(*MARKET), MARKET, "left_anti")
-    rows_by_month = dict(accepted.groupBy(month_of("date")).count().collect())
-    fact = build_fact(accepted, readings, commodities, params)
-    warehouse.table(FACT_POWER_MARKET).replace_matching(fact, MARKET, passing, landing_in=list(rows_by_month))
+    with Scratch(warehouse.spark) as scratch:
+        delivered = scratch.keep(validation.day_profile(prices, params))
+        profile = validation.without_null_keys(delivered)
+        markets = delivered.select(*MARKET).unionByName(commodities.select(*MARKET))
+        checks.write(validation.check_markets(profile, markets, params))
+        warehouse.table(FACT_SHORT_DAYS).write(validation.short_days(profile, params))
+        failed_markets = validation.enforce(checks.read(), strict)
+
+        failed = checks.read().where("stops_run").select(*MARKET)
+        passing_days = lookup(profile, failed, MARKET, "left_anti")
+        rows_by_month = dict(passing_days.groupBy(month_of("date")).sum("row_count").collect())
+        fact = build_fact(lookup(prices, failed, MARKET, "left_anti"), readings, commodities, params)
+        warehouse.table(FACT_POWER_MARKET).replace_matching(fact, MARKET, passing_days, landing_in=list(rows_by_month))
     return PublishReport(sum(rows_by_month.values()), failed_markets)

@@ -109,7 +109,7 @@ def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_fact(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Report the four fact checks for each market. With ``strict``, raise on the first error."""
     feeds = Feeds(spark, data_dir)
-    report = validation.check_fact(feeds.prices(), feeds.commodities())
+    report = validation.check_markets(validation.day_profile(feeds.prices()), feeds.commodities())
     if strict:
         validation.enforce(report)
     return report
@@ -117,7 +117,7 @@ def validate_fact(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 def short_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that have fewer than 46 distinct settlement periods."""
-    return validation.short_days(Feeds(spark, data_dir).prices())
+    return validation.short_days(validation.day_profile(Feeds(spark, data_dir).prices()))
 
 
 def daily_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ SEVERITIES = {"not_empty": "error", "null_keys": "error", "period_range": "error
 CHECK_REPORT = schema(market_id=LONG, check_name=STRING, severity=STRING, violations=LONG, stops_run=BOOLEAN)
 
 
-def _day_profile(fact: DataFrame, params: MarketParams) -> DataFrame:
+def day_profile(fact: DataFrame, params: MarketParams = DEFAULTS) -> DataFrame:
+    """All that the checks need, per market and date: rows, null and impossible periods, distinct periods."""
     period = F.col("settlement_period")
     words = fact.groupBy(*DAY, period_word(period)).agg(
         F.count("*").alias("row_count"),
@@ -32,14 +33,21 @@ def _day_profile(fact: DataFrame, params: MarketParams) -> DataFrame:
     return words.groupBy(*DAY).agg(*totals)
 
 
-def check_fact(fact: DataFrame, markets: DataFrame, params: MarketParams = DEFAULTS) -> DataFrame:
-    """One row per check and market found in the fact or expected by ``markets``, from one scan.
+def without_null_keys(profile: DataFrame) -> DataFrame:
+    """The profile that the same rows have once those with a null date or period are dropped."""
+    dropped = F.col("null_periods")
+    remaining = {name: F.col(name) - dropped for name in ("row_count", "null_periods", "bad_periods")}
+    return profile.where(all_present("date") & (F.col("row_count") > dropped)).withColumns(remaining)
+
+
+def check_markets(profile: DataFrame, markets: DataFrame, params: MarketParams = DEFAULTS) -> DataFrame:
+    """From a :func:`day_profile`, one row per check and market found in it or expected by ``markets``.
 
     ``not_empty`` is violated by having no rows, ``null_keys`` by each null date or period,
     ``period_range`` by each row whose period is null or impossible, and ``short_days`` by each date
     with too few distinct periods. ``stops_run`` marks a market's first violated error check.
     """
-    days = _day_profile(fact, params).unionByName(markets.select(*MARKET), allowMissingColumns=True)
+    days = profile.unionByName(markets.select(*MARKET), allowMissingColumns=True)
     null_dates = F.when(F.col("date").isNull(), F.col("row_count")).otherwise(0)
     counts = days.groupBy(*MARKET).agg(
         (F.count("row_count") == 0).cast("long").alias("not_empty"),
@@ -62,7 +70,7 @@ def check_fact(fact: DataFrame, markets: DataFrame, params: MarketParams = DEFAU
 
 
 def enforce(report: DataFrame, strict: bool = True) -> int:
-    """Act on a report of :func:`check_fact`, and return the number of failed markets.
+    """Act on a report of :func:`check_markets`, and return the number of failed markets.
 
     Short days only draw a warning. A failed market raises, or is logged if not ``strict``.
     """
@@ -85,10 +93,9 @@ def enforce(report: DataFrame, strict: bool = True) -> int:
     return failed
 
 
-def short_days(fact: DataFrame, params: MarketParams = DEFAULTS) -> DataFrame:
-    """The days with too few distinct periods. A day without any row goes unseen here."""
-    days = _day_profile(keyed(fact), params)
-    return days.where(F.col("periods") < params.min_day_periods).select(*DAY, "periods")
+def short_days(profile: DataFrame, params: MarketParams = DEFAULTS) -> DataFrame:
+    """The days of a :func:`day_profile` with too few distinct periods. A day without any goes unseen."""
+    return without_null_keys(profile).where(F.col("periods") < params.min_day_periods).select(*DAY, "periods")
 
 
 def daily_row_counts(fact: DataFrame) -> DataFrame:

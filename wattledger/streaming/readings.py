@@ -58,7 +58,7 @@ FEED_DELAYS = TableSpec(
     "day",
     MARKET,
 )
-LATE_READINGS = TableSpec("late_readings", schema(_READING, delay_seconds=LONG), "published_at", "day", PERIOD)
+LATE_READINGS = TableSpec("late_readings", schema(_READING, delay_seconds=LONG), "published_at", "month", PERIOD)
 SEEN_READINGS = TableSpec("feed_delays_state", _READING, "published_at", "day", PERIOD)
 
 
