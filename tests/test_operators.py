@@ -64,18 +64,18 @@ def test_ranges_expand_across_chunks(spread, spark):
 
 @pytest.mark.parametrize(("max_gap", "block_length", "min_length"), [(1, 8, 1), (1, 4, 6), (3, 10, 1), (5, 2, 1)])
 def test_runs_do_not_depend_on_blocks(max_gap, block_length, min_length, spark, chance):
-    series = {key: sorted(chance.sample(range(-100, 100), size)) for key, size in enumerate((1, 30, 150, 200))}
-    expected = []
-    for key, points in series.items():
-        runs = [[points[0]]]
-        for point in points[1:]:
-            if point - runs[-1][-1] > max_gap:
-                runs.append([])
-            runs[-1].append(point)
-        expected += [(key, run[0], run[-1], len(run)) for run in runs if run[-1] - run[0] + 1 >= min_length]
-    rows = [(key, point, point, 1) for key, points in series.items() for point in points]
-    spans = spark.createDataFrame(rows, "key int, start long, end long, points long")
-    assert_same_rows(find_runs(spans, ["key"], max_gap, block_length, {"points": F.sum}, min_length), expected)
+    rows, expected = [], []
+    for key, (extents, gaps) in enumerate(itertools.product([(0,), (0, 0, 3, 25)], [(1,), (1, 1, 2), (1, 3, 7)])):
+        runs, end = [], -100
+        for _ in range(80):
+            gap = chance.choice(gaps)
+            start, end = end + gap, end + gap + chance.choice(extents)
+            rows.append((key, start, end, 1))
+            _, opened, _, count = runs.pop() if runs and gap <= max_gap else (key, start, end, 0)
+            runs.append((key, opened, end, count + 1))
+        expected += [run for run in runs if run[2] - run[1] + 1 >= min_length]
+    spans = spark.createDataFrame(rows, "key int, start long, end long, spans long")
+    assert_same_rows(find_runs(spans, ["key"], max_gap, block_length, {"spans": F.sum}, min_length), expected)
 
 
 def test_trailing_stats_equal_a_sliding_window(spark, chance):

@@ -41,8 +41,7 @@ def find_runs(
     Spans are first merged within blocks of the axis. Only the pieces that reach the edge of their
     block, at most two of each, can go on into another, so only they meet in the group's own window.
     """
-    blocked = spans.withColumn("_block", F.floor(F.col("start") / block_length))
-    pieces = merge_spans(blocked, [*by, "_block"], max_gap, measures)
+    pieces = merge_spans(_in_blocks(spans, block_length, measures), [*by, "_block"], max_gap, measures)
     block_start = F.col("_block") * block_length
     enclosed = (F.col("start") - block_start >= max_gap) & (block_start + block_length - F.col("end") > max_gap)
     long_enough = F.col("end") - F.col("start") + 1 >= min_length
@@ -50,6 +49,20 @@ def find_runs(
     return merge_spans(regrouped, [*by, "_block"], max_gap, measures).where(long_enough).drop("_block")
 
 
+def _in_blocks(spans: DataFrame, block_length: int, measures: Measures) -> DataFrame:
+    """Give each span a ``_block``. One that ends in a later block is cut in two, to meet its neighbours there."""
+    first_block, last_block = (F.floor(F.col(edge) / block_length) for edge in ("start", "end"))
+    is_head, is_tail = F.col("_block") == first_block, F.col("_block") == last_block
+    cut = last_block * block_length
+    return spans.withColumn("_block", F.explode(F.array_distinct(F.array(first_block, last_block)))).withColumns(
+        {
+            "start": F.when(is_head, F.col("start")).otherwise(cut),
+            "end": F.when(is_tail, F.col("end")).otherwise(cut - 1),
+            **{name: F.when(is_head, F.col(name)) for name in measures},
+        }
+    )
+
+
 def half_hour_runs(
     spans: DataFrame, by: Sequence[str], measures: Measures | None = None, min_periods: int = 1
 ) -> DataFrame:
