@@ -183,7 +183,7 @@ def _responses() -> list[dict]:
 
 def _quote_files() -> list[dict]:
     return [
-        quote_file("gas", '﻿"Date"," Price ","Vol."\r\n"04/02/2026","1,102.5",""\r\n\r\n"4/1/2026","97.99","1K"\r\n'),
+        quote_file("gas", '\ufeff"Date"," Price ","Vol."\r\n"04/02/2026","1,102.5",""\r\n\r\n"4/1/2026","98","1K"\r\n'),
         quote_file("gas", 'Note,Price,Date\n"a, ""b""",98.01,2026-04-01T10:00:00\n,NaN,04/08/2026\n,1,02/30/2026\nEnd'),
         quote_file("gas", "Date,price\n04/03/2026,1\n"),
         quote_file("carbon", 'Date,Price,Price (EUR/t)\n04/02/2026,1,70\n04/03/2026,1,"71,25"\n04/06/2026,1\n \n'),

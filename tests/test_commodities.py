@@ -21,7 +21,7 @@ def test_two_files_become_an_aligned_and_filled_dimension(warehouse, tmp_path):
     paths = write_files(
         tmp_path,
         {
-            "gas": '﻿"Date","Price","Vol."\r\n"04/02/2026","1,002.5",""\r\n"04/01/2026","96.25",""\r\n',
+            "gas": '\ufeff"Date","Price","Vol."\r\n"04/02/2026","1,002.5",""\r\n"04/01/2026","96.25",""\r\n',
             "carbon": "Price,Price (EUR/t),Date\n1,70,2026-04-02\n1,72,2026-04-02\n1,74,2026-04-03\n",
         },
     )

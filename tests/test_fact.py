@@ -1,5 +1,8 @@
 """The fact, its views and its publication, on figures worked out by hand."""
 
+from pathlib import Path
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +78,21 @@ def test_both_builds_follow_the_parameters_and_only_sql_keeps_null_keys(worked,
     assert_same_rows(table.read().where("settlement_period IS NOT NULL"), fact, 0)
 
 
+@pytest.mark.parametrize("route", ["dataframe", "sql"])
+def test_fact_files_hold_one_month_in_date_and_period_order(route, awkward, warehouse):
+    table = warehouse.table(FACT_POWER_MARKET)
+    if route == "sql":
+        build.rebuild_with_sql(*inputs_of(awkward), warehouse)
+    else:
+        table.write(build.fact_of(awkward))
+    files = list(Path(table.location.path).glob("month=2*/*.parquet"))
+    assert len(files) >= 5
+    for file in files:
+        keys = pd.read_parquet(file, columns=["date", "settlement_period"]).dropna()
+        assert pd.MultiIndex.from_frame(keys).is_monotonic_increasing
+        assert {f"month={date.replace(day=1)}" for date in keys.date} == {file.parent.name}
+
+
 def test_negative_events_go_by_the_unrounded_price(spark, tmp_path):
     prices = [price(april(1), period, sbp) for period, sbp in enumerate((0.0, -0.001, -7.001, -7.004, -2.125), 1)]
     events = queries.negative_price_events(spark, stored(spark, tmp_path, price_records=prices).folder)

@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import april, later, record, response
@@ -62,6 +63,17 @@ def test_a_strict_load_stops_at_a_bad_response_and_leaves_the_table(archive_of,
         load_dataset(archive, warehouse, FUEL_DATASET, LoadOptions(strict=True))
     assert warehouse.table(STG_FUEL_MIX).read().count() == 3
 
+    refetched = archive_of(fuel_day(3))
+    assert load_dataset(refetched, warehouse, FUEL_DATASET, LoadOptions(strict=True)).rows == 9
+
+
+def test_a_mistyped_archive_path_empties_no_table(archive_of, warehouse):
+    archive = archive_of(fuel_day(1))
+    load_dataset(archive, warehouse, FUEL_DATASET)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load_dataset(ResponseArchive(archive.spark, f"{archive.path}s"), warehouse, FUEL_DATASET)
+    assert warehouse.table(STG_FUEL_MIX).read().count() == 3
+
 
 def test_options_choose_days_fuels_demand_dataset_and_write_mode(archive_of, warehouse):
     archive = archive_of(

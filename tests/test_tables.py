@@ -80,7 +80,8 @@ def test_replacing_a_market_clears_the_months_that_it_leaves(table, frame):
 def test_a_rewrite_stopped_halfway_loses_nothing(table, frame):
     with stopped_while_installing(SPEC.name):
         table.replace_matching(frame([(1, april(1), 9.0)]), DAY)
-    assert_same_rows(table.read(), ROWS[:3])
+    assert "month=2026-04-01" not in files_in(table)
+    assert_same_rows(table.read(), [*ROWS[:3], ROWS[4], (1, april(1), 9.0)])
 
     table.replace_matching(frame([(1, april(1), 9.0)]), DAY)
     table.replace_matching(frame([(1, april(1), 10.0)]), DAY)

@@ -39,10 +39,10 @@ def nearest_earlier_days(curves: DataFrame, count: int, cell_days: int = CELL_DA
     placed = with_ranks(days, "level", MARKET, ties=["day"]).withColumn("cell", F.floor(F.col("below") / cell_days))
 
     search = _cell_search(count, cell_days)
-    at_home = materialise(_cast(placed, asks=True, offers=True).groupBy(*_CELL).applyInPandas(search, _SEARCHED))
+    at_home = materialise(_in_role(placed, asks=True, offers=True).groupBy(*_CELL).applyInPandas(search, _SEARCHED))
     visitors = _visits(at_home, count)
     hosts = at_home.join(visitors.select(*_CELL), list(_CELL), "left_semi")
-    meetings = _cast(visitors, asks=True, offers=False).unionByName(_cast(hosts, asks=False, offers=True))
+    meetings = _in_role(visitors, asks=True, offers=False).unionByName(_in_role(hosts, asks=False, offers=True))
     abroad = meetings.groupBy(*_CELL).applyInPandas(search, _SEARCHED)
 
     found = at_home.unionByName(abroad).select(*MARKET, "day", F.inline(F.arrays_zip("match_days", "distances")))
@@ -56,7 +56,7 @@ def nearest_earlier_days(curves: DataFrame, count: int, cell_days: int = CELL_DA
     return nearest.select(*DAY, F.col("row_no").alias("match_no"), "match_date", "distance")
 
 
-def _cast(days: DataFrame, asks: bool, offers: bool) -> DataFrame:
+def _in_role(days: DataFrame, asks: bool, offers: bool) -> DataFrame:
     return days.select(*_CELL, "day", "level", "curve", F.lit(asks).alias("asks"), F.lit(offers).alias("offers"))
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import USUAL_DAY_PERIODS, first_slot, is_real_period
 from wattledger.functions.columns import all_present
+from wattledger.functions.period_sets import period_bit, period_word
 from wattledger.schemas import DAY, PERIOD
 
 PUBLICATION_ORDER = ("published_at", "record_id")
@@ -47,6 +48,14 @@ def on_clock(periods: DataFrame) -> DataFrame:
     return real.withColumn("slot", first_slot("date") + F.col("settlement_period") - 1)
 
 
+def totals_with_periods(rows: DataFrame, by: Sequence[str], **sums: Column) -> DataFrame:
+    """Per group: ``row_count``, the number of distinct non-null ``periods``, and further counts or sums."""
+    periods = F.coalesce(F.bit_count(F.bit_or(period_bit("settlement_period"))), F.lit(0))
+    measures = {"row_count": F.count("*"), "periods": periods, **sums}
+    words = rows.groupBy(*by, period_word("settlement_period")).agg(*(measures[name].alias(name) for name in measures))
+    return words.groupBy(*by).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def daily_price_curves(prices: DataFrame) -> DataFrame:
     """The market-days whose periods 1..48 are all priced.
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import DataQualityError
 from wattledger.functions.columns import all_present
-from wattledger.functions.period_sets import period_bit, period_word
-from wattledger.operators.periods import keyed
+from wattledger.operators.periods import keyed, totals_with_periods
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.schemas import BOOLEAN, DAY, LONG, MARKET, STRING, schema
 
@@ -23,14 +22,8 @@ CHECK_REPORT = schema(market_id=LONG, check_name=STRING, severity=STRING, violat
 def day_profile(fact: DataFrame, params: MarketParams = DEFAULTS) -> DataFrame:
     """All that the checks need, per market and date: rows, null and impossible periods, distinct periods."""
     period = F.col("settlement_period")
-    words = fact.groupBy(*DAY, period_word(period)).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(period.isNull()).alias("null_periods"),
-        F.count_if(period.isNull() | ~period.between(params.first_period, params.last_period)).alias("bad_periods"),
-        F.coalesce(F.bit_count(F.bit_or(period_bit(period))), F.lit(0)).alias("periods"),
-    )
-    totals = [F.sum(name).alias(name) for name in ("row_count", "null_periods", "bad_periods", "periods")]
-    return words.groupBy(*DAY).agg(*totals)
+    is_bad = period.isNull() | ~period.between(params.first_period, params.last_period)
+    return totals_with_periods(fact, DAY, null_periods=F.count_if(period.isNull()), bad_periods=F.count_if(is_bad))
 
 
 def without_null_keys(profile: DataFrame) -> DataFrame:

@@ -73,6 +73,7 @@ def fetch_missing(archive: ResponseArchive, service: Service, wanted: DataFrame
 
     Failures are saved like any other answer, and stay in the backlog for the next run.
     """
+    archive.create()
     responses = materialise(service.fetch(backlog(archive.read(), wanted)))
     archive.save(responses)
     return responses

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import DataQualityError
 from wattledger.functions.columns import all_present, percentage, within
-from wattledger.functions.period_sets import period_bit, period_word
+from wattledger.operators.periods import latest, totals_with_periods
 from wattledger.schemas import DATE, DAY, INT, LONG, STRING, schema
 from wattledger.sources.responses import (
     DEMAND_DATASET,
+    FETCH_ORDER,
     FUEL_DATASET,
     PRICE_DATASET,
+    REQUEST,
     ResponseArchive,
+    classify,
     current_entries,
+    is_good,
     rejected,
     usable,
 )
@@ -46,6 +50,7 @@ class LoadOptions:
         demand_dataset: The dataset that fills the demand table.
         mode: Whether to replace each table, append to it, or fail if it exists.
         strict: Stop at a bad response, before its table is touched, instead of setting it aside.
+            The archive keeps every attempt, so one that a later fetch has made good does not count.
     """
 
     first: dt.date | None = None
@@ -93,9 +98,9 @@ def load_dataset(
     """
     target = staging_table(dataset)
     responses = archive.read(dataset, options.first, options.last)
+    if options.strict:
+        _require_good_responses(responses)
     with cached(current_entries(responses, dataset, options.fuels)) as entries:
-        if options.strict:
-            _require_good_responses(entries)
         rows = warehouse.table(target).write(usable(entries), options.mode)
         rejects_mode = "append" if options.mode == "append" else "replace"
         set_aside = warehouse.table(rejects_table(target)).write(rejected(entries), rejects_mode)
@@ -104,11 +109,12 @@ def load_dataset(
     return LoadReport(target.name, rows, set_aside)
 
 
-def _require_good_responses(entries: DataFrame) -> None:
-    bad = rejected(entries).where(F.col("position").isNull()).orderBy("request_date", "response_id").first()
+def _require_good_responses(responses: DataFrame) -> None:
+    last_attempts = latest(classify(responses), REQUEST, FETCH_ORDER, ["response_id", "verdict"])
+    bad = last_attempts.where(~is_good()).orderBy("request_date", "response_id").first()
     if bad:
         raise DataQualityError(
-            f"response {bad.response_id} ({bad.dataset}, market {bad.market_id}, {bad.request_date}): {bad.reason}"
+            f"response {bad.response_id} ({bad.dataset}, market {bad.market_id}, {bad.request_date}): {bad.verdict}"
         )
 
 
@@ -125,18 +131,12 @@ def describe_staging(warehouse: Warehouse) -> DataFrame:
         .select(F.lit(spec.name).alias("table_name"), *DAY, "settlement_period", F.col(measure).alias("value"))
         for spec, measure in _MEASURES
     ]
-    words = (
-        reduce(DataFrame.unionByName, frames)
-        .groupBy("table_name", *DAY, period_word("settlement_period"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.bit_count(F.bit_or(period_bit("settlement_period"))).alias("periods"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
-            F.sum("value").alias("value_sum"),
-        )
+    return totals_with_periods(
+        reduce(DataFrame.unionByName, frames),
+        ["table_name", *DAY],
+        null_values=F.count_if(F.col("value").isNull()),
+        value_sum=F.sum("value"),
     )
-    totals = [F.sum(name).alias(name) for name in ("row_count", "periods", "null_values", "value_sum")]
-    return words.groupBy("table_name", *DAY).agg(*totals)
 
 
 def record_losses(responses: DataFrame, options: LoadOptions = LOAD_ALL) -> DataFrame:

@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.period_sets import period_bit, period_word
 from wattledger.functions.spreads import running_cost
-from wattledger.operators.periods import latest
+from wattledger.operators.periods import latest, totals_with_periods
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.plans.ingest.commodities import check_dimension
 from wattledger.schemas import COMMODITIES, DATE, DAY, DOUBLE, LONG, PERIOD, STAGED_PRICES, STRING, schema
@@ -71,14 +70,9 @@ def replace_fuel_days(source: DataFrame, warehouse: Warehouse) -> DataFrame:
         changes.write(source.select(*DAY).distinct().join(replaced, list(DAY), "left").fillna({"outcome": "added"}))
         table.replace_matching(source, DAY, changes.read())
 
-    words = table.read().groupBy(*DAY, period_word("settlement_period")).agg(
-        F.count("*").alias("row_count"),
-        F.bit_count(F.bit_or(period_bit("settlement_period"))).alias("periods"),
-        F.sum("generation_mw").alias("generation_sum"),
-    )
-    measures = ("row_count", "periods", "generation_sum")
-    summary = words.groupBy(*DAY).agg(*(F.sum(name).alias(name) for name in measures))
-    return _with_outcomes(summary, changes.read(), DAY).select(*DAY, "outcome", *measures)
+    summary = totals_with_periods(table.read(), DAY, generation_sum=F.sum("generation_mw"))
+    days = _with_outcomes(summary, changes.read(), DAY)
+    return days.select(*DAY, "outcome", "row_count", "periods", "generation_sum")
 
 
 def upsert_commodities(source: DataFrame, warehouse: Warehouse, params: MarketParams = DEFAULTS) -> DataFrame:

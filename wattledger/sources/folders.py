@@ -27,6 +27,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, where they are absent."""
+        file_system, path = self.resolve()
+        file_system.mkdirs(path)
+
     def touch(self) -> None:
         """Create an empty marker file. Having no content, it cannot be left half written."""
         file_system, path = self.resolve()

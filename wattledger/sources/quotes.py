@@ -20,7 +20,7 @@ PRICE_HEADERS = {
     CARBON: ("Price (EUR/t)", "Price (EUR/tonne)", "Price (EUR/MWhe)", "Price"),
 }
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 
 def read_quote_files(spark: SparkSession, path: str, commodity: str, market_id: int | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def quote_lines(files: DataFrame) -> DataFrame:
     where unreadable. A file without such lines keeps one row with a null ``line``, and one whose
     header lacks the date or a price column has a null ``price_column`` too.
     """
-    lines = F.split(F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK)), r"\r?\n")
+    lines = F.split(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""), r"\r?\n")
     headed = (
         files.withColumn("_lines", lines)
         .withColumn("_headers", F.transform(split_csv_line(F.get("_lines", 0)), unquote))

@@ -57,6 +57,10 @@ class ResponseArchive:
     spark: SparkSession
     path: str
 
+    def create(self) -> None:
+        """Start an empty archive unless there is one. Reading an absent one fails, lest a typo empty a table."""
+        Location(self.spark, self.path).make_folder()
+
     def save(self, responses: DataFrame) -> None:
         """Add responses to the archive. Nothing that it holds is ever changed."""
         layout = ("dataset", "request_date")
@@ -67,8 +71,6 @@ class ResponseArchive:
         self, dataset: str | None = None, first: dt.date | None = None, last: dt.date | None = None
     ) -> DataFrame:
         """The responses of one dataset, or of all, for a range of request dates. No other file is opened."""
-        if not Location(self.spark, self.path).exists():
-            return self.spark.createDataFrame([], _RESPONSES)
         responses = self.spark.read.schema(_RESPONSES).options(mode="FAILFAST", **_ARCHIVE_OPTIONS).json(self.path)
         if dataset is not None:
             responses = responses.where(F.col("dataset") == dataset)

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 WriteMode = Literal["replace", "append", "fail"]
 WRITE_MODES = ("replace", "append", "fail")
 
+# Inside a draft: the partitions that end up without rows, and the markers of its two milestones.
+_EMPTIED = "_emptied"
 _READY = "_READY"
 _INSTALLED = "_INSTALLED"
 
@@ -56,8 +58,14 @@ class Table:
         self._spark = warehouse_root.spark
 
     def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-        """The rows dated from ``first`` to ``last``, by default all. Other partitions are not opened."""
+        """The rows dated from ``first`` to ``last``, by default all. Other partitions are not opened.
+
+        Partitions whose rewrite was interrupted are read from its draft, so none is ever missing.
+        """
         rows = self._scan(self.location)
+        for draft in self._pending_drafts():
+            drafted = F.col(self.spec.grain).isin(self._partitions_in(draft) + self._partitions_in(draft / _EMPTIED))
+            rows = rows.where(~drafted.eqNullSafe(True)).unionByName(self._scan(draft))
         if first or last:
             first_partition = first.replace(day=1) if first and self.spec.grain == "month" else first
             rows = rows.where(within(self.spec.grain, first_partition, last) & within(self._date(), first, last))
@@ -105,7 +113,7 @@ class Table:
             draft = Scratch(self._spark, self._drafts)
             written = self._write_counted(rows, draft.folder, "errorifexists")
             for emptied in at_risk - set(self._partitions_in(draft.folder)):
-                (draft.folder / "_emptied" / f"{self.spec.grain}={emptied}").touch()
+                (draft.folder / _EMPTIED / f"{self.spec.grain}={emptied}").touch()
             (draft.folder / _READY).touch()
             self._install(draft.folder)
             draft.discard()
@@ -136,15 +144,17 @@ class Table:
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run drafted in full but did not live to install."""
-        for name in self._drafts.names():
-            draft = self._drafts / name
-            if (draft / _READY).exists() and not (draft / _INSTALLED).exists():
-                log.warning("%s: finishing the interrupted rewrite in %s", self.spec.name, draft.path)
-                self._install(draft)
+        for draft in self._pending_drafts():
+            log.warning("%s: finishing the interrupted rewrite in %s", self.spec.name, draft.path)
+            self._install(draft)
+
+    def _pending_drafts(self) -> list[Location]:
+        drafts = (self._drafts / name for name in self._drafts.names())
+        return [draft for draft in drafts if (draft / _READY).exists() and not (draft / _INSTALLED).exists()]
 
     def _install(self, draft: Location) -> None:
         self._save(self._scan(draft), self.location, "overwrite", dynamic=True)
-        for name in (draft / "_emptied").names():
+        for name in (draft / _EMPTIED).names():
             self._empty(self.spec.schema).write.mode("overwrite").parquet((self.location / name).path)
         (draft / _INSTALLED).touch()
 
