@@ -1,6 +1,8 @@
 """The command line, from landed files to reports."""
 
 import csv
+import re
+from pathlib import Path
 
 from tests.compare import assert_matches_sql, sql_rows
 from wattledger.catalog import all_queries
@@ -17,6 +19,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
 
 
+def test_the_documentation_names_every_query():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", documentation, re.MULTILINE) == list(all_queries())
+
+
 def test_from_landed_files_to_reports(awkward, warehouse, tmp_path, capsys):
     def command(*arguments) -> int:
         return main([*arguments, "--warehouse", warehouse.root.path], awkward.spark)

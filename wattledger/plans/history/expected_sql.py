@@ -47,14 +47,16 @@ ASOF LEFT JOIN commodity_days AS quotes ON prices.market_id = quotes.market_id A
 """
 
 REGULAR_DEMAND_SERIES = f"""
-WITH known AS {on_clock(KNOWN_DEMAND)},
-grid AS (SELECT market_id, unnest(generate_series(min(slot), max(slot))) AS slot FROM known GROUP BY market_id)
-SELECT grid.market_id, {slot_time("grid.slot")} AS start_at,
-       if(earlier.slot = later.slot, earlier.demand_mw,
-          earlier.demand_mw + (later.demand_mw - earlier.demand_mw) * (grid.slot - earlier.slot)
-              / (later.slot - earlier.slot)) AS demand_mw,
-       earlier.slot <> later.slot AS interpolated
-FROM grid
-ASOF JOIN known AS earlier ON grid.market_id = earlier.market_id AND grid.slot >= earlier.slot
-ASOF JOIN known AS later ON grid.market_id = later.market_id AND grid.slot <= later.slot
+WITH known AS (SELECT *, slot AS known_slot FROM {on_clock(KNOWN_DEMAND)}),
+grid AS (SELECT market_id, unnest(generate_series(min(slot), max(slot))) AS slot FROM known GROUP BY market_id),
+bracketed AS (
+    SELECT *, max(known_slot) OVER earlier AS from_slot, last_value(demand_mw IGNORE NULLS) OVER earlier AS from_mw,
+           min(known_slot) OVER later AS to_slot, last_value(demand_mw IGNORE NULLS) OVER later AS to_mw
+    FROM grid LEFT JOIN known USING (market_id, slot)
+    WINDOW earlier AS (PARTITION BY market_id ORDER BY slot), later AS (PARTITION BY market_id ORDER BY slot DESC)
+)
+SELECT market_id, {slot_time("slot")} AS start_at,
+       coalesce(demand_mw, from_mw + (to_mw - from_mw) * (slot - from_slot) / (to_slot - from_slot)) AS demand_mw,
+       known_slot IS NULL AS interpolated
+FROM bracketed
 """

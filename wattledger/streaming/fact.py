@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.columns import add_present, all_present
 from wattledger.operators.enrich import with_spreads
-from wattledger.operators.generation import filed_readings, generation_sums, wind_pct
+from wattledger.operators.generation import generation_sums, wind_pct
 from wattledger.operators.periods import keyed
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.schemas import DOUBLE, FACT, LONG, PERIOD, PERIOD_KEY, TIMESTAMP, schema
@@ -18,6 +18,7 @@ from wattledger.streaming.batches import accumulate, start_job
 
 # The first two fields order publications, so the greater of two of these is the later.
 _PUBLICATION = schema(published_at=TIMESTAMP, record_id=LONG, sbp_gbp_mwh=DOUBLE, ssp_gbp_mwh=DOUBLE)
+_SUMS = ("total_generation_mw", "wind_generation_mw")
 
 LIVE_FACT = TableSpec("live_fact", FACT, "date", "day", PERIOD)
 PERIOD_STATE = TableSpec(
@@ -29,6 +30,18 @@ PERIOD_STATE = TableSpec(
 )
 
 
+def _period_partials(batch: DataFrame) -> DataFrame:
+    """Each period's newest price and generation sums, from one read of the batch.
+
+    Finding the newest price takes a sort, so the readings are summed in a step of their own before it.
+    """
+    is_price = all_present("record_id")
+    publication = F.when(is_price, F.struct(*_PUBLICATION.names)).alias("price")
+    summed = keyed(batch).where(is_price | all_present("fuel_type")).groupBy(*PERIOD, publication)
+    totals = [F.sum(name).alias(name) for name in _SUMS]
+    return summed.agg(*generation_sums()).groupBy(*PERIOD).agg(F.max("price").alias("price"), *totals)
+
+
 def apply_fact_batch(
     warehouse: Warehouse, batch: DataFrame, batch_id: int, commodities: DataFrame, params: MarketParams = DEFAULTS
 ) -> None:
@@ -36,12 +49,9 @@ def apply_fact_batch(
 
     The state also holds periods that have readings but no price yet, so either may come first.
     """
-    prices = keyed(batch).where(all_present("record_id"))
-    newest = prices.groupBy(*PERIOD).agg(F.max(F.struct(*_PUBLICATION.names)).alias("price"))
-    sums = filed_readings(batch).groupBy(*PERIOD).agg(*generation_sums())
-    combiners = {"price": F.greatest, "total_generation_mw": add_present, "wind_generation_mw": add_present}
+    combiners = {"price": F.greatest, **dict.fromkeys(_SUMS, add_present)}
     state = warehouse.table(PERIOD_STATE)
-    days = accumulate(state, newest.join(sums, list(PERIOD), "full"), batch_id, PERIOD, combiners)
+    days = accumulate(state, _period_partials(batch), batch_id, PERIOD, combiners)
 
     priced = state.read_partitions(days).where(all_present("price"))
     rows = priced.select(*PERIOD, "price.*", wind_pct().alias("wind_pct"))
