@@ -22,9 +22,9 @@ ODD_TEXTS = [
     "word",
     "Two words",
     "  two   WORDS\n",
-    "It's  a  b 　 c \nd \x85e\x1c f\x00g",
+    "It's  a\u00a0 b \u3000 c\u2028\nd \x85e\x1c f\x00g",
     "x\n\n<|endoftext|>y  <|startoftext|>. <|ENDOFTEXT|>",
-    "ÉCOLE école ́x ΟΔΟΣ. İstanbul straße, 12,345.6!? don't;'ll",
+    "ÉCOLE e\u0301cole \u0301x ΟΔΟΣ. İstanbul straße, 12,345.6!? don't;'ll",
     "日本語のテキスト です。 🙂🙂 ok...\r\n\r\nEnd",
     "a" * 20_000,
 ]

@@ -35,7 +35,8 @@ def test_common_lines_stay_only_in_their_last_document(spark):
     docs = with_clutter(documents(spark, (case[:2] for case in cases)), "line", "positions", "version", "n_lines")
     cleaned = drop_common_lines(docs)
     rows = cleaned.collect()
-    assert_same_rows([(row.doc_id, row.text, row.n_lines, row.n_dropped) for row in rows], [(c[0], *c[2:]) for c in cases])
+    found = [(row.doc_id, row.text, row.n_lines, row.n_dropped) for row in rows]
+    assert_same_rows(found, [(doc_id, *expected) for doc_id, _, *expected in cases])
     assert_clutter_kept(rows, "line", "positions", "version")
     assert "Python" not in final_plan(cleaned)
 

@@ -60,7 +60,8 @@ def test_statistics_of_a_text_worked_by_hand(spark):
     measured = texts.select(text_statistics(spark, F.col("text"))).collect()[1][0]
     of_bytes = [count / 24 for count in (1, 2, 2, 1, 2, 7)]
     of_words = [7, 17 / 7, 1, 0, 1 / 7, 2 / 7, math.log(5) / math.log(8)]
-    assert measured.asDict() == pytest.approx(dict(zip(STATISTICS, [*of_bytes, *of_words, 7, 1 / 3, 1 / 3], strict=True)))
+    of_lines = [7, 1 / 3, 1 / 3]
+    assert measured.asDict() == pytest.approx(dict(zip(STATISTICS, of_bytes + of_words + of_lines, strict=True)))
 
 
 @pytest.mark.parametrize(

@@ -48,7 +48,8 @@ def test_quality_is_predicted_on_held_out_documents(spark, texts):
     rows = queries.quality_scores(spark, sample_folder()).collect()
     assert {row.doc_id: row.held_out for row in rows} == {key: zlib.crc32(b"%d" % key) % 4 == 2 for key in texts}
     labels = dict(sample_sql("SELECT doc_id, quality FROM labels").fetchall())
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    right = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean(right) > 0.95
 
 
 def test_the_language_model_beats_its_baseline_on_held_out_documents(spark, texts):

@@ -23,7 +23,7 @@ from wattledger.llm.token_store import OrcLayout, TokenStore
 from wattledger.llm.words import fingerprints
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r.,;?'<[aB1é  　́\x1c\x85", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,;?'<[aB1é\u00a0\u2003\u3000\u0301\x1c\x85", "  ", "'s", "the", "<|endoftext|>"]
 
 
 def encoded(encoder: CachingEncoder, texts: list[str]) -> list[list[int]]:

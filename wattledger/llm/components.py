@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int
     while True:
         edges = work.keep(edges.where(F.col("node") != F.col("root")))
         share = F.pmod(F.xxhash64("node"), F.lit(max(1, math.ceil(edges.count() / edges_per_task))))
-        edges = work.keep(edges.withColumn("share", share).groupBy("share").applyInArrow(_contract, "node long, root long"))
+        shares = edges.withColumn("share", share).groupBy("share")
+        edges = work.keep(shares.applyInArrow(_contract, "node long, root long"))
         if _are_stars(edges):
             return edges
         edges = _small_star(work.keep(_large_star(edges)))

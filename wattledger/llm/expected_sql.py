@@ -54,7 +54,8 @@ WITH lines AS (
 ), keyed AS (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {_FOLD}) AS key FROM lines
 ), judged AS (
-    SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER alike >= 3 AND doc_id < max(doc_id) OVER alike AS dropped
+    SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER alike >= 3
+              AND doc_id < max(doc_id) OVER alike AS dropped
     FROM keyed
     WINDOW alike AS (PARTITION BY key)
 )

@@ -38,7 +38,8 @@ def candidate_families(members: DataFrame, threshold: Threshold, segment_entries
     lists = entries.groupBy("shingle").count().where(F.col("count") > 1)
     segments = F.ceil(F.col("count") / segment_entries)
     own, other = F.pmod(F.xxhash64("leader"), segments), F.col("other")
-    paired = lookup(entries, lists, ["shingle"], "inner").withColumn("other", F.explode(F.sequence(F.lit(0), segments - 1)))
+    each_segment = F.explode(F.sequence(F.lit(0), segments - 1))
+    paired = lookup(entries, lists, ["shingle"], "inner").withColumn("other", each_segment)
     listed = F.xxhash64("shingle", F.least(own, other), F.greatest(own, other)).alias("list")
     entries = work.keep(paired.select(listed, "leader", "size", F.least("reach", F.lit(_LARGEST_SIZE)).alias("reach")))
 

@@ -71,7 +71,7 @@ def jaccard_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Keep of each group of :func:`jaccard_groups` the rows with its least ``doc_id``, with their columns unchanged."""
+    """Of each group of :func:`jaccard_groups`, keep the rows with its least ``doc_id`` as they are."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     grouped = jaccard_groups(rows, width, similarity, count_links=False)
     return grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row.*")

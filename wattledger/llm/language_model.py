@@ -183,8 +183,9 @@ def _score(block: Block, totals: list[np.ndarray], mixture: Interpolation) -> pa
     tokens = _Tokens(block)
     counts = [total[tokens.ngrams(order)[2]] for order, total in enumerate(totals, start=1)]
     buckets, estimates = tokens.estimates(counts)
-    components = zip(mixture.weights.reshape(-1, len(totals) + 1).T, [1 / (mixture.vocabulary + 1), *estimates], strict=True)
-    mixed = sum(weights[buckets] * estimate for weights, estimate in components)
+    components = [1 / (mixture.vocabulary + 1), *estimates]
+    by_component = mixture.weights.reshape(-1, len(components)).T
+    mixed = sum(weights[buckets] * estimate for weights, estimate in zip(by_component, components, strict=True))
     seen, all_tokens = counts[0][:-1], counts[0][-1]
     base = (seen + BASE_PSEUDO_COUNT) / (all_tokens + BASE_PSEUDO_COUNT * (mixture.vocabulary + 1))
     return pa.table(

@@ -156,7 +156,7 @@ def _weigh_rules(patterns: DataFrame, rules: list[Rule], training: Training) ->
         raise RuntimeError(f"the rule weights did not settle in {training.max_passes} passes")
     weights = fitted.coefficients.toArray().tolist()
     kept = sorted((place for place, weight in enumerate(weights) if weight), key=lambda place: -abs(weights[place]))
-    return RuleEnsemble(fitted.intercept, tuple(rules[place] for place in kept), tuple(weights[place] for place in kept))
+    return RuleEnsemble(fitted.intercept, tuple(rules[each] for each in kept), tuple(weights[each] for each in kept))
 
 
 def _rule_sql(rule: Rule, prefix: str = "") -> str:
