@@ -1,20 +1,24 @@
 """The fitted models, against brute force or on days that they were not trained on."""
 
 import datetime as dt
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, sql_frame, sql_rows
 from tests.rows import april, demand, price, quote, reading, stored
+from wattledger.errors import ConvergenceError
 from wattledger.models import clustering, queries, regimes
 from wattledger.models.demand_forecast import demand_examples
 from wattledger.models.features import period_conditions
 from wattledger.models.negative_prices import classifier_examples
 from wattledger.models.price_forecast import price_examples
 from wattledger.models.robust import fit_huber_lines
+from wattledger.models.training import train
 from wattledger.plans.expected_sql import KEY, KNOWN_DEMAND, PRICED_PERIODS, QUOTES, READINGS, with_spreads, with_wind
 
 PERIODS = with_wind(with_spreads(PRICED_PERIODS, QUOTES), READINGS)
@@ -104,6 +108,38 @@ def test_huber_lines_reach_the_least_loss(spark):
         assert line.mean_loss <= least_huber_loss(winds, sbps) * 1.0001 + 1e-12
 
 
+def test_the_robust_fit_ignores_how_high_a_spike_is(spark, tmp_path):
+    feeds = {"price_records": [], "fuel_readings": []}
+    for step, key in enumerate(numbered_periods(102)):
+        wind = 20.0 + step % 2 * 40
+        feeds["price_records"].append(price(*key, 100 - wind if step > 1 else 9000.0 - step * 5000))
+        feeds["fuel_readings"] += [reading(*key, "WIND", wind), reading(*key, "CCGT", 100 - wind)]
+    (line,) = queries.robust_wind_price_fit(spark, stored(spark, tmp_path, **feeds).folder).collect()
+
+    # At either wind share one spike pulls with the threshold, 10, against 50 points: the line rises by 0.2.
+    least_loss = (100 * 0.2**2 / 2 + 10 * (9000 - 80.2 - 5) + 10 * (4000 - 40.2 - 5)) / 102
+    assert (line.periods, line.mean_loss) == (102, pytest.approx(least_loss, rel=1e-4))
+    assert [line.intercept + line.slope * wind for wind in (20, 60)] == pytest.approx([80.2, 40.2], abs=0.1)
+
+
+def test_a_fit_that_uses_up_its_passes_raises(spark, tmp_path):
+    rows = spark.range(200).selectExpr(
+        "1L AS market_id",
+        "date_sub(DATE'2026-03-01', int(id)) AS date",
+        "double(id % 100) AS wind_pct",
+        "double(hash(id) % 500) AS sbp_gbp_mwh",
+        "double(id % 3 = 0) AS label",
+        "array(wind_pct, sbp_gbp_mwh) AS inputs",
+    )
+    with pytest.raises(ConvergenceError):
+        fit_huber_lines(rows, max_passes=1)
+    with pytest.raises(ConvergenceError):
+        clustering.fit_kmeans(rows, "inputs", 5, seed=0, max_passes=1)
+    with pytest.raises(ConvergenceError):
+        train(rows, queries.CUTOFF, LogisticRegression(maxIter=1), str(tmp_path / "model"), (0.0, 1.0), 2)
+    assert not (tmp_path / "model").exists()
+
+
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
@@ -233,12 +269,22 @@ def test_regimes_recover_planted_spells_and_ignore_a_blip(spark, tmp_path):
     assert_same_rows(spells.select(spells.columns[:7]), [(market, *spell) for market in (1, 2) for spell in expected])
 
 
-def test_cheapest_path_equals_exhaustive_search():
+@pytest.mark.sample
+def test_no_spell_is_shorter_than_the_least_length(sample):
+    spells = queries.market_regimes(sample.spark, sample.folder).toPandas()
+    switching = spells[spells.duplicated("market_id", keep=False)]
+    assert switching.regime.nunique() > 1 and switching.days.min() >= regimes.MIN_SPELL_DAYS
+
+
+@pytest.mark.parametrize("min_days", [1, 2, 3, 7])
+def test_cheapest_path_equals_exhaustive_search(min_days):
     chance = np.random.default_rng(1)
+    lasting = [path for path in np.ndindex(*[3] * 6) if all(len([*run]) >= min(min_days, 6) for _, run in groupby(path))]
     for _ in range(20):
         costs = chance.uniform(0, 3, (6, 3))
 
         def total(path, costs=costs):
             return costs[np.arange(6), path].sum() + 1.2 * np.count_nonzero(np.diff(path))
 
-        assert total(regimes.cheapest_path(costs, 1.2)) == pytest.approx(min(map(total, np.ndindex(*[3] * 6))))
+        found = regimes.cheapest_path(costs, 1.2, min_days)
+        assert tuple(found) in lasting and total(found) == pytest.approx(min(map(total, lasting)))

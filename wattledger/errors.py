@@ -7,3 +7,7 @@ class DataQualityError(ValueError):
 
 class TableExistsError(FileExistsError):
     """A write in mode ``fail`` found the table already there."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit used up the passes that it was allowed before it settled."""

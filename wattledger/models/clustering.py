@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.errors import ConvergenceError
 from wattledger.operators.periods import daily_price_curves
 from wattledger.schemas import DAY, DOUBLE_ARRAY, INT, LONG, schema
 from wattledger.sources.scratch import cached, materialise
@@ -20,11 +21,11 @@ _DAYS_PER_TASK = 250_000
 _MIN_TASKS = 4
 
 
-def fit_kmeans(days: DataFrame, vector: str, clusters: int, seed: int) -> KMeansModel | None:
+def fit_kmeans(days: DataFrame, vector: str, clusters: int, seed: int, max_passes: int = 1000) -> KMeansModel | None:
     """Fit k-means to an array column of distinct market-days; none if there are no rows.
 
     The random start depends on how rows are laid out, so they are laid out by key first. A rerun
-    then gives the same model on any number of executors.
+    then gives the same model on any number of executors. Raises if the centres take ``max_passes`` to settle.
     """
     count = days.count()
     if not count:
@@ -33,8 +34,11 @@ def fit_kmeans(days: DataFrame, vector: str, clusters: int, seed: int) -> KMeans
     laid_out = days.repartition(tasks, *DAY).sortWithinPartitions(*DAY)
     with cached(laid_out.select(array_to_vector(vector).alias("features"))) as points:
         # The block solver fails when there are fewer distinct points than clusters.
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, solver="row", predictionCol="cluster_id")
-        return kmeans.fit(points)
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=max_passes, tol=5e-3, solver="row", predictionCol="cluster_id")
+        model = kmeans.fit(points)
+    if model.summary.numIter >= max_passes:
+        raise ConvergenceError(f"the cluster centres did not settle in {max_passes} passes")
+    return model
 
 
 def daily_shapes(prices: DataFrame) -> DataFrame:

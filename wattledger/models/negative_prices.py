@@ -31,9 +31,9 @@ def classifier_examples(conditions: DataFrame, cutoff: dt.date) -> DataFrame:
     return rows.select(*PERIOD, (F.col(SBP) < 0).cast("double").alias("label"), feature_vector(_features()))
 
 
-def train_classifier(examples: DataFrame, cutoff: dt.date, path: str) -> None:
+def train_classifier(examples: DataFrame, cutoff: dt.date, path: str, max_passes: int = 500) -> None:
     """Fit a logistic regression to the examples before the cutoff, and save it."""
-    estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
+    estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=max_passes, tol=1e-4)
     train(examples, cutoff, estimator, path, (0.0, 1.0), len(_features()))
 
 

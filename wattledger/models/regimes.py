@@ -3,7 +3,7 @@
 A day is described by its price, wind share, clean spark spread and demand, each in standard
 deviations from its own market's mean. K-means over the days of all markets finds the recurring
 conditions. Each market then takes the sequence of conditions that fits its days best when every
-switch carries a penalty, so a single odd day does not break a spell unless it is extreme.
+switch carries a penalty and every spell has a least length, so a few odd days make no spell.
 """
 
 import sys
@@ -27,6 +27,8 @@ from wattledger.sources.scratch import materialise
 # The path search travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MIN_SPELL_DAYS = 5
+
 _SIGNALS = {"avg_sbp": SBP, "avg_wind_pct": "wind_pct", "avg_css": CSS, "avg_demand_mw": "demand_mw"}
 _PRICE, _WIND = 0, 1
 # A regime's centre must be this many deviations from usual for its name to say so.
@@ -43,15 +45,25 @@ def regime_name(centre: np.ndarray) -> str:
     return "balanced"
 
 
-def cheapest_path(costs: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """One state per row of ``costs``, minimising their sum plus the penalty for each change of state."""
-    totals = costs.astype(float)
-    for day in range(1, len(totals)):
-        totals[day] += np.minimum(totals[day - 1], totals[day - 1].min() + switch_penalty)
-    path = totals.argmin(axis=1)
-    for day in range(len(totals) - 2, -1, -1):
-        if totals[day, path[day + 1]] <= totals[day].min() + switch_penalty:
-            path[day] = path[day + 1]
+def cheapest_path(costs: np.ndarray, switch_penalty: float, min_days: int = 1) -> np.ndarray:
+    """One state per row of ``costs``, minimising their sum plus the penalty for each change of state.
+
+    Every state is held for at least ``min_days`` rows, or for all of them if there are fewer.
+    """
+    length = min(min_days, len(costs))
+    # The least cost of the first days, by the state of their last spell, and whether that has just the least length.
+    totals = np.full((len(costs) + 1, costs.shape[1]), np.inf)
+    just_opened = np.zeros(totals.shape, bool)
+    totals[0] = 0.0
+    for end in range(length, len(totals)):
+        opening = totals[end - length].min() + switch_penalty + costs[end - length : end].sum(axis=0)
+        staying = totals[end - 1] + costs[end - 1] if end > length else np.inf
+        totals[end], just_opened[end] = np.minimum(opening, staying), opening < staying
+    path, end = np.zeros(len(costs), int), len(costs)
+    while end:
+        state = totals[end].argmin()
+        start = np.flatnonzero(just_opened[: end + 1, state])[-1] - length
+        path[start:end], end = state, start
     return path
 
 
@@ -72,17 +84,20 @@ def daily_scores(conditions: DataFrame, commodities: DataFrame, params: MarketPa
     return priced.select(*DAY, *_SIGNALS.values(), bounded.alias("scores"))
 
 
-def find_regimes(days: DataFrame, regimes: int = 3, switch_penalty: float = 4.0, seed: int = 0) -> DataFrame:
+def find_regimes(
+    days: DataFrame, regimes: int = 3, switch_penalty: float = 4.0, min_days: int = MIN_SPELL_DAYS, seed: int = 0
+) -> DataFrame:
     """From :func:`daily_scores`, one row per market and spell, with its dates, regime and mean signals.
 
     A market's spells follow each other without overlap, and each ``start_date`` after the first is a
-    switch from ``previous_regime``. The path search sees one row per day of a market.
+    switch from ``previous_regime``. A spell has at least ``min_days`` priced days, unless it is its
+    market's whole history. The path search sees one row per day of a market.
     """
     days = materialise(days)
     model = fit_kmeans(days, "scores", regimes, seed)
     centres = np.array(model.clusterCenters() if model else [np.zeros(len(_SIGNALS))])
     labelled = days.groupBy(*MARKET).applyInPandas(
-        _labeller(centres, switch_penalty), schema(days.schema, regime=STRING, spell_no=INT)
+        _labeller(centres, switch_penalty, min_days), schema(days.schema, regime=STRING, spell_no=INT)
     )
     spells = labelled.groupBy(*MARKET, "spell_no", "regime").agg(
         F.min("date").alias("start_date"),
@@ -96,13 +111,13 @@ def find_regimes(days: DataFrame, regimes: int = 3, switch_penalty: float = 4.0,
     )
 
 
-def _labeller(centres: np.ndarray, switch_penalty: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _labeller(centres: np.ndarray, switch_penalty: float, min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     names = np.array([regime_name(centre) for centre in centres])
 
     def label(market: pd.DataFrame) -> pd.DataFrame:
         market = market.sort_values("date")
         misfit = np.square(np.stack(market["scores"].tolist())[:, None, :] - centres).sum(axis=2)
-        market["regime"] = names[cheapest_path(misfit, switch_penalty)]
+        market["regime"] = names[cheapest_path(misfit, switch_penalty, min_days)]
         return market.assign(spell_no=(market["regime"] != market["regime"].shift()).cumsum())
 
     return label

@@ -7,20 +7,18 @@ history is spread over tasks and is shuffled only once. A market is finished whe
 proves its loss to be within the tolerance of the least possible.
 """
 
-import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.errors import ConvergenceError
 from wattledger.functions.clock import month_of
 from wattledger.functions.columns import clamp
 from wattledger.models.regression import MIN_PERIODS
 from wattledger.operators.enrich import SBP
 from wattledger.schemas import MARKET
-from wattledger.sources.scratch import cached, materialise
-
-log = logging.getLogger(__name__)
+from wattledger.sources.scratch import Scratch, cached, materialise
 
 # How much curvature to credit to points beyond the threshold. At 1 the step is reweighted least
 # squares, which always descends; near 0 it is Newton's, which converges fast. All are tried at once.
@@ -38,24 +36,26 @@ def fit_huber_lines(
 ) -> DataFrame:
     """Per market with enough points and two distinct wind shares: ``intercept``, ``slope`` and ``mean_loss``.
 
-    ``points`` holds one row per period, with its ``wind_pct`` and price.
+    ``points`` holds one row per period, with its ``wind_pct`` and price. Raises unless every line is
+    proved to be within the tolerance after ``max_passes``.
     """
     point = F.struct(F.col("wind_pct").alias("x"), F.col(SBP).alias("y"))
     monthly = points.groupBy(*MARKET, month_of("date").alias("month")).agg(F.collect_list(point).alias("points"))
     finished = []
-    with cached(monthly) as blocks:
+    with cached(monthly) as blocks, Scratch(points.sparkSession) as scratch:
         trials = _least_squares_start(blocks, min_periods)
         for _ in range(max_passes):
-            best = materialise(_best_trial(trials, blocks, threshold).withColumn("done", _proved(threshold, tolerance)))
+            tried = _best_trial(trials, blocks, threshold)
+            best = scratch.keep(tried.withColumn("done", _proved(threshold, tolerance)))
             finished.append(best.where("done"))
             unfinished = best.where(~F.col("done"))
             if unfinished.isEmpty():
                 break
             trials = unfinished.select(*MARKET, "months", "centre", F.array(*map(_step, _DAMPINGS)).alias("lines"))
         else:
-            log.warning("%d lines were not proved optimal within %d passes", unfinished.count(), max_passes)
-            finished.append(unfinished)
-    return reduce(DataFrame.unionByName, finished).select(
+            raise ConvergenceError(f"{unfinished.count()} lines were not proved optimal within {max_passes} passes")
+        lines = materialise(reduce(DataFrame.unionByName, finished))
+    return lines.select(
         *MARKET,
         "periods",
         (F.col("level") - F.col("slope") * F.col("centre")).alias("intercept"),

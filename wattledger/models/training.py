@@ -3,11 +3,13 @@
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.errors import ConvergenceError
+
 
 def feature_vector(features: Mapping[str, Column]) -> Column:
     """The features as one array, each null replaced by 0. They are built so that 0 means "as usual"."""
@@ -20,13 +22,17 @@ def train(
     """Fit ``label`` to the ``width`` ``inputs`` of the examples before the cutoff, and save to a new ``path``.
 
     One neutral example for each of the ``prior_labels`` joins them. It weighs nothing against real
-    data, but gives a history that is empty, or holds one label only, a sensible model.
+    data, but gives a history that is empty, or holds one label only, a sensible model. A fit that
+    uses up the estimator's iterations raises, and is not saved.
     """
     prior = examples.sparkSession.range(1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), width).alias("inputs"), F.explode(F.lit(list(prior_labels))).alias("label")
     )
     history = examples.where((F.col("date") < cutoff) & F.col("label").isNotNull()).select("inputs", "label")
-    Pipeline(stages=[estimator]).fit(_with_features(history.unionByName(prior))).save(path)
+    model = estimator.fit(_with_features(history.unionByName(prior)))
+    if model.summary.totalIterations >= model.getMaxIter():
+        raise ConvergenceError(f"the model did not settle in {model.getMaxIter()} passes")
+    PipelineModel([model]).save(path)
 
 
 def score(examples: DataFrame, cutoff: dt.date, path: str) -> DataFrame:
