@@ -23,7 +23,7 @@ def interpolate(points: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     pairs = blocked.join(next_heads, [*by, "block"], "left").withColumn("next", F.coalesce(in_block, "head"))
 
     here, following = F.col("here"), F.col("next")
-    filled = expand_range(pairs, here["slot"], F.coalesce(following["slot"] - 1, here["slot"]), "slot")
+    filled = expand_range(pairs, here["slot"], F.coalesce(following["slot"] - 1, here["slot"]), "slot", spread=True)
     elapsed = F.col("slot") - here["slot"]
     rise = (following["value"] - here["value"]) * elapsed / (following["slot"] - here["slot"])
     on_line = F.when(elapsed > 0, here["value"] + rise).otherwise(here["value"])

@@ -1,25 +1,27 @@
 """Exact nearest neighbours among a market's earlier days.
 
-A day's *level* is its curve's projection on the flat curve, so two days are at least as far apart as
-their levels. Each market's days are sorted by level into cells of bounded size, and each day first
-looks within its own cell. The matches found there give it a radius, and it then visits only the
-cells whose range of levels reaches inside that radius. Pairs of days exist only as bounded arrays
-inside a task; no pass emits more than ``count`` matches for a day and cell.
+A day's *level* is its curve's projection on the flat curve, and its *outline* the levels of a few equal
+parts of the day. Two days are at least as far apart as their levels, and as their outlines. Each market's
+days are sorted by level into cells of bounded size, and each day first looks within its own cell. The
+matches found there give it a radius. Of the cells whose levels reach inside that radius, it then visits
+only those whose outlines do too. Pairs of days exist only as bounded arrays inside a task; no pass emits
+more than ``count`` matches for a day and cell.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.operators.ranking import first_rows, with_ranks
+from wattledger.operators.ranking import first_rows
 from wattledger.schemas import DAY, MARKET
 from wattledger.sources.scratch import materialise
 
-CELL_DAYS = 512
+CELL_DAYS = 128
 
+_OUTLINE_PARTS = 6
 _CELL = (*MARKET, "cell")
 _SEARCHED = (
     "market_id long, cell long, day int, level double, curve array<double>, "
@@ -34,9 +36,9 @@ def nearest_earlier_days(curves: DataFrame, count: int, cell_days: int = CELL_DA
 
     Gives ``match_no`` from 1, ``match_date`` and the Euclidean ``distance``. Ties go to the later day.
     """
-    level = F.aggregate("curve", F.lit(0.0), lambda total, value: total + value) / F.sqrt(F.size("curve"))
-    days = curves.select(*MARKET, F.unix_date("date").alias("day"), level.alias("level"), "curve")
-    placed = with_ranks(days, "level", MARKET, ties=["day"]).withColumn("cell", F.floor(F.col("below") / cell_days))
+    days = curves.select(*MARKET, F.unix_date("date").alias("day"), _level(F.col("curve")).alias("level"), "curve")
+    place = F.row_number().over(Window.partitionBy(*MARKET).orderBy("level", "day")) - 1
+    placed = days.withColumn("cell", F.floor(place / cell_days))
 
     search = _cell_search(count, cell_days)
     at_home = materialise(_in_role(placed, asks=True, offers=True).groupBy(*_CELL).applyInPandas(search, _SEARCHED))
@@ -60,18 +62,38 @@ def _in_role(days: DataFrame, asks: bool, offers: bool) -> DataFrame:
     return days.select(*_CELL, "day", "level", "curve", F.lit(asks).alias("asks"), F.lit(offers).alias("offers"))
 
 
+def _level(prices: Column) -> Column:
+    total = F.aggregate(prices, F.lit(0.0), lambda so_far, price: so_far + price)
+    return total / F.sqrt(F.greatest(F.size(prices), F.lit(1)))
+
+
 def _visits(searched: DataFrame, count: int) -> DataFrame:
-    cells = searched.groupBy(*MARKET, F.col("cell").alias("other")).agg(
-        F.min("level").alias("lowest"), F.max("level").alias("highest"), F.min("day").alias("earliest")
-    )
+    """Each day once for every other cell that could hold a nearer match, with that as its ``cell``."""
+    width = F.ceil(F.size("curve") / _OUTLINE_PARTS).cast("int")
+    parts = {f"part_{part}": _level(F.slice("curve", width * part + 1, width)) for part in range(_OUTLINE_PARTS)}
     radius = F.coalesce(F.get("distances", count - 1), F.lit(float("inf")))
-    gap = F.greatest(F.col("lowest") - F.col("level"), F.col("level") - F.col("highest"))
+    days = searched.withColumns({**parts, "radius": radius + _SLACK * (radius + F.abs("level") + 1)})
+    boxes = [F.struct(F.min(part).alias("low"), F.max(part).alias("high")).alias(f"{part}_box") for part in parts]
+    cells = days.groupBy(*MARKET, F.col("cell").alias("other")).agg(F.min("day").alias("earliest"), *boxes)
+
+    gaps = [F.col(part) - F.least(F.greatest(part, f"{part}_box.low"), f"{part}_box.high") for part in parts]
     worth_a_visit = (
         (F.col("other") != F.col("cell"))
         & (F.col("earliest") < F.col("day"))
-        & (gap <= radius + _SLACK * (radius + F.abs("level") + 1))
+        & (F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("radius"))
     )
-    return searched.join(cells, list(MARKET)).where(worth_a_visit).withColumn("cell", F.col("other"))
+    in_reach = days.join(_cells_in_reach(days), [*MARKET, "day"]).withColumn("other", F.explode("others"))
+    return in_reach.join(cells, [*MARKET, "other"]).where(worth_a_visit).withColumn("cell", F.col("other"))
+
+
+def _cells_in_reach(days: DataFrame) -> DataFrame:
+    """The range of cells that each day's radius spans, found by sorting its two ends in among the days' levels."""
+    level, radius, unplaced = F.col("level"), F.col("radius"), F.lit(None).cast("long")
+    marks = [(level, F.col("cell")), (level - radius, unplaced), (level + radius, unplaced)]
+    marked = F.array(*(F.struct(height.alias("height"), cell.alias("cell")) for height, cell in marks))
+    reached = F.coalesce(F.max("cell").over(Window.partitionBy(*MARKET).orderBy("height")), F.lit(0))
+    ends = days.select(*MARKET, "day", F.inline(marked)).withColumn("reached", reached)
+    return ends.groupBy(*MARKET, "day").agg(F.sequence(F.min("reached"), F.max("reached")).alias("others"))
 
 
 def _cell_search(count: int, batch_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
