@@ -90,5 +90,6 @@ def final_plan(frame: DataFrame) -> str:
 
 def files_in(table) -> dict[str, set[str]]:
     """The data files of a warehouse table, by partition folder."""
-    folders = (folder for folder in Path(table.location.path).iterdir() if "=" in folder.name)
-    return {folder.name: {file.name for file in folder.glob("*.parquet")} for folder in folders}
+    root = Path(table.location.path)
+    folders = {file.parent for file in root.glob("*=*/**/*.parquet")}
+    return {str(folder.relative_to(root)): {file.name for file in folder.glob("*.parquet")} for folder in folders}

@@ -35,16 +35,16 @@ def stopped_before_writing(table_name: str):
 @contextmanager
 def stopped_while_installing(table_name: str):
     """Expect the block to stop when that table's old partitions are gone and the new ones are not yet in."""
-    install = Table._install
+    save = Table._save
 
-    def install_or_stop(table, draft):
-        if table.spec.name != table_name:
-            return install(table, draft)
-        for partition in Path(draft.path).glob("*=*"):
-            shutil.rmtree(Path(table.location.path) / partition.name, ignore_errors=True)
+    def save_or_stop(table, rows, target, mode, dynamic):
+        if table.spec.name != table_name or not dynamic:
+            return save(table, rows, target, mode, dynamic)
+        for partition in table.partitions_of(rows):
+            shutil.rmtree(Path(target.path) / table._folder(partition), ignore_errors=True)
         raise Stopped
 
-    with mock.patch.object(Table, "_install", install_or_stop), pytest.raises(Exception, match="stopped by"):
+    with mock.patch.object(Table, "_save", save_or_stop), pytest.raises(Exception, match="stopped by"):
         yield
 
 

@@ -4,11 +4,13 @@ import pytest
 
 from tests.awkward import awkward_feeds
 from tests.compare import assert_matches_sql, assert_same_rows, files_in
-from tests.rows import NOON, april, land, later, reading, record, response, stored
+from tests.rows import NOON, april, land, later, price, reading, record, response, stored
 from tests.stops import stopped_after_applying, stopped_while_installing
+from wattledger.plans.fact.flow import publish_staged
 from wattledger.schemas import STORED_FEEDS
 from wattledger.sources.feeds import FeedStreams
 from wattledger.sources.responses import PRICE_DATASET, ResponseArchive
+from wattledger.sources.warehouse import FACT_POWER_MARKET, STG_SYSTEM_PRICES
 from wattledger.streaming import expected_sql, fact, prices, readings, staging
 from wattledger.streaming.jobs import start_named_job
 
@@ -72,7 +74,32 @@ def test_each_late_reading_is_diverted_once_and_other_days_rest(catch_up, wareho
     catch_up(readings.FEED_DELAYS, fuel_readings=[late])
     diverted = warehouse.table(readings.LATE_READINGS).read()
     assert_same_rows(diverted, [(1, april(5), 1, "WIND", 1.0, NOON, later(61), 3660)])
-    assert files_in(warehouse.table(readings.SEEN_READINGS))["day=2026-04-04"] == before["day=2026-04-04"]
+    resting = "day=2026-04-04/bucket=0"
+    assert files_in(warehouse.table(readings.SEEN_READINGS))[resting] == before[resting]
+
+
+def test_a_batch_of_one_market_leaves_the_rest_of_its_day_alone(catch_up, warehouse):
+    catch_up(fact.LIVE_FACT, price_records=[price(april(5), 1, 50.0, market=market) for market in range(160)])
+    before = {spec: files_in(warehouse.table(spec)) for spec in (fact.LIVE_FACT, fact.PERIOD_STATE)}
+
+    live = catch_up(fact.LIVE_FACT, fuel_readings=[reading(april(5), 1, "WIND", 1.0, market=40)])
+    assert live.count() == 160
+    assert_same_rows(live.where("wind_pct IS NOT NULL").select("market_id", "wind_pct"), [(40, 100.0)])
+    for spec, earlier in before.items():
+        changed = [folder for folder, files in files_in(warehouse.table(spec)).items() if files != earlier[folder]]
+        assert len(earlier) == 10 and changed == ["day=2026-04-05/bucket=2"]
+
+
+def test_a_staged_day_keeps_the_records_that_another_request_gave_it(catch_up, warehouse):
+    def answer(day, minute, prices):
+        records = [record(april(of_day), 1, systemBuyPrice=sbp) for of_day, sbp in prices.items()]
+        return response(PRICE_DATASET, april(day), records, fetched=later(minute))
+
+    catch_up(staging.LIVE_PRICES, api_responses=[answer(1, 0, {1: 5, 3: 6}), answer(2, 0, {1: 7, 2: 8})])
+    catch_up(staging.LIVE_PRICES, api_responses=[answer(1, 9, {1: 99})])
+    publish_staged(warehouse)
+    published = warehouse.table(FACT_POWER_MARKET).read().select("date", "sbp_gbp_mwh")
+    assert_same_rows(published, [(april(1), 99.0), (april(1), 7.0), (april(2), 8.0)])
 
 
 def test_a_newer_empty_response_in_the_archive_clears_its_day_for_good(spark, warehouse, tmp_path):
@@ -81,7 +108,7 @@ def test_a_newer_empty_response_in_the_archive_clears_its_day_for_good(spark, wa
     def staged_after(*responses):
         archive.save(spark.createDataFrame(list(responses), STORED_FEEDS["api_responses"]))
         staging.start_price_staging(archive.stream(), warehouse).awaitTermination()
-        return warehouse.table(staging.LIVE_PRICES).read().count()
+        return warehouse.table(STG_SYSTEM_PRICES).read().count()
 
     def answer(minute, body, status=200):
         return response(PRICE_DATASET, april(1), body, status=status, fetched=later(minute))

@@ -1,6 +1,7 @@
 """Warehouse tables, scratch folders and the feed readers."""
 
 import math
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -12,7 +13,7 @@ from tests.stops import stopped_while_installing
 from wattledger.errors import TableExistsError
 from wattledger.schemas import DATE, DAY, DOUBLE, LONG, MARKET, schema
 from wattledger.sources.scratch import Scratch, shared_folder
-from wattledger.sources.tables import TableSpec
+from wattledger.sources.tables import Partition, Table, TableSpec
 
 SPEC = TableSpec("levels", schema(market_id=LONG, date=DATE, level=DOUBLE), "date", order=DAY)
 ROWS = [(1, april(-40), 1.0), (1, april(0), 2.0), (2, april(0), 3.0), (1, april(1), 4.0), (2, april(2), 5.0)]
@@ -77,6 +78,23 @@ def test_replacing_a_market_clears_the_months_that_it_leaves(table, frame):
     assert_same_rows(table.read(), [ROWS[2], ROWS[4], (1, april(3), 9.0)])
 
 
+def test_undated_rows_are_replaced_like_any_others(table, frame):
+    table.write(frame([(1, None, 6.0), (2, None, 7.0)]), "append")
+    table.replace_matching(frame([(1, april(3), 9.0)]), MARKET)
+    assert_same_rows(table.read(), [ROWS[2], ROWS[4], (2, None, 7.0), (1, april(3), 9.0)])
+    table.replace_matching(frame([(2, april(3), 8.0)]), MARKET)
+    assert_same_rows(table.read(), [(1, april(3), 9.0), (2, april(3), 8.0)])
+
+
+def test_a_derived_table_is_rewritten_by_a_single_write(warehouse, frame):
+    table = warehouse.table(replace(SPEC, derived=True))
+    table.write(frame(ROWS))
+    with mock.patch.object(Table, "_save", autospec=True, side_effect=Table._save) as save:
+        table.rewrite_partitions(frame([(1, april(3), 9.0)]), {Partition(april(1)), Partition(april(-30))})
+    assert save.call_count == 1
+    assert_same_rows(table.read(), [ROWS[0], (1, april(3), 9.0)])
+
+
 def test_a_rewrite_stopped_halfway_loses_nothing(table, frame):
     with stopped_while_installing(SPEC.name):
         table.replace_matching(frame([(1, april(1), 9.0)]), DAY)

@@ -11,7 +11,7 @@ from wattledger.plans.fact import validation
 from wattledger.plans.fact.build import build_fact
 from wattledger.schemas import DATE, DAY, LONG, MARKET, schema
 from wattledger.sources.scratch import Scratch
-from wattledger.sources.tables import TableSpec
+from wattledger.sources.tables import Partition, TableSpec
 from wattledger.sources.warehouse import FACT_POWER_MARKET, Warehouse
 
 FACT_CHECKS = TableSpec("fact_checks", validation.CHECK_REPORT, order=MARKET)
@@ -53,5 +53,6 @@ def publish_fact(
         passing_days = lookup(profile, failed, MARKET, "left_anti")
         rows_by_month = dict(passing_days.groupBy(month_of("date")).sum("row_count").collect())
         fact = build_fact(lookup(prices, failed, MARKET, "left_anti"), readings, commodities, params)
-        warehouse.table(FACT_POWER_MARKET).replace_matching(fact, MARKET, passing_days, landing_in=list(rows_by_month))
+        months = set(map(Partition, rows_by_month))
+        warehouse.table(FACT_POWER_MARKET).replace_matching(fact, MARKET, passing_days, landing_in=months)
     return PublishReport(sum(rows_by_month.values()), failed_markets)

@@ -1,10 +1,11 @@
 """Warehouse tables: plain Parquet folders, partitioned by month or day, that any tool can read."""
 
 import datetime as dt
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from wattledger.errors import TableExistsError
 from wattledger.functions.clock import month_of, utc_date
 from wattledger.functions.columns import within
 from wattledger.operators.joins import lookup
-from wattledger.schemas import DATE, TIMESTAMP, schema
+from wattledger.schemas import DATE, INT, TIMESTAMP, schema
 from wattledger.sources.folders import Location
 from wattledger.sources.scratch import Scratch
 
@@ -23,12 +24,29 @@ log = logging.getLogger(__name__)
 WriteMode = Literal["replace", "append", "fail"]
 WRITE_MODES = ("replace", "append", "fail")
 
+# Neighbouring market ids share a bucket, so a few markets make few files and thousands make up to 256.
+MARKETS_PER_BUCKET = 16
+BUCKETS = 256
+
+# Copies of one row compress to almost nothing. Without a limit, a billion would fit one reader's split.
+_ROWS_PER_FILE = 4_000_000
+
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 # Inside a draft: the partitions that end up without rows, and the markers of its two milestones.
 _EMPTIED = "_emptied"
 _READY = "_READY"
 _INSTALLED = "_INSTALLED"
 
 
+class Partition(NamedTuple):
+    """One folder of a table: its first day, or none for undated rows, and its bucket of markets if it has one."""
+
+    start: dt.date | None
+    bucket: int | None = None
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The name, columns and layout of a table.
@@ -39,6 +57,9 @@ class TableSpec:
         dated_by: The date or timestamp column that places a row; none for an unpartitioned table.
         grain: The span of a partition, and the name of the partition column.
         order: The order of rows within a file.
+        bucketed: Whether each span is divided by market, so that a change to one leaves most others alone.
+        derived: Whether its job computes a partition wholly from other tables. A rerun then mends a
+            stopped rewrite, so the rows are written once, without a draft.
     """
 
     name: str
@@ -46,6 +67,8 @@ class TableSpec:
     dated_by: str | None = None
     grain: Literal["month", "day"] = "month"
     order: tuple[str, ...] = ()
+    bucketed: bool = False
+    derived: bool = False
 
 
 class Table:
@@ -56,16 +79,19 @@ class Table:
         self.location = warehouse_root / spec.name
         self._drafts = warehouse_root / "_drafts" / spec.name
         self._spark = warehouse_root.spark
+        self._folder_columns = {spec.grain: DATE} if spec.dated_by else {}
+        if spec.bucketed:
+            self._folder_columns["bucket"] = INT
 
     def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
         """The rows dated from ``first`` to ``last``, by default all. Other partitions are not opened.
 
-        Partitions whose rewrite was interrupted are read from its draft, so none is ever missing.
+        Partitions whose rewrite was interrupted are read from its draft, if it has one.
         """
         rows = self._scan(self.location)
         for draft in self._pending_drafts():
-            drafted = F.col(self.spec.grain).isin(self._partitions_in(draft) + self._partitions_in(draft / _EMPTIED))
-            rows = rows.where(~drafted.eqNullSafe(True)).unionByName(self._scan(draft))
+            drafted = self._partitions_in(draft) | self._partitions_in(draft / _EMPTIED)
+            rows = self._scan(self.location, self.partitions() - drafted).unionByName(self._scan(draft))
         if first or last:
             first_partition = first.replace(day=1) if first and self.spec.grain == "month" else first
             rows = rows.where(within(self.spec.grain, first_partition, last) & within(self._date(), first, last))
@@ -78,42 +104,54 @@ class Table:
         if mode == "fail" and self.location.exists():
             raise TableExistsError(f"table {self.spec.name} already exists")
         self.recover()
-        written = self._write_counted(rows, self.location, "overwrite" if mode == "replace" else "append")
+        written, _ = self._write_counted(rows, self.location, "overwrite" if mode == "replace" else "append")
+        if not written:
+            self.declare_columns()
         log.info("%s: wrote %d rows (%s)", self.spec.name, written, mode)
         return written
 
-    def partitions(self) -> list[dt.date]:
-        """The first day of each stored partition."""
-        return self._partitions_in(self.location)
+    def declare_columns(self) -> None:
+        """Give a table without partitions one empty file, from which other readers learn its columns."""
+        if self.spec.dated_by and not any("=" in name for name in self.location.names()):
+            self._clear([Partition(None, 0 if self.spec.bucketed else None)])
+
+    def partitions(self, since: dt.date | None = None) -> set[Partition]:
+        """The stored partitions, or those that start no earlier than ``since``."""
+        starts = {start for start in self._starts_in(self.location) if not since or (start and start >= since)}
+        return self._partitions_in(self.location, starts)
 
-    def partitions_of(self, rows: DataFrame) -> list[dt.date]:
-        """The partitions that ``rows`` belong in. The calendar bounds the list, not the data's size."""
-        return sorted(row[0] for row in rows.select(self._partition()).distinct().collect())
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` belong in. The calendar and ``BUCKETS`` bound them, not the data's size."""
+        return {Partition(*row) for row in rows.select(*self._folder_values()).distinct().collect()}
 
-    def read_partitions(self, partitions: Sequence[dt.date]) -> DataFrame:
-        """The rows of these partitions, for a writer: an interrupted rewrite is finished first."""
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of these partitions, for a writer: an interrupted rewrite is finished first.
+
+        No other partition is even listed, so the cost does not grow with the table's history.
+        """
         self.recover()
-        rows = self._scan(self.location).where(F.col(self.spec.grain).isin(*partitions))
-        return rows.select(*self.spec.schema.names)
+        return self._scan(self.location, self._stored(partitions)).select(*self.spec.schema.names)
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[dt.date]) -> int:
+    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> int:
         """Make ``rows`` the whole content of ``partitions``, and leave all others untouched.
 
         Spark deletes a partition just before it moves the new one in, and a stop in between would
         lose rows that exist nowhere else. So the new content is first saved as a draft, from which
-        :meth:`recover` can finish the job. That also lets ``rows`` read the table itself.
+        :meth:`recover` can finish the job. That also lets ``rows`` read the table itself. New
+        partitions and derived tables have nothing to lose, and are written directly.
         """
         if not partitions:
             return 0
         self.recover()
-        at_risk = set(partitions) & set(self.partitions())
-        if not at_risk:
-            written = self._write_counted(rows, self.location, "overwrite", dynamic=True)
+        stored = self._stored(partitions)
+        if self.spec.derived or not stored:
+            written, filled = self._write_counted(rows, self.location, "overwrite", dynamic=True)
+            self._clear(stored - filled)
         else:
             draft = Scratch(self._spark, self._drafts)
-            written = self._write_counted(rows, draft.folder, "errorifexists")
-            for emptied in at_risk - set(self._partitions_in(draft.folder)):
-                (draft.folder / _EMPTIED / f"{self.spec.grain}={emptied}").touch()
+            written, _ = self._write_counted(rows, draft.folder, "errorifexists")
+            for emptied in stored - self._partitions_in(draft.folder):
+                (draft.folder / _EMPTIED / self._folder(emptied)).touch()
             (draft.folder / _READY).touch()
             self._install(draft.folder)
             draft.discard()
@@ -125,7 +163,7 @@ class Table:
         rows: DataFrame,
         keys: Sequence[str],
         scope: DataFrame | None = None,
-        landing_in: Sequence[dt.date] | None = None,
+        landing_in: set[Partition] | None = None,
     ) -> int:
         """Drop the stored rows whose ``keys`` occur in ``scope``, by default in ``rows``, and add ``rows``.
 
@@ -138,7 +176,7 @@ class Table:
         else:
             self.recover()
             losing = self.partitions_of(lookup(self.read(), scope, keys, "left_semi"))
-            partitions = sorted({*losing, *(self.partitions_of(rows) if landing_in is None else landing_in)})
+            partitions = losing | (self.partitions_of(rows) if landing_in is None else landing_in)
         kept = lookup(self.read_partitions(partitions), scope, keys, "left_anti")
         return self.rewrite_partitions(kept.unionByName(rows.select(*self.spec.schema.names)), partitions)
 
@@ -149,51 +187,95 @@ class Table:
             self._install(draft)
 
     def _pending_drafts(self) -> list[Location]:
+        """At most one, as every write first finishes the one before."""
         drafts = (self._drafts / name for name in self._drafts.names())
         return [draft for draft in drafts if (draft / _READY).exists() and not (draft / _INSTALLED).exists()]
 
     def _install(self, draft: Location) -> None:
         self._save(self._scan(draft), self.location, "overwrite", dynamic=True)
-        for name in (draft / _EMPTIED).names():
-            self._empty(self.spec.schema).write.mode("overwrite").parquet((self.location / name).path)
+        self._clear(self._partitions_in(draft / _EMPTIED))
         (draft / _INSTALLED).touch()
 
-    def _write_counted(self, rows: DataFrame, target: Location, mode: str, dynamic: bool = False) -> int:
+    def _clear(self, partitions: Collection[Partition]) -> None:
+        for partition in partitions:
+            target = self.location / self._folder(partition)
+            self._empty(self.spec.schema).write.mode("overwrite").parquet(target.path)
+
+    def _write_counted(
+        self, rows: DataFrame, target: Location, mode: str, dynamic: bool = False
+    ) -> tuple[int, set[Partition]]:
+        """Write ``rows``. Returns their number and, for a ``dynamic`` overwrite, the partitions that they fill."""
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
+        filled = F.collect_set(F.struct(*self._folder_columns)) if dynamic else F.array()
         # Rebalancing splits a large date over many tasks and merges small ones into few files. In a
         # large table each file so holds one date, and readers skip the others by their statistics.
         if self.spec.dated_by:
-            dated = rows.withColumns({self.spec.grain: self._partition(), "_date": self._date()})
-            rows = dated.hint("rebalance", "_date").drop("_date")
+            dated = rows.select("*", *self._folder_values(), self._date().alias("_date"))
+            rows = dated.hint("rebalance", "_date", *list(self._folder_columns)[1:]).drop("_date")
         else:
             rows = rows.hint("rebalance")
         counter = Observation()
-        self._save(rows.observe(counter, F.count("*").alias("rows")), target, mode, dynamic)
-        return counter.get["rows"]
+        observed = rows.observe(counter, F.count("*").alias("rows"), F.to_json(filled).alias("filled"))
+        self._save(observed, target, mode, dynamic)
+        folders = json.loads(counter.get["filled"])
+        partitions = {Partition(_start(each.get(self.spec.grain)), each.get("bucket")) for each in folders}
+        return counter.get["rows"], partitions
 
     def _save(self, rows: DataFrame, target: Location, mode: str, dynamic: bool) -> None:
-        partition_columns = [self.spec.grain] if self.spec.dated_by else []
-        if order := [*partition_columns, *self.spec.order]:
+        if order := [*self._folder_columns, *self.spec.order]:
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        writer.partitionBy(*partition_columns).parquet(target.path)
+        options = {"partitionOverwriteMode": "dynamic" if dynamic else "static", "maxRecordsPerFile": _ROWS_PER_FILE}
+        rows.write.mode(mode).options(**options).partitionBy(*self._folder_columns).parquet(target.path)
 
-    def _scan(self, source: Location) -> DataFrame:
-        columns = schema(self.spec.schema, **{self.spec.grain: DATE}) if self.spec.dated_by else self.spec.schema
-        return self._spark.read.schema(columns).parquet(source.path) if source.exists() else self._empty(columns)
+    def _scan(self, source: Location, partitions: Collection[Partition] | None = None) -> DataFrame:
+        columns = schema(self.spec.schema, **self._folder_columns)
+        reader = self._spark.read.schema(columns)
+        if partitions is None:
+            return reader.parquet(source.path) if source.exists() else self._empty(columns)
+        folders = sorted((source / self._folder(partition)).path for partition in partitions)
+        return reader.option("basePath", source.path).parquet(*folders) if folders else self._empty(columns)
 
     def _empty(self, columns: StructType) -> DataFrame:
         # The limit tells the optimizer that there are no rows, so joins with them are planned away.
         return self._spark.createDataFrame([], columns).limit(0)
 
-    def _partitions_in(self, folder: Location) -> list[dt.date]:
-        prefix = f"{self.spec.grain}="
-        values = (name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix))
-        return [dt.date.fromisoformat(value) for value in values if value[0].isdigit()]
+    def _stored(self, partitions: Collection[Partition]) -> set[Partition]:
+        starts = self._starts_in(self.location) & {partition.start for partition in partitions}
+        return self._partitions_in(self.location, starts).intersection(partitions)
+
+    def _starts_in(self, folder: Location) -> set[dt.date | None]:
+        return set(map(_start, _folder_values_in(folder, self.spec.grain)))
+
+    def _partitions_in(self, folder: Location, starts: set[dt.date | None] | None = None) -> set[Partition]:
+        spans = set(map(Partition, self._starts_in(folder) if starts is None else starts))
+        if not self.spec.bucketed:
+            return spans
+        return {
+            Partition(span.start, int(bucket))
+            for span in spans
+            for bucket in _folder_values_in(folder / self._folder(span), "bucket")
+        }
+
+    def _folder(self, partition: Partition) -> str:
+        span = f"{self.spec.grain}={partition.start or _NULL_FOLDER}"
+        return span if partition.bucket is None else f"{span}/bucket={partition.bucket}"
 
     def _date(self) -> Column:
         dated_by = self.spec.dated_by
         return utc_date(dated_by) if self.spec.schema[dated_by].dataType == TIMESTAMP else F.col(dated_by)
 
-    def _partition(self) -> Column:
-        return month_of(self._date()) if self.spec.grain == "month" else self._date()
+    def _folder_values(self) -> list[Column]:
+        values = {
+            "day": self._date(),
+            "month": month_of(self._date()),
+            "bucket": F.expr(f"int(pmod(coalesce(market_id, 0) div {MARKETS_PER_BUCKET}, {BUCKETS}))"),
+        }
+        return [values[name].alias(name) for name in self._folder_columns]
+
+
+def _folder_values_in(folder: Location, column: str) -> list[str]:
+    return [name.removeprefix(f"{column}=") for name in folder.names() if name.startswith(f"{column}=")]
+
+
+def _start(value: str | None) -> dt.date | None:
+    return None if value in (None, _NULL_FOLDER) else dt.date.fromisoformat(value)

@@ -1,19 +1,26 @@
 """What the streaming jobs share: starting a query, and two repeatable ways to absorb a batch."""
 
-import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wattledger.sources.scratch import cached
-from wattledger.sources.tables import Table
+from wattledger.sources.tables import Partition, Table, TableSpec
 from wattledger.sources.warehouse import Warehouse
 
 Combiners = Mapping[str, Callable[[Column, Column], Column]]
 
 
+def live_table(
+    name: str, columns: StructType, dated_by: str, order: tuple[str, ...] = (), derived: bool = False
+) -> TableSpec:
+    """A table that batches change in small pieces: one day of one bucket of markets at a time."""
+    return TableSpec(name, columns, dated_by, "day", order, bucketed=True, derived=derived)
+
+
 def start_job(
     stream: DataFrame,
     name: str,
@@ -41,7 +48,7 @@ def accumulate(
     keys: Sequence[str],
     combiners: Combiners,
     derived: Mapping[str, Column] | None = None,
-) -> list[dt.date]:
+) -> set[Partition]:
     """Fold a batch's aggregates, one row per key, into the table. Returns the partitions touched.
 
     Each row records the last ``batch_id`` that it absorbed, so a batch that is replayed after a stop
@@ -62,11 +69,11 @@ def accumulate(
     return partitions
 
 
-def remember(table: Table, rows: DataFrame) -> list[dt.date]:
+def remember(table: Table, rows: DataFrame) -> set[Partition]:
     """Append the rows that a table of distinct rows does not hold yet. Returns the batch's partitions."""
-    rows = rows.select(*table.spec.schema.names)
-    partitions = table.partitions_of(rows)
-    # Narrowing the stored rows to those of the batch first means that a small batch never shuffles them.
-    seen = table.read_partitions(partitions).intersect(rows)
-    table.write(rows.subtract(seen), "append")
+    with cached(rows.select(*table.spec.schema.names)) as batch:
+        partitions = table.partitions_of(batch)
+        # Narrowing the stored rows to those of the batch first means that a small batch never shuffles them.
+        seen = table.read_partitions(partitions).intersect(batch)
+        table.write(batch.subtract(seen), "append")
     return partitions

@@ -12,20 +12,18 @@ from wattledger.operators.generation import generation_sums, wind_pct
 from wattledger.operators.periods import keyed
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.schemas import DOUBLE, FACT, LONG, PERIOD, PERIOD_KEY, TIMESTAMP, schema
-from wattledger.sources.tables import TableSpec
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import accumulate, start_job
+from wattledger.streaming.batches import accumulate, live_table, start_job
 
 # The first two fields order publications, so the greater of two of these is the later.
 _PUBLICATION = schema(published_at=TIMESTAMP, record_id=LONG, sbp_gbp_mwh=DOUBLE, ssp_gbp_mwh=DOUBLE)
 _SUMS = ("total_generation_mw", "wind_generation_mw")
 
-LIVE_FACT = TableSpec("live_fact", FACT, "date", "day", PERIOD)
-PERIOD_STATE = TableSpec(
+LIVE_FACT = live_table("live_fact", FACT, "date", PERIOD, derived=True)
+PERIOD_STATE = live_table(
     "live_fact_state",
     schema(PERIOD_KEY, price=_PUBLICATION, total_generation_mw=DOUBLE, wind_generation_mw=DOUBLE, batch_id=LONG),
     "date",
-    "day",
     PERIOD,
 )
 
@@ -45,18 +43,18 @@ def _period_partials(batch: DataFrame) -> DataFrame:
 def apply_fact_batch(
     warehouse: Warehouse, batch: DataFrame, batch_id: int, commodities: DataFrame, params: MarketParams = DEFAULTS
 ) -> None:
-    """Fold a mixed batch of prices and readings into each period's state, and update its days of the fact.
+    """Fold a mixed batch of prices and readings into each period's state, and update that part of the fact.
 
     The state also holds periods that have readings but no price yet, so either may come first.
     """
     combiners = {"price": F.greatest, **dict.fromkeys(_SUMS, add_present)}
     state = warehouse.table(PERIOD_STATE)
-    days = accumulate(state, _period_partials(batch), batch_id, PERIOD, combiners)
+    touched = accumulate(state, _period_partials(batch), batch_id, PERIOD, combiners)
 
-    priced = state.read_partitions(days).where(all_present("price"))
+    priced = state.read_partitions(touched).where(all_present("price"))
     rows = priced.select(*PERIOD, "price.*", wind_pct().alias("wind_pct"))
-    quotes = commodities.where(F.col("date").isin(days))
-    warehouse.table(LIVE_FACT).rewrite_partitions(with_spreads(rows, quotes, params), days)
+    quotes = commodities.where(F.col("date").isin(*{partition.start for partition in touched}))
+    warehouse.table(LIVE_FACT).rewrite_partitions(with_spreads(rows, quotes, params), touched)
 
 
 def start_live_fact(

@@ -12,24 +12,23 @@ from wattledger.functions.clock import SECOND_MICROS
 from wattledger.operators.enrich import SBP
 from wattledger.operators.periods import PUBLICATION_ORDER, keyed
 from wattledger.schemas import DATE, DOUBLE, INT, LONG, PERIOD, PERIOD_KEY, STRING, TIMESTAMP, schema
-from wattledger.sources.tables import TableSpec
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import remember, start_job
+from wattledger.streaming.batches import live_table, remember, start_job
 
 PAIRING_SECONDS = 3600
 
 _RECORD = schema(PERIOD_KEY, record_id=LONG, published_at=TIMESTAMP, sbp_gbp_mwh=DOUBLE)
 
-ALERTS = TableSpec(
+ALERTS = live_table(
     "negative_price_alerts",
     schema(PERIOD_KEY, negative_records=LONG, first_alert_at=TIMESTAMP, lowest_sbp=DOUBLE, status=STRING),
     "date",
-    "day",
     PERIOD,
+    derived=True,
 )
-ALERT_RECORDS = TableSpec("negative_price_alerts_state", _RECORD, "date", "day", PERIOD)
+ALERT_RECORDS = live_table("negative_price_alerts_state", _RECORD, "date", PERIOD)
 
-PAIRS = TableSpec(
+PAIRS = live_table(
     "price_demand_pairs",
     schema(
         price_record_id=LONG,
@@ -41,11 +40,11 @@ PAIRS = TableSpec(
         demand_mw=DOUBLE,
     ),
     "date",
-    "day",
     PERIOD,
+    derived=True,
 )
-PAIR_RECORDS = TableSpec(
-    "price_demand_pairs_state", schema(_RECORD, demand_mw=DOUBLE, feed=STRING), "date", "day", ("feed", *PERIOD)
+PAIR_RECORDS = live_table(
+    "price_demand_pairs_state", schema(_RECORD, demand_mw=DOUBLE, feed=STRING), "date", ("feed", *PERIOD)
 )
 
 
@@ -68,8 +67,8 @@ def negative_price_alerts(records: DataFrame) -> DataFrame:
 def apply_alert_batch(warehouse: Warehouse, prices: DataFrame) -> None:
     """Raise, update and withdraw the alerts of the days that a batch of prices touches."""
     records = warehouse.table(ALERT_RECORDS)
-    days = remember(records, keyed(prices))
-    warehouse.table(ALERTS).rewrite_partitions(negative_price_alerts(records.read_partitions(days)), days)
+    touched = remember(records, keyed(prices))
+    warehouse.table(ALERTS).rewrite_partitions(negative_price_alerts(records.read_partitions(touched)), touched)
 
 
 def start_alerts(prices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -105,10 +104,10 @@ def pair_prices_with_demand(prices: DataFrame, demand: DataFrame, seconds: int =
 def apply_pair_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """Pair anew the days that a mixed batch touches, so that late demand reaches an unmatched price."""
     records = warehouse.table(PAIR_RECORDS)
-    days = remember(records, keyed(batch))
-    known = records.read_partitions(days)
+    touched = remember(records, keyed(batch))
+    known = records.read_partitions(touched)
     pairs = pair_prices_with_demand(known.where(F.col("feed") == "prices"), known.where(F.col("feed") == "demand"))
-    warehouse.table(PAIRS).rewrite_partitions(pairs, days)
+    warehouse.table(PAIRS).rewrite_partitions(pairs, touched)
 
 
 def start_pairing(

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.sources.feeds import FeedStreams
 from wattledger.sources.tables import TableSpec
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import STG_SYSTEM_PRICES, Warehouse
 from wattledger.streaming import fact, prices, readings, staging
 from wattledger.streaming.jobs import start_named_job
 
 
 def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price staging table kept current as responses land, with refetches replacing earlier ones."""
-    return _caught_up(spark, data_dir, staging.LIVE_PRICES).drop("request_date")
+    return _caught_up(spark, data_dir, staging.LIVE_PRICES, STG_SYSTEM_PRICES)
 
 
 def stream_market_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, readings.FEED_DELAYS)
 
 
-def _caught_up(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+def _caught_up(spark: SparkSession, data_dir: str, table: TableSpec, result: TableSpec | None = None) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     start_named_job(table.name, FeedStreams(spark, data_dir), warehouse).awaitTermination()
-    return warehouse.table(table).read()
+    return warehouse.table(result or table).read()

@@ -14,7 +14,7 @@ from wattledger.schemas import DATE, DOUBLE, LONG, MARKET, PERIOD, PERIOD_KEY, S
 from wattledger.sources.scratch import cached
 from wattledger.sources.tables import TableSpec
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import accumulate, remember, start_job
+from wattledger.streaming.batches import accumulate, live_table, remember, start_job
 
 SESSION_GAP_SECONDS = 45 * 60
 LATE_AFTER_SECONDS = 3600
@@ -22,7 +22,7 @@ LATE_AFTER_SECONDS = 3600
 _READING = schema(PERIOD_KEY, fuel_type=STRING, generation_mw=DOUBLE, reading_at=TIMESTAMP, published_at=TIMESTAMP)
 _WINDOW = ("market_id", "window_start")
 
-LIVE_WIND_SHARE = TableSpec(
+LIVE_WIND_SHARE = live_table(
     "live_wind_share",
     schema(
         market_id=LONG,
@@ -34,7 +34,6 @@ LIVE_WIND_SHARE = TableSpec(
         batch_id=LONG,
     ),
     "window_start",
-    "day",
     _WINDOW,
 )
 FEED_SESSIONS = TableSpec(
@@ -43,8 +42,9 @@ FEED_SESSIONS = TableSpec(
     "last_reading_at",
     "month",
     ("market_id", "first_reading_at"),
+    bucketed=True,
 )
-FEED_DELAYS = TableSpec(
+FEED_DELAYS = live_table(
     "feed_delays",
     schema(
         market_id=LONG,
@@ -55,11 +55,11 @@ FEED_DELAYS = TableSpec(
         max_delay_seconds=LONG,
     ),
     "publish_date",
-    "day",
     MARKET,
+    derived=True,
 )
 LATE_READINGS = TableSpec("late_readings", schema(_READING, delay_seconds=LONG), "published_at", "month", PERIOD)
-SEEN_READINGS = TableSpec("feed_delays_state", _READING, "published_at", "day", PERIOD)
+SEEN_READINGS = live_table("feed_delays_state", _READING, "published_at", PERIOD)
 
 
 def apply_wind_batch(warehouse: Warehouse, readings: DataFrame, batch_id: int) -> None:
@@ -94,10 +94,12 @@ def apply_session_batch(warehouse: Warehouse, readings: DataFrame, batch_id: int
     )
     with cached(find_runs(half_hours, MARKET, gap, 30 * DAY_SECONDS * SECOND_MICROS, {"arrived": F.sum})) as arrived:
         reach = F.explode(F.array(F.timestamp_micros(F.col("start") - gap), F.timestamp_micros("end")))
-        touched = table.partitions_of(arrived.select(reach.alias("last_reading_at")))
+        touched = table.partitions_of(arrived.select(*MARKET, reach.alias("last_reading_at")))
         if not touched:
             return
-        partitions = sorted({*touched, *(month for month in table.partitions() if month >= touched[0])})
+        earliest = {bucket: month for month, bucket in sorted(touched, reverse=True)}
+        later = (each for each in table.partitions(since=min(touched).start) if each.bucket in earliest)
+        partitions = touched.union(each for each in later if each.start >= earliest[each.bucket])
         stored = table.read_partitions(partitions).withColumns(
             {"start": F.unix_micros("first_reading_at"), "end": F.unix_micros("last_reading_at")}
         )
@@ -131,15 +133,15 @@ def apply_delay_batch(warehouse: Warehouse, readings: DataFrame) -> None:
     is_late = F.col("delay_seconds") > LATE_AFTER_SECONDS
     remember(warehouse.table(LATE_READINGS), readings.withColumn("delay_seconds", _delay_seconds()).where(is_late))
     seen = warehouse.table(SEEN_READINGS)
-    days = remember(seen, readings)
-    timed = seen.read_partitions(days).withColumn("delay_seconds", _delay_seconds())
+    touched = remember(seen, readings)
+    timed = seen.read_partitions(touched).withColumn("delay_seconds", _delay_seconds())
     delays = timed.groupBy(*MARKET, utc_date("published_at").alias("publish_date")).agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("reading_at").isNull()).alias("untimed_readings"),
         F.count_if(is_late).alias("late_readings"),
         F.max("delay_seconds").alias("max_delay_seconds"),
     )
-    warehouse.table(FEED_DELAYS).rewrite_partitions(delays, days)
+    warehouse.table(FEED_DELAYS).rewrite_partitions(delays, touched)
 
 
 def start_delay_monitor(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

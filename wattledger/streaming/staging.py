@@ -1,4 +1,4 @@
-"""Keep a price staging table current as responses land, with refetches replacing earlier ones."""
+"""Keep the price staging table current as responses land, with refetches replacing earlier ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.periods import latest
 from wattledger.plans.ingest.staging import REJECTS
-from wattledger.schemas import DATE, LONG, PERIOD, STAGED_PRICES, TIMESTAMP, schema
+from wattledger.schemas import DATE, DAY, LONG, PERIOD, STAGED_PRICES, TIMESTAMP, schema
 from wattledger.sources.responses import (
     FETCH_ORDER,
     PRICE_DATASET,
@@ -19,19 +19,17 @@ from wattledger.sources.responses import (
     usable,
 )
 from wattledger.sources.scratch import Scratch
-from wattledger.sources.tables import TableSpec
-from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import start_job
+from wattledger.sources.warehouse import STG_SYSTEM_PRICES, Warehouse
+from wattledger.streaming.batches import live_table, start_job
 
 _REQUEST = ("market_id", "request_date")
 
-LIVE_PRICES = TableSpec("live_system_prices", schema(STAGED_PRICES, request_date=DATE), "request_date", "day", PERIOD)
-LIVE_PRICE_REJECTS = TableSpec("live_system_prices_rejects", REJECTS, "request_date", "day")
-ACCEPTED_RESPONSES = TableSpec(
+LIVE_PRICES = live_table("live_system_prices", schema(STAGED_PRICES, request_date=DATE), "request_date", PERIOD)
+LIVE_PRICE_REJECTS = live_table("live_system_prices_rejects", REJECTS, "request_date")
+ACCEPTED_RESPONSES = live_table(
     "live_system_prices_accepted",
     schema(market_id=LONG, request_date=DATE, fetched_at=TIMESTAMP, response_id=LONG),
     "request_date",
-    "day",
 )
 
 
@@ -45,18 +43,35 @@ def apply_price_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     with Scratch(warehouse.spark) as scratch:
         arrived = scratch.keep(drop_superseded(classify(responses.where(F.col("dataset") == PRICE_DATASET))))
         good = arrived.where(is_good())
-        days = accepted.partitions_of(good)
-        contenders = accepted.read_partitions(days).unionByName(good.select(*_REQUEST, *FETCH_ORDER))
-        accepted.rewrite_partitions(latest(contenders, _REQUEST, FETCH_ORDER, FETCH_ORDER), days)
+        touched = accepted.partitions_of(good)
+        contenders = accepted.read_partitions(touched).unionByName(good.select(*_REQUEST, *FETCH_ORDER))
+        accepted.rewrite_partitions(latest(contenders, _REQUEST, FETCH_ORDER, FETCH_ORDER), touched)
 
-        winners = good.join(accepted.read_partitions(days), [*_REQUEST, "response_id"], "left_semi")
+        winners = good.join(accepted.read_partitions(touched), [*_REQUEST, "response_id"], "left_semi")
         entries = scratch.keep(unpack(winners.unionByName(arrived.where(~is_good())), PRICE_FIELDS))
+        _restage(warehouse, usable(entries), winners.select(*_REQUEST), scratch)
         warehouse.table(LIVE_PRICES).replace_matching(usable(entries), _REQUEST, winners)
-        warehouse.table(LIVE_PRICE_REJECTS).replace_matching(rejected(entries), ["request_date", "response_id"])
+        warehouse.table(LIVE_PRICE_REJECTS).replace_matching(rejected(entries), [*_REQUEST, "response_id"])
+
+
+def _restage(warehouse: Warehouse, fresh: DataFrame, requests: DataFrame, scratch: Scratch) -> None:
+    """Replace the staged market-days that the newly answered ``requests`` ask for, used to cover or now cover.
+
+    A response may hold records of another date than it was asked for, so a day is put together from all
+    requests. This runs while the requests' earlier rows are still stored, to know what they covered.
+    """
+    live = warehouse.table(LIVE_PRICES)
+    outdated = live.read_partitions(live.partitions_of(requests)).join(requests, list(_REQUEST), "left_semi")
+    days = scratch.keep(requests.toDF(*DAY).union(outdated.select(*DAY)).union(fresh.select(*DAY)).distinct())
+    # The calendar bounds this list, and as literals the dates let the scan skip all other files.
+    on_those_dates = F.col("date").isin([row.date for row in days.select("date").distinct().collect()])
+    others = live.read().where(on_those_dates).join(requests, list(_REQUEST), "left_anti")
+    rows = others.join(days, list(DAY), "left_semi").unionByName(fresh.select(*LIVE_PRICES.schema.names))
+    warehouse.table(STG_SYSTEM_PRICES).replace_matching(rows, DAY, days)
 
 
 def start_price_staging(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Maintain ``live_system_prices`` from a stream of responses."""
+    """Maintain ``stg_system_prices`` from a stream of responses, and in ``live_system_prices`` each request's rows."""
     return start_job(
         responses, LIVE_PRICES.name, warehouse, lambda batch, _: apply_price_responses(warehouse, batch), interval
     )
