@@ -2,15 +2,17 @@
 
 import csv
 import re
+from functools import partial
 from pathlib import Path
 
-from tests.compare import assert_matches_sql, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.rows import april, later, record, response, stored
 from wattledger.catalog import all_queries
-from wattledger.cli import main
+from wattledger.cli import FACT_REPORTS, main
 from wattledger.plans.fact import expected_sql
 from wattledger.plans.ingest.landing import land_quotes, land_responses
-from wattledger.plans.updates.merges import CURRENT_PRICES
-from wattledger.sources.warehouse import FACT_POWER_MARKET
+from wattledger.sources.service import Service
+from wattledger.sources.warehouse import FACT_POWER_MARKET, STG_SYSTEM_PRICES
 from wattledger.streaming.readings import FEED_SESSIONS
 
 
@@ -43,7 +45,38 @@ def test_from_landed_files_to_reports(awkward, warehouse, tmp_path, capsys):
     assert command("sql", "SELECT price FROM price_duration WHERE rank_desc = 1") == 0
     assert "120.0" in capsys.readouterr().out
     assert command("merge-responses", *archive) == command("merge-quotes", *quotes) == command("rebuild") == 0
-    assert 0 < warehouse.table(CURRENT_PRICES).read().count() < warehouse.table(FACT_POWER_MARKET).read().count()
+    merged = warehouse.table(STG_SYSTEM_PRICES).read().count()
+    assert 0 < merged == warehouse.table(FACT_POWER_MARKET).read().count() < rows
+
+
+def test_a_merged_revision_is_published_and_every_report_runs(spark, warehouse, tmp_path):
+    def command(*arguments) -> int:
+        return main([*arguments, "--warehouse", warehouse.root.path], spark)
+
+    for step, sbp in (("stage", 5), ("merge-responses", 99)):
+        answer = response("system-prices", april(1), [record(april(1), 1, systemBuyPrice=sbp)], fetched=later(sbp))
+        archive = land_responses(stored(spark, tmp_path / step, api_responses=[answer]), warehouse)
+        assert command(step, "--archive", archive.path) == command("publish") == 0
+        assert_same_rows(warehouse.table(FACT_POWER_MARKET).read().select("sbp_gbp_mwh"), [(sbp,)])
+    assert {command("report", name) for name in FACT_REPORTS} == {0}
+    assert command("serve-views", "--database", "served") == 0
+    assert_same_rows(spark.newSession().table("served.price_duration"), [(99.0, 1)])
+
+
+def test_a_strict_fetch_fails_exactly_while_a_request_does(spark, tmp_path, monkeypatch, capsys):
+    def fetch(demand_status: int, *flags) -> int:
+        def made_up_transport(url):
+            return demand_status if "INDO" in url else 200, '{"data": []}'
+
+        monkeypatch.setattr("wattledger.cli.Service", partial(Service, transport=made_up_transport))
+        days = ["--days", "2026-04-01", "2026-04-01"]
+        return main(["fetch", "--archive", str(tmp_path / "archive"), "--markets", "7", *days, *flags], spark)
+
+    assert fetch(500) == 0
+    assert "failed: 7 INDO 2026-04-01 http_error 500" in capsys.readouterr().err
+    assert fetch(503, "--strict") == 1
+    assert "stopped: market 7 lacks INDO for 2026-04-01: http_error" in capsys.readouterr().err
+    assert fetch(200, "--strict") == 0
 
 
 def test_jobs_over_stored_feeds(awkward, warehouse, capsys):

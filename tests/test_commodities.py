@@ -1,11 +1,14 @@
 """Loading the commodity dimension from CSV files. All quotes are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.rows import april
+from tests.rows import april, quote_file, stored
 from wattledger.errors import DataQualityError
 from wattledger.plans.ingest.commodities import QUOTE_FINDINGS, check_dimension, load_commodities
+from wattledger.plans.ingest.landing import land_quotes
 from wattledger.schemas import COMMODITIES
 from wattledger.sources.warehouse import DIM_COMMODITY_PRICES
 
@@ -57,7 +60,7 @@ def test_a_failed_market_is_reported_and_keeps_its_earlier_rows(spark, warehouse
     assert_same_rows(table.read(), [(1, april(1), 90.0, 70.0, 0.86), earlier[1]])
     assert "per MWh" in caplog.text
     assert_same_rows(
-        warehouse.table(QUOTE_FINDINGS).read().drop("file_name"),
+        warehouse.table(QUOTE_FINDINGS).read().drop("file_id", "file_name"),
         [
             (1, "gas", "skipped_line", "End of export"),
             (1, "gas", "skipped_file", None),
@@ -67,6 +70,21 @@ def test_a_failed_market_is_reported_and_keeps_its_earlier_rows(spark, warehouse
     )
 
 
+def test_bundled_downloads_take_few_files_and_findings_name_the_download(spark, warehouse, tmp_path):
+    sound = [quote_file(name, "Date,Price\n4/1/2026,90", market=key) for name in ("gas", "carbon") for key in range(50)]
+    flawed = [quote_file("gas", "<html>"), quote_file("gas", None), quote_file("gas", "Date,Price\nsoon,1")]
+    feeds = stored(spark, tmp_path / "feeds", quote_files=sound + flawed)
+    paths = [land_quotes(feeds, warehouse, name) for name in ("gas", "carbon")]
+
+    assert [len(list(Path(path).glob("*.json"))) for path in paths] == [1, 1]
+    assert load_commodities(warehouse, *paths).rows == 50
+    findings = ("skipped_file", "skipped_file", "skipped_line")
+    assert_same_rows(
+        warehouse.table(QUOTE_FINDINGS).read().select("finding", "file_id", "file_name"),
+        [(finding, file["file_id"], "quotes.csv") for finding, file in zip(findings, flawed, strict=True)],
+    )
+
+
 @pytest.mark.parametrize("flawed", [(1, april(1), 2.0, 3.0, 0.86), (1, april(2), None, 3.0, 0.86)])
 def test_a_dimension_with_a_repeated_day_or_a_null_is_refused(flawed, spark):
     with pytest.raises(DataQualityError):

@@ -143,6 +143,27 @@ def test_a_failed_market_keeps_its_published_rows(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.table(FACT_SHORT_DAYS).read(), [(1, april(2), 1), (2, april(2), 1)])
 
 
+def test_publishing_over_the_sql_build_removes_its_undated_rows(spark, warehouse, tmp_path):
+    inputs = inputs_of(stored(spark, tmp_path / "feeds", price_records=[price(april(1), 1, 5.0), price(None, 1, 6.0)]))
+    build.rebuild_with_sql(*inputs, warehouse)
+    assert publish_fact(*inputs, warehouse).rows == 1
+    assert_same_rows(warehouse.table(FACT_POWER_MARKET).read().select("date"), [(april(1),)])
+
+
+def test_served_views_follow_the_fact_in_every_session(worked, awkward, warehouse):
+    table, sessions = warehouse.table(FACT_POWER_MARKET), (worked.spark, worked.spark.newSession())
+    views.register_views(build.fact_of(awkward))
+    views.serve_views(warehouse)
+    assert all(session.table("price_duration").isEmpty() for session in sessions)
+
+    for feeds in (worked, awkward):
+        publish_fact(*inputs_of(feeds), warehouse)
+        for name, view in views.VIEWS.items():
+            expected = rows_of(view(table.read()))
+            for session in sessions:
+                assert_same_rows(session.table(name), expected)
+
+
 def test_the_flow_resumes_at_the_stage_where_it_stopped(awkward, warehouse):
     sources = land_responses(awkward, warehouse), *(land_quotes(awkward, warehouse, name) for name in ("gas", "carbon"))
     with stopped_before_writing("dim_commodity_prices"):

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import april, later, record, response
+from tests.stops import Stopped
 from wattledger.errors import DataQualityError, TableExistsError
 from wattledger.plans.ingest import fetching
 from wattledger.plans.ingest.staging import LoadOptions, LoadReport, load_dataset, load_staging, rejects_table
@@ -67,6 +68,17 @@ def test_a_strict_load_stops_at_a_bad_response_and_leaves_the_table(archive_of,
     assert load_dataset(refetched, warehouse, FUEL_DATASET, LoadOptions(strict=True)).rows == 9
 
 
+def test_a_failure_after_a_good_response_does_not_stop_a_strict_load(archive_of, warehouse):
+    archive = archive_of(fuel_day(1), response(FUEL_DATASET, april(1), None, status=503, fetched=later(5)))
+    assert load_dataset(archive, warehouse, FUEL_DATASET, LoadOptions(strict=True)).rows == 3
+
+
+def test_anything_after_a_complete_body_makes_it_bad_json(archive_of):
+    bodies = ['{"data":[{"a":1}]},"meta":{}', '{"data":[]},"x":1', '{"data":[]},"complete":true}', '{"data":[]},0]']
+    archive = archive_of(*(response(PRICE_DATASET, april(1), body) for body in bodies))
+    assert [row.verdict for row in fetching.audit_responses(archive.read()).collect()] == ["bad_json"] * len(bodies)
+
+
 def test_a_mistyped_archive_path_empties_no_table(archive_of, warehouse):
     archive = archive_of(fuel_day(1))
     load_dataset(archive, warehouse, FUEL_DATASET)
@@ -132,7 +144,7 @@ def test_fetching_asks_once_and_next_time_only_for_what_failed(spark, tmp_path):
             return (None, None) if outage in url else (200, '{"data": []}')
 
         calls.write_text("")
-        fetching.fetch_missing(archive, Service("https://service.invalid", transport), wanted).collect()
+        fetching.fetch_missing(archive, Service("https://service.invalid", transport), wanted)
         return calls.read_text().split()
 
     archive = ResponseArchive(spark, str(tmp_path / "archive"))
@@ -144,6 +156,40 @@ def test_fetching_asks_once_and_next_time_only_for_what_failed(spark, tmp_path):
     assert archive.read().select("response_id").distinct().count() == 8
 
 
+def test_a_fetch_of_some_fuels_does_not_pass_for_the_whole_day(spark, tmp_path):
+    readings = [record(april(1), 1, fuelType=fuel, generation=1) for fuel in ("WIND", "CCGT")]
+
+    def transport(url):
+        return 200, json.dumps({"data": readings[:1] if "fuelType=WIND" in url else readings})
+
+    def fetch(*fuels: str) -> int:
+        return fetching.fetch_missing(archive, Service("https://service.invalid", transport, fuels=fuels), wanted)
+
+    archive = ResponseArchive(spark, str(tmp_path / "archive"))
+    wanted = fetching.requests_between(spark.range(1).toDF("market_id"), april(1), april(1), [FUEL_DATASET])
+    assert [fetch("WIND"), fetch("WIND")] == [1, 0]
+    assert archive.records(FUEL_DATASET).isEmpty() and archive.records(FUEL_DATASET, fuels=["WIND"]).count() == 1
+    assert [fetch(), fetch("CCGT")] == [1, 0]
+    assert_same_rows(archive.records(FUEL_DATASET).select("fuel_type"), [("WIND",), ("CCGT",)])
+
+
+def test_a_stopped_fetch_keeps_what_it_has_saved(spark, tmp_path):
+    archive, save = ResponseArchive(spark, str(tmp_path / "archive")), ResponseArchive.save
+    service = Service("https://service.invalid", lambda url: (200, '{"data": []}'), connections=2)
+    wanted = fetching.requests_between(spark.range(4).toDF("market_id"), april(1), april(2))
+
+    def save_and_stop(*arguments):
+        save(*arguments)
+        raise Stopped
+
+    with mock.patch.object(ResponseArchive, "save", save_and_stop), pytest.raises(Stopped):
+        fetching.fetch_missing(archive, service, wanted, requests_per_save=8)
+    kept = archive.read().count()
+    assert 0 < kept < 24
+    assert fetching.fetch_missing(archive, service, wanted, requests_per_save=8) == 24 - kept
+    assert archive.read().count() == 24
+
+
 def test_the_http_transport_waits_twenty_seconds_and_never_raises():
     answer = mock.MagicMock(status=200, read=lambda: "é".encode())
     refusal = urllib.error.HTTPError("https://service.invalid", 429, "busy", None, io.BytesIO(b"slow down"))

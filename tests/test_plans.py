@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wattledger.operators.joins import sort_rows
 from wattledger.plans.fact import views
 from wattledger.plans.fact.build import build_fact, fact_of
 from wattledger.schemas import PERIOD
+from wattledger.sources.responses import ResponseArchive
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -85,6 +87,21 @@ def test_a_publication_window_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(published_at" in plan_of("demand_publish_window")
 
 
+def test_the_negative_price_filter_reaches_the_scan(plan_of):
+    assert "LessThan(sbp_gbp_mwh,0.0)" in plan_of("negative_price_events")
+
+
+def test_a_range_of_request_dates_reaches_both_scans(plan_of):
+    with mock.patch.object(ResponseArchive, "save", autospec=True, side_effect=ResponseArchive.save) as save:
+        assert re.search(r"PartitionFilters: \[[^]]*request_date#\d+ >= 2026-04-01", plan_of("fuel_range_extract"))
+    assert "GreaterThanOrEqual(request_date,2026-04-01)" in final_plan(save.call_args.args[1])
+
+
+def test_days_meet_only_the_cells_within_their_reach(plan_of):
+    join_keys = re.findall(r"Join \[(.*?)\]", plan_of("similar_price_days"))
+    assert join_keys and all("," in keys for keys in join_keys)
+
+
 def test_a_hot_period_is_split_in_both_joins_of_the_fact(spark, awkward, settings, tmp_path):
     settings(
         {

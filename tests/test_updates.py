@@ -3,19 +3,21 @@
 import pytest
 
 from tests.compare import assert_same_rows, files_in
-from tests.rows import april, land, later, price, quote, reading, stored
+from tests.rows import april, land, later, price, quote, quote_file, reading, record, response, stored
 from tests.stops import stopped_before_writing, stopped_while_installing
 from wattledger.errors import DataQualityError
 from wattledger.plans.fact.build import fact_of
-from wattledger.plans.updates import merges, refresh
+from wattledger.plans.fact.flow import publish_staged
+from wattledger.plans.ingest.landing import land_quotes, land_responses
+from wattledger.plans.updates import merges, refresh, routine
 from wattledger.schemas import COMMODITIES, STAGED_FUEL, STAGED_PRICES
-from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, FACT_POWER_MARKET, STG_FUEL_MIX
+from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, FACT_POWER_MARKET, STG_FUEL_MIX, STG_SYSTEM_PRICES
 
 MARCH = "month=2026-03-01"
 
 
 def test_a_stopped_price_merge_can_be_rerun(spark, warehouse):
-    table = warehouse.table(merges.CURRENT_PRICES)
+    table = warehouse.table(STG_SYSTEM_PRICES)
     kept = [(1, april(0), 1, 1.0, 1.0), (2, april(1), 1, 2.0, 2.0)]
     table.write(spark.createDataFrame([*kept, (1, april(1), 1, 3.0, 3.0)], STAGED_PRICES))
     march = files_in(table)[MARCH]
@@ -48,35 +50,61 @@ def test_a_commodity_merge_that_breaks_the_key_changes_nothing(spark, warehouse)
     assert_same_rows(table.read(), [row])
 
 
-def test_a_refresh_applies_late_rows_once_wherever_it_is_stopped(spark, warehouse, tmp_path):
-    days = [april(-40), april(0), april(1), april(2)]
+def test_the_routine_update_publishes_revisions_and_can_be_rerun_after_a_stop(spark, warehouse, tmp_path):
+    staged = [(1, april(-40), 1, 50.0, 50.0), (1, april(1), 1, 5.0, 5.0), (1, april(1), 1, 6.0, 6.0)]
+    warehouse.table(STG_SYSTEM_PRICES).write(spark.createDataFrame(staged, STAGED_PRICES))
+    publish_staged(warehouse)
     feeds = stored(
         spark,
-        tmp_path,
-        price_records=[price(day, 1, 50.0) for day in days],
-        fuel_readings=[reading(day, 1, "CCGT", 30.0) for day in days],
-        commodity_days=[quote(day, 90.0, 70.0) for day in days],
+        tmp_path / "feeds",
+        api_responses=[
+            response("system-prices", april(1), [record(april(1), 1, systemBuyPrice=99)]),
+            response("FUELINST", april(1), [record(april(1), 1, fuelType="WIND", generation=5)]),
+        ],
+        quote_files=[quote_file(name, f"Date,Price\n{april(-40)},29.3071") for name in ("gas", "carbon")],
     )
+    sources = land_responses(feeds, warehouse), *(land_quotes(feeds, warehouse, name) for name in ("gas", "carbon"))
+
+    with stopped_while_installing(STG_SYSTEM_PRICES.name):
+        routine.update_warehouse(*sources, warehouse)
+    assert routine.update_warehouse(*sources, warehouse).rows == 2
+    published = warehouse.table(FACT_POWER_MARKET).read().select("date", "sbp_gbp_mwh", "wind_pct", "gas_gbp_mwh")
+    assert_same_rows(published, [(april(-40), 50.0, None, 10.0), (april(1), 99.0, 100.0, None)])
 
-    def run():
-        return refresh.refresh_fact(feeds.prices(), feeds.readings(), feeds.commodities(), warehouse)
 
-    first = run()
+def test_a_refresh_applies_whatever_has_landed_wherever_it_is_stopped(spark, warehouse, tmp_path):
+    days, folder = [april(-70), april(-40), april(0), april(1), april(2)], tmp_path / "stored feeds"
+    feeds = stored(
+        spark,
+        folder,
+        price_records=[price(day, 1, 50.0) for day in days],
+        fuel_readings=[reading(day, 1, "CCGT", 30.0) for day in days],
+        commodity_days=[quote(day, 90.0, 70.0) for day in days[1:]],
+    )
+    assert refresh.refresh_fact(feeds, warehouse) == refresh.RefreshReport(2, True, 5)
     table = warehouse.table(FACT_POWER_MARKET)
     march = files_in(table)[MARCH]
+    # The second price and the reading are stamped before everything that the fact already holds.
     land(
-        tmp_path,
-        price_records=[price(april(1), 1, 60.0, published=later(10))],
-        fuel_readings=[reading(april(-40), 1, "WIND", 10.0, published=later(20))],
+        folder,
+        price_records=[
+            price(april(1), 1, 60.0, published=later(10)),
+            price(april(2), 1, 7.0, market=2, published=later(-1)),
+        ],
+        fuel_readings=[reading(april(-40), 1, "WIND", 10.0, published=later(-1))],
+        commodity_days=[quote(april(-70), 80.0, 60.0)],
     )
-    for stop in (stopped_while_installing(table.spec.name), stopped_before_writing(refresh.PROGRESS.name)):
+    for stop in (stopped_while_installing(table.spec.name), stopped_before_writing(refresh.APPLIED_FILES.name)):
         with stop:
-            run()
-        assert refresh.applied_before(warehouse) == first.applied_before
+            refresh.refresh_fact(feeds, warehouse)
 
-    assert run().applied_before == refresh.applied_before(warehouse) > later(20)
-    assert run().rows == 0
+    assert refresh.refresh_fact(feeds, warehouse).new_files == 2
+    assert refresh.refresh_fact(feeds, warehouse) == refresh.RefreshReport(0, False, 0)
     assert_same_rows(table.read(), fact_of(feeds))
     assert files_in(table)[MARCH] == march
-    refreshed = refresh.fact_with_refresh_flags(warehouse).where("refreshed").select("date")
-    assert_same_rows(refreshed, [(april(-40),), (april(1),), (april(1),)])
+    refreshed = refresh.fact_with_refresh_flags(warehouse).where("refreshed").select("market_id", "date")
+    assert_same_rows(refreshed, [(1, april(-40)), (1, april(1)), (1, april(1)), (2, april(2))])
+
+    max(folder.glob("fuel_readings.parquet/*")).unlink()
+    assert refresh.refresh_fact(feeds, warehouse).built_whole
+    assert_same_rows(table.read(), fact_of(feeds))

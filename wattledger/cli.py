@@ -11,15 +11,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.catalog import all_queries
-from wattledger.errors import DataQualityError, TableExistsError
+from wattledger.errors import ConvergenceError, DataQualityError, TableExistsError
 from wattledger.plans.fact import build, flow, reports, validation, views
 from wattledger.plans.ingest import commodities, fetching, staging
 from wattledger.plans.migration import legacy
-from wattledger.plans.updates import merges, refresh
+from wattledger.plans.updates import refresh, routine
 from wattledger.session import get_session, local_session
 from wattledger.sources.feeds import Feeds, FeedStreams
-from wattledger.sources.quotes import read_quote_lines
 from wattledger.sources.responses import DEMAND_DATASET, FUEL_DATASET, PRICE_DATASET, ResponseArchive
+from wattledger.sources.scratch import cached
 from wattledger.sources.service import GB_SERVICE_URL, Service
 from wattledger.sources.tables import WRITE_MODES
 from wattledger.sources.warehouse import CORE_TABLES, FACT_INPUTS, FACT_POWER_MARKET, Warehouse
@@ -32,17 +32,24 @@ FACT_REPORTS = {
     "dashboard_rollup": reports.dashboard_rollup,
     "null_profile": validation.null_profile,
     "daily_row_counts": validation.daily_row_counts,
-    "short_days": validation.short_days,
+    "short_days": lambda fact: validation.short_days(validation.day_profile(fact)),
 }
 
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
-    """Ask the service for the days of a range that have no good response yet, and archive the answers."""
+    """Fetch and archive the days of a range that have no good response yet, and report those that still lack one."""
     markets = spark.createDataFrame([(market,) for market in args.markets], "market_id long")
-    wanted = fetching.requests_between(markets, *args.days, (PRICE_DATASET, FUEL_DATASET, args.demand_dataset))
-    archive, service = ResponseArchive(spark, args.archive), Service(args.url, fuels=args.fuels)
-    responses = fetching.fetch_missing(archive, service, wanted)
-    fetching.audit_responses(responses).groupBy("dataset", "verdict").count().orderBy("dataset", "verdict").show()
+    datasets = (PRICE_DATASET, FUEL_DATASET, args.demand_dataset)
+    wanted, archive = fetching.requests_between(markets, *args.days, datasets), ResponseArchive(spark, args.archive)
+    fetching.fetch_missing(archive, Service(args.url, fuels=args.fuels), wanted)
+
+    responses = archive.read(None, *args.days, args.fuels)
+    for failed in fetching.failed_requests(responses, wanted).toLocalIterator():
+        print("failed:", *(value for value in failed if value is not None), file=sys.stderr)
+    with cached(fetching.run_status(responses, wanted, datasets)) as status:
+        status.orderBy("market_id", "dataset").show(len(args.markets) * len(datasets))
+        if args.strict:
+            fetching.require_complete(status)
 
 
 def stage(spark: SparkSession, args: Namespace) -> None:
@@ -77,16 +84,21 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_responses(spark: SparkSession, args: Namespace) -> None:
-    """Merge archived prices into current_prices, and replace the refetched days of the fuel table."""
+    """Merge archived prices into their staging table, and replace the refetched days of the fuel table."""
     archive, warehouse = ResponseArchive(spark, args.archive), Warehouse(spark, args.warehouse)
-    merges.upsert_prices(merges.fetched_prices(archive.read(PRICE_DATASET, args.first, args.last)), warehouse)
-    merges.replace_fuel_days(archive.records(FUEL_DATASET, args.first, args.last), warehouse)
+    routine.merge_responses(archive, warehouse, args.first, args.last)
 
 
 def merge_quotes(spark: SparkSession, args: Namespace) -> None:
     """Merge gas and carbon CSV files into the dimension, keeping the days that they do not cover."""
-    lines = read_quote_lines(spark, args.gas, args.carbon, args.market)
-    merges.upsert_commodities(commodities.commodity_dimension(lines), Warehouse(spark, args.warehouse))
+    routine.merge_quotes(args.gas, args.carbon, Warehouse(spark, args.warehouse), args.market)
+
+
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Merge responses and quotes into a filled warehouse and publish again. Rerun it after a stop."""
+    places = ResponseArchive(spark, args.archive), args.gas, args.carbon, Warehouse(spark, args.warehouse)
+    done = routine.update_warehouse(*places, first=args.first, last=args.last, market_id=args.market, strict=args.strict)
+    print(done)
 
 
 def migrate(spark: SparkSession, args: Namespace) -> None:
@@ -95,9 +107,13 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh_fact(spark: SparkSession, args: Namespace) -> None:
-    """Apply what the stored feeds have published since the last refresh to the fact."""
-    feeds = Feeds(spark, args.data)
-    print(refresh.refresh_fact(feeds.prices(), feeds.readings(), feeds.commodities(), Warehouse(spark, args.warehouse)))
+    """Apply the rows and quotes that have reached the stored feeds since the last refresh to the fact."""
+    print(refresh.refresh_fact(Feeds(spark, args.data), Warehouse(spark, args.warehouse)))
+
+
+def serve_views(spark: SparkSession, args: Namespace) -> None:
+    """Define the three analysis views in the catalog, where they follow every later publication."""
+    views.serve_views(Warehouse(spark, args.warehouse), args.database)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -151,8 +167,9 @@ _ARGUMENTS = {
     "--fuels": {"nargs": "*", "default": (), "help": "exact fuel names (default: all)"},
     "--demand-dataset": {"default": DEMAND_DATASET, "help": "dataset of the demand table (default: %(default)s)"},
     "--mode": {"choices": WRITE_MODES, "default": "replace", "help": "what to do if a table exists"},
-    "--strict": {"action": "store_true", "help": "stop at the first bad input instead of setting it aside"},
+    "--strict": {"action": "store_true", "help": "fail on bad or missing input instead of setting it aside"},
     "--run-id": {"required": True, "help": "name of this run, such as its date"},
+    "--database": {"help": "database of the catalog (default: the current one)"},
     "--interval": {"help": "time between batches, such as '5 minutes'"},
     "--rows": {"type": int, "default": 20, "help": "rows to show"},
     "--output": {"help": "new folder to write the whole result to, instead of showing it"},
@@ -168,7 +185,7 @@ _QUOTES = ("--gas", "--carbon", "--market")
 _DELIVERY = ("--rows", "--output", "--format")
 
 _COMMANDS = {
-    fetch: ("--archive", "--markets", "--days", "--url", "--fuels", "--demand-dataset"),
+    fetch: ("--archive", "--markets", "--days", "--url", "--fuels", "--demand-dataset", "--strict"),
     stage: ("--archive", "--warehouse", *_SELECTION, "--mode", "--strict"),
     load_quotes: (*_QUOTES, "--warehouse", "--strict"),
     publish: ("--warehouse", "--strict"),
@@ -176,8 +193,10 @@ _COMMANDS = {
     run: ("--archive", *_QUOTES, "--warehouse", "--run-id", *_SELECTION, "--strict"),
     merge_responses: ("--archive", "--warehouse", "--first", "--last"),
     merge_quotes: (*_QUOTES, "--warehouse"),
+    update: ("--archive", *_QUOTES, "--warehouse", "--first", "--last", "--strict"),
     migrate: ("--data", "--warehouse"),
     refresh_fact: ("--data", "--warehouse"),
+    serve_views: ("--warehouse", "--database"),
     stream: ("job", "--data", "--warehouse", "--interval"),
     report: ("report", "--warehouse", *_DELIVERY),
     sql: ("statement", "--warehouse", *_DELIVERY),
@@ -216,7 +235,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.handler(spark or (local_session(args.local) if args.local else get_session()), args)
-    except (DataQualityError, TableExistsError) as error:
+    except (ConvergenceError, DataQualityError, TableExistsError) as error:
         print(f"stopped: {error}", file=sys.stderr)
         return 1
     return 0

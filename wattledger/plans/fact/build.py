@@ -55,6 +55,7 @@ def rebuild_with_sql(
     script = files(__package__).joinpath("rebuild_fact.sql").read_text(encoding="utf-8")
     for statement in filter(str.strip, script.split(";")):
         spark.sql(statement, args=arguments)
+    table.declare_columns()
 
 
 def read_range(

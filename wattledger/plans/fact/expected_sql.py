@@ -11,24 +11,25 @@ from wattledger.plans.expected_sql import (
     READINGS,
     SPREADS,
     to_pence,
+    utc,
     wind_sums,
     with_spreads,
     with_wind,
 )
 from wattledger.plans.ingest.expected_sql import INGEST_COMMODITIES, INGEST_FUEL_MIX, INGEST_SYSTEM_PRICES
 
-_PASSING = "QUALIFY bool_and(settlement_period BETWEEN 1 AND 50) OVER (PARTITION BY market_id)"
+PASSING = "QUALIFY bool_and(settlement_period BETWEEN 1 AND 50) OVER (PARTITION BY market_id)"
 
 MARKET_FACT = f"SELECT {FACT_COLUMNS} FROM {FACT}"
 
 MARKET_FACT_SQL = f"SELECT {FACT_COLUMNS} FROM {with_wind(with_spreads(ALL_PRICES, QUOTES), READINGS)}"
 
-PUBLISH_FACT = f"{MARKET_FACT} {_PASSING}"
+PUBLISH_FACT = f"{MARKET_FACT} {PASSING}"
 
 RAW_TO_FACT = f"""
 SELECT {FACT_COLUMNS}
 FROM {with_wind(with_spreads(f"({INGEST_SYSTEM_PRICES})", f"({INGEST_COMMODITIES})"), f"({INGEST_FUEL_MIX})")}
-{_PASSING}
+{PASSING}
 """
 
 FACT_RANGE_LOOKUP = f"""
@@ -54,6 +55,23 @@ SELECT costs[1] AS min_value, costs[-1] AS max_value, costs[len(costs) // 4] AS
 FROM (SELECT list(carbon ORDER BY carbon) AS costs FROM {SPREADS} WHERE carbon IS NOT NULL)
 """
 
+
+def _headlines(publication: int, spreads: str) -> str:
+    return f"""
+    SELECT {publication} AS publication, ranked_rows, prices[1] AS top_price,
+           prices[(ranked_rows + 1) // 2] AS middle_price, negative_rows, {to_pence("least_css")} AS lowest_css,
+           costs[1] AS carbon_min, costs[len(costs) // 4] AS carbon_q1, costs[len(costs) // 2] AS carbon_median,
+           costs[3 * len(costs) // 4] AS carbon_q3, costs[-1] AS carbon_max
+    FROM (SELECT count(sbp_gbp_mwh) AS ranked_rows, list(sbp_gbp_mwh ORDER BY sbp_gbp_mwh DESC NULLS LAST) AS prices,
+                 count(*) FILTER (sbp_gbp_mwh < 0) AS negative_rows, min(css) FILTER (sbp_gbp_mwh < 0) AS least_css,
+                 list(carbon ORDER BY carbon) FILTER (carbon IS NOT NULL) AS costs
+          FROM {spreads})"""
+
+
+_EARLY_SPREADS = f"(SELECT * FROM {SPREADS} WHERE {utc('published_at')} < TIMESTAMP '2026-04-01')"
+
+SERVE_FACT_VIEWS = f"{_headlines(1, _EARLY_SPREADS)} UNION ALL {_headlines(2, SPREADS)}"
+
 MONTHLY_SUMMARY = f"""
 SELECT market_id, {MONTH} AS month, {to_pence("avg(sbp_gbp_mwh)")} AS avg_sbp,
        {to_pence("avg(wind_pct)")} AS avg_wind_pct, {to_pence("avg(css)")} AS avg_css

@@ -7,9 +7,10 @@ from functools import partial
 
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.plans.fact.publish import PublishReport, publish_fact
-from wattledger.plans.fact.views import register_views
+from wattledger.plans.fact.views import serve_views
 from wattledger.plans.ingest.commodities import load_commodities
 from wattledger.plans.ingest.staging import LOAD_ALL, LoadOptions, load_dataset, staging_table
+from wattledger.session import side_by_side
 from wattledger.sources.responses import ResponseArchive
 from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, FACT_INPUTS, FACT_POWER_MARKET, Warehouse
 
@@ -31,11 +32,12 @@ def run_flow(
     options: LoadOptions = LOAD_ALL,
     market_id: int | None = None,
     params: MarketParams = DEFAULTS,
+    database: str | None = None,
 ) -> list[str]:
-    """Stage the three feeds, load the dimension, publish the fact and register its views.
+    """Stage the three feeds, load the dimension, publish the fact and serve its views in ``database``.
 
     Each finished stage leaves a marker under ``run_id``. Called again with the same id after a
-    stop, the flow goes on from the first unfinished stage; a new id starts afresh. The staging
+    stop, the flow runs only the unfinished stages; a new id starts afresh. The staging
     tables are always replaced, which is what makes a half-done stage safe to repeat.
 
     Returns:
@@ -55,8 +57,13 @@ def run_flow(
 
     markers = warehouse.root / "_runs" / run_id
     pending = [name for name in stages if not (markers / name).exists()]
-    for name in pending:
+
+    def run(name: str) -> None:
         log.info("run %s: %s", run_id, stages[name]())
         (markers / name).touch()
-    register_views(warehouse.table(FACT_POWER_MARKET).read())
+
+    side_by_side(warehouse.spark, (partial(run, name) for name in pending if name != FACT_POWER_MARKET.name))
+    if pending:
+        run(FACT_POWER_MARKET.name)
+    serve_views(warehouse, database)
     return pending

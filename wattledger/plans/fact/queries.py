@@ -3,20 +3,23 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.operators import generation
+from wattledger.operators.enrich import with_spreads
 from wattledger.operators.joins import sort_rows
 from wattledger.operators.periods import keyed
 from wattledger.plans.fact import build, flow, publish, reports, validation, views
 from wattledger.plans.ingest.landing import land_quotes, land_responses
 from wattledger.plans.ingest.queries import FIRST_DAY, LAST_DAY
-from wattledger.schemas import PERIOD
+from wattledger.schemas import INT, PERIOD, schema
 from wattledger.sources.feeds import Feeds
 from wattledger.sources.quotes import CARBON, GAS
 from wattledger.sources.responses import DATASETS
 from wattledger.sources.warehouse import FACT_POWER_MARKET, Warehouse
 
 EVENING_PEAK = (33, 38)
+FIRST_BUILD_BEFORE = dt.datetime(2026, 4, 1, tzinfo=dt.UTC)
 
 
 def market_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def raw_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     archive = land_responses(feeds, warehouse, *DATASETS)
     gas_path, carbon_path = land_quotes(feeds, warehouse, GAS), land_quotes(feeds, warehouse, CARBON)
-    flow.run_flow(archive, gas_path, carbon_path, warehouse, run_id="first-load")
+    flow.run_flow(archive, gas_path, carbon_path, warehouse, run_id="first-load", database="scratch_first_load")
     return warehouse.table(FACT_POWER_MARKET).read()
 
 
@@ -75,7 +78,8 @@ def price_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_price_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register and return the view of negatively priced rows, with their spread and costs."""
-    return views.register_view(build.spreads_of(Feeds(spark, data_dir)), "negative_price_events")
+    feeds = Feeds(spark, data_dir)
+    return views.register_view(with_spreads(keyed(feeds.prices_below(0)), feeds.commodities()), "negative_price_events")
 
 
 def carbon_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +87,24 @@ def carbon_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.register_view(build.spreads_of(Feeds(spark, data_dir)), "carbon_quartiles")
 
 
+def serve_fact_views(
+    spark: SparkSession, data_dir: str, first_build_before: dt.datetime = FIRST_BUILD_BEFORE
+) -> DataFrame:
+    """Define the views once, and show what another session reads from them before and after the fact is replaced."""
+    feeds, warehouse, database = Feeds(spark, data_dir), Warehouse.scratch(spark), "scratch_dashboard"
+    table, early = warehouse.table(FACT_POWER_MARKET), F.col("published_at") < first_build_before
+    table.write(build.build_fact(feeds.prices().where(early), feeds.readings().where(early), feeds.commodities()))
+    views.serve_views(warehouse, database)
+    dashboard = spark.newSession()
+    dashboard.catalog.setCurrentDatabase(database)
+    first = views.read_headlines(dashboard)
+
+    table.write(build.fact_of(feeds))
+    seen = [(*first, 1), (*views.read_headlines(dashboard), 2)]
+    publications = spark.createDataFrame(seen, schema(views.HEADLINES, publication=INT))
+    return publications.select("publication", *views.HEADLINES.names)
+
+
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means of buy price, wind share and clean spark spread for each market."""
     return reports.monthly_summary(build.fact_of(Feeds(spark, data_dir)))

@@ -1,13 +1,29 @@
 """The three analysis views that dashboards query by name."""
 
-from pyspark.sql import DataFrame
+from importlib.resources import files
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.enrich import CSS, SBP
 from wattledger.operators.joins import sort_rows
 from wattledger.operators.ranges import expand_range
 from wattledger.operators.ranking import ranked_values, value_at_rank
-from wattledger.schemas import PERIOD
+from wattledger.schemas import DOUBLE, FACT, LONG, PERIOD, schema
+from wattledger.sources.warehouse import FACT_POWER_MARKET, Warehouse
+
+HEADLINES = schema(
+    ranked_rows=LONG,
+    top_price=DOUBLE,
+    middle_price=DOUBLE,
+    negative_rows=LONG,
+    lowest_css=DOUBLE,
+    carbon_min=DOUBLE,
+    carbon_q1=DOUBLE,
+    carbon_median=DOUBLE,
+    carbon_q3=DOUBLE,
+    carbon_max=DOUBLE,
+)
 
 
 def price_duration(fact: DataFrame) -> DataFrame:
@@ -53,6 +69,40 @@ def register_view(fact: DataFrame, name: str) -> DataFrame:
 
 
 def register_views(fact: DataFrame) -> None:
-    """Create or replace all three views over ``fact``. Nothing is computed until one is queried."""
+    """Create or replace all three views over ``fact``, for this session only. Nothing is computed yet."""
     for name in VIEWS:
         register_view(fact, name)
+
+
+def serve_views(warehouse: Warehouse, database: str | None = None) -> None:
+    """Create or replace the three views, and ``published_fact``, in a database of the catalog that all sessions share.
+
+    By default that is the current one. The views hold no rows, and follow every later write of the fact.
+    ``published_fact`` names the fact's folder as a view and not as a catalog table, because each session
+    remembers a table's files, and would fail after a publication until it refreshed the table itself.
+    """
+    table = warehouse.table(FACT_POWER_MARKET)
+    table.declare_columns()
+    name = {"name": database or warehouse.spark.catalog.currentDatabase()}
+    session = warehouse.spark.newSession()
+    session.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args=name)
+    session.sql("USE IDENTIFIER(:name)", args=name)
+    folder = table.location.uri().replace("`", "``")
+    session.sql(f"CREATE OR REPLACE VIEW published_fact AS SELECT {', '.join(FACT.names)} FROM parquet.`{folder}`")
+    script = files(__package__).joinpath("served_views.sql").read_text(encoding="utf-8")
+    tasks = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    for statement in filter(str.strip, script.format(tasks=tasks).split(";")):
+        session.sql(statement)
+    if database is None:
+        for view in VIEWS:
+            warehouse.spark.catalog.dropTempView(view)
+
+
+def read_headlines(session: SparkSession) -> tuple:
+    """The figures of ``HEADLINES``, as a session reads them from the three views by name just now."""
+    curve = session.table("price_duration")
+    count, top = curve.agg(F.count("*"), F.max("price")).first()
+    middle = curve.where(F.col("rank_desc") == (count + 1) // 2).agg(F.max("price")).first()
+    events = session.table("negative_price_events").agg(F.count("*"), F.min("css")).first()
+    carbon = session.table("carbon_quartiles").select("min_value", "q1", "median", "q3", "max_value").first()
+    return count, top, *middle, *events, *carbon

@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 PRICE_COLUMNS = {GAS: "gas_p_per_therm", CARBON: "carbon_eur_per_tco2"}
 
 QUOTE_FINDINGS = TableSpec(
-    "quote_findings", schema(market_id=LONG, commodity=STRING, finding=STRING, file_name=STRING, line=STRING)
+    "quote_findings",
+    schema(market_id=LONG, commodity=STRING, finding=STRING, file_id=LONG, file_name=STRING, line=STRING),
 )
 
 _FINDING_MESSAGES = {
@@ -111,13 +112,13 @@ def audit_quote_files(files: DataFrame) -> DataFrame:
 
 def quote_findings(lines: DataFrame, commodities: Sequence[str] = (GAS, CARBON)) -> DataFrame:
     """Skipped files and lines, carbon files labelled per MWh, and series without any price."""
-    series = ("market_id", "commodity")
+    file = ("market_id", "commodity", "file_id", "file_name")
     about_file = F.when(F.col("price_column").isNull(), "skipped_file").when(
         F.col("price_column").contains("/MWh"), "per_mwh_header"
     )
-    files = lines.select(*series, about_file.alias("finding"), "file_name").where(all_present("finding")).distinct()
+    files = lines.select(*file, about_file.alias("finding")).where(all_present("finding")).distinct()
     skipped = lines.where(all_present("line") & F.col("date").isNull()).select(
-        *series, F.lit("skipped_line").alias("finding"), "file_name", "line"
+        *file, F.lit("skipped_line").alias("finding"), "line"
     )
     priced = F.collect_set(F.when(all_present("date", "price"), F.col("commodity")))
     empty = (

@@ -84,19 +84,43 @@ FROM ({_outcomes("system-prices")} UNION ALL {_outcomes("FUELINST")} UNION ALL {
 GROUP BY market_id, dataset, outcome
 """
 
-FETCH_BACKLOG = f"""
-WITH days AS (
+_NEEDED = """days AS (
     SELECT market_id, CAST(unnest(generate_series(min(request_date), max(request_date), INTERVAL 1 DAY)) AS DATE) AS day
     FROM api_responses GROUP BY market_id
 ), needed AS (
     SELECT market_id, unnest(['system-prices', 'FUELINST', 'INDO']) AS dataset, day AS request_date FROM days
-)
+)"""
+
+FETCH_BACKLOG = f"""
+WITH {_NEEDED}
 SELECT market_id, dataset, request_date, count(response_id) AS attempts, {utc("max(fetched_at)")} AS last_fetched_at
 FROM needed LEFT JOIN {_VERDICTS} USING (market_id, dataset, request_date)
 GROUP BY market_id, dataset, request_date
 HAVING count(*) FILTER (verdict IN ('ok', 'empty')) = 0
 """
 
+FETCH_RUN_STATUS = f"""
+WITH {_NEEDED}, requests AS (
+    SELECT market_id, dataset, request_date, http_status,
+           CASE WHEN bool_or(verdict IN ('ok', 'empty')) OVER (PARTITION BY market_id, dataset, request_date) THEN NULL
+                WHEN response_id IS NULL THEN 'not_tried' WHEN http_status IS NULL THEN 'connection_error'
+                WHEN http_status >= 400 THEN 'http_error' ELSE 'bad_response' END AS error
+    FROM needed LEFT JOIN {_VERDICTS} USING (market_id, dataset, request_date)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY market_id, dataset, request_date ORDER BY fetched_at DESC, response_id DESC)
+), counts AS (
+    SELECT market_id, dataset, count(*) - count(error) AS answered_days,
+           count(*) FILTER (error <> 'not_tried') AS failed_days, count(*) FILTER (error = 'not_tried') AS untried_days
+    FROM requests GROUP BY market_id, dataset
+), stops AS (
+    SELECT DISTINCT ON (market_id, dataset) market_id, dataset, request_date AS stop_date, error, http_status,
+           1 = rank() OVER (PARTITION BY market_id ORDER BY dataset <> 'system-prices', dataset) AS is_first
+    FROM requests WHERE error IS NOT NULL ORDER BY request_date
+)
+SELECT * EXCLUDE (is_first), coalesce(is_first, false) AS stops_run
+FROM counts LEFT JOIN stops USING (market_id, dataset)
+"""
+
 DEMAND_PUBLISH_WINDOW = f"""
 SELECT market_id, CAST(stamp AS DATE) AS publish_date, date, settlement_period, demand_mw
 FROM (SELECT *, {utc("published_at")} AS stamp FROM {DEMAND})

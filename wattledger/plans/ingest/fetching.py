@@ -1,17 +1,21 @@
 """Find out what has been fetched and what is missing, and fetch it."""
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.errors import DataQualityError
 from wattledger.functions.clock import DAY_SECONDS, SECOND_MICROS, days_from_to, utc_date
 from wattledger.operators.periods import keyed
-from wattledger.sources.responses import DATASETS, REQUEST, ResponseArchive, classify, is_good
-from wattledger.sources.scratch import materialise
+from wattledger.sources.responses import DATASETS, FETCH_ORDER, REQUEST, ResponseArchive, classify, is_good
+from wattledger.sources.scratch import Scratch
 from wattledger.sources.service import Service
 
+REQUESTS_PER_SAVE = 500
+
 
 def audit_responses(responses: DataFrame) -> DataFrame:
     """The ``verdict`` on every response and its ``record_count``, which is null unless it is good."""
@@ -51,32 +55,85 @@ def backlog(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     By default those of :func:`requests_begun` are wanted. A failure after a good response does not
     reopen the request.
     """
-    wanted = requests_begun(responses) if wanted is None else wanted
-    history = (
-        classify(responses)
-        .groupBy(*REQUEST)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max("fetched_at").alias("last_fetched_at"),
-            F.bool_or(is_good()).alias("answered"),
-        )
-    )
-    return (
-        wanted.join(history, list(REQUEST), "left")
-        .where(~F.coalesce("answered", F.lit(False)))
-        .select(*REQUEST, F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_fetched_at")
+    unanswered = _outcomes(responses, wanted).where(~F.col("answered"))
+    return unanswered.select(*REQUEST, "attempts", F.col("last.fetched_at").alias("last_fetched_at"))
+
+
+def failed_requests(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The requests of the :func:`backlog`, each with the ``error`` and ``http_status`` of its latest attempt.
+
+    The error is ``not_tried``, ``connection_error``, ``http_error`` (status 400 and up) or ``bad_response``.
+    """
+    return _outcomes(responses, wanted).where(~F.col("answered")).select(*REQUEST, "error", "last.http_status")
+
+
+def run_status(responses: DataFrame, wanted: DataFrame | None = None, datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """Per market and dataset, how many wanted days are answered, have only failed, or were never tried.
+
+    ``stop_date`` is the earliest unanswered day, described as in :func:`failed_requests`. ``stops_run``
+    marks the first of a market's ``datasets`` that has one. No service is contacted.
+    """
+    unanswered = ~F.col("answered")
+    stop = F.when(unanswered, F.struct(F.col("request_date").alias("stop_date"), "error", "last.http_status"))
+    days = _outcomes(responses, wanted).groupBy("market_id", "dataset")
+    counted = days.agg(
+        F.count_if("answered").alias("answered_days"),
+        F.count_if(unanswered & (F.col("attempts") > 0)).alias("failed_days"),
+        F.count_if(F.col("attempts") == 0).alias("untried_days"),
+        F.min(stop).alias("stop"),
     )
+    turn = F.array_position(F.lit(list(datasets)), F.col("dataset"))
+    first_stop = F.min(F.when(F.col("stop").isNotNull(), turn)).over(Window.partitionBy("market_id"))
+    return counted.select("*", "stop.*", first_stop.eqNullSafe(turn).alias("stops_run")).drop("stop")
 
 
-def fetch_missing(archive: ResponseArchive, service: Service, wanted: DataFrame | None = None) -> DataFrame:
-    """Make each request of the archive's backlog once, save all answers to it, and return them.
+def require_complete(status: DataFrame) -> None:
+    """Raise if some row of a :func:`run_status` stops the run."""
+    stop = status.where("stops_run").orderBy("market_id").first()
+    if stop:
+        raise DataQualityError(f"market {stop.market_id} lacks {stop.dataset} for {stop.stop_date}: {stop.error}")
 
+
+def fetch_missing(
+    archive: ResponseArchive,
+    service: Service,
+    wanted: DataFrame | None = None,
+    requests_per_save: int = REQUESTS_PER_SAVE,
+) -> int:
+    """Make each request of the archive's backlog once, and return how many there were.
+
+    Answers are saved after every ``requests_per_save`` or so, and a fetch that is stopped keeps those.
     Failures are saved like any other answer, and stay in the backlog for the next run.
     """
     archive.create()
-    responses = materialise(service.fetch(backlog(archive.read(), wanted)))
-    archive.save(responses)
-    return responses
+    with Scratch(archive.spark) as scratch:
+        missing = scratch.keep(backlog(archive.read(fuels=service.fuels), wanted))
+        count = missing.count()
+        saves = math.ceil(count / requests_per_save)
+        for save in range(saves):
+            requests = missing.where(F.pmod(F.xxhash64(*REQUEST), F.lit(saves)) == save)
+            archive.save(service.fetch(requests), service.fuels)
+    return count
+
+
+def _outcomes(responses: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """Per wanted request: its ``attempts``, whether any ``answered`` it, and the ``last`` with its ``error``."""
+    wanted = requests_begun(responses) if wanted is None else wanted
+    history = (
+        classify(responses)
+        .select(*REQUEST, F.struct(*FETCH_ORDER, "http_status").alias("attempt"), is_good().alias("good"))
+        .groupBy(*REQUEST)
+        .agg(F.count("*").alias("attempts"), F.max("attempt").alias("last"), F.bool_or("good").alias("answered"))
+    )
+    status = F.col("last.http_status")
+    error = (
+        F.when(F.col("attempts") == 0, "not_tried")
+        .when(status.isNull(), "connection_error")
+        .when(status >= 400, "http_error")
+        .otherwise("bad_response")
+    )
+    outcomes = wanted.join(history, list(REQUEST), "left").fillna({"attempts": 0, "answered": False})
+    return outcomes.withColumn("error", error)
 
 
 def published_between(demand: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

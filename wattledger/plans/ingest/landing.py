@@ -1,19 +1,24 @@
 """Export stored responses and downloads, unchanged, as the files that the loaders read."""
 
+import datetime as dt
+
+from wattledger.functions.columns import within
 from wattledger.sources.feeds import Feeds
 from wattledger.sources.quotes import export_quote_files
 from wattledger.sources.responses import ResponseArchive
 from wattledger.sources.warehouse import Warehouse
 
 
-def land_responses(feeds: Feeds, warehouse: Warehouse, *datasets: str) -> ResponseArchive:
-    """Save the stored responses of these datasets, or of all, to an archive inside the warehouse."""
+def land_responses(
+    feeds: Feeds, warehouse: Warehouse, *datasets: str, first: dt.date | None = None, last: dt.date | None = None
+) -> ResponseArchive:
+    """Save the stored responses of these datasets and request dates, or of all, to an archive in the warehouse."""
     archive = ResponseArchive(warehouse.spark, (warehouse.root / "landing" / "responses").path)
-    responses = feeds.responses()
+    responses = feeds.responses().where(within("request_date", first, last))
     archive.save(responses.where(responses["dataset"].isin(*datasets)) if datasets else responses)
     return archive
 
 
 def land_quotes(feeds: Feeds, warehouse: Warehouse, commodity: str) -> str:
-    """Write one commodity's stored downloads as CSV files inside the warehouse, and return their folder."""
+    """Write one commodity's stored downloads as a bundle inside the warehouse, and return its path."""
     return export_quote_files(feeds.quote_files(), commodity, warehouse.root / "landing" / "quotes")

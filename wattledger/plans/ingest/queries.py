@@ -53,7 +53,7 @@ def fuel_range_extract(
     fuels: Sequence[str] | None = ("WIND", "CCGT"),
 ) -> DataFrame:
     """Read chosen fuels for a range of request dates straight from the response archive."""
-    archive = land_responses(Feeds(spark, data_dir), Warehouse.scratch(spark), FUEL_DATASET)
+    archive = land_responses(Feeds(spark, data_dir), Warehouse.scratch(spark), FUEL_DATASET, first=first, last=last)
     return archive.records(FUEL_DATASET, first, last, fuels)
 
 
@@ -72,6 +72,11 @@ def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.backlog(Feeds(spark, data_dir).responses())
 
 
+def fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the fetch so far per market and dataset, and name the request that stops it."""
+    return fetching.run_status(Feeds(spark, data_dir).responses())
+
+
 def demand_publish_window(
     spark: SparkSession, data_dir: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY
 ) -> DataFrame:

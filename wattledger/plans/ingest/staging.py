@@ -4,7 +4,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from wattledger.errors import DataQualityError
 from wattledger.functions.columns import all_present, percentage, within
 from wattledger.operators.periods import latest, totals_with_periods
 from wattledger.schemas import DATE, DAY, INT, LONG, STRING, schema
+from wattledger.session import side_by_side
 from wattledger.sources.responses import (
     DEMAND_DATASET,
     FETCH_ORDER,
@@ -50,7 +51,7 @@ class LoadOptions:
         demand_dataset: The dataset that fills the demand table.
         mode: Whether to replace each table, append to it, or fail if it exists.
         strict: Stop at a bad response, before its table is touched, instead of setting it aside.
-            The archive keeps every attempt, so one that a later fetch has made good does not count.
+            One does not count if another attempt at the same request, earlier or later, was good.
     """
 
     first: dt.date | None = None
@@ -97,21 +98,28 @@ def load_dataset(
     the table's rejects. The archive is read and parsed once for both tables.
     """
     target = staging_table(dataset)
-    responses = archive.read(dataset, options.first, options.last)
+    responses = archive.read(dataset, options.first, options.last, options.fuels)
     if options.strict:
         _require_good_responses(responses)
     with cached(current_entries(responses, dataset, options.fuels)) as entries:
         rows = warehouse.table(target).write(usable(entries), options.mode)
-        rejects_mode = "append" if options.mode == "append" else "replace"
-        set_aside = warehouse.table(rejects_table(target)).write(rejected(entries), rejects_mode)
-    if set_aside:
-        log.warning("%s: set aside %d responses and records in %s", dataset, set_aside, rejects_table(target).name)
-    return LoadReport(target.name, rows, set_aside)
+        rejects = set_aside(entries, dataset, warehouse, "append" if options.mode == "append" else "replace")
+    return LoadReport(target.name, rows, rejects)
+
+
+def set_aside(entries: DataFrame, dataset: str, warehouse: Warehouse, mode: WriteMode = "replace") -> int:
+    """Write the entries that cannot be staged to the rejects of the dataset's table, and return their number."""
+    table = warehouse.table(rejects_table(staging_table(dataset)))
+    count = table.write(rejected(entries), mode)
+    if count:
+        log.warning("%s: set aside %d responses and records in %s", dataset, count, table.spec.name)
+    return count
 
 
 def _require_good_responses(responses: DataFrame) -> None:
-    last_attempts = latest(classify(responses), REQUEST, FETCH_ORDER, ["response_id", "verdict"])
-    bad = last_attempts.where(~is_good()).orderBy("request_date", "response_id").first()
+    judged = classify(responses).withColumn("good", is_good())
+    best_attempts = latest(judged, REQUEST, ["good", *FETCH_ORDER], ["response_id", "verdict"])
+    bad = best_attempts.where(~is_good()).orderBy("request_date", "response_id").first()
     if bad:
         raise DataQualityError(
             f"response {bad.response_id} ({bad.dataset}, market {bad.market_id}, {bad.request_date}): {bad.verdict}"
@@ -119,8 +127,9 @@ def _require_good_responses(responses: DataFrame) -> None:
 
 
 def load_staging(archive: ResponseArchive, warehouse: Warehouse, options: LoadOptions = LOAD_ALL) -> list[LoadReport]:
-    """Load prices, generation and demand in turn. Replacing loads can be rerun to the same tables."""
-    return [load_dataset(archive, warehouse, dataset, options) for dataset in options.datasets]
+    """Load prices, generation and demand. Replacing loads can be rerun to the same tables."""
+    loads = (partial(load_dataset, archive, warehouse, dataset, options) for dataset in options.datasets)
+    return side_by_side(warehouse.spark, loads)
 
 
 def describe_staging(warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ legacy tables are only read.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from wattledger.functions.parsing import parse_iso_day, parse_number, parse_peri
 from wattledger.operators.joins import lookup
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.schemas import DAY, LONG, MARKET, STRING, schema
+from wattledger.session import side_by_side
 from wattledger.sources.feeds import Feeds
 from wattledger.sources.fields import Field, first_defect
 from wattledger.sources.tables import TableSpec
@@ -128,7 +129,8 @@ def migrate_table(
 
 def migrate_store(feeds: Feeds, warehouse: Warehouse, params: MarketParams = DEFAULTS) -> list[MigrationReport]:
     """Migrate all four tables. A market that fails in one still moves in the others; reruns are safe."""
-    return [migrate_table(feeds, warehouse, migration, params) for migration in MIGRATIONS]
+    moves = (partial(migrate_table, feeds, warehouse, migration, params) for migration in MIGRATIONS)
+    return side_by_side(warehouse.spark, moves)
 
 
 def reconcile(feeds: Feeds, warehouse: Warehouse, migrations: Sequence[Migration] = MIGRATIONS) -> DataFrame:

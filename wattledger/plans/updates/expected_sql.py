@@ -1,6 +1,19 @@
 """What the update queries must return, as DuckDB SQL over the stored feeds."""
 
-from wattledger.plans.expected_sql import DEMAND, FACT, FACT_COLUMNS, KEY, PRICES, QUOTES, READINGS, last_published, utc
+from wattledger.plans.expected_sql import (
+    DEMAND,
+    FACT,
+    FACT_COLUMNS,
+    KEY,
+    PRICES,
+    QUOTES,
+    READINGS,
+    last_published,
+    utc,
+    with_spreads,
+    with_wind,
+)
+from wattledger.plans.fact.expected_sql import PASSING
 from wattledger.plans.ingest.expected_sql import FETCHED_DEMAND, FETCHED_FUEL, FETCHED_PRICES, INGEST_COMMODITIES
 
 APPEND_DEMAND_STAGING = f"""
@@ -65,3 +78,20 @@ JOIN (SELECT market_id, date, {utc("max(published_at)")} AS newest
             UNION ALL SELECT market_id, date, published_at FROM {READINGS})
       GROUP BY market_id, date) USING (market_id, date)
 """
+
+_UPDATED_READINGS = f"""(
+    SELECT {KEY}, fuel_type, generation_mw FROM {READINGS} ANTI JOIN {FETCHED_FUEL} USING (market_id, date)
+    UNION ALL SELECT {KEY}, fuel_type, mw FROM {FETCHED_FUEL})"""
+
+
+def _published(prices: str, readings: str, quotes: str) -> str:
+    return f"SELECT {FACT_COLUMNS} FROM {with_wind(with_spreads(prices, quotes), readings)} {PASSING}"
+
+
+WAREHOUSE_UPDATE = f"""
+WITH earlier AS ({_published(last_published(PRICES), READINGS, QUOTES)}),
+     updated AS ({_published(f"({UPSERT_PRICES})", _UPDATED_READINGS, f"({UPSERT_COMMODITIES})")})
+SELECT shown.*, earlier.market_id IS NULL AS is_new, earlier.clean_spark_spread_gbp_mwh AS old_css
+FROM (FROM updated UNION ALL FROM earlier ANTI JOIN updated USING (market_id)) AS shown
+LEFT JOIN earlier USING ({KEY})
+"""

@@ -15,14 +15,12 @@ from wattledger.operators.periods import latest, totals_with_periods
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.plans.ingest.commodities import check_dimension
 from wattledger.schemas import COMMODITIES, DATE, DAY, DOUBLE, LONG, PERIOD, STAGED_PRICES, STRING, schema
-from wattledger.sources.responses import PRICE_DATASET, current_entries, usable
+from wattledger.sources.responses import usable
 from wattledger.sources.scratch import cached
 from wattledger.sources.tables import Table, TableSpec
-from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, STG_FUEL_MIX, Warehouse
+from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, STG_FUEL_MIX, STG_SYSTEM_PRICES, Warehouse
 
-CURRENT_PRICES = TableSpec("current_prices", STAGED_PRICES, "date", order=PERIOD)
-
-PRICE_CHANGES = TableSpec("current_prices_changes", schema(STAGED_PRICES, outcome=STRING))
+PRICE_CHANGES = TableSpec("stg_system_prices_changes", schema(STAGED_PRICES, outcome=STRING))
 FUEL_CHANGES = TableSpec("stg_fuel_mix_changes", schema(market_id=LONG, date=DATE, outcome=STRING))
 COMMODITY_CHANGES = TableSpec("dim_commodity_prices_changes", schema(COMMODITIES, outcome=STRING, old_cost=DOUBLE))
 
@@ -31,27 +29,32 @@ _QUOTE = ("gas_p_per_therm", "carbon_eur_per_tco2", "eur_gbp")
 
 
 def _with_stored(source: DataFrame, table: Table, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    stored = table.read_partitions(table.partitions_of(source))
-    return source.join(stored.select(*keys, F.struct(*values).alias("stored")), list(keys), "left")
+    """Add the ``stored`` values of each key, and whether the table's rows of that key all ``agree`` on them."""
+    version = F.struct(*values)
+    rows = table.read_partitions(table.partitions_of(source)).groupBy(*keys)
+    stored = rows.agg(F.max(version).alias("stored"), (F.min(version) == F.max(version)).alias("agree"))
+    return source.join(stored, list(keys), "left")
 
 
 def _with_outcomes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(changes, list(keys), "left").fillna({"outcome": "kept"})
 
 
-def fetched_prices(responses: DataFrame) -> DataFrame:
-    """One price per period from service responses: that of the latest request date, last in its list."""
-    return latest(usable(current_entries(responses, PRICE_DATASET)), PERIOD, ["request_date", "position"], _PRICES)
+def fetched_prices(entries: DataFrame) -> DataFrame:
+    """One price per period from the entries of price responses: that of the latest request date, last in its list."""
+    return latest(usable(entries), PERIOD, ["request_date", "position"], _PRICES)
 
 
 def upsert_prices(source: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge one row per period into ``current_prices``. A source row replaces both prices, even by nulls.
+    """Merge one row per period into the price staging table, from which the fact is published.
 
+    A source row replaces all the stored rows of its period, and both prices even by nulls.
     Returns the final table, with each row's ``outcome``: inserted, updated, unchanged or kept.
     """
-    table, changes = warehouse.table(CURRENT_PRICES), warehouse.table(PRICE_CHANGES)
+    table, changes = warehouse.table(STG_SYSTEM_PRICES), warehouse.table(PRICE_CHANGES)
     stored = F.col("stored")
-    outcome = F.when(stored.isNull(), "inserted").when(stored == F.struct(*_PRICES), "unchanged").otherwise("updated")
+    same = F.col("agree") & (stored == F.struct(*_PRICES))
+    outcome = F.when(stored.isNull(), "inserted").when(same, "unchanged").otherwise("updated")
     with cached(source):
         changes.write(_with_stored(source, table, PERIOD, _PRICES).withColumn("outcome", outcome))
     table.replace_matching(changes.read(), PERIOD)

@@ -3,18 +3,29 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattledger.operators.enrich import CSS
 from wattledger.operators.generation import filed_readings
 from wattledger.operators.periods import current_prices, keyed
+from wattledger.plans.fact.flow import publish_staged
+from wattledger.plans.fact.queries import FIRST_BUILD_BEFORE
 from wattledger.plans.ingest.commodities import commodity_dimension
-from wattledger.plans.updates import merges, refresh
-from wattledger.schemas import STAGED_FUEL
+from wattledger.plans.ingest.landing import land_quotes, land_responses
+from wattledger.plans.updates import merges, refresh, routine
+from wattledger.schemas import FACT, PERIOD, STAGED_FUEL
 from wattledger.sources.feeds import Feeds
-from wattledger.sources.quotes import quote_lines
-from wattledger.sources.responses import DEMAND_DATASET, FUEL_DATASET, current_entries, usable
-from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, STG_DEMAND_INDO, STG_FUEL_MIX, Warehouse
-
-FIRST_BUILD_BEFORE = dt.datetime(2026, 4, 1, tzinfo=dt.UTC)
+from wattledger.sources.quotes import CARBON, GAS, quote_lines
+from wattledger.sources.responses import DEMAND_DATASET, FUEL_DATASET, PRICE_DATASET, current_entries, usable
+from wattledger.sources.scratch import materialise
+from wattledger.sources.warehouse import (
+    DIM_COMMODITY_PRICES,
+    FACT_POWER_MARKET,
+    STG_DEMAND_INDO,
+    STG_FUEL_MIX,
+    STG_SYSTEM_PRICES,
+    Warehouse,
+)
 
 
 def append_demand_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +40,8 @@ def append_demand_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly fetched prices into a table of one current price per period."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.table(merges.CURRENT_PRICES).write(current_prices(feeds.prices()))
-    return merges.upsert_prices(merges.fetched_prices(feeds.responses()), warehouse)
+    warehouse.table(STG_SYSTEM_PRICES).write(current_prices(feeds.prices()))
+    return merges.upsert_prices(merges.fetched_prices(current_entries(feeds.responses(), PRICE_DATASET)), warehouse)
 
 
 def replace_fuel_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +64,23 @@ def incremental_fact_refresh(
 ) -> DataFrame:
     """Build the fact as it stood at one instant, then refresh it in place with all that came after."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    inputs = feeds.prices(), feeds.readings(), feeds.commodities()
-    refresh.refresh_fact(*inputs, warehouse, before=first_build_before)
-    refresh.refresh_fact(*inputs, warehouse)
+    refresh.refresh_fact(feeds, warehouse, before=first_build_before)
+    refresh.refresh_fact(feeds, warehouse)
     return refresh.fact_with_refresh_flags(warehouse)
+
+
+def warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored history, run the routine update on it, and show each row beside its first publication."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.table(STG_SYSTEM_PRICES).write(current_prices(feeds.prices()))
+    warehouse.table(STG_FUEL_MIX).write(filed_readings(feeds.readings()))
+    warehouse.table(DIM_COMMODITY_PRICES).write(feeds.commodities())
+    publish_staged(warehouse)
+    fact = warehouse.table(FACT_POWER_MARKET)
+    first = materialise(fact.read().select(*PERIOD, F.lit(False).alias("is_new"), F.col(CSS).alias("old_css")))
+
+    archive = land_responses(feeds, warehouse, PRICE_DATASET, FUEL_DATASET)
+    gas_path, carbon_path = land_quotes(feeds, warehouse, GAS), land_quotes(feeds, warehouse, CARBON)
+    routine.update_warehouse(archive, gas_path, carbon_path, warehouse)
+    compared = fact.read().join(first, list(PERIOD), "left").fillna({"is_new": True})
+    return compared.select(*FACT.names, "is_new", "old_css")

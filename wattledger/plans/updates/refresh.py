@@ -1,9 +1,13 @@
-"""Bring the stored fact up to date with new, late and revised rows, without a full rebuild."""
+"""Bring the stored fact up to date with new, late and revised rows, without a full rebuild.
+
+A row can land long after its ``published_at``, so progress is kept by what has arrived: the input files
+and the quotes that the fact reflects.
+"""
 
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.generation import filed_readings
@@ -11,83 +15,87 @@ from wattledger.operators.joins import lookup
 from wattledger.operators.periods import keyed
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.plans.fact.build import build_fact
-from wattledger.schemas import DATE, DAY, FACT, LONG, TIMESTAMP, schema
+from wattledger.schemas import COMMODITIES, DATE, DAY, FACT, LONG, TIMESTAMP, schema
+from wattledger.sources.feeds import FEED_FILES, FeedFiles, Feeds
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import TableSpec
 from wattledger.sources.warehouse import FACT_POWER_MARKET, Warehouse
 
-PROGRESS = TableSpec("fact_refresh_progress", schema(applied_before=TIMESTAMP))
-REFRESHED_DAYS = TableSpec("fact_refreshed_days", schema(market_id=LONG, date=DATE, applied_before=TIMESTAMP))
-
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+# A file's rows are all in the fact, unless `held_from` says from which publication time on they are not.
+APPLIED_FILES = TableSpec("fact_applied_files", schema(FEED_FILES, held_from=TIMESTAMP))
+APPLIED_QUOTES = TableSpec("fact_applied_quotes", COMMODITIES)
+REFRESHED_DAYS = TableSpec("fact_refreshed_days", schema(market_id=LONG, date=DATE, refreshed_at=TIMESTAMP))
 
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """Everything published before ``applied_before`` is now in the fact; ``rows`` were written for it."""
+    """How many input files were new, whether the fact had to be built whole, and the rows written for it."""
 
-    applied_before: dt.datetime | None
+    new_files: int
+    built_whole: bool
     rows: int
 
 
-def _latest(rows: DataFrame, column: str) -> dt.datetime | None:
-    micros = rows.agg(F.unix_micros(F.max(column))).first()[0]
-    return None if micros is None else _EPOCH + dt.timedelta(microseconds=micros)
-
-
-def applied_before(warehouse: Warehouse) -> dt.datetime | None:
-    """How far the inputs have been applied to the fact; none before the first build."""
-    return _latest(warehouse.table(PROGRESS).read(), "applied_before")
-
-
 def refresh_fact(
-    prices: DataFrame,
-    readings: DataFrame,
-    commodities: DataFrame,
-    warehouse: Warehouse,
-    before: dt.datetime | None = None,
-    params: MarketParams = DEFAULTS,
+    feeds: Feeds, warehouse: Warehouse, before: dt.datetime | None = None, params: MarketParams = DEFAULTS
 ) -> RefreshReport:
-    """Apply the prices and readings published since the last refresh and ``before`` an aware instant.
+    """Make the fact equal a full build of the feeds, holding back rows not published ``before`` an aware instant.
 
-    By default that is all of them. The first call builds the fact whole. Later ones rebuild just the
-    market-days with new rows, and rewrite just their months. Progress is recorded last, so a refresh
-    that is stopped is simply done again. A feed that can deliver rows some time after their
-    ``published_at`` needs ``before`` held back by that long.
+    Only the market-days with rows in new files, with rows held back last time, or with a changed quote
+    are rebuilt, and only their months are rewritten. The fact is built whole on the first call, and when
+    an applied file was changed or removed, since what it held is then unknown. Progress is recorded
+    last, so a refresh that is stopped is simply done again.
     """
-    prices, readings = keyed(prices), filed_readings(readings)
-    arrivals = prices.select(*DAY, "published_at").unionByName(readings.select(*DAY, "published_at"))
-    since = applied_before(warehouse)
-    if since is not None:
-        arrivals = arrivals.where(F.col("published_at") >= since)
-    if before is None and (newest := _latest(arrivals, "published_at")):
-        before = newest + dt.timedelta(microseconds=1)
-    if before is None or (since is not None and before <= since):
-        return RefreshReport(since, 0)
-
-    published = F.col("published_at") < before
-    table = warehouse.table(FACT_POWER_MARKET)
-    if since is None:
-        rows = table.write(build_fact(prices.where(published), readings.where(published), commodities, params))
-    else:
-        with Scratch(warehouse.spark) as scratch:
-            days = scratch.keep(arrivals.where(published).select(*DAY).distinct())
+    published = F.col("published_at") < before if before else F.lit(True)
+    table, applied = warehouse.table(FACT_POWER_MARKET), warehouse.table(APPLIED_FILES)
+    with Scratch(warehouse.spark) as scratch:
+        files, quotes = scratch.keep(feeds.files("price_records", "fuel_readings")), feeds.commodities()
+        earlier = applied.read().select(*FEED_FILES.names)
+        if earlier.isEmpty() or not earlier.subtract(files).isEmpty():
+            fact = build_fact(feeds.prices().where(published), feeds.readings().where(published), quotes, params)
+            report = RefreshReport(files.count(), True, table.write(fact))
+        else:
+            landed = tuple(files.subtract(earlier).select("feed", "path").collect())
+            delivered = scratch.keep(_delivered_days(feeds, landed, applied.read(), published))
+            days = scratch.keep(delivered.unionByName(_requoted_days(quotes, warehouse)).distinct())
             # The calendar bounds this list, and as literals the dates let the scans skip old files.
             on_those_dates = F.col("date").isin([row.date for row in days.select("date").distinct().collect()])
             rebuilt = build_fact(
-                lookup(prices.where(published & on_those_dates), days, DAY, "left_semi"),
-                readings.where(published & on_those_dates),
-                commodities.where(on_those_dates),
+                lookup(feeds.prices().where(published & on_those_dates), days, DAY, "left_semi"),
+                feeds.readings().where(published & on_those_dates),
+                quotes.where(on_those_dates),
                 params,
             )
-            rows = table.replace_matching(rebuilt, DAY, days)
-            warehouse.table(REFRESHED_DAYS).write(days.withColumn("applied_before", F.lit(before)), "append")
-    warehouse.table(PROGRESS).write(warehouse.spark.range(1).select(F.lit(before).alias("applied_before")), "append")
-    return RefreshReport(before, rows)
+            report = RefreshReport(len(landed), False, table.replace_matching(rebuilt, DAY, days))
+            warehouse.table(REFRESHED_DAYS).write(delivered.withColumn("refreshed_at", F.now()), "append")
+        warehouse.table(APPLIED_QUOTES).write(quotes)
+        applied.write(files.withColumn("held_from", F.lit(before)))
+    return report
 
 
 def fact_with_refresh_flags(warehouse: Warehouse) -> DataFrame:
-    """The stored fact, with ``refreshed`` true on the days that were rebuilt since its first build."""
-    days = warehouse.table(REFRESHED_DAYS).read().groupBy(*DAY).agg(F.max("applied_before").alias("last_refresh"))
+    """The stored fact, with ``refreshed`` true on the days that a refresh has found new prices or readings for."""
+    days = warehouse.table(REFRESHED_DAYS).read().groupBy(*DAY).agg(F.max("refreshed_at").alias("last_refresh"))
     flagged = lookup(warehouse.table(FACT_POWER_MARKET).read(), days, DAY)
     return flagged.select(*FACT.names, F.col("last_refresh").isNotNull().alias("refreshed"))
+
+
+def _delivered_days(
+    feeds: Feeds, landed: tuple[tuple[str, str], ...], applied: DataFrame, published: Column
+) -> DataFrame:
+    rows = _deliveries(FeedFiles(feeds.spark, feeds.folder, landed))
+    held_from = applied.agg(F.unix_micros(F.min("held_from"))).first()[0]
+    if held_from is not None:
+        rows = rows.unionByName(_deliveries(feeds).where(F.col("published_at") >= F.timestamp_micros(F.lit(held_from))))
+    return rows.where(published).select(*DAY).distinct()
+
+
+def _deliveries(feeds: Feeds) -> DataFrame:
+    columns = (*DAY, "published_at")
+    return keyed(feeds.prices()).select(*columns).unionByName(filed_readings(feeds.readings()).select(*columns))
+
+
+def _requoted_days(quotes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The days whose quote is new, changed or gone: some version of it is in only one of the two tables."""
+    versions = quotes.unionByName(warehouse.table(APPLIED_QUOTES).read()).groupBy(*COMMODITIES.names).count()
+    return versions.where(F.col("count") == 1).select(*DAY)

@@ -1,9 +1,14 @@
 """Spark sessions set up for these jobs. Results never depend on the settings, only speed does."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,3 +43,13 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session that runs on ``cores`` threads of this machine."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return get_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run jobs that write different tables at the same time, so that one fills the cores that another leaves idle.
+
+    All of them run to their end. Their results come in order, or else the first one's error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

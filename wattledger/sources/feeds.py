@@ -1,16 +1,19 @@
 """Readers of the stored feeds, each ``NAME.parquet`` in one folder, under their declared schemas."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from wattledger.schemas import DOUBLE, STORED_FEEDS
+from wattledger.schemas import DOUBLE, LONG, STORED_FEEDS, STRING, TIMESTAMP, schema
 
 BATCH_BYTES = 64 * 2**30
 
+FEED_FILES = schema(feed=STRING, path=STRING, bytes=LONG, modified_at=TIMESTAMP)
+
 _DATE_COLUMNS = ("settlement_date", "price_date")
 
 
@@ -22,6 +25,10 @@ def _standardise(field: StructField) -> Column:
     return F.col(field.name)
 
 
+def _standardised(stored: DataFrame) -> DataFrame:
+    return stored.select(*map(_standardise, stored.schema))
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The stored feeds as DataFrames, with the settlement or quote date as ``date`` and NaN as null."""
@@ -31,19 +38,23 @@ class Feeds:
 
     def prices(self) -> DataFrame:
         """Balancing prices: one row per delivered record."""
-        return self._standardised("price_records")
+        return _standardised(self.as_stored("price_records"))
+
+    def prices_below(self, limit: float) -> DataFrame:
+        """The prices with a buy price below ``limit``. Tested before NaN becomes null, this reaches the scan."""
+        return _standardised(self.as_stored("price_records").where(F.col("sbp_gbp_mwh") < limit))
 
     def readings(self) -> DataFrame:
         """Generation: one row per delivered reading of a fuel."""
-        return self._standardised("fuel_readings")
+        return _standardised(self.as_stored("fuel_readings"))
 
     def demand(self) -> DataFrame:
         """Demand: one row per delivered record."""
-        return self._standardised("demand_records")
+        return _standardised(self.as_stored("demand_records"))
 
     def commodities(self) -> DataFrame:
         """Gas and carbon prices: one row per market and quoted date."""
-        return self._standardised("commodity_days")
+        return _standardised(self.as_stored("commodity_days"))
 
     def responses(self) -> DataFrame:
         """Saved answers of the market data service: one row per attempt."""
@@ -57,8 +68,29 @@ class Feeds:
         """Any stored table, the legacy ones included, with its columns unchanged."""
         return self.spark.read.schema(STORED_FEEDS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def _standardised(self, name: str) -> DataFrame:
-        return self.as_stored(name).select(*map(_standardise, STORED_FEEDS[name]))
+    def files(self, *names: str) -> DataFrame:
+        """The files of some feeds, with the columns of ``FEED_FILES``. They are listed but not opened."""
+        listings = (
+            self.spark.read.format("binaryFile")
+            .load(f"{self.folder}/{name}.parquet")
+            .select(F.lit(name), "path", "length", "modificationTime")
+            for name in names
+        )
+        return reduce(DataFrame.union, listings).toDF(*FEED_FILES.names)
+
+
+@dataclass(frozen=True)
+class FeedFiles(Feeds):
+    """The same feeds narrowed to some of their files, given as pairs of a feed and a path."""
+
+    chosen: tuple[tuple[str, str], ...] = ()
+
+    def as_stored(self, name: str) -> DataFrame:
+        paths = [path for feed, path in self.chosen if feed == name]
+        if not paths:
+            return self.spark.createDataFrame([], STORED_FEEDS[name]).limit(0)
+        reader = self.spark.read.schema(STORED_FEEDS[name])
+        return reader.option("basePath", f"{self.folder}/{name}.parquet").parquet(*paths)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.parsing import parse_number, parse_quote_day, split_csv_line, unquote
+from wattledger.schemas import LONG, STRING, schema
 from wattledger.sources.folders import Location
 
 GAS = "gas"
@@ -22,18 +23,28 @@ PRICE_HEADERS = {
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
+_BUNDLE_SUFFIX = ".jsonl"
+_BUNDLED = schema(file_id=LONG, file_name=STRING, market_id=LONG, commodity=STRING, csv_text=STRING)
+
 
 def read_quote_files(spark: SparkSession, path: str, commodity: str, market_id: int | None = None) -> DataFrame:
-    """One row per CSV file: ``file_name``, ``market_id``, ``commodity`` and the whole ``csv_text``.
+    """One row per CSV file: ``file_id``, ``file_name``, ``market_id``, ``commodity`` and the whole ``csv_text``.
 
     The path is a file, a pattern or a folder. Either ``market_id`` names the market of all the
-    files, or they lie in subfolders called ``market_id=N``.
+    files, or they lie in subfolders called ``market_id=N``. Such loose files have no id. A path that
+    ends in ``.jsonl`` is a bundle of many downloads, as :func:`export_quote_files` writes it, of which
+    ``market_id`` picks those of one market.
     """
+    if path.rstrip("/").endswith(_BUNDLE_SUFFIX):
+        bundled = spark.read.schema(_BUNDLED).option("mode", "FAILFAST").json(path)
+        wanted = F.col("commodity") == commodity
+        return bundled.where(wanted if market_id is None else wanted & (F.col("market_id") == market_id))
     files = spark.read.format("binaryFile").load(path)
     if market_id is None and "market_id" not in files.columns and not files.isEmpty():
         raise ValueError(f"{path}: quote files need a market_id argument or market_id=N folders")
     in_folders = market_id is None and "market_id" in files.columns
     return files.select(
+        F.lit(None).cast("long").alias("file_id"),
         F.col("path").alias("file_name"),
         (F.col("market_id") if in_folders else F.lit(market_id)).cast("long").alias("market_id"),
         F.lit(commodity).alias("commodity"),
@@ -48,12 +59,9 @@ def read_quote_lines(spark: SparkSession, gas_path: str, carbon_path: str, marke
 
 
 def export_quote_files(files: DataFrame, commodity: str, folder: Location) -> str:
-    """Write one commodity's stored downloads out as files, laid out for :func:`read_quote_files`."""
-    path = (folder / commodity).path
-    # The cost lies in creating files and not in their bytes, so small partitions must not be merged.
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    texts = files.where(F.col("commodity") == commodity).repartitionByRange(tasks, "market_id", "file_id")
-    texts.select("market_id", "csv_text").write.option("maxRecordsPerFile", 1).partitionBy("market_id").text(path)
+    """Write one commodity's stored downloads as a bundle: JSON Lines files, whose number follows their bytes."""
+    path = (folder / f"{commodity}{_BUNDLE_SUFFIX}").path
+    files.where(F.col("commodity") == commodity).select(*_BUNDLED.names).write.json(path)
     return path
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wattledger.functions.columns import within
 from wattledger.functions.parsing import parse_iso_day, parse_number, parse_period
@@ -45,6 +46,8 @@ FUEL_FIELDS = (
 DEMAND_FIELDS = (*_KEY_FIELDS, Field("demand_mw", ("demand", "nationalDemand"), parse_number))
 
 _RESPONSES = STORED_FEEDS["api_responses"]
+# `fuels` lists what a generation request was narrowed to, and is null for a whole answer.
+_ARCHIVED = schema(_RESPONSES, fuels=ArrayType(STRING))
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 # The default format would cut fetch times to milliseconds and could so reorder two attempts.
 _ARCHIVE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
@@ -61,24 +64,36 @@ class ResponseArchive:
         """Start an empty archive unless there is one. Reading an absent one fails, lest a typo empty a table."""
         Location(self.spark, self.path).make_folder()
 
-    def save(self, responses: DataFrame) -> None:
-        """Add responses to the archive. Nothing that it holds is ever changed."""
+    def save(self, responses: DataFrame, fuels: Sequence[str] = ()) -> None:
+        """Add responses, noting if their generation was asked for only some ``fuels``. None is ever changed."""
         layout = ("dataset", "request_date")
-        writer = responses.select(*_RESPONSES.names).hint("rebalance", *layout).write.mode("append")
+        rows = responses.select(*_RESPONSES.names)
+        if fuels:
+            rows = rows.withColumn("fuels", F.when(F.col("dataset") == FUEL_DATASET, F.lit(list(fuels))))
+        writer = rows.hint("rebalance", *layout).write.mode("append")
         writer.options(**_ARCHIVE_OPTIONS).partitionBy(*layout).json(self.path)
 
     def read(
-        self, dataset: str | None = None, first: dt.date | None = None, last: dt.date | None = None
+        self,
+        dataset: str | None = None,
+        first: dt.date | None = None,
+        last: dt.date | None = None,
+        fuels: Sequence[str] | None = None,
     ) -> DataFrame:
-        """The responses of one dataset, or of all, for a range of request dates. No other file is opened."""
-        responses = self.spark.read.schema(_RESPONSES).options(mode="FAILFAST", **_ARCHIVE_OPTIONS).json(self.path)
+        """The responses of one dataset, or of all, for a range of request dates. No other file is opened.
+
+        One that was narrowed to some fuels is left out unless it covers all of ``fuels``, where none or
+        empty means every fuel. A part of a day's generation so never passes for the whole.
+        """
+        responses = self.spark.read.schema(_ARCHIVED).options(mode="FAILFAST", **_ARCHIVE_OPTIONS).json(self.path)
         if dataset is not None:
             responses = responses.where(F.col("dataset") == dataset)
-        return responses.where(within("request_date", first, last)).select(*_RESPONSES.names)
+        return _covering(responses.where(within("request_date", first, last)), fuels)
 
     def stream(self) -> DataFrame:
-        """The archive as a stream of the files that land in it."""
-        return file_stream(self.spark, _RESPONSES).options(mode="FAILFAST", **_ARCHIVE_OPTIONS).json(self.path)
+        """The archive as a stream of the files that land in it, without the narrowed responses."""
+        reader = file_stream(self.spark, _ARCHIVED).options(mode="FAILFAST", **_ARCHIVE_OPTIONS)
+        return _covering(reader.json(self.path), None)
 
     def records(
         self,
@@ -91,10 +106,17 @@ class ResponseArchive:
 
         ``fuels`` narrows the generation dataset to exactly these names; none or empty means all.
         """
-        entries = current_entries(self.read(dataset, first, last), dataset, fuels)
+        entries = current_entries(self.read(dataset, first, last, fuels), dataset, fuels)
         return usable(entries).select("market_id", *(field.name for field in fields_of(dataset)))
 
 
+def _covering(archived: DataFrame, fuels: Sequence[str] | None) -> DataFrame:
+    covers = F.col("fuels").isNull()
+    if fuels:
+        covers |= F.size(F.array_except(F.lit(list(fuels)), "fuels")) == 0
+    return archived.where(covers).select(*_RESPONSES.names)
+
+
 def fields_of(dataset: str) -> tuple[Field, ...]:
     """The record layout of a dataset. The service has several demand datasets, all of one layout."""
     return {PRICE_DATASET: PRICE_FIELDS, FUEL_DATASET: FUEL_FIELDS}.get(dataset, DEMAND_FIELDS)
@@ -108,7 +130,9 @@ def classify(responses: DataFrame) -> DataFrame:
     null), ``empty``, or else ``ok``. The last two are good.
     """
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    parsed = responses.withColumn("_parsed", F.when(answered, _parse_body("array<string>")))
+    # An object would take further members after the body, as `_parse_body` wraps it; an array does not.
+    stands_alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(",0]"))) == 2
+    parsed = responses.withColumn("_parsed", F.when(answered & stands_alone, _parse_body("array<string>")))
     records = F.col("_parsed.body.data")
     # Only the few bodies without an array get as far as the branches that parse them again.
     keys = F.json_object_keys("body")
@@ -126,7 +150,7 @@ def classify(responses: DataFrame) -> DataFrame:
 
 def _parse_body(data_type: str) -> Column:
     # Spark's JSON functions ignore whatever follows the first value. A field placed after the body
-    # is only reached if the body is exactly one value.
+    # is only reached if the body is complete and has no other value behind it.
     wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"complete":true}'))
     return F.from_json(wrapped, f"body struct<data: {data_type}>, complete boolean", _STRICT_JSON)
 
