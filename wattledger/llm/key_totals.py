@@ -8,16 +8,19 @@ however frequent a key is.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wattledger.llm.arrays import run_starts
-from wattledger.llm.words import raw_bytes
+from wattledger.llm.arrays import offsets_of, run_starts
 
 MAX_FAN_OUT = 2**14
 
+_VALUE_BYTES = 8
+
 REQUESTS = "node long, sender long, keys binary, counts binary"
 _REPLIES = "node long, sender long, totals binary"
 
@@ -67,24 +70,28 @@ class Routing:
 
 def gather(replies: pa.Table) -> np.ndarray:
     """The totals in all replies to one block or group, in the order of its keys."""
-    return _unpack(replies.sort_by("sender")["totals"], np.int64)[0]
+    return _unpack(replies.sort_by("sender")["totals"], np.int64)
 
 
 def _merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, places = np.unique(_unpack(asked["keys"], np.uint64)[0], return_inverse=True)
-    return keys, places, np.bincount(places, _unpack(asked["counts"], np.int64)[0]).astype(np.int64)
+    keys, places = np.unique(_unpack(asked["keys"], np.uint64), return_inverse=True)
+    return keys, places, np.bincount(places, _unpack(asked["counts"], np.int64)).astype(np.int64)
 
 
 def _reply(asked: pa.Table, totals: np.ndarray) -> pa.Table:
-    offsets = _unpack(asked["keys"], np.uint64)[1]
+    offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // _VALUE_BYTES)
     return pa.table({"node": asked["sender"], "sender": asked["node"], "totals": _pack(totals, offsets)})
 
 
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    """One value per stretch, with all the first bytes of its numbers, then all the second, and so on.
+
+    The high bytes of counts and of sorted keys hardly vary, and side by side the shuffle compresses them away.
+    """
+    planes = values.view(np.uint8).reshape(-1, _VALUE_BYTES).T.copy()
+    return pa.array([planes[:, start:stop].tobytes() for start, stop in pairwise(offsets)], pa.binary())
 
 
-def _unpack(packed: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = raw_bytes(packed.combine_chunks())
-    return np.frombuffer(data, kind), offsets // np.dtype(kind).itemsize
+def _unpack(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    planes = np.hstack([np.frombuffer(value, np.uint8).reshape(_VALUE_BYTES, -1) for value in packed.to_pylist()])
+    return np.column_stack(planes).view(kind).ravel()
