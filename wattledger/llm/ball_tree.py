@@ -59,8 +59,9 @@ class BallTree:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> BestMatches:
         """Each query's ``k`` best vectors of another id, among those that score at least its floor.
 
-        All queries walk the tree together. The open sphere with the highest bound comes next, and a
-        query leaves a branch as soon as its bound there falls below its current ``k``-th score.
+        Each query first descends to its most promising leaf for a floor. Then all walk the tree together:
+        the open sphere with the highest bound comes next, and a query leaves a branch as soon as its
+        bound there falls below its current ``k``-th score.
         """
         norms = np.linalg.norm(queries, axis=1)
         everyone = np.arange(len(queries))
@@ -78,7 +79,9 @@ class BallTree:
                 for choice in np.unique(choices):
                     set_first_floors(ball.halves[choice], active[choices == choice])
             elif ball.rows.stop - ball.rows.start >= k:
-                best.floors[active] = np.maximum(best.floors[active], _just_below(score(ball, active), k))
+                kth = np.partition(score(ball, active), -k, axis=1)[:, -k]
+                rounding = _ROUNDING * norms[active] * (np.linalg.norm(ball.centre) + ball.radius)
+                best.floors[active] = np.maximum(best.floors[active], kth - rounding)
 
         set_first_floors(self._root, everyone)
         frontier = [(0.0, 0, self._root, everyone, self._root.bound(queries, norms))]
@@ -107,9 +110,3 @@ class BallTree:
         middle = (rows.start + rows.stop) // 2
         halves = self._enclose(slice(rows.start, middle)), self._enclose(slice(middle, rows.stop))
         return Ball(rows, centre, radius, halves)
-
-
-def _just_below(scores: np.ndarray, k: int) -> np.ndarray:
-    """Each row's ``k``-th score, lowered by what computing it a second time could change."""
-    kth = np.partition(scores, -k, axis=1)[:, -k]
-    return kth - _ROUNDING * np.abs(scores).max(axis=1, where=np.isfinite(scores), initial=1.0)
