@@ -1,8 +1,8 @@
 """What the streaming jobs share: starting a query, and two repeatable ways to absorb a batch."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,8 +11,6 @@ from wattledger.sources.scratch import cached
 from wattledger.sources.tables import Partition, Table, TableSpec
 from wattledger.sources.warehouse import Warehouse
 
-Combiners = Mapping[str, Callable[[Column, Column], Column]]
-
 
 def live_table(
     name: str, columns: StructType, dated_by: str, order: tuple[str, ...] = (), derived: bool = False
@@ -41,31 +39,15 @@ def start_job(
     )
 
 
-def accumulate(
-    table: Table,
-    partials: DataFrame,
-    batch_id: int,
-    keys: Sequence[str],
-    combiners: Combiners,
-    derived: Mapping[str, Column] | None = None,
-) -> set[Partition]:
-    """Fold a batch's aggregates, one row per key, into the table. Returns the partitions touched.
+def accumulate(table: Table, partials: DataFrame, batch_id: int, keys: Sequence[str]) -> set[Partition]:
+    """Append a batch's aggregates, one row per key, to a table of all batches'. Returns the batch's partitions.
 
-    Each row records the last ``batch_id`` that it absorbed, so a batch that is replayed after a stop
-    is not counted twice. ``derived`` columns are computed afresh from the combined ones.
+    Each row records its ``batch_id``, so a batch that is replayed after a stop adds only what is missing.
     """
     with cached(partials):
         partitions = table.partitions_of(partials)
-        stored = table.read_partitions(partitions).select(*keys, F.struct(*combiners, "batch_id").alias("old"))
-        arrived = partials.select(*keys, F.struct(*combiners, F.lit(batch_id).alias("batch_id")).alias("new"))
-        old, new = F.col("old"), F.col("new")
-        absorbed = old["batch_id"] >= batch_id
-        values = [
-            F.when(absorbed, old[name]).otherwise(combine(old[name], new[name])).alias(name)
-            for name, combine in {**combiners, "batch_id": F.greatest}.items()
-        ]
-        merged = stored.join(arrived, list(keys), "full").select(*keys, *values)
-        table.rewrite_partitions(merged.withColumns(dict(derived or {})), partitions)
+        absorbed = table.read_partitions(partitions).where(F.col("batch_id") == batch_id)
+        table.write(partials.join(absorbed, list(keys), "left_anti").withColumn("batch_id", F.lit(batch_id)), "append")
     return partitions
 
 

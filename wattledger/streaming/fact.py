@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.functions.columns import add_present, all_present
+from wattledger.functions.columns import all_present
 from wattledger.operators.enrich import with_spreads
 from wattledger.operators.generation import generation_sums, wind_pct
 from wattledger.operators.periods import keyed
@@ -36,22 +36,24 @@ def _period_partials(batch: DataFrame) -> DataFrame:
     is_price = all_present("record_id")
     publication = F.when(is_price, F.struct(*_PUBLICATION.names)).alias("price")
     summed = keyed(batch).where(is_price | all_present("fuel_type")).groupBy(*PERIOD, publication)
-    totals = [F.sum(name).alias(name) for name in _SUMS]
-    return summed.agg(*generation_sums()).groupBy(*PERIOD).agg(F.max("price").alias("price"), *totals)
+    return _combined(summed.agg(*generation_sums()))
+
+
+def _combined(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*PERIOD).agg(F.max("price").alias("price"), *(F.sum(name).alias(name) for name in _SUMS))
 
 
 def apply_fact_batch(
     warehouse: Warehouse, batch: DataFrame, batch_id: int, commodities: DataFrame, params: MarketParams = DEFAULTS
 ) -> None:
-    """Fold a mixed batch of prices and readings into each period's state, and update that part of the fact.
+    """Add a mixed batch of prices and readings to each period's state, and update that part of the fact.
 
     The state also holds periods that have readings but no price yet, so either may come first.
     """
-    combiners = {"price": F.greatest, **dict.fromkeys(_SUMS, add_present)}
     state = warehouse.table(PERIOD_STATE)
-    touched = accumulate(state, _period_partials(batch), batch_id, PERIOD, combiners)
+    touched = accumulate(state, _period_partials(batch), batch_id, PERIOD)
 
-    priced = state.read_partitions(touched).where(all_present("price"))
+    priced = _combined(state.read_partitions(touched)).where(all_present("price"))
     rows = priced.select(*PERIOD, "price.*", wind_pct().alias("wind_pct"))
     quotes = commodities.where(F.col("date").isin(*{partition.start for partition in touched}))
     warehouse.table(LIVE_FACT).rewrite_partitions(with_spreads(rows, quotes, params), touched)

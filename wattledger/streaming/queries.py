@@ -31,7 +31,7 @@ def stream_price_demand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_wind_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live wind share per market and half-hour of measurement time."""
-    return _caught_up(spark, data_dir, readings.LIVE_WIND_SHARE).drop("wind_generation_mw", "batch_id")
+    return _caught_up(spark, data_dir, readings.LIVE_WIND_SHARE).drop("wind_generation_mw")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,21 +21,13 @@ LATE_AFTER_SECONDS = 3600
 
 _READING = schema(PERIOD_KEY, fuel_type=STRING, generation_mw=DOUBLE, reading_at=TIMESTAMP, published_at=TIMESTAMP)
 _WINDOW = ("market_id", "window_start")
+_WIND_SUMS = {"readings": LONG, "total_generation_mw": DOUBLE, "wind_generation_mw": DOUBLE}
+_WINDOW_SUMS = schema(market_id=LONG, window_start=TIMESTAMP, **_WIND_SUMS)
 
 LIVE_WIND_SHARE = live_table(
-    "live_wind_share",
-    schema(
-        market_id=LONG,
-        window_start=TIMESTAMP,
-        readings=LONG,
-        total_generation_mw=DOUBLE,
-        wind_generation_mw=DOUBLE,
-        wind_pct=DOUBLE,
-        batch_id=LONG,
-    ),
-    "window_start",
-    _WINDOW,
+    "live_wind_share", schema(_WINDOW_SUMS, wind_pct=DOUBLE), "window_start", _WINDOW, derived=True
 )
+WIND_PARTIALS = live_table("live_wind_share_state", schema(_WINDOW_SUMS, batch_id=LONG), "window_start", _WINDOW)
 FEED_SESSIONS = TableSpec(
     "feed_sessions",
     schema(market_id=LONG, first_reading_at=TIMESTAMP, last_reading_at=TIMESTAMP, readings=LONG, batch_id=LONG),
@@ -69,8 +61,10 @@ def apply_wind_batch(warehouse: Warehouse, readings: DataFrame, batch_id: int) -
         .groupBy(*MARKET, slot_start(slot_at("reading_at")).alias("window_start"))
         .agg(F.count("*").alias("readings"), *generation_sums())
     )
-    combiners = dict.fromkeys(("readings", "total_generation_mw", "wind_generation_mw"), add_present)
-    accumulate(warehouse.table(LIVE_WIND_SHARE), partials, batch_id, _WINDOW, combiners, {"wind_pct": wind_pct()})
+    state = warehouse.table(WIND_PARTIALS)
+    touched = accumulate(state, partials, batch_id, _WINDOW)
+    sums = state.read_partitions(touched).groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _WIND_SUMS))
+    warehouse.table(LIVE_WIND_SHARE).rewrite_partitions(sums.withColumn("wind_pct", wind_pct()), touched)
 
 
 def start_wind_share(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
