@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.components import EDGES_PER_TASK, connected_components
-from wattledger.llm.frames import attach, broadcast_if_small, spare_name, text_key
+from wattledger.llm.frames import attach, spare_name, text_key
 from wattledger.llm.jaccard.index import candidate_families
 from wattledger.llm.jaccard.overlaps import find_links
 from wattledger.llm.jaccard.sets import Threshold, family_members, ordered_sets
@@ -67,7 +67,7 @@ def jaccard_groups(
     text = F.col(found)
     columns = {name: text[name] for name in texts.columns[1:]}
     columns["component_id"] = F.when(text["n_shingles"] > 0, text["component_id"]).otherwise(F.col("doc_id"))
-    return attach(docs, broadcast_if_small(texts), {"text_key": text_key()}, found).withColumns(columns).drop(found)
+    return attach(docs, texts, {"text_key": text_key()}, found).withColumns(columns).drop(found)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -43,7 +43,8 @@ def find_links(
         settled |= threshold.is_met(overlap, F.col("left_size"), F.col("right_size"))
     pairs = work.keep(pairs.withColumn("settled", settled).drop("left_base", "right_base"))
 
-    placed = members.drop("base").join(families.drop("size", "base"), "leader")
+    # Stored by itself, this join can split a large family, and its chunks are then gathered in tasks of their own.
+    placed = work.keep(members.drop("base", "prefix").join(families.drop("size", "base"), "leader"))
     tiles, chunks = _tiles(pairs), work.keep(_chunks(placed, families))
     for side in _SIDES:
         tiles = tiles.join(_as_side(chunks, side), [side, f"{side}_chunk"])
