@@ -15,7 +15,7 @@ from wattledger.llm.components import connected_components
 from wattledger.llm.jaccard.index import candidate_families, probe_lists
 from wattledger.llm.jaccard.join import DEFAULT_SIZES, JoinSizes, drop_near_duplicates, jaccard_groups
 from wattledger.llm.jaccard.overlaps import find_links
-from wattledger.llm.jaccard.sets import Threshold, family_members, ordered_sets
+from wattledger.llm.jaccard.sets import Threshold, family_members, ordered_sets, twin_classes
 from wattledger.llm.runtime import Workspace
 from wattledger.llm.word_blocks import Blocking, WordBlocks
 
@@ -30,8 +30,13 @@ def edited(text: str, chance: random.Random, edits: int) -> str:
     return " ".join(words)
 
 
+def stamp(seed: int, copy: int) -> str:
+    """One to eight words that no other text has."""
+    return " ".join(f"stamp-{seed}-{copy}-{word}" for word in range(seed % 8 + 1))
+
+
 def tangled_texts() -> list[str | None]:
-    """Crowds of near copies, a drifting chain, shared passages, and texts of only two different words."""
+    """Crowds of near copies, a drifting chain, shared passages, two-word vocabularies and stamped copies."""
     chance = random.Random(5)
     crowds = [edited(prose(seed, 90), chance, chance.randrange(9)) for seed in range(3) for _ in range(40)]
     chain = [prose(9, 70)]
@@ -39,8 +44,10 @@ def tangled_texts() -> list[str | None]:
         chain.append(edited(chain[-1], chance, 2))
     passages = [f"{prose(10, 80)} {prose(seed, seed)}" for seed in range(1, 30)]
     binary = [" ".join(chance.choices("ab", k=chance.randrange(1, 40))) for _ in range(60)]
+    stamped = [f"{prose(seed, 30)} {stamp(seed, copy)}" for seed in range(20, 36) for copy in range(3)]
+    stamped += [prose(seed, 30) for seed in range(20, 28)]
     long = prose(11, 30_000)
-    return [*ODD_TEXTS, *ODD_TEXTS, *crowds, *chain, *passages, *binary, long, edited(long, chance, 40)]
+    return [*ODD_TEXTS, *ODD_TEXTS, *crowds, *chain, *passages, *binary, *stamped, long, edited(long, chance, 40)]
 
 
 def brute_force(rows: list[tuple], width: int, similarity: float) -> list[tuple]:
@@ -94,14 +101,17 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_a_crowd_of_near_copies_takes_rows_in_proportion_to_its_size(spark):
-    words, crowd, threshold = prose(4, 150).split(), 1500, Threshold.of(0.9)
-    copies = (" ".join([*words[: copy % 150], f"own{copy}", *words[copy % 150 + 1 :]]) for copy in range(crowd))
+    words, crowd, threshold = prose(4, 300).split(), 3000, Threshold.of(0.9)
+    # Each copy has two words of its own, and in the same two places as one other copy.
+    edits = (dict.fromkeys((copy % 50 + 5, copy // 100 + 99), f"own{copy}") for copy in range(crowd))
+    copies = (" ".join(edit.get(place, word) for place, word in enumerate(words)) for edit in edits)
     with Workspace(spark) as work:
         sets = work.keep(ordered_sets(WordBlocks(documents(spark, enumerate(copies)), F.lit(1), work), 3, threshold))
-        members = work.keep(family_members(sets, threshold.halfway()))
+        members = work.keep(family_members(sets, twin_classes(sets, threshold), threshold.halfway()))
         links = find_links(members, candidate_families(members, threshold, 4096, work), threshold, True, 1024, work)
         rows, links = links.agg(F.count("*"), F.sum("links")).first()
-    assert links == crowd * (crowd - 1) and rows < 20 * crowd
+        assert members.count() == crowd // 2
+    assert links == crowd // 2 * (crowd - 2) and rows < 10 * crowd
 
 
 def test_skipping_loses_no_pair_of_an_index_list():
@@ -121,4 +131,4 @@ def test_a_long_path_that_no_task_sees_whole_is_one_component(spark):
     edges = spark.createDataFrame([*zip(path, path[1:], strict=False), (51, 50), (60, 60)], "one long, other long")
     with Workspace(spark) as work:
         roots = connected_components(edges, work, edges_per_task=12)
-        assert_same_rows(roots, [(51, 50), *((node, 0) for node in range(1, 40))])
+        assert_same_rows(roots, [(50, 50), (51, 50), *((node, 0) for node in range(40))])

@@ -16,7 +16,7 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For a graph given as two columns of longs: each ``node`` with the least node that it can reach, its ``root``.
 
-    Roots have no row. The steps go on until every component is a star, however many that takes.
+    A node without an edge to another has no row. The steps go on until every component is a star.
     """
     ship_library(edges.sparkSession)
     ends = edges.columns
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int
         shares = edges.withColumn("share", share).groupBy("share")
         edges = work.keep(shares.applyInArrow(_contract, "node long, root long"))
         if _are_stars(edges):
-            return edges
+            return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
         edges = _small_star(work.keep(_large_star(edges)))
 
 

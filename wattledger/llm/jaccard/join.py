@@ -9,7 +9,7 @@ from wattledger.llm.components import EDGES_PER_TASK, connected_components
 from wattledger.llm.frames import attach, spare_name, text_key
 from wattledger.llm.jaccard.index import candidate_families
 from wattledger.llm.jaccard.overlaps import find_links
-from wattledger.llm.jaccard.sets import Threshold, family_members, ordered_sets
+from wattledger.llm.jaccard.sets import TWIN_KEY, Threshold, family_members, ordered_sets, twin_classes
 from wattledger.llm.runtime import Workspace, keep_result
 from wattledger.llm.word_blocks import DEFAULT_BLOCKING, Blocking, WordBlocks
 from wattledger.operators.joins import lookup
@@ -57,11 +57,12 @@ def jaccard_groups(
     with Workspace(docs.sparkSession) as work:
         with Workspace(docs.sparkSession) as counting:
             sets = work.keep(ordered_sets(WordBlocks(docs, F.lit(1), counting, sizes.blocking), width, threshold))
-        members = work.keep(family_members(sets, threshold.halfway() if count_links else threshold))
+        twins = work.keep(twin_classes(sets, threshold))
+        members = work.keep(family_members(sets, twins, threshold.halfway() if count_links else threshold))
         candidates = candidate_families(members, threshold, sizes.segment_entries, work)
         links = work.keep(find_links(members, candidates, threshold, count_links, sizes.chunk_members, work))
         roots = connected_components(links.select("set_id", "joined"), work, sizes.edges_per_task)
-        texts = keep_result(_per_text(sets, links, roots, count_links))
+        texts = keep_result(_per_text(sets, twins, links, roots, count_links))
 
     found = spare_name()
     text = F.col(found)
@@ -77,13 +78,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     return grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row.*")
 
 
-def _per_text(sets: DataFrame, links: DataFrame, roots: DataFrame, count_links: bool) -> DataFrame:
-    rooted = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
-    texts = lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
+def _per_text(sets: DataFrame, twins: DataFrame, links: DataFrame, roots: DataFrame, count_links: bool) -> DataFrame:
+    """Hand the answers for each class of twins to all of its texts."""
+    answers = twins.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     columns = ["text_key", F.col("size").alias("n_shingles"), "component_id"]
-    if not count_links:
-        return texts.select(*columns)
-    texts = texts.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-    to_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
-    return texts.select(*columns, (to_copies + F.coalesce("links", F.lit(0))).alias("n_links"))
+    if count_links:
+        answers = answers.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        alike = F.when(F.col("mutual"), F.col("twin_copies")).when(F.col("size") > 0, F.col("copies")).otherwise(1)
+        columns.append((alike - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    texts = lookup(sets, answers.withColumnsRenamed({"set_id": "twin_id", "copies": "twin_copies"}), TWIN_KEY)
+    texts = texts.withColumn("root", F.coalesce("root", F.when(F.col("mutual"), F.col("twin_id")), "set_id"))
+    return lookup(texts, texts.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"]).select(*columns)

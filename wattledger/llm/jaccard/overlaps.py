@@ -137,13 +137,28 @@ def _overlaps(left: _Chunk, right: _Chunk) -> np.ndarray:
 
 
 def _tile_links(left: _Chunk, right: _Chunk, threshold: Threshold) -> np.ndarray:
-    """A row for each member with a link in the tile: its id, the least id it is joined to, and its links."""
+    """A row for each member with a link in the tile: its id, one id for its whole component, and its links."""
     linked = threshold.is_met(_overlaps(left, right), left.sizes[:, None], right.sizes)
-    rows, columns = np.nonzero(np.triu(linked, 1) if left.ids[0] == right.ids[0] else linked)
-    sets, joined = least_reachable(left.ids[rows], right.ids[columns])
-    ends = np.searchsorted(sets, np.concatenate([left.ids[rows], right.ids[columns]]))
-    links = np.bincount(ends, np.concatenate([right.copies[columns], left.copies[rows]]))
-    return np.column_stack([sets, joined, links.astype(np.int64)])
+    linked &= left.ids[:, None] != right.ids
+    if left.ids[0] == right.ids[0]:
+        ids, links = left.ids, linked @ right.copies
+    else:
+        ids, links = np.append(left.ids, right.ids), np.append(linked @ right.copies, left.copies @ linked)
+    return np.column_stack([ids, ids[_tile_roots(linked, len(ids))], links])[links > 0]
+
+
+def _tile_roots(linked: np.ndarray, members: int) -> np.ndarray:
+    """The first member of each member's component, where the rows are the first members and the columns the last.
+
+    A dense tile has far more links than it takes to connect it, so each step follows just one per member.
+    """
+    everyone = roots = np.arange(members)
+    rows, columns = everyone[: linked.shape[0]], everyone[members - linked.shape[1] :]
+    while (crossing := linked & (roots[rows, None] != roots[columns])).any():
+        from_rows = np.where(crossing.any(axis=1), columns[crossing.argmax(axis=1)], rows)
+        from_columns = np.where(crossing.any(axis=0), rows[crossing.argmax(axis=0)], columns)
+        _, roots = least_reachable(np.r_[everyone, rows, columns], np.r_[roots, from_rows, from_columns])
+    return roots
 
 
 def _compare(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[pa.RecordBatch]:

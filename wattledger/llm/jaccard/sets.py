@@ -23,6 +23,8 @@ _SETS = (
 )
 _LOW_HALF = 2**32 - 1
 
+TWIN_KEY = ("family", "size", "shared_hash")
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -57,18 +59,30 @@ def ordered_sets(blocks: WordBlocks, width: int, threshold: Threshold) -> DataFr
     about as common as their last posted one, which near copies are likely to agree on.
     """
     totals = blocks.totals(partial(_tally, width=width))
-    return blocks.apply(partial(_order, width=width, threshold=threshold), [totals], _SETS)
+    sets = blocks.apply(partial(_order, width=width, threshold=threshold), [totals], _SETS)
+    return sets.withColumn("shared_hash", F.xxhash64("shared"))
+
+
+def twin_classes(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """One row per ``TWIN_KEY``: the sets that may have a link and differ only in shingles that no other text has.
+
+    Such twins, as pages that differ in a time stamp are, overlap alike with every other set. So the
+    least ``set_id`` answers for all their ``copies``, and ``mutual`` says whether they link to each other.
+    """
+    mutual = threshold.is_met(F.size("shared").cast("long"), F.col("size"), F.col("size"))
+    classes = sets.where(F.col("posted") > 0).groupBy(*TWIN_KEY, "centrality", mutual.alias("mutual"))
+    return classes.agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("copies"))
 
 
-def family_members(sets: DataFrame, core: Threshold) -> DataFrame:
-    """Each set that may have a link, as the shingles ``added`` to and ``removed`` from those of its ``leader``.
+def family_members(sets: DataFrame, twins: DataFrame, core: Threshold) -> DataFrame:
+    """One set of each class of twins, as the shingles ``added`` to and ``removed`` from those of its ``leader``.
 
     A family's most central set leads it. A set that differs from it too much for that to save work
     leads itself. Leaders carry their shingles as ``base``. Members are in the ``core`` if they meet that
     threshold with their leader.
     """
-    sets = sets.where(F.col("posted") > 0)
-    chosen = sets.groupBy("family").agg(F.max(F.struct("centrality", "set_id"))["set_id"].alias("set_id"))
+    sets = sets.where(F.col("posted") > 0).drop("copies").join(twins.select("set_id", "copies"), "set_id")
+    chosen = twins.groupBy("family").agg(F.max(F.struct("centrality", "set_id"))["set_id"].alias("set_id"))
     leaders = sets.join(chosen, "set_id", "left_semi").select(
         "family", F.col("set_id").alias("leader"), F.col("size").alias("leader_size"), F.col("shared").alias("base")
     )
