@@ -2,12 +2,15 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_kept, documents, prose, with_clutter
+from wattledger.errors import ConvergenceError
 from wattledger.llm.frames import whole_text
 from wattledger.llm.quality import RuleEnsemble, Training, fit_rule_ensemble
+from wattledger.llm.rules import lasso_weights
 from wattledger.llm.text_statistics import STATISTICS, text_statistics
 
 SPOILERS = (
@@ -55,6 +58,18 @@ def test_the_compiled_expression_is_the_saved_model_even_for_odd_texts(model, sp
     assert model.score(docs.limit(0)).collect() == []
 
 
+def test_the_lasso_shrinks_a_telling_rule_by_its_penalty_and_drops_an_idle_one():
+    examples = np.arange(200)
+    met = np.array([examples < 100, examples % 2 == 0])
+    good = (examples < 90) | (examples >= 180)
+    intercept, telling, idle = lasso_weights(met, good, penalty=0.01, max_passes=100)
+    # Each half of the examples is pulled towards the other by the penalty over its share: 0.9 and 0.2 by 0.02.
+    assert 1 / (1 + np.exp([-intercept - telling, -intercept])) == pytest.approx([0.88, 0.22], abs=1e-3)
+    assert idle == 0
+    with pytest.raises(ConvergenceError):
+        lasso_weights(met, good, penalty=0.01, max_passes=1)
+
+
 def test_statistics_of_a_text_worked_by_hand(spark):
     texts = documents(spark, [(1, "go go"), (2, "go go Go.\n\n#1 ok,\n#1 ok,")]).coalesce(1)
     measured = texts.select(text_statistics(spark, F.col("text"))).collect()[1][0]

@@ -7,21 +7,18 @@ to one Spark column expression, so scoring a corpus is a scan without a shuffle.
 
 import json
 import math
-import re
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import compress
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.frames import broadcast_if_small, spare_name, whole_text
+from wattledger.llm.rules import Condition, Rule, lasso_weights, tree_paths
 from wattledger.llm.runtime import Workspace
 from wattledger.llm.text_statistics import STATISTICS, text_statistics
 
-_BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-
 
 @dataclass(frozen=True)
 class Training:
@@ -31,7 +28,6 @@ class Training:
         max_examples: The most labelled documents to learn from. Beyond it a seeded sample is drawn.
         trees: The trees that rules are read from.
         depth: The most conditions in a rule.
-        thresholds: The cut points that a tree tries for each statistic.
         penalty: The lasso's weight. The higher it is, the fewer rules stay.
         max_passes: Fitting raises if the lasso has not settled after this many passes.
         seed: Fixes the sample and the forest.
@@ -40,8 +36,7 @@ class Training:
     max_examples: int = 20_000
     trees: int = 40
     depth: int = 4
-    thresholds: int = 256
-    penalty: float = 0.002
+    penalty: float = 2e-4
     max_passes: int = 2000
     seed: int = 0
 
@@ -49,22 +44,6 @@ class Training:
 DEFAULT_TRAINING = Training()
 
 
-@dataclass(frozen=True, order=True)
-class Condition:
-    """A statistic that is ``above`` a threshold, or else at most that."""
-
-    statistic: str
-    above: bool
-    threshold: float
-
-    def sql(self, prefix: str = "") -> str:
-        """The condition in Spark SQL, over the column ``prefix + statistic``."""
-        return f"{prefix}{self.statistic} {'>' if self.above else '<='} {self.threshold!r}D"
-
-
-Rule = tuple[Condition, ...]
-
-
 @dataclass(frozen=True)
 class RuleEnsemble:
     """A model whose log-odds are the intercept plus the weights of the rules that a text meets."""
@@ -85,8 +64,8 @@ class RuleEnsemble:
 
     def sql(self, prefix: str = "") -> str:
         """The score as a Spark SQL expression over columns named ``prefix + statistic``, one rule to a line."""
-        weighted = zip(self.rules, self.weights, strict=True)
-        terms = "".join(f"\n  + IF({_rule_sql(rule, prefix)}, {weight!r}D, 0D)" for rule, weight in weighted)
+        tests = (" AND ".join(condition.sql(prefix) for condition in rule) for rule in self.rules)
+        terms = "".join(f"\n  + IF({test}, {weight!r}D, 0D)" for test, weight in zip(tests, self.weights, strict=True))
         return f"1 / (1 + exp(-({self.intercept!r}D{terms})))"
 
     def to_json(self) -> str:
@@ -109,59 +88,24 @@ def fit_rule_ensemble(docs: DataFrame, labels: DataFrame, training: Training = D
     the model has no rules and gives every text the smoothed share of good examples: 0.5 for none.
     """
     with Workspace(docs.sparkSession) as work:
-        examples = work.keep(_examples(docs, labels, training, work))
-        total, good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        rules = _grow_rules(examples, training) if 0 < good < total else []
-        if not rules:
-            return RuleEnsemble(math.log((good + 1) / (total - good + 1)))
-        met = F.expr(f"array({', '.join(map(_rule_sql, rules))})")
-        return _weigh_rules(work.keep(examples.coalesce(1).groupBy(met.alias("met"), "label").count()), rules, training)
+        examples = _examples(docs, labels, training, work).toArrow()
+    sample, good = {name: examples[name].to_numpy() for name in STATISTICS}, examples["label"].to_numpy() == 1
+    chance = np.random.default_rng(training.seed)
+    paths = {rule for _ in range(training.trees) for rule in tree_paths(sample, good, training.depth, chance)}
+    rules = sorted(paths, key=lambda rule: (len(rule), rule))
+    if not rules:
+        return RuleEnsemble(math.log((good.sum() + 1) / ((~good).sum() + 1)))
+    met = np.array([np.all([condition.holds(sample) for condition in rule], axis=0) for rule in rules])
+    intercept, *weights = lasso_weights(met, good, training.penalty, training.max_passes).tolist()
+    return RuleEnsemble(intercept, tuple(compress(rules, weights)), tuple(compress(weights, weights)))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training, work: Workspace) -> DataFrame:
     """The statistics and labels of the sample, in an order that does not depend on how the input was split."""
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").cast("double").alias("label"))
+    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = work.keep(present.orderBy(F.xxhash64(F.lit(training.seed), "doc_id")).limit(training.max_examples))
     texts = docs.select("doc_id", whole_text().alias("text")).join(broadcast_if_small(sample), "doc_id")
     measured = texts.select("doc_id", "label", text_statistics(docs.sparkSession, F.col("text")).alias("measured"))
     examples = measured.select("doc_id", "label", "measured.*").distinct()
     return examples.orderBy(*examples.columns).limit(training.max_examples)
-
-
-def _grow_rules(examples: DataFrame, training: Training) -> list[Rule]:
-    forest = RandomForestClassifier(
-        numTrees=training.trees, maxDepth=training.depth, maxBins=training.thresholds, seed=training.seed
-    )
-    grown = forest.fit(examples.coalesce(1).select("label", _features(F.array(*STATISTICS))))
-    return sorted({rule for tree in grown.trees for rule in _paths(tree)})
-
-
-def _paths(tree: DecisionTreeClassificationModel) -> Iterator[Rule]:
-    """The conditions on the way to each node. A later bound on a statistic replaces the looser one before it."""
-    path: dict[int, Condition] = {}
-    for indent, feature, comparison, threshold in _BRANCH.findall(tree.toDebugString):
-        path = {depth: condition for depth, condition in path.items() if depth < len(indent)}
-        path[len(indent)] = Condition(STATISTICS[int(feature)], comparison == ">", float(threshold))
-        yield tuple(sorted({(step.statistic, step.above): step for step in path.values()}.values()))
-
-
-def _weigh_rules(patterns: DataFrame, rules: list[Rule], training: Training) -> RuleEnsemble:
-    """Fit the lasso to the distinct patterns of rules met, each weighted by the examples that show it."""
-    lasso = LogisticRegression(
-        weightCol="count", elasticNetParam=1.0, regParam=training.penalty, maxIter=training.max_passes, tol=1e-3
-    )
-    fitted = lasso.fit(patterns.select("label", "count", _features(F.col("met").cast("array<double>"))))
-    if fitted.summary.totalIterations >= training.max_passes:
-        raise RuntimeError(f"the rule weights did not settle in {training.max_passes} passes")
-    weights = fitted.coefficients.toArray().tolist()
-    kept = sorted((place for place, weight in enumerate(weights) if weight), key=lambda place: -abs(weights[place]))
-    return RuleEnsemble(fitted.intercept, tuple(rules[each] for each in kept), tuple(weights[each] for each in kept))
-
-
-def _rule_sql(rule: Rule, prefix: str = "") -> str:
-    return " AND ".join(condition.sql(prefix) for condition in rule)
-
-
-def _features(values: Column) -> Column:
-    return array_to_vector(values).alias("features")
