@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and tokenize.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, where it
-finds the labels or the benchmark. All but the last return documents with the columns they were given.
+finds the labels or the benchmark. All but the last return the rows that they keep unchanged, whatever
+further columns those have. Texts of any length are taken whole, and no documents in give none out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,31 +20,46 @@ MIXED_SHARE = 0.8
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rule ensemble rejects."""
-    scored = recipe.quality_model(spark, docs, sf_dir).score(docs.select("text", F.struct("*").alias("row")))
+    """Drop the documents that the rule ensemble rejects.
+
+    Null and empty texts are scored like any other, repeated rows share their fate, and a score of exactly
+    the threshold stays.
+    """
+    scored = recipe.quality_model(spark, sf_dir).score(docs.select("text", F.struct("*").alias("row")))
     return scored.where(F.col("score") >= recipe.MIN_QUALITY).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Rows that repeat that id stay with it, and a null id stays only where its group has no other. Texts
+    without words are copies of nothing, and all stay.
+    """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, with all their copies. Null and empty texts stay."""
     return drop_contaminated(docs, recipe.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that bring domains, languages and sources closest to their target weights."""
+    """Keep the documents that bring domains, languages and sources closest to their target weights.
+
+    A null language or source is one of its own. Null and empty texts cost no tokens, and repeated rows
+    stay or go together.
+    """
     counted = count_tokens(docs, recipe.tokenizer_file(recipe.TRAINING_TOKENIZER))
     mixture = plan_mixture(counted, recipe.mixture_levels(), share=MIXED_SHARE, max_epochs=1)
     return mixture.draw(docs.select("doc_id", "lang", "source", F.struct("*").alias("row"))).select("row.*")
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and return from its files each document's place, length and checksum."""
-    return recipe.store_tokens(docs).checksums()
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Write the token store, and return from its files each document's place, length and checksum.
+
+    Every row is written, null ids first. A null or empty text is the end token alone.
+    """
+    return recipe.store_tokens(docs, path).checksums()
 
 
 STAGES = [
@@ -55,11 +71,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    The token store goes to ``path``, by default a new folder in the session's shared one.
+    """
     *filters, (_, last) = STAGES
     docs = recipe.read_table(spark, sf_dir, "documents")
     with Workspace(spark) as work:
         for _, stage in filters:
             docs = work.keep(stage(spark, docs, sf_dir))
-        return keep_result(last(spark, docs, sf_dir))
+        return keep_result(last(spark, docs, sf_dir, path) if path else last(spark, docs, sf_dir))

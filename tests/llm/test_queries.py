@@ -1,4 +1,4 @@
-"""The corpus queries and the pipeline, on the sample corpus."""
+"""The corpus queries and the whole pipeline, on the sample corpus."""
 
 import zlib
 from collections import Counter

@@ -30,7 +30,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a rule ensemble that has not seen the labels of the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")
-    scored = recipe.quality_model(spark, docs, data_dir).score(docs.select("doc_id", "text"))
+    scored = recipe.quality_model(spark, data_dir).score(docs.select("doc_id", "text"))
     predicted = (F.col("score") >= recipe.MIN_QUALITY).cast("int").alias("predicted")
     return scored.select("doc_id", recipe.held_out_of_quality().alias("held_out"), "score", predicted)
 

@@ -46,8 +46,9 @@ def held_out_of_quality() -> Column:
     return in_fold(2, 4)
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleEnsemble:
-    """The rule ensemble learned from the folder's quality labels, except the held-out ones."""
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The rule ensemble learned from the folder's documents and their quality labels, except the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~held_out_of_quality())
     return fit_rule_ensemble(docs, labels.select("doc_id", F.col("quality").alias("label")))
 
