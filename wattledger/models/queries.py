@@ -29,8 +29,9 @@ def robust_wind_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_price_classifier(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Learn the chance of a negative price from wind, demand and calendar, and score later periods."""
-    conditions, path = materialise(_conditions(Feeds(spark, data_dir))), Scratch(spark).folder.path
-    examples = materialise(negative_prices.classifier_examples(conditions, cutoff))
+    feeds, path = Feeds(spark, data_dir), Scratch(spark).folder.path
+    with Scratch(spark) as scratch:
+        examples = materialise(negative_prices.classifier_examples(scratch.keep(_conditions(feeds)), cutoff))
     negative_prices.train_classifier(examples, cutoff, path)
     return negative_prices.classify_periods(examples, cutoff, path)
 
@@ -38,7 +39,8 @@ def negative_price_classifier(spark: SparkSession, data_dir: str, cutoff: dt.dat
 def price_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Predict buy prices from generation, demand, commodity prices and earlier prices."""
     feeds, path = Feeds(spark, data_dir), Scratch(spark).folder.path
-    examples = materialise(price_examples(materialise(_conditions(feeds)), feeds.commodities(), cutoff))
+    with Scratch(spark) as scratch:
+        examples = materialise(price_examples(scratch.keep(_conditions(feeds)), feeds.commodities(), cutoff))
     train_price_model(examples, cutoff, path)
     return forecast_prices(examples, cutoff, path)
 
