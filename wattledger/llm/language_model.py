@@ -71,7 +71,7 @@ def score_texts(
         blocks = WordBlocks(docs, F.when(train, 1).otherwise(0), work, blocking)
         # The highest order needs the most room, so it is counted before the other totals take any.
         totals = [blocks.totals(partial(_tally, order=n)) for n in range(order, 0, -1)][::-1]
-        mixture = _fit(blocks, totals)
+        mixture = _fit(blocks, totals, work)
         scores = keep_result(blocks.apply(partial(_score, mixture=mixture), totals, _SCORES))
 
     found = spare_name()
@@ -101,13 +101,13 @@ def fit_weights(buckets: np.ndarray, estimates: np.ndarray, tokens: np.ndarray)
     return weights[np.maximum.accumulate(places * fitted)].reshape(components, _OCTAVES, components)
 
 
-def _fit(blocks: WordBlocks, totals: list[DataFrame]) -> Interpolation:
+def _fit(blocks: WordBlocks, totals: list[DataFrame], work: Workspace) -> Interpolation:
     """Sum all held-out tokens into cells of alike estimates. Only the logarithm of the corpus sets their number."""
     orders = [f"order_{n}" for n in range(1, len(totals) + 1)]
     sums = ["tokens", "types", *orders]
     schema = ", ".join(["cell long", *(f"{name} double" for name in sums)])
     by_cell = blocks.apply(_held_out_cells, totals, schema).groupBy("cell")
-    cells = by_cell.agg(*(F.sum(name).alias(name) for name in sums)).toArrow().sort_by("cell")
+    cells = work.keep(by_cell.agg(*(F.sum(name).alias(name) for name in sums))).toArrow().sort_by("cell")
     vocabulary, tokens = round(math.fsum(cells["types"].to_numpy())), cells["tokens"].to_numpy()
     estimates = [np.full(len(cells), 1 / (vocabulary + 1)), *(cells[name].to_numpy() / tokens for name in orders)]
     buckets = cells["cell"].to_numpy() // _OCTAVES ** len(orders)
