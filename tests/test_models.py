@@ -279,7 +279,8 @@ def test_no_spell_is_shorter_than_the_least_length(sample):
 @pytest.mark.parametrize("min_days", [1, 2, 3, 7])
 def test_cheapest_path_equals_exhaustive_search(min_days):
     chance = np.random.default_rng(1)
-    lasting = [path for path in np.ndindex(*[3] * 6) if all(len([*run]) >= min(min_days, 6) for _, run in groupby(path))]
+    shortest = min(min_days, 6)
+    lasting = [path for path in np.ndindex(*[3] * 6) if all(len([*run]) >= shortest for _, run in groupby(path))]
     for _ in range(20):
         costs = chance.uniform(0, 3, (6, 3))
 

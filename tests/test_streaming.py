@@ -10,6 +10,7 @@ from wattledger.plans.fact.flow import publish_staged
 from wattledger.schemas import STORED_FEEDS
 from wattledger.sources.feeds import FeedStreams
 from wattledger.sources.responses import PRICE_DATASET, ResponseArchive
+from wattledger.sources.tables import bucket_count
 from wattledger.sources.warehouse import FACT_POWER_MARKET, STG_SYSTEM_PRICES
 from wattledger.streaming import expected_sql, fact, prices, readings, staging
 from wattledger.streaming.jobs import start_named_job
@@ -74,20 +75,22 @@ def test_each_late_reading_is_diverted_once_and_other_days_rest(catch_up, wareho
     catch_up(readings.FEED_DELAYS, fuel_readings=[late])
     diverted = warehouse.table(readings.LATE_READINGS).read()
     assert_same_rows(diverted, [(1, april(5), 1, "WIND", 1.0, NOON, later(61), 3660)])
-    resting = "day=2026-04-04/bucket=0"
-    assert files_in(warehouse.table(readings.SEEN_READINGS))[resting] == before[resting]
+    assert files_in(warehouse.table(readings.SEEN_READINGS))["day=2026-04-04"] == before["day=2026-04-04"]
 
 
 def test_a_batch_of_one_market_leaves_the_rest_of_its_day_alone(catch_up, warehouse):
+    bucket_count(warehouse.root, 10)
     catch_up(fact.LIVE_FACT, price_records=[price(april(5), 1, 50.0, market=market) for market in range(160)])
-    before = {spec: files_in(warehouse.table(spec)) for spec in (fact.LIVE_FACT, fact.PERIOD_STATE)}
+    result, state = warehouse.table(fact.LIVE_FACT), warehouse.table(fact.PERIOD_STATE)
+    before, state_before = files_in(result), files_in(state)["day=2026-04-05"]
 
     live = catch_up(fact.LIVE_FACT, fuel_readings=[reading(april(5), 1, "WIND", 1.0, market=40)])
     assert live.count() == 160
     assert_same_rows(live.where("wind_pct IS NOT NULL").select("market_id", "wind_pct"), [(40, 100.0)])
-    for spec, earlier in before.items():
-        changed = [folder for folder, files in files_in(warehouse.table(spec)).items() if files != earlier[folder]]
-        assert len(earlier) == 10 and changed == ["day=2026-04-05/bucket=2"]
+    assert sorted(files == before[folder] for folder, files in files_in(result).items()) == [False] + [True] * 9
+    assert files_in(state)["day=2026-04-05"] > state_before
+    with pytest.raises(ValueError, match="buckets"):
+        bucket_count(warehouse.root, 4)
 
 
 def test_a_staged_day_keeps_the_records_that_another_request_gave_it(catch_up, warehouse):

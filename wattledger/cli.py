@@ -21,7 +21,7 @@ from wattledger.sources.feeds import Feeds, FeedStreams
 from wattledger.sources.responses import DEMAND_DATASET, FUEL_DATASET, PRICE_DATASET, ResponseArchive
 from wattledger.sources.scratch import cached
 from wattledger.sources.service import GB_SERVICE_URL, Service
-from wattledger.sources.tables import WRITE_MODES
+from wattledger.sources.tables import WRITE_MODES, bucket_count
 from wattledger.sources.warehouse import CORE_TABLES, FACT_INPUTS, FACT_POWER_MARKET, Warehouse
 from wattledger.streaming.jobs import JOB_NAMES, start_named_job
 
@@ -97,8 +97,8 @@ def merge_quotes(spark: SparkSession, args: Namespace) -> None:
 def update(spark: SparkSession, args: Namespace) -> None:
     """Merge responses and quotes into a filled warehouse and publish again. Rerun it after a stop."""
     places = ResponseArchive(spark, args.archive), args.gas, args.carbon, Warehouse(spark, args.warehouse)
-    done = routine.update_warehouse(*places, first=args.first, last=args.last, market_id=args.market, strict=args.strict)
-    print(done)
+    options = {"first": args.first, "last": args.last, "market_id": args.market, "strict": args.strict}
+    print(routine.update_warehouse(*places, **options))
 
 
 def migrate(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +119,7 @@ def serve_views(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with an interval, until it is stopped."""
     feeds, warehouse = FeedStreams(spark, args.data), Warehouse(spark, args.warehouse)
+    bucket_count(warehouse.root, args.buckets)
     start_named_job(args.job, feeds, warehouse, args.interval).awaitTermination()
 
 
@@ -171,6 +172,7 @@ _ARGUMENTS = {
     "--run-id": {"required": True, "help": "name of this run, such as its date"},
     "--database": {"help": "database of the catalog (default: the current one)"},
     "--interval": {"help": "time between batches, such as '5 minutes'"},
+    "--buckets": {"type": int, "help": "groups of markets that live tables rewrite apart; fixed by the first job"},
     "--rows": {"type": int, "default": 20, "help": "rows to show"},
     "--output": {"help": "new folder to write the whole result to, instead of showing it"},
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet", "help": "format of the output"},
@@ -197,7 +199,7 @@ _COMMANDS = {
     migrate: ("--data", "--warehouse"),
     refresh_fact: ("--data", "--warehouse"),
     serve_views: ("--warehouse", "--database"),
-    stream: ("job", "--data", "--warehouse", "--interval"),
+    stream: ("job", "--data", "--warehouse", "--interval", "--buckets"),
     report: ("report", "--warehouse", *_DELIVERY),
     sql: ("statement", "--warehouse", *_DELIVERY),
     query: ("name", "--data", *_DELIVERY),

@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -24,9 +25,7 @@ log = logging.getLogger(__name__)
 WriteMode = Literal["replace", "append", "fail"]
 WRITE_MODES = ("replace", "append", "fail")
 
-# Neighbouring market ids share a bucket, so a few markets make few files and thousands make up to 256.
-MARKETS_PER_BUCKET = 16
-BUCKETS = 256
+DEFAULT_BUCKETS = 4
 
 # Copies of one row compress to almost nothing. Without a limit, a billion would fit one reader's split.
 _ROWS_PER_FILE = 4_000_000
@@ -71,6 +70,20 @@ class TableSpec:
     derived: bool = False
 
 
+def bucket_count(warehouse_root: Location, wanted: int | None = None) -> int:
+    """The number of buckets that a warehouse's markets are hashed into, which the first call fixes for good.
+
+    More buckets make a change to few markets cheaper, and one to all of them take more files.
+    """
+    fixed = _folder_values_in(warehouse_root, "_buckets")
+    count = int(fixed[0]) if fixed else wanted or DEFAULT_BUCKETS
+    if count < 1 or wanted not in (None, count):
+        raise ValueError(f"cannot use {wanted} buckets: their number must be positive, and stays as first used")
+    if not fixed:
+        (warehouse_root / f"_buckets={count}").touch()
+    return count
+
+
 class Table:
     """One table at one location. It expects a single writer at a time."""
 
@@ -78,7 +91,7 @@ class Table:
         self.spec = spec
         self.location = warehouse_root / spec.name
         self._drafts = warehouse_root / "_drafts" / spec.name
-        self._spark = warehouse_root.spark
+        self._root, self._spark = warehouse_root, warehouse_root.spark
         self._folder_columns = {spec.grain: DATE} if spec.dated_by else {}
         if spec.bucketed:
             self._folder_columns["bucket"] = INT
@@ -120,17 +133,27 @@ class Table:
         starts = {start for start in self._starts_in(self.location) if not since or (start and start >= since)}
         return self._partitions_in(self.location, starts)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong in. The calendar and ``BUCKETS`` bound them, not the data's size."""
-        return {Partition(*row) for row in rows.select(*self._folder_values()).distinct().collect()}
+    def partitions_of(self, rows: DataFrame, by_bucket: bool = False) -> set[Partition]:
+        """The partitions that ``rows`` belong in; ``by_bucket`` names buckets even where they have no folders.
+
+        The calendar and the buckets bound the result, not the data's size.
+        """
+        names = [self.spec.grain, "bucket"] if by_bucket else self._folder_columns
+        return {Partition(*row) for row in rows.select(*map(self._folder_value, names)).distinct().collect()}
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of these partitions, for a writer: an interrupted rewrite is finished first.
 
-        No other partition is even listed, so the cost does not grow with the table's history.
+        No other folder is even listed, so the cost does not grow with the table's history.
         """
         self.recover()
-        return self._scan(self.location, self._stored(partitions)).select(*self.spec.schema.names)
+        if self.spec.bucketed or all(bucket is None for _, bucket in partitions):
+            return self._scan(self.location, self._stored(partitions)).select(*self.spec.schema.names)
+        rows = self.read_partitions({Partition(start) for start, _ in partitions})
+        wanted = ", ".join(f"'{start or ''} {bucket}'" for start, bucket in partitions)
+        start = F.coalesce(self._folder_value(self.spec.grain).cast("string"), F.lit(""))
+        placed = rows.withColumn("_place", F.concat_ws(" ", start, self._folder_value("bucket")))
+        return placed.where(f"_place IN ({wanted})").drop("_place")
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> int:
         """Make ``rows`` the whole content of ``partitions``, and leave all others untouched.
@@ -210,15 +233,16 @@ class Table:
         # Rebalancing splits a large date over many tasks and merges small ones into few files. In a
         # large table each file so holds one date, and readers skip the others by their statistics.
         if self.spec.dated_by:
-            dated = rows.select("*", *self._folder_values(), self._date().alias("_date"))
+            folders = {name: self._folder_value(name) for name in self._folder_columns}
+            dated = rows.withColumns({**folders, "_date": self._date()})
             rows = dated.hint("rebalance", "_date", *list(self._folder_columns)[1:]).drop("_date")
         else:
             rows = rows.hint("rebalance")
         counter = Observation()
         observed = rows.observe(counter, F.count("*").alias("rows"), F.to_json(filled).alias("filled"))
         self._save(observed, target, mode, dynamic)
-        folders = json.loads(counter.get["filled"])
-        partitions = {Partition(_start(each.get(self.spec.grain)), each.get("bucket")) for each in folders}
+        values = json.loads(counter.get["filled"])
+        partitions = {Partition(_start(each.get(self.spec.grain)), each.get("bucket")) for each in values}
         return counter.get["rows"], partitions
 
     def _save(self, rows: DataFrame, target: Location, mode: str, dynamic: bool) -> None:
@@ -264,13 +288,14 @@ class Table:
         dated_by = self.spec.dated_by
         return utc_date(dated_by) if self.spec.schema[dated_by].dataType == TIMESTAMP else F.col(dated_by)
 
-    def _folder_values(self) -> list[Column]:
-        values = {
-            "day": self._date(),
-            "month": month_of(self._date()),
-            "bucket": F.expr(f"int(pmod(coalesce(market_id, 0) div {MARKETS_PER_BUCKET}, {BUCKETS}))"),
-        }
-        return [values[name].alias(name) for name in self._folder_columns]
+    def _folder_value(self, name: str) -> Column:
+        if name == "bucket":
+            return F.pmod(F.hash(F.col("market_id").cast("long")), F.lit(self._buckets))
+        return month_of(self._date()) if name == "month" else self._date()
+
+    @cached_property
+    def _buckets(self) -> int:
+        return bucket_count(self._root)
 
 
 def _folder_values_in(folder: Location, column: str) -> list[str]:

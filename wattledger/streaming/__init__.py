@@ -2,8 +2,8 @@
 
 Settlement data is corrected weeks after the event, so no row is ever too late here. That rules out
 watermarks, and without them Spark's state store could never evict anything. The jobs therefore keep
-their state in warehouse tables partitioned by day and by bucket of markets: a batch is reduced first,
-mostly just appended to that state, and only the partitions of the result that it touches are rewritten.
+their state in warehouse tables partitioned by day: a batch is reduced first and mostly just appended to
+that state, and the result is rewritten only for the days and buckets of markets that the batch touches.
 Every batch can be applied twice with the effect of once, which together with the checkpoint makes a
 restart neither lose nor double a row.
 """

@@ -19,6 +19,11 @@ def live_table(
     return TableSpec(name, columns, dated_by, "day", order, bucketed=True, derived=derived)
 
 
+def state_table(name: str, columns: StructType, dated_by: str, order: tuple[str, ...]) -> TableSpec:
+    """A table that batches only append to, so that a day needs no dividing."""
+    return TableSpec(name, columns, dated_by, "day", order)
+
+
 def start_job(
     stream: DataFrame,
     name: str,
@@ -40,21 +45,21 @@ def start_job(
 
 
 def accumulate(table: Table, partials: DataFrame, batch_id: int, keys: Sequence[str]) -> set[Partition]:
-    """Append a batch's aggregates, one row per key, to a table of all batches'. Returns the batch's partitions.
+    """Append a batch's aggregates, one row per key, to a table of all batches'. Returns their days and buckets.
 
     Each row records its ``batch_id``, so a batch that is replayed after a stop adds only what is missing.
     """
     with cached(partials):
-        partitions = table.partitions_of(partials)
+        partitions = table.partitions_of(partials, by_bucket=True)
         absorbed = table.read_partitions(partitions).where(F.col("batch_id") == batch_id)
         table.write(partials.join(absorbed, list(keys), "left_anti").withColumn("batch_id", F.lit(batch_id)), "append")
     return partitions
 
 
 def remember(table: Table, rows: DataFrame) -> set[Partition]:
-    """Append the rows that a table of distinct rows does not hold yet. Returns the batch's partitions."""
+    """Append the rows that a table of distinct rows does not hold yet. Returns their days and buckets."""
     with cached(rows.select(*table.spec.schema.names)) as batch:
-        partitions = table.partitions_of(batch)
+        partitions = table.partitions_of(batch, by_bucket=True)
         # Narrowing the stored rows to those of the batch first means that a small batch never shuffles them.
         seen = table.read_partitions(partitions).intersect(batch)
         table.write(batch.subtract(seen), "append")

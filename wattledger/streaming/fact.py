@@ -13,14 +13,14 @@ from wattledger.operators.periods import keyed
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.schemas import DOUBLE, FACT, LONG, PERIOD, PERIOD_KEY, TIMESTAMP, schema
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import accumulate, live_table, start_job
+from wattledger.streaming.batches import accumulate, live_table, start_job, state_table
 
 # The first two fields order publications, so the greater of two of these is the later.
 _PUBLICATION = schema(published_at=TIMESTAMP, record_id=LONG, sbp_gbp_mwh=DOUBLE, ssp_gbp_mwh=DOUBLE)
 _SUMS = ("total_generation_mw", "wind_generation_mw")
 
 LIVE_FACT = live_table("live_fact", FACT, "date", PERIOD, derived=True)
-PERIOD_STATE = live_table(
+PERIOD_STATE = state_table(
     "live_fact_state",
     schema(PERIOD_KEY, price=_PUBLICATION, total_generation_mw=DOUBLE, wind_generation_mw=DOUBLE, batch_id=LONG),
     "date",

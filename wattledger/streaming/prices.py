@@ -13,7 +13,7 @@ from wattledger.operators.enrich import SBP
 from wattledger.operators.periods import PUBLICATION_ORDER, keyed
 from wattledger.schemas import DATE, DOUBLE, INT, LONG, PERIOD, PERIOD_KEY, STRING, TIMESTAMP, schema
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import live_table, remember, start_job
+from wattledger.streaming.batches import live_table, remember, start_job, state_table
 
 PAIRING_SECONDS = 3600
 
@@ -26,7 +26,7 @@ ALERTS = live_table(
     PERIOD,
     derived=True,
 )
-ALERT_RECORDS = live_table("negative_price_alerts_state", _RECORD, "date", PERIOD)
+ALERT_RECORDS = state_table("negative_price_alerts_state", _RECORD, "date", PERIOD)
 
 PAIRS = live_table(
     "price_demand_pairs",
@@ -43,7 +43,7 @@ PAIRS = live_table(
     PERIOD,
     derived=True,
 )
-PAIR_RECORDS = live_table(
+PAIR_RECORDS = state_table(
     "price_demand_pairs_state", schema(_RECORD, demand_mw=DOUBLE, feed=STRING), "date", ("feed", *PERIOD)
 )
 

@@ -14,7 +14,7 @@ from wattledger.schemas import DATE, DOUBLE, LONG, MARKET, PERIOD, PERIOD_KEY, S
 from wattledger.sources.scratch import cached
 from wattledger.sources.tables import TableSpec
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import accumulate, live_table, remember, start_job
+from wattledger.streaming.batches import accumulate, live_table, remember, start_job, state_table
 
 SESSION_GAP_SECONDS = 45 * 60
 LATE_AFTER_SECONDS = 3600
@@ -27,7 +27,7 @@ _WINDOW_SUMS = schema(market_id=LONG, window_start=TIMESTAMP, **_WIND_SUMS)
 LIVE_WIND_SHARE = live_table(
     "live_wind_share", schema(_WINDOW_SUMS, wind_pct=DOUBLE), "window_start", _WINDOW, derived=True
 )
-WIND_PARTIALS = live_table("live_wind_share_state", schema(_WINDOW_SUMS, batch_id=LONG), "window_start", _WINDOW)
+WIND_PARTIALS = state_table("live_wind_share_state", schema(_WINDOW_SUMS, batch_id=LONG), "window_start", _WINDOW)
 FEED_SESSIONS = TableSpec(
     "feed_sessions",
     schema(market_id=LONG, first_reading_at=TIMESTAMP, last_reading_at=TIMESTAMP, readings=LONG, batch_id=LONG),
@@ -51,7 +51,7 @@ FEED_DELAYS = live_table(
     derived=True,
 )
 LATE_READINGS = TableSpec("late_readings", schema(_READING, delay_seconds=LONG), "published_at", "month", PERIOD)
-SEEN_READINGS = live_table("feed_delays_state", _READING, "published_at", PERIOD)
+SEEN_READINGS = state_table("feed_delays_state", _READING, "published_at", PERIOD)
 
 
 def apply_wind_batch(warehouse: Warehouse, readings: DataFrame, batch_id: int) -> None:
