@@ -33,7 +33,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
 
     found, lines = spare_name(), spare_name()
     positions = F.col(found)["positions"]
-    rows = attach(docs, dropped, row_key, found).withColumn(lines, _lines())
+    # The positions grow with the corpus and compress too well for Spark to judge a broadcast of them.
+    rows = attach(docs, dropped.hint("shuffle_hash"), row_key, found).withColumn(lines, _lines())
     return rows.withColumns(
         {
             "text": F.when(positions.isNull(), whole_text()).otherwise(_without(F.col(lines), positions)),
