@@ -49,3 +49,26 @@ def test_dropping_keeps_the_clean_rows_as_they_are(spark):
 def test_empty_tables_leave_nothing_to_find(spark):
     assert drop_contaminated(documents(spark, [(1, ASKED)]), benchmark(spark, [])).count() == 1
     assert flag_contaminated(documents(spark, []), benchmark(spark)).collect() == []
+
+
+def test_values_of_several_words_and_their_pronouns_fill_the_same_template(spark):
+    # No thirteen words of this question lack a slot.
+    ask = (
+        "{0} keeps {3} hens in {5} yard and {1} brings {6} another {4} hens, so {2} asks {5} aunt how many"
+        " more than {3} hens {7} now has to feed."
+    ).format
+    item = ask("Tom", "Ben", "Tom", 7, 3, "his", "him", "he")
+    texts = [
+        ask("Ada", "Ben", "Ada", 8, 2, "her", "her", "she"),
+        ask("Mary Ann Lee", "Dr. Sam Lee", "Mary Ann Lee", "forty-two", "forty five", "her", "her", "she"),
+        "Exercise: " + ask("Omar Khan", "Li", "Omar", "two hundred", 5, "his", "him", "he"),
+        ask("Mary Lee", "Sam Hill", "Joe Black", 42, 5, "her", "her", "she").replace("than 42", "than ninety-one"),
+        "Tom",
+        "Ben Lee 7 3",
+    ]
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    rows = flag_contaminated(docs, benchmark(spark, [(1, item)])).orderBy("doc_id").collect()
+    assert [row.contaminated for row in rows] == [True, True, True, False, False, False]
+    assert [row.slot_consistency for row in rows[:3]] == [1.0] * 3
+    assert [row.template_windows for row in rows] == [len(item.split()) - 12] * 4 + [0, 0]
+    assert not any(row.verbatim_windows for row in rows)

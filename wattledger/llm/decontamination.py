@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.frames import attach, broadcast_if_small, spare_name, text_key, whole_text
 from wattledger.llm.runtime import Workspace, keep_result, ship_library
-from wattledger.llm.templates import Templates
+from wattledger.llm.templates import readings
 from wattledger.llm.words import text_slices
 
 # The Bloom filter has at most 2^22 cells of 64 bits, 32 MB. A window sets three bits of one cell.
@@ -35,6 +35,9 @@ def flag_contaminated(
     would match by chance and are not sought. Null and empty texts are clean, as is everything when the
     benchmark is empty. Equal texts get equal results, and repeated items change nothing.
 
+    In a template, a number, name or unit counts as one word however many it is written with, and "he" and
+    "she" are the same word in all their forms.
+
     The added columns:
         contaminated: Some window is there word for word, or an item's template is there with a
             ``slot_consistency`` of at least ``min_consistency``.
@@ -91,16 +94,16 @@ def _sought_windows(items: DataFrame, widths: range) -> DataFrame:
 def _item_windows(batches: Iterator[pa.RecordBatch], widths: range) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
-            templates = Templates.of(batch["text"][part])
-            own_widths = np.minimum(np.diff(templates.offsets), widths[-1])
-            for width, found in templates.windows(widths, lambda hashes: np.arange(len(hashes))):
-                windows = {
-                    "item_id": batch["item_id"][part].take(found.rows),
-                    "hash": found.hashes,
-                    "echoes": found.echoes,
-                    "width": np.full(len(found.rows), width),
-                }
-                yield pa.record_batch(windows).filter(own_widths[found.rows] == width)
+            for reading in readings(batch["text"][part]):
+                own_widths = np.minimum(np.diff(reading.offsets), widths[-1])
+                for width, found in reading.windows(widths, lambda hashes: np.arange(len(hashes))):
+                    windows = {
+                        "item_id": batch["item_id"][part].take(found.rows),
+                        "hash": found.hashes,
+                        "echoes": found.echoes,
+                        "width": np.full(len(found.rows), width),
+                    }
+                    yield pa.record_batch(windows).filter(own_widths[found.rows] == width)
 
 
 def _bloom_filter(sought: DataFrame, count: int) -> np.ndarray:
@@ -127,9 +130,10 @@ def _suspect_windows(
     choose = partial(_pass_bloom_filter, cells=bloom.value)
     for batch in batches:
         for part in text_slices(batch["text"]):
-            for _, found in Templates.of(batch["text"][part]).windows(widths, choose):
-                keys = batch["text_key"][part].take(found.rows)
-                yield pa.record_batch({"text_key": keys, "hash": found.hashes, "echoes": found.echoes})
+            for reading in readings(batch["text"][part]):
+                for _, found in reading.windows(widths, choose):
+                    keys = batch["text_key"][part].take(found.rows)
+                    yield pa.record_batch({"text_key": keys, "hash": found.hashes, "echoes": found.echoes})
 
 
 def _verdicts(matches: DataFrame, min_consistency: float) -> DataFrame:

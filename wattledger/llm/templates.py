@@ -31,10 +31,14 @@ SENTENCE_OPENERS = """
     she so that the their then there these they this to we what when where which while who why with you
 """.split()
 
+# English pronouns that change when a name does.
+PRONOUNS = "he she him her his hers himself herself".split()
+
 _NUMBERS = pa.array(NUMBER_WORDS)
 _UNITS = pa.array([*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)])
 _OPENERS = pa.array(SENTENCE_OPENERS)
-_PLACEHOLDERS = fingerprints(pa.array(["<number>", "<unit>", "<name>"]))[:, 0]
+_PRONOUNS = pa.array(PRONOUNS)
+_ANY_PRONOUN, *_PLACEHOLDERS = fingerprints(pa.array(["<pronoun>", "<number>", "<unit>", "<name>"]))[:, 0]
 
 # A number or a sign for a unit is a word of its own. Anything else but letters only separates words.
 _WORD_BREAK = r"(\pN+(?:[.,]\pN+)*|[$€£¥%°])|[^\pL\pM]"
@@ -50,69 +54,80 @@ class Windows:
 
 
 @dataclass(frozen=True)
-class Templates:
-    """The words of several texts, in two readings.
+class Reading:
+    """The words of several texts, either as they stand or as templates.
 
     Attributes:
-        verbatim: The hash of each word in lower case.
-        canonical: The same, with the hash of a placeholder for each slot.
+        words: The hash of each word in lower case, or of the placeholder that stands for it.
         offsets: Where each text's words begin, and where the last text's end.
-        slots: The positions of the numbers, units and names.
+        slots: The positions of the placeholders.
         echoes: For each slot, how many words earlier its text last had the same value; 0 for never.
+        min_slots: The slots that a window needs to be worth comparing in this reading.
     """
 
-    verbatim: np.ndarray
-    canonical: np.ndarray
+    words: np.ndarray
     offsets: np.ndarray
     slots: np.ndarray
     echoes: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Templates":
-        """Read the texts. Only their distinct blank-separated chunks are taken apart and typed."""
-        chunks = split_words(texts)
-        parts = split_words(pc.replace_substring_regex(chunks.vocabulary, _WORD_BREAK, r" \1 "))
-        words = pa.ListArray.from_arrays(parts.offsets, parts.ids).take(chunks.ids)
-        ids, offsets = words.flatten().to_numpy(), words.offsets.to_numpy()[chunks.offsets]
-        verbatim, canonical = (hashes[ids] for hashes in _readings(parts.vocabulary))
-        slots = np.flatnonzero(verbatim != canonical)
-        return cls(verbatim, canonical, offsets, slots, _echoes(verbatim[slots], slots, offsets))
+    min_slots: int
 
     def windows(
         self, widths: Collection[int], choose: Callable[[np.ndarray], np.ndarray]
     ) -> Iterator[tuple[int, Windows]]:
-        """For each width and reading, the windows at the positions that ``choose`` picks from all their hashes.
+        """For each width, the windows at the positions that ``choose`` picks from all their hashes.
 
-        A verbatim window has no slots. A canonical one has some, but more plain words, as a table of
-        numbers or a list of names would otherwise match every other.
+        A window has more plain words than slots, as a table of measurements would otherwise match every other.
         """
-        for words, slots in ((self.verbatim, self.slots[:0]), (self.canonical, self.slots)):
-            hashes = np.zeros(len(words) + 1, np.uint64)
-            for width in range(1, max(widths, default=0) + 1):
-                hashes = hashes[:-1]
-                hashes *= SEQUENCE_MULTIPLIER
-                hashes += words[width - 1 :]
-                if width not in widths:
-                    continue
-                starts = choose(hashes)
-                rows = np.searchsorted(self.offsets, starts, "right") - 1
-                first_slots = np.searchsorted(slots, starts)
-                filled = np.searchsorted(slots, starts + width) - first_slots
-                usable = starts + width <= self.offsets[rows + 1]
-                if words is self.canonical:
-                    usable &= (filled > 0) & (2 * filled < width)
-                echoes = self.echoes[ranges(first_slots[usable], filled[usable])]
-                listed = pa.ListArray.from_arrays(offsets_of(filled[usable]), echoes)
-                yield width, Windows(rows[usable], hashes[starts[usable]].view(np.int64), listed)
-
-
-def _readings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes = np.zeros(len(self.words) + 1, np.uint64)
+        for width in range(1, max(widths, default=0) + 1):
+            hashes = hashes[:-1]
+            hashes *= SEQUENCE_MULTIPLIER
+            hashes += self.words[width - 1 :]
+            if width not in widths:
+                continue
+            starts = choose(hashes)
+            rows = np.searchsorted(self.offsets, starts, "right") - 1
+            first_slots = np.searchsorted(self.slots, starts)
+            filled = np.searchsorted(self.slots, starts + width) - first_slots
+            usable = (starts + width <= self.offsets[rows + 1]) & (filled >= self.min_slots) & (2 * filled < width)
+            echoes = self.echoes[ranges(first_slots[usable], filled[usable])]
+            listed = pa.ListArray.from_arrays(offsets_of(filled[usable]), echoes)
+            yield width, Windows(rows[usable], hashes[starts[usable]].view(np.int64), listed)
+
+
+def readings(texts: pa.Array) -> tuple[Reading, Reading]:
+    """The texts word for word, and as templates. Only their distinct blank-separated chunks are taken apart."""
+    chunks = split_words(texts)
+    parts = split_words(pc.replace_substring_regex(chunks.vocabulary, _WORD_BREAK, r" \1 "))
+    words = pa.ListArray.from_arrays(parts.offsets, parts.ids).take(chunks.ids)
+    ids, offsets = words.flatten().to_numpy(), words.offsets.to_numpy()[chunks.offsets]
+    verbatim, canonical = _word_hashes(parts.vocabulary)
+    typed = np.flatnonzero(np.isin(canonical, _PLACEHOLDERS)[ids])
+    template = _template(canonical[ids], offsets, typed, verbatim[ids[typed]])
+    return Reading(verbatim[ids], offsets, template.slots[:0], template.echoes[:0], min_slots=0), template
+
+
+def _word_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lower = pc.utf8_lower(words)
     number = pc.or_(pc.utf8_is_numeric(pc.utf8_slice_codeunits(words, 0, 1)), pc.is_in(lower, _NUMBERS))
     name = pc.and_not(pc.utf8_is_title(words), pc.is_in(lower, _OPENERS))
-    kinds = [kind.to_numpy(zero_copy_only=False) for kind in (number, pc.is_in(lower, _UNITS), name)]
+    kinds = pc.is_in(lower, _PRONOUNS), number, pc.is_in(lower, _UNITS), name
     verbatim = fingerprints(lower)[:, 0].copy()
-    return verbatim, np.select(kinds, list(_PLACEHOLDERS), verbatim)
+    masks = [kind.to_numpy(zero_copy_only=False) for kind in kinds]
+    return verbatim, np.select(masks, [_ANY_PRONOUN, *_PLACEHOLDERS], verbatim)
+
+
+def _template(words: np.ndarray, offsets: np.ndarray, typed: np.ndarray, values: np.ndarray) -> Reading:
+    """Make one slot of each run of words of one type, so that "forty-two" can stand where "7" did.
+
+    Such a slot echoes as far back as any of its words: a given name repeats a full name, and a
+    surname that two people share does not make them one.
+    """
+    continues = (words[typed] == words[typed - 1]) & ~np.isin(typed, offsets)
+    merged, firsts = typed[continues], np.flatnonzero(~continues)
+    places, offsets = typed - np.cumsum(continues), offsets - np.searchsorted(merged, offsets)
+    echoes = np.maximum.reduceat(_echoes(values, places, offsets), firsts)
+    return Reading(np.delete(words, merged), offsets, places[firsts], echoes, min_slots=1)
 
 
 def _echoes(values: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
