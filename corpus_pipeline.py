@@ -5,6 +5,10 @@ finds the labels or the benchmark. All but the last return the rows that they ke
 further columns those have. Texts of any length are taken whole, and no documents in give none out.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +16,12 @@ from wattledger.llm import recipe
 from wattledger.llm.decontamination import drop_contaminated
 from wattledger.llm.jaccard.join import drop_near_duplicates
 from wattledger.llm.mixing import plan_mixture
-from wattledger.llm.runtime import Workspace, keep_result
+from wattledger.llm.runtime import Workspace, keep_result, write_once, write_table
 from wattledger.llm.token_counts import count_tokens
+from wattledger.session import get_session, local_session
+from wattledger.sources.folders import Location
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # The share of the clean corpus's tokens that goes into the mixture. No document is repeated.
 MIXED_SHARE = 0.8
@@ -71,14 +79,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
 
-    The token store goes to ``path``, by default a new folder in the session's shared one.
+    Everything goes to the session's shared folder. :func:`build` keeps it in a folder of your choice.
     """
     *filters, (_, last) = STAGES
     docs = recipe.read_table(spark, sf_dir, "documents")
     with Workspace(spark) as work:
         for _, stage in filters:
             docs = work.keep(stage(spark, docs, sf_dir))
-        return keep_result(last(spark, docs, sf_dir, path) if path else last(spark, docs, sf_dir))
+        return keep_result(last(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Keep each stage's result in ``output``, under the stage's name, and return the path of the token store.
+
+    Stages that are finished there are not run again, so a stopped build goes on where it was. A changed
+    corpus or recipe therefore needs a new ``output``.
+    """
+    *filters, (last_name, last) = STAGES
+    root, docs = Location(spark, output), recipe.read_table(spark, sf_dir, "documents")
+    for name, stage in filters:
+        docs = spark.read.parquet(write_once(root / name, partial(_write_stage, stage, docs, sf_dir)))
+    return write_once(root / last_name, partial(last, spark, docs, sf_dir))
+
+
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> None:
+    write_table(stage(docs.sparkSession, docs, sf_dir), path)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run :func:`build` from the command line, and print the path of the token store."""
+    parser = argparse.ArgumentParser(description="Turn a corpus folder into training tokens.")
+    parser.add_argument("corpus", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder for each stage's result; give it again to resume")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine and not on a cluster")
+    options = parser.parse_args(arguments)
+    print(build(local_session(options.local) if options.local else get_session(), options.corpus, options.output))
+
+
+if __name__ == "__main__":
+    main()

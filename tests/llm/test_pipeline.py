@@ -2,9 +2,11 @@
 
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import STAGES
 from tests.llm.corpus import ODD_TEXTS, prose, with_clutter
 from wattledger.llm.runtime import keep_result
+from wattledger.llm.token_store import TokenStore
 
 COLUMNS = "doc_id long, text string, lang string, source string"
 CLASHES = ("row", "score", "component_id", "contaminated", "n_tokens", "epoch", "domain", "start")
@@ -64,3 +66,25 @@ def test_the_last_stage_writes_every_row_to_the_chosen_folder(odd_docs, folder,
 @pytest.mark.parametrize("name", dict(STAGES))
 def test_no_documents_in_give_none_out(name, spark, folder):
     assert dict(STAGES)[name](spark, spark.createDataFrame([], COLUMNS), folder).collect() == []
+
+
+def test_a_stopped_build_goes_on_from_its_first_unfinished_stage(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_even(_, docs, __):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def store_and_stop_once(*arguments):
+        calls.append("store")
+        corpus_pipeline.write_token_ids(*arguments)
+        if calls.count("store") == 1:
+            raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("token_ids", store_and_stop_once)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(spark, folder, str(tmp_path))
+    path = corpus_pipeline.build(spark, folder, str(tmp_path))
+    assert corpus_pipeline.build(spark, folder, str(tmp_path)) == path
+    assert calls == ["even", "store", "store"]
+    assert sorted(row.doc_id for row in TokenStore(spark, path).read().collect()) == list(range(0, 90, 2))

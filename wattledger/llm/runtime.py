@@ -3,10 +3,12 @@
 import io
 import uuid
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.sources.folders import Location
 from wattledger.sources.scratch import Scratch
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -14,6 +16,8 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes, so row groups are small and their size is checked from the first row on.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
+_FINISHED = "_FINISHED"
+
 _applications_served: set[str] = set()
 
 
@@ -38,20 +42,39 @@ def ship_library(spark: SparkSession) -> None:
     _applications_served.add(context.applicationId)
 
 
+def write_table(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as Parquet to a new folder. The shuffle files behind them are freed at once."""
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_DROP_SHUFFLE_FILES)
+    settings.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    finally:
+        settings.set(_DROP_SHUFFLE_FILES, earlier)
+
+
+def write_once(parent: Location, write: Callable[[str], object]) -> str:
+    """The folder in ``parent`` that ``write`` has filled to the end, in an earlier run or else now.
+
+    Each attempt gets a new folder, so nothing is overwritten and a half-written result is never read.
+    """
+    for name in parent.names():
+        if (parent / name / _FINISHED).exists():
+            return (parent / name).path
+    attempt = parent / uuid.uuid4().hex
+    write(attempt.path)
+    (attempt / _FINISHED).touch()
+    return attempt.path
+
+
 class Workspace(Scratch):
     """A scratch folder for tables that are as large as the corpus."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` here and read them back. The shuffle files behind them are freed at once."""
-        spark = self.folder.spark
+        """Write ``rows`` here and read them back."""
         path = (self.folder / uuid.uuid4().hex).path
-        setting = spark.conf.get(_DROP_SHUFFLE_FILES)
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        try:
-            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        finally:
-            spark.conf.set(_DROP_SHUFFLE_FILES, setting)
-        return spark.read.schema(rows.schema).parquet(path)
+        write_table(rows, path)
+        return self.folder.spark.read.schema(rows.schema).parquet(path)
 
 
 def keep_result(rows: DataFrame) -> DataFrame:
