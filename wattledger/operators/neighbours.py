@@ -11,9 +11,10 @@ more than ``count`` matches for a day and cell.
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.operators.ranking import first_rows
 from wattledger.schemas import DAY, MARKET
@@ -23,9 +24,17 @@ CELL_DAYS = 128
 
 _OUTLINE_PARTS = 6
 _CELL = (*MARKET, "cell")
-_SEARCHED = (
-    "market_id long, cell long, day int, level double, curve array<double>, "
-    "match_days array<int>, distances array<double>"
+_PLACED = (*_CELL, "day", "level", "curve")
+_SEARCHED = pa.schema(
+    {
+        "market_id": pa.int64(),
+        "cell": pa.int64(),
+        "day": pa.int32(),
+        "level": pa.float64(),
+        "curve": pa.list_(pa.float64()),
+        "match_days": pa.list_(pa.int32()),
+        "distances": pa.list_(pa.float64()),
+    }
 )
 # Widens each radius by more than the float error of levels and distances, so that ties are never pruned.
 _SLACK = 1e-9
@@ -40,12 +49,10 @@ def nearest_earlier_days(curves: DataFrame, count: int, cell_days: int = CELL_DA
     place = F.row_number().over(Window.partitionBy(*MARKET).orderBy("level", "day")) - 1
     placed = days.withColumn("cell", F.floor(place / cell_days))
 
-    search = _cell_search(count, cell_days)
-    at_home = materialise(_in_role(placed, asks=True, offers=True).groupBy(*_CELL).applyInPandas(search, _SEARCHED))
-    visitors = _visits(at_home, count)
-    hosts = at_home.join(visitors.select(*_CELL), list(_CELL), "left_semi")
-    meetings = _in_role(visitors, asks=True, offers=False).unionByName(_in_role(hosts, asks=False, offers=True))
-    abroad = meetings.groupBy(*_CELL).applyInPandas(search, _SEARCHED)
+    search, searched = _cell_search(count, cell_days), from_arrow_schema(_SEARCHED)
+    at_home = materialise(placed.select(*_PLACED).groupBy(*_CELL).applyInArrow(lambda own: search(own, own), searched))
+    visitors, hosts = (side.select(*_PLACED).toDF(*_PLACED) for side in (_visits(at_home, count), at_home))
+    abroad = visitors.groupBy(*_CELL).cogroup(hosts.groupBy(*_CELL)).applyInArrow(search, searched)
 
     found = at_home.unionByName(abroad).select(*MARKET, "day", F.inline(F.arrays_zip("match_days", "distances")))
     matches = found.select(
@@ -58,10 +65,6 @@ def nearest_earlier_days(curves: DataFrame, count: int, cell_days: int = CELL_DA
     return nearest.select(*DAY, F.col("row_no").alias("match_no"), "match_date", "distance")
 
 
-def _in_role(days: DataFrame, asks: bool, offers: bool) -> DataFrame:
-    return days.select(*_CELL, "day", "level", "curve", F.lit(asks).alias("asks"), F.lit(offers).alias("offers"))
-
-
 def _level(prices: Column) -> Column:
     total = F.aggregate(prices, F.lit(0.0), lambda so_far, price: so_far + price)
     return total / F.sqrt(F.greatest(F.size(prices), F.lit(1)))
@@ -82,37 +85,43 @@ def _visits(searched: DataFrame, count: int) -> DataFrame:
         & (F.col("earliest") < F.col("day"))
         & (F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("radius"))
     )
-    in_reach = days.join(_cells_in_reach(days), [*MARKET, "day"]).withColumn("other", F.explode("others"))
-    return in_reach.join(cells, [*MARKET, "other"]).where(worth_a_visit).withColumn("cell", F.col("other"))
+    return _cells_in_reach(days).join(cells, [*MARKET, "other"]).where(worth_a_visit).withColumn("cell", F.col("other"))
 
 
 def _cells_in_reach(days: DataFrame) -> DataFrame:
-    """The range of cells that each day's radius spans, found by sorting its two ends in among the days' levels."""
-    level, radius, unplaced = F.col("level"), F.col("radius"), F.lit(None).cast("long")
-    marks = [(level, F.col("cell")), (level - radius, unplaced), (level + radius, unplaced)]
-    marked = F.array(*(F.struct(height.alias("height"), cell.alias("cell")) for height, cell in marks))
-    reached = F.coalesce(F.max("cell").over(Window.partitionBy(*MARKET).orderBy("height")), F.lit(0))
-    ends = days.select(*MARKET, "day", F.inline(marked)).withColumn("reached", reached)
-    return ends.groupBy(*MARKET, "day").agg(F.sequence(F.min("reached"), F.max("reached")).alias("others"))
-
-
-def _cell_search(count: int, batch_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
+    """Each day once for every ``other`` cell in its radius, whose two ends are sorted in among the days' levels."""
+    level, radius = F.col("level"), F.col("radius")
+    heights = F.posexplode(F.array(level, level - radius, level + radius)).alias("mark", "height")
+    marks = days.select(*MARKET, "day", F.struct("*").alias("row"), heights)
+    marks = marks.withColumn("row", F.when(F.col("mark") == 0, F.col("row")))
+    reached = F.coalesce(F.max("row.cell").over(Window.partitionBy(*MARKET).orderBy("height")), F.lit(0))
+    ends = marks.withColumn("reached", reached).groupBy(*MARKET, "day")
+    spans = ends.agg(F.first("row", True).alias("row"), F.sequence(F.min("reached"), F.max("reached")).alias("others"))
+    return spans.select("row.*", F.explode("others").alias("other"))
+
+
+def _cell_search(count: int, batch_days: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        if not len(asking):
+            return _SEARCHED.empty_table()
         # Latest first, so that the stable sort below settles ties.
-        offered = cell[cell["offers"]].sort_values("day", ascending=False)
-        offered_days, offered_prices = offered["day"].to_numpy(), np.stack(offered["curve"].tolist(), axis=1)
-        asking = cell[cell["asks"]]
+        offered = offered.sort_by([("day", "descending")])
+        asking_days, offered_days = asking["day"].to_numpy(), offered["day"].to_numpy()
+        asking_prices, offered_prices = (
+            side["curve"].combine_chunks().flatten().to_numpy().reshape(len(side), -1).T for side in (asking, offered)
+        )
         match_days, distances = [], []
         for start in range(0, len(asking), batch_days):
-            batch = asking.iloc[start : start + batch_days]
-            squares = np.zeros((len(batch), len(offered)))
-            for ours, theirs in zip(np.stack(batch["curve"].tolist(), axis=1), offered_prices, strict=True):
-                squares += np.square(ours[:, None] - theirs)
-            apart = np.where(offered_days < batch["day"].to_numpy()[:, None], np.sqrt(squares), np.inf)
-            for row, order in zip(apart, np.argsort(apart, axis=1, kind="stable")[:, :count], strict=True):
-                best = order[np.isfinite(row[order])]
-                match_days.append(offered_days[best])
-                distances.append(row[best])
-        return asking.drop(columns=["asks", "offers"]).assign(match_days=match_days, distances=distances)
+            batch = slice(start, start + batch_days)
+            periods = zip(asking_prices[:, batch], offered_prices, strict=True)
+            squares = sum(np.square(ours[:, None] - theirs) for ours, theirs in periods)
+            apart = np.where(offered_days < asking_days[batch, None], np.sqrt(squares), np.inf)
+            best = np.argsort(apart, axis=1, kind="stable")[:, :count]
+            match_days.append(offered_days[best])
+            distances.append(np.take_along_axis(apart, best, axis=1))
+        found = np.isfinite(np.concatenate(distances))
+        offsets = np.append(0, np.cumsum(found.sum(axis=1)))
+        lists = (pa.ListArray.from_arrays(offsets, np.concatenate(parts)[found]) for parts in (match_days, distances))
+        return pa.table([*asking.columns, *lists], schema=_SEARCHED)
 
     return search
