@@ -99,6 +99,21 @@ def test_no_documents_give_an_empty_store(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path / "store"))
     store.write(documents(spark, []), tokenizer_file(BYTE_BPE), 0)
     assert store.checksums().collect() == []
+    assert store.lookup([1]).collect() == []
+
+
+def test_a_lookup_opens_only_the_files_whose_range_holds_an_id(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "3"})
+    store = TokenStore(spark, str(tmp_path / "store"))
+    store.write(documents(spark, ((seed, prose(seed, 5)) for seed in range(40))), tokenizer_file(BYTE_BPE), 0)
+    first, *_, last = sorted(store.read().collect())
+    _, *between, _ = store.parts().orderBy("part").collect()
+    assert between
+    for part in between:
+        Path(store.tokens_path, part.file).write_text("made-up damage, which fails any read of this file")
+
+    assert sorted(store.lookup([39, 0, 0, 2**40]).collect()) == [first, last]
+    assert store.lookup([-1]).collect() == store.lookup([]).collect() == []
 
 
 def rows_scanned(frame) -> int:

@@ -3,7 +3,8 @@
 A store is a folder of two tables. ``tokens`` has one row per document, in ascending ``doc_id`` order
 within and across its files. Its integers are run-length encoded, every stripe can be read by a task
 of its own, and a row index and a Bloom filter on ``doc_id`` let a reader skip stripes and row groups.
-``parts`` has one row per file and says where in the corpus's token stream that file begins.
+``parts`` has one row per file. It says where in the corpus's token stream that file begins, and which
+range of documents it holds, so that a lookup opens no other file.
 """
 
 import zlib
@@ -26,7 +27,7 @@ from wattledger.llm.words import text_slices
 from wattledger.sources.folders import Location
 
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
-_PARTS = "part int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
+_PARTS = "part int, file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
 
 
 @dataclass(frozen=True)
@@ -82,9 +83,9 @@ class TokenStore:
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         encoded = ordered.mapInArrow(partial(_encode, tokenizer=tokenizer, end_id=end_id), _TOKENS)
-        encoded.write.options(**layout.options()).orc(self.tokens_path)
+        encoded.write.options(maxRecordsPerFile=0, **layout.options()).orc(self.tokens_path)
 
-        parts = self._tokens().groupBy("part").agg(
+        parts = self._tokens().groupBy("part", F.col("_metadata.file_name").alias("file")).agg(
             F.min("doc_id").alias("first_doc_id"),
             F.max("doc_id").alias("last_doc_id"),
             F.count("*").alias("n_docs"),
@@ -94,7 +95,7 @@ class TokenStore:
         parts.withColumn("start", start).write.orc(self.parts_path)
 
     def parts(self) -> DataFrame:
-        """One row per file: its range of documents, its size and the tokens before it."""
+        """One row per file: its name, its range of documents, its size and the tokens before it."""
         return self._spark.read.schema(_PARTS).orc(self.parts_path)
 
     def read(self) -> DataFrame:
@@ -102,21 +103,33 @@ class TokenStore:
 
         A filter on ``doc_id`` reaches the files' indexes, and ``ids`` are decoded only if selected.
         """
-        starts = broadcast_if_small(self.parts().select("part", "start"))
-        start = (F.col("start") + F.col("offset")).alias("start")
-        return self._tokens().join(starts, "part").select("doc_id", start, "n_tokens", "ids")
+        return _placed(self._tokens(), self.parts())
 
     def lookup(self, doc_ids: Iterable[int]) -> DataFrame:
-        """The rows of a few documents, from the row groups that their statistics and Bloom filters leave."""
-        return self.read().where(F.col("doc_id").isin(list(doc_ids)))
+        """The rows of a few documents, as :meth:`read` gives them. An id that is not in the store has none.
+
+        At most one file is opened for each id, and of that only the row groups that its statistics and
+        Bloom filters leave are read.
+        """
+        wanted = list(doc_ids)
+        ends = F.col("first_doc_id"), F.col("last_doc_id")
+        parts = self.parts().where(F.exists(F.lit(wanted).cast("array<long>"), lambda doc_id: doc_id.between(*ends)))
+        files = [f"{self.tokens_path}/{part.file}" for part in parts.select("file").collect()]
+        return _placed(self._tokens(files).where(F.col("doc_id").isin(wanted)), parts)
 
     def checksums(self) -> DataFrame:
         """As :meth:`read`, with ``ids_crc32`` in place of the ids: their CRC-32 as little-endian 32-bit integers."""
         ship_library(self._spark)
         return self.read().withColumn("ids_crc32", F.arrow_udf(_crc32, "long")("ids")).drop("ids")
 
-    def _tokens(self) -> DataFrame:
-        return self._spark.read.schema(_TOKENS).orc(self.tokens_path)
+    def _tokens(self, files: list[str] | None = None) -> DataFrame:
+        return self._spark.read.schema(_TOKENS).orc(self.tokens_path if files is None else files)
+
+
+def _placed(tokens: DataFrame, parts: DataFrame) -> DataFrame:
+    starts = broadcast_if_small(parts.select("part", "start"))
+    start = (F.col("start") + F.col("offset")).alias("start")
+    return tokens.join(starts, "part").select("doc_id", start, "n_tokens", "ids")
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_id: int) -> Iterator[pa.RecordBatch]:
