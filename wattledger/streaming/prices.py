@@ -4,19 +4,23 @@ A record may be redelivered in any later batch, so both jobs remember the distin
 day, and derive a touched day's result from those.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.clock import SECOND_MICROS
 from wattledger.operators.enrich import SBP
+from wattledger.operators.joins import lookup
 from wattledger.operators.periods import PUBLICATION_ORDER, keyed
 from wattledger.schemas import DATE, DOUBLE, INT, LONG, PERIOD, PERIOD_KEY, STRING, TIMESTAMP, schema
+from wattledger.sources.scratch import Scratch
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import live_table, remember, start_job, state_table
 
 PAIRING_SECONDS = 3600
+TILE_RECORDS = 2048
 
+_BUCKET = (*PERIOD, "bucket")
 _RECORD = schema(PERIOD_KEY, record_id=LONG, published_at=TIMESTAMP, sbp_gbp_mwh=DOUBLE)
 
 ALERTS = live_table(
@@ -76,17 +80,25 @@ def start_alerts(prices: DataFrame, warehouse: Warehouse, interval: str | None =
     return start_job(prices, ALERTS.name, warehouse, lambda batch, _: apply_alert_batch(warehouse, batch), interval)
 
 
-def pair_prices_with_demand(prices: DataFrame, demand: DataFrame, seconds: int = PAIRING_SECONDS) -> DataFrame:
+def pair_prices_with_demand(
+    prices: DataFrame,
+    demand: DataFrame,
+    scratch: Scratch,
+    seconds: int = PAIRING_SECONDS,
+    tile_records: int = TILE_RECORDS,
+) -> DataFrame:
     """Pair distinct records of one period that were published at most ``seconds`` apart.
 
     A price without a partner keeps one row. The join key includes a bucket of publication time, so
-    records of a much-revised period are only compared with those published near them.
+    records of a much-revised period are only compared with those published near them. A crowded
+    bucket is salted into tiles of about ``tile_records`` of each feed, which changes no result.
+    The result reads the list of such buckets from ``scratch``.
     """
     reach = seconds * SECOND_MICROS
     micros = F.unix_micros("published_at")
     bucket = F.floor(micros / reach)
     left = prices.select(
-        *PERIOD, bucket.alias("bucket"), micros.alias("priced_at"), F.col("record_id").alias("price_record_id"), SBP
+        *PERIOD, bucket.alias("bucket"), micros.alias("price_at"), F.col("record_id").alias("price_record_id"), SBP
     )
     right = demand.select(
         *PERIOD,
@@ -95,10 +107,42 @@ def pair_prices_with_demand(prices: DataFrame, demand: DataFrame, seconds: int =
         F.col("record_id").alias("demand_record_id"),
         "demand_mw",
     )
-    same_key = [F.col(f"price.{name}") == F.col(f"demand.{name}") for name in (*PERIOD, "bucket")]
-    close = F.abs(F.col("priced_at") - F.col("demand_at")) <= reach
-    pairs = left.alias("price").join(right.alias("demand"), [*same_key, close], "left")
-    return pairs.select("price_record_id", "demand_record_id", *(f"price.{name}" for name in PERIOD), SBP, "demand_mw")
+
+    def is_close(demand_at: Column) -> Column:
+        return F.coalesce(F.abs(F.col("price_at") - demand_at) <= reach, F.lit(False))
+
+    crowds = scratch.keep(_crowded_buckets(left.unionByName(right, allowMissingColumns=True), reach, tile_records))
+    left, right = _tiled(left, crowds, "price", "demand"), _tiled(right, crowds, "demand", "price")
+    same_tile = [F.col(f"price.{name}") == F.col(f"demand.{name}") for name in (*_BUCKET, "price_salt", "demand_salt")]
+    # A broadcast would leave all tiles of a bucket in the task that read its prices.
+    pairs = left.join(right.hint("merge"), [*same_tile, is_close(F.col("demand_at"))], "left")
+    # A price lies in several tiles. Only its first reports it as unmatched, and only if no other has a partner.
+    unmatched = (F.col("price.demand_salt") == 0) & ~is_close(F.col("price.before")) & ~is_close(F.col("price.after"))
+    kept = pairs.where(F.col("demand_at").isNotNull() | unmatched)
+    return kept.select("price_record_id", "demand_record_id", *(f"price.{name}" for name in PERIOD), SBP, "demand_mw")
+
+
+def _crowded_buckets(records: DataFrame, reach: int, tile_records: int) -> DataFrame:
+    """The buckets that need several tiles, with each feed's number of salts.
+
+    ``before`` is the time of the last demand up to the bucket's end, and ``after`` that of the first one
+    later. A price that has any partner is close to one of these two.
+    """
+    salts = (
+        F.greatest(F.ceil(F.count(f"{feed}_at") / tile_records), F.lit(1)).alias(f"{feed}_salts")
+        for feed in ("price", "demand")
+    )
+    demand_at, end = F.col("demand_at"), (F.col("bucket") + 1) * reach
+    before, after = F.max(F.when(demand_at < end, demand_at)), F.min(F.when(demand_at >= end, demand_at))
+    buckets = records.groupBy(*_BUCKET).agg(*salts, before.alias("before"), after.alias("after"))
+    return buckets.where(F.greatest("price_salts", "demand_salts") > 1)
+
+
+def _tiled(records: DataFrame, crowds: DataFrame, feed: str, other: str) -> DataFrame:
+    """Each record with one salt of its own feed, once for every salt of the other."""
+    ours, theirs = (F.coalesce(f"{name}_salts", F.lit(1)) for name in (feed, other))
+    salted = lookup(records, crowds, _BUCKET).withColumn(f"{feed}_salt", F.pmod(F.xxhash64(f"{feed}_record_id"), ours))
+    return salted.withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), theirs - 1))).alias(feed)
 
 
 def apply_pair_batch(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -106,8 +150,9 @@ def apply_pair_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     records = warehouse.table(PAIR_RECORDS)
     touched = remember(records, keyed(batch))
     known = records.read_partitions(touched)
-    pairs = pair_prices_with_demand(known.where(F.col("feed") == "prices"), known.where(F.col("feed") == "demand"))
-    warehouse.table(PAIRS).rewrite_partitions(pairs, touched)
+    prices, demand = (known.where(F.col("feed") == feed) for feed in ("prices", "demand"))
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.table(PAIRS).rewrite_partitions(pair_prices_with_demand(prices, demand, scratch), touched)
 
 
 def start_pairing(
