@@ -57,6 +57,18 @@ def test_bad_responses_and_records_are_set_aside_with_reasons(archive_of, wareho
     assert json.loads(rejects["invalid_settlement_period"].record) == records[1]
 
 
+def test_a_record_that_is_no_object_spoils_none_of_its_neighbours(archive_of, warehouse):
+    oddities = [None, 7, "text", [1], '{"cut', "{},{}", "{}]", '{"settlementPeriod":', {"settlementDate": {"a": [1]}}]
+    days = {april(day): odd for day, odd in enumerate(oddities, start=1)}
+    records = {day: [record(day, 1, systemBuyPrice=5), odd, record(day, 2), odd] for day, odd in days.items()}
+    archive = archive_of(*(response(PRICE_DATASET, day, records[day]) for day in days))
+    load_dataset(archive, warehouse, PRICE_DATASET)
+    staged = [(1, day, period, price, None) for day in days for period, price in ((1, 5.0), (2, None))]
+    assert_same_rows(warehouse.table(STG_SYSTEM_PRICES).read(), staged)
+    rejects = warehouse.table(rejects_table(STG_SYSTEM_PRICES)).read().select("request_date", "position")
+    assert_same_rows(rejects, [(day, position) for day in days for position in (1, 3)])
+
+
 def test_a_strict_load_stops_at_a_bad_response_and_leaves_the_table(archive_of, warehouse):
     load_dataset(archive_of(fuel_day(1)), warehouse, FUEL_DATASET, LoadOptions(strict=True))
     archive = archive_of(fuel_day(2), response(FUEL_DATASET, april(3), "{}"))
