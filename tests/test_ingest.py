@@ -118,7 +118,7 @@ def test_options_choose_days_fuels_demand_dataset_and_write_mode(archive_of, war
 
 def test_the_archive_serves_a_range_without_reading_other_days(archive_of):
     archive = archive_of(*map(fuel_day, (1, 2, 3)))
-    for file in Path(archive.path).glob("*/request_date=2026-04-03/*.json"):
+    for file in Path(archive.path).glob("*/request_date=2026-04-03/*.json.gz"):
         file.write_text("made-up damage, which fails any read of this file")
     assert archive.records(FUEL_DATASET, april(1), april(2), ["WIND"]).count() == 2
     assert archive.records(FUEL_DATASET, april(1), april(2), []).count() == 6

@@ -1,15 +1,21 @@
 """Merges and refreshes touch only what they must, and survive being stopped."""
 
+import gzip
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_same_rows, files_in
 from tests.rows import april, land, later, price, quote, quote_file, reading, record, response, stored
+from tests.shuffles import planned_writes, shuffles_of
 from tests.stops import stopped_before_writing, stopped_while_installing
 from wattledger.errors import DataQualityError
+from wattledger.operators import dealing
 from wattledger.plans.fact.build import fact_of
 from wattledger.plans.fact.flow import publish_staged
+from wattledger.plans.fact.publish import publish_fact
 from wattledger.plans.ingest.landing import land_quotes, land_responses
-from wattledger.plans.updates import merges, refresh, routine
+from wattledger.plans.updates import merges, queries, refresh, routine
 from wattledger.schemas import COMMODITIES, STAGED_FUEL, STAGED_PRICES
 from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, FACT_POWER_MARKET, STG_FUEL_MIX, STG_SYSTEM_PRICES
 
@@ -72,6 +78,45 @@ def test_the_routine_update_publishes_revisions_and_can_be_rerun_after_a_stop(sp
     assert_same_rows(published, [(april(-40), 50.0, None, 10.0), (april(1), 99.0, 100.0, None)])
 
 
+def test_readings_are_stored_without_a_shuffle(spark, tmp_path):
+    feeds = stored(spark, tmp_path, fuel_readings=[reading(april(day), 1, "WIND", 1.0) for day in (0, 1)])
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with planned_writes(STG_FUEL_MIX.name) as plans:
+        assert queries.replace_fuel_days(spark, feeds.folder).count() == 2
+    assert [shuffles_of("generation_mw", plan) for plan in plans] == [0]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+@pytest.mark.parametrize(("copies", "crowded"), [(1, False), (4, True)])
+def test_prices_are_published_by_one_shuffle_unless_a_day_is_crowded(
+    copies, crowded, spark, warehouse, tmp_path, monkeypatch, settings
+):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 3)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    days = [(market, april(day)) for market in range(8) for day in (-40, 0, 1)]
+    feeds = stored(
+        spark,
+        tmp_path / "feeds",
+        price_records=[price(day, 1, 50.0, market=market) for market, day in days] * copies,
+        fuel_readings=[reading(day, 1, "WIND", 1.0, market=market) for market, day in [*days[2:], (1, april(9))]],
+        commodity_days=[quote(day, 90.0 + market, 70.0, market=market) for market, day in days[:-2]],
+    )
+    with planned_writes(FACT_POWER_MARKET.name) as plans:
+        publish_fact(feeds.prices(), feeds.readings(), feeds.commodities(), warehouse)
+    assert [shuffles_of("sbp_gbp_mwh", plan) > 1 for plan in plans] == [crowded]
+    assert_same_rows(warehouse.table(FACT_POWER_MARKET).read(), fact_of(feeds))
+
+
+def test_the_archive_is_compressed_and_still_reads_plain_files(spark, warehouse, tmp_path):
+    answer = response("FUELINST", april(1), [record(april(1), 1, fuelType="WIND", generation=mw) for mw in range(999)])
+    archive = land_responses(stored(spark, tmp_path / "feeds", api_responses=[answer]), warehouse)
+    (file,) = Path(archive.path).glob("*/*/part-*")
+    assert file.stat().st_size < len(answer["body"]) / 10
+
+    file.with_name("plain.json").write_bytes(gzip.decompress(file.read_bytes()))
+    assert_same_rows(archive.read().select("body"), [(answer["body"],)] * 2)
+
+
 def test_a_refresh_applies_whatever_has_landed_wherever_it_is_stopped(spark, warehouse, tmp_path):
     days, folder = [april(-70), april(-40), april(0), april(1), april(2)], tmp_path / "stored feeds"
     feeds = stored(

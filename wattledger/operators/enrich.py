@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.spreads import carbon_cost, clean_spark_spread, gas_cost, spark_spread
 from wattledger.operators.generation import wind_share
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import Lookup, lookup
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.schemas import DAY, PERIOD
 
@@ -12,9 +12,9 @@ SBP = "sbp_gbp_mwh"
 CSS = "clean_spark_spread_gbp_mwh"
 
 
-def with_wind_pct(rows: DataFrame, readings: DataFrame) -> DataFrame:
+def with_wind_pct(rows: DataFrame, readings: DataFrame, join: Lookup = lookup) -> DataFrame:
     """Add the ``wind_pct`` of each row's period, null where it has no readings."""
-    return lookup(rows, wind_share(readings).select(*PERIOD, "wind_pct"), PERIOD)
+    return join(rows, wind_share(readings).select(*PERIOD, "wind_pct"), PERIOD)
 
 
 def daily_costs(commodities: DataFrame, params: MarketParams = DEFAULTS) -> DataFrame:
@@ -26,11 +26,13 @@ def daily_costs(commodities: DataFrame, params: MarketParams = DEFAULTS) -> Data
     return commodities.withColumns(costs).drop("gas_p_per_therm", "carbon_eur_per_tco2", "eur_gbp")
 
 
-def with_spreads(rows: DataFrame, commodities: DataFrame, params: MarketParams = DEFAULTS) -> DataFrame:
+def with_spreads(
+    rows: DataFrame, commodities: DataFrame, params: MarketParams = DEFAULTS, join: Lookup = lookup
+) -> DataFrame:
     """Add both costs and both spreads from the quote of each row's exact date.
 
     An unquoted date never borrows another day's quote: its costs and spreads are null.
     """
-    costed = lookup(rows, daily_costs(commodities, params), DAY)
+    costed = join(rows, daily_costs(commodities, params), DAY)
     spread = spark_spread(SBP, "gas_gbp_mwh", params)
     return costed.withColumns({"spark_spread_gbp_mwh": spread, CSS: clean_spark_spread(spread, "carbon_gbp_mwh")})

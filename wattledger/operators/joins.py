@@ -1,10 +1,12 @@
 """Joins and sorts of raw rows, any one key of which may be far too large for a task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` of one row per key, in a way that lets Spark split a hot key.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.enrich import with_spreads, with_wind_pct
+from wattledger.operators.joins import Lookup, lookup
 from wattledger.operators.periods import keyed
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.schemas import FACT
@@ -16,10 +17,14 @@ from wattledger.sources.warehouse import FACT_INPUTS, FACT_POWER_MARKET, Warehou
 
 
 def build_fact(
-    prices: DataFrame, readings: DataFrame, commodities: DataFrame, params: MarketParams = DEFAULTS
+    prices: DataFrame,
+    readings: DataFrame,
+    commodities: DataFrame,
+    params: MarketParams = DEFAULTS,
+    join: Lookup = lookup,
 ) -> DataFrame:
     """One fact row per price row that has a date and a period; repeats and revisions all stay."""
-    return with_spreads(with_wind_pct(keyed(prices), readings), commodities, params).select(*FACT.names)
+    return with_spreads(with_wind_pct(keyed(prices), readings, join), commodities, params, join).select(*FACT.names)
 
 
 def fact_of(feeds: Feeds, params: MarketParams = DEFAULTS) -> DataFrame:

@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattledger.functions.clock import month_of
+from wattledger.operators import dealing
 from wattledger.operators.joins import lookup
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.plans.fact import validation
@@ -39,6 +40,9 @@ def publish_fact(
     ``fact_checks`` says why a market failed, and ``fact_short_days`` lists the days that drew a
     warning. With ``strict``, one failed market stops the whole publication. The checks only look at
     keys, which the fact takes from the prices, so they run first and the fact is built just once.
+
+    Their counts also let the fact be joined in the very tasks that write it. Only if a market-day is too
+    large for one task does it take the joins that can split a key, and a further shuffle by date.
     """
     checks = warehouse.table(FACT_CHECKS)
     with Scratch(warehouse.spark) as scratch:
@@ -49,10 +53,15 @@ def publish_fact(
         warehouse.table(FACT_SHORT_DAYS).write(validation.short_days(profile, params))
         failed_markets = validation.enforce(checks.read(), strict)
 
-        failed = checks.read().where("stops_run").select(*MARKET)
+        # Stored, a list of markets shows its true size, so that Spark can broadcast it while it is small.
+        failed = scratch.keep(checks.read().where("stops_run").select(*MARKET))
         passing_days = lookup(profile, failed, MARKET, "left_anti")
-        rows_by_month = dict(passing_days.groupBy(month_of("date")).sum("row_count").collect())
-        fact = build_fact(lookup(prices, failed, MARKET, "left_anti"), readings, commodities, params)
-        months = set(map(Partition, rows_by_month))
-        warehouse.table(FACT_POWER_MARKET).replace_matching(fact, MARKET, passing_days, landing_in=months)
-    return PublishReport(sum(rows_by_month.values()), failed_markets)
+        dates = passing_days.groupBy("date").agg(F.sum("row_count"), F.max("row_count")).collect()
+        rows_by_date = {date: rows for date, rows, _ in dates}
+        crowded = any(largest > dealing.TASK_ROWS for _, _, largest in dates)
+        join = lookup if crowded else dealing.DateTasks(warehouse.spark, rows_by_date, MARKET).lookup
+        fact = build_fact(lookup(prices, failed, MARKET, "left_anti"), readings, commodities, params, join)
+        months = {Partition(date.replace(day=1)) for date in rows_by_date}
+        passing = scratch.keep(passing_days.select(*MARKET).distinct())
+        warehouse.table(FACT_POWER_MARKET).replace_matching(fact, MARKET, passing, landing_in=months, regroup=crowded)
+    return PublishReport(sum(rows_by_date.values()), failed_markets)

@@ -2,12 +2,18 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from wattledger.functions.columns import within
+from wattledger.session import small_splits
 from wattledger.sources.feeds import Feeds
 from wattledger.sources.quotes import export_quote_files
-from wattledger.sources.responses import ResponseArchive
+from wattledger.sources.responses import ARCHIVE_LAYOUT, ResponseArchive
 from wattledger.sources.warehouse import Warehouse
 
+# All bodies are shuffled only if a task would otherwise write fewer responses than this to its average folder.
+_LEAST_PER_FILE = 16
+
 
 def land_responses(
     feeds: Feeds, warehouse: Warehouse, *datasets: str, first: dt.date | None = None, last: dt.date | None = None
@@ -15,7 +21,11 @@ def land_responses(
     """Save the stored responses of these datasets and request dates, or of all, to an archive in the warehouse."""
     archive = ResponseArchive(warehouse.spark, (warehouse.root / "landing" / "responses").path)
     responses = feeds.responses().where(within("request_date", first, last))
-    archive.save(responses.where(responses["dataset"].isin(*datasets)) if datasets else responses)
+    if datasets:
+        responses = responses.where(responses["dataset"].isin(*datasets))
+    with small_splits(warehouse.spark):
+        (per_file,) = responses.groupBy(F.spark_partition_id(), *ARCHIVE_LAYOUT).count().agg(F.avg("count")).first()
+        archive.save(responses, regroup=(per_file or 0) < _LEAST_PER_FILE)
     return archive
 
 

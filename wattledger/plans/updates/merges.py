@@ -15,6 +15,7 @@ from wattledger.operators.periods import latest, totals_with_periods
 from wattledger.params import DEFAULTS, MarketParams
 from wattledger.plans.ingest.commodities import check_dimension
 from wattledger.schemas import COMMODITIES, DATE, DAY, DOUBLE, LONG, PERIOD, STAGED_PRICES, STRING, schema
+from wattledger.session import small_splits
 from wattledger.sources.responses import usable
 from wattledger.sources.scratch import cached
 from wattledger.sources.tables import Table, TableSpec
@@ -67,11 +68,11 @@ def replace_fuel_days(source: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns a summary of the final table per market and day, with its ``outcome``: added, replaced or kept.
     """
     table, changes = warehouse.table(STG_FUEL_MIX), warehouse.table(FUEL_CHANGES)
-    with cached(source):
+    with small_splits(warehouse.spark), cached(source):
         stored_days = table.read_partitions(table.partitions_of(source)).select(*DAY).distinct()
         replaced = stored_days.withColumn("outcome", F.lit("replaced"))
         changes.write(source.select(*DAY).distinct().join(replaced, list(DAY), "left").fillna({"outcome": "added"}))
-        table.replace_matching(source, DAY, changes.read())
+        table.replace_matching(source, DAY, changes.read(), regroup=False)
 
     summary = totals_with_periods(table.read(), DAY, generation_sum=F.sum("generation_mw"))
     days = _with_outcomes(summary, changes.read(), DAY)

@@ -14,6 +14,7 @@ from wattledger.plans.ingest.commodities import commodity_dimension
 from wattledger.plans.ingest.landing import land_quotes, land_responses
 from wattledger.plans.updates import merges, refresh, routine
 from wattledger.schemas import FACT, PERIOD, STAGED_FUEL
+from wattledger.session import small_splits
 from wattledger.sources.feeds import Feeds
 from wattledger.sources.quotes import CARBON, GAS, quote_lines
 from wattledger.sources.responses import DEMAND_DATASET, FUEL_DATASET, PRICE_DATASET, current_entries, usable
@@ -40,14 +41,14 @@ def append_demand_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly fetched prices into a table of one current price per period."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.table(STG_SYSTEM_PRICES).write(current_prices(feeds.prices()))
+    _store_prices(feeds, warehouse)
     return merges.upsert_prices(merges.fetched_prices(current_entries(feeds.responses(), PRICE_DATASET)), warehouse)
 
 
 def replace_fuel_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace only the refetched days of the fuel staging table, and keep the rest of its history."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.table(STG_FUEL_MIX).write(filed_readings(feeds.readings()))
+    _store_readings(feeds, warehouse)
     refetched = usable(current_entries(feeds.responses(), FUEL_DATASET)).select(*STAGED_FUEL.names)
     return merges.replace_fuel_days(refetched, warehouse)
 
@@ -72,10 +73,11 @@ def incremental_fact_refresh(
 def warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored history, run the routine update on it, and show each row beside its first publication."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.table(STG_SYSTEM_PRICES).write(current_prices(feeds.prices()))
-    warehouse.table(STG_FUEL_MIX).write(filed_readings(feeds.readings()))
+    _store_prices(feeds, warehouse)
+    _store_readings(feeds, warehouse)
     warehouse.table(DIM_COMMODITY_PRICES).write(feeds.commodities())
-    publish_staged(warehouse)
+    with small_splits(spark):
+        publish_staged(warehouse)
     fact = warehouse.table(FACT_POWER_MARKET)
     first = materialise(fact.read().select(*PERIOD, F.lit(False).alias("is_new"), F.col(CSS).alias("old_css")))
 
@@ -84,3 +86,13 @@ def warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
     routine.update_warehouse(archive, gas_path, carbon_path, warehouse)
     compared = fact.read().join(first, list(PERIOD), "left").fillna({"is_new": True})
     return compared.select(*FACT.names, "is_new", "old_css")
+
+
+def _store_prices(feeds: Feeds, warehouse: Warehouse) -> None:
+    with small_splits(feeds.spark):
+        warehouse.table(STG_SYSTEM_PRICES).write(current_prices(feeds.prices()), regroup=False)
+
+
+def _store_readings(feeds: Feeds, warehouse: Warehouse) -> None:
+    with small_splits(feeds.spark):
+        warehouse.table(STG_FUEL_MIX).write(filed_readings(feeds.readings()), regroup=False)

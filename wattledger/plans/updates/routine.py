@@ -9,7 +9,7 @@ from wattledger.plans.ingest.commodities import commodity_dimension, report_find
 from wattledger.plans.ingest.staging import set_aside
 from wattledger.plans.updates import merges
 from wattledger.schemas import STAGED_FUEL
-from wattledger.session import side_by_side
+from wattledger.session import side_by_side, small_splits
 from wattledger.sources.quotes import read_quote_lines
 from wattledger.sources.responses import FUEL_DATASET, PRICE_DATASET, ResponseArchive, current_entries, usable
 from wattledger.sources.scratch import Scratch
@@ -59,11 +59,12 @@ def update_warehouse(
     A changed reading or quote so reaches every row that it bears on, however old. Each step can be
     repeated without effect, so an update that was stopped is simply run again.
     """
-    side_by_side(
-        warehouse.spark,
-        [
-            lambda: merge_responses(archive, warehouse, first, last),
-            lambda: merge_quotes(gas_path, carbon_path, warehouse, market_id, params),
-        ],
-    )
-    return publish_staged(warehouse, params, strict)
+    with small_splits(warehouse.spark):
+        side_by_side(
+            warehouse.spark,
+            [
+                lambda: merge_responses(archive, warehouse, first, last),
+                lambda: merge_quotes(gas_path, carbon_path, warehouse, market_id, params),
+            ],
+        )
+        return publish_staged(warehouse, params, strict)

@@ -1,7 +1,8 @@
 """Spark sessions set up for these jobs. Results never depend on the settings, only speed does."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,8 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "1m"}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whichever master ``spark-submit`` or the environment names."""
@@ -45,6 +48,22 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return get_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, the session reads files in splits whose rows a task can sort in memory.
+
+    A stored reading takes about three bytes, so a split of the default size holds tens of millions.
+    """
+    earlier = {key: spark.conf.get(key) for key in _SMALL_SPLITS}
+    try:
+        for key, value in _SMALL_SPLITS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run jobs that write different tables at the same time, so that one fills the cores that another leaves idle.
 

@@ -51,11 +51,14 @@ _ARCHIVED = schema(_RESPONSES, fuels=ArrayType(STRING))
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 # The default format would cut fetch times to milliseconds and could so reorder two attempts.
 _ARCHIVE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
+ARCHIVE_LAYOUT = ("dataset", "request_date")
+# A gzip file cannot be split among readers, and unpacks to many times its size.
+_RESPONSES_PER_FILE = 200
 
 
 @dataclass(frozen=True)
 class ResponseArchive:
-    """Responses as JSON Lines files, in one folder per dataset and request date."""
+    """Responses as JSON Lines files, in one folder per dataset and request date. New files are gzipped."""
 
     spark: SparkSession
     path: str
@@ -64,14 +67,18 @@ class ResponseArchive:
         """Start an empty archive unless there is one. Reading an absent one fails, lest a typo empty a table."""
         Location(self.spark, self.path).make_folder()
 
-    def save(self, responses: DataFrame, fuels: Sequence[str] = ()) -> None:
-        """Add responses, noting if their generation was asked for only some ``fuels``. None is ever changed."""
-        layout = ("dataset", "request_date")
+    def save(self, responses: DataFrame, fuels: Sequence[str] = (), regroup: bool = True) -> None:
+        """Add responses, noting if their generation was asked for only some ``fuels``. None is ever changed.
+
+        Without ``regroup`` they are not shuffled by folder, and each task writes to every folder that it needs.
+        """
         rows = responses.select(*_RESPONSES.names)
         if fuels:
             rows = rows.withColumn("fuels", F.when(F.col("dataset") == FUEL_DATASET, F.lit(list(fuels))))
-        writer = rows.hint("rebalance", *layout).write.mode("append")
-        writer.options(**_ARCHIVE_OPTIONS).partitionBy(*layout).json(self.path)
+        if regroup:
+            rows = rows.hint("rebalance", *ARCHIVE_LAYOUT)
+        writer = rows.write.mode("append").options(maxRecordsPerFile=_RESPONSES_PER_FILE, **_ARCHIVE_OPTIONS)
+        writer.partitionBy(*ARCHIVE_LAYOUT).json(self.path, compression="gzip")
 
     def read(
         self,

@@ -110,14 +110,18 @@ class Table:
             rows = rows.where(within(self.spec.grain, first_partition, last) & within(self._date(), first, last))
         return rows.select(*self.spec.schema.names)
 
-    def write(self, rows: DataFrame, mode: WriteMode = "replace") -> int:
-        """Replace the table, append to it, or create it unless it exists. Returns the rows written."""
+    def write(self, rows: DataFrame, mode: WriteMode = "replace", regroup: bool = True) -> int:
+        """Replace the table, append to it, or create it unless it exists. Returns the rows written.
+
+        Without ``regroup`` the rows are not shuffled by date: each task writes a file to every partition
+        that it has rows for. That suits tasks of a bounded size, each with rows of few partitions.
+        """
         if mode not in WRITE_MODES:
             raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
         if mode == "fail" and self.location.exists():
             raise TableExistsError(f"table {self.spec.name} already exists")
         self.recover()
-        written, _ = self._write_counted(rows, self.location, "overwrite" if mode == "replace" else "append")
+        written, _ = self._write_counted(rows, self.location, "overwrite" if mode == "replace" else "append", regroup)
         if not written:
             self.declare_columns()
         log.info("%s: wrote %d rows (%s)", self.spec.name, written, mode)
@@ -155,7 +159,7 @@ class Table:
         placed = rows.withColumn("_place", F.concat_ws(" ", start, self._folder_value("bucket")))
         return placed.where(f"_place IN ({wanted})").drop("_place")
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> int:
+    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition], regroup: bool = True) -> int:
         """Make ``rows`` the whole content of ``partitions``, and leave all others untouched.
 
         Spark deletes a partition just before it moves the new one in, and a stop in between would
@@ -168,11 +172,11 @@ class Table:
         self.recover()
         stored = self._stored(partitions)
         if self.spec.derived or not stored:
-            written, filled = self._write_counted(rows, self.location, "overwrite", dynamic=True)
+            written, filled = self._write_counted(rows, self.location, "overwrite", regroup, dynamic=True)
             self._clear(stored - filled)
         else:
             draft = Scratch(self._spark, self._drafts)
-            written, _ = self._write_counted(rows, draft.folder, "errorifexists")
+            written, _ = self._write_counted(rows, draft.folder, "errorifexists", regroup)
             for emptied in stored - self._partitions_in(draft.folder):
                 (draft.folder / _EMPTIED / self._folder(emptied)).touch()
             (draft.folder / _READY).touch()
@@ -187,6 +191,7 @@ class Table:
         keys: Sequence[str],
         scope: DataFrame | None = None,
         landing_in: set[Partition] | None = None,
+        regroup: bool = True,
     ) -> int:
         """Drop the stored rows whose ``keys`` occur in ``scope``, by default in ``rows``, and add ``rows``.
 
@@ -201,7 +206,7 @@ class Table:
             losing = self.partitions_of(lookup(self.read(), scope, keys, "left_semi"))
             partitions = losing | (self.partitions_of(rows) if landing_in is None else landing_in)
         kept = lookup(self.read_partitions(partitions), scope, keys, "left_anti")
-        return self.rewrite_partitions(kept.unionByName(rows.select(*self.spec.schema.names)), partitions)
+        return self.rewrite_partitions(kept.unionByName(rows.select(*self.spec.schema.names)), partitions, regroup)
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run drafted in full but did not live to install."""
@@ -225,18 +230,18 @@ class Table:
             self._empty(self.spec.schema).write.mode("overwrite").parquet(target.path)
 
     def _write_counted(
-        self, rows: DataFrame, target: Location, mode: str, dynamic: bool = False
+        self, rows: DataFrame, target: Location, mode: str, regroup: bool, dynamic: bool = False
     ) -> tuple[int, set[Partition]]:
         """Write ``rows``. Returns their number and, for a ``dynamic`` overwrite, the partitions that they fill."""
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
         filled = F.collect_set(F.struct(*self._folder_columns)) if dynamic else F.array()
+        rows = rows.select("*", *(self._folder_value(name).alias(name) for name in self._folder_columns))
         # Rebalancing splits a large date over many tasks and merges small ones into few files. In a
         # large table each file so holds one date, and readers skip the others by their statistics.
-        if self.spec.dated_by:
-            folders = {name: self._folder_value(name) for name in self._folder_columns}
-            dated = rows.withColumns({**folders, "_date": self._date()})
+        if regroup and self.spec.dated_by:
+            dated = rows.withColumn("_date", self._date())
             rows = dated.hint("rebalance", "_date", *list(self._folder_columns)[1:]).drop("_date")
-        else:
+        elif regroup:
             rows = rows.hint("rebalance")
         counter = Observation()
         observed = rows.observe(counter, F.count("*").alias("rows"), F.to_json(filled).alias("filled"))
@@ -249,7 +254,8 @@ class Table:
         if order := [*self._folder_columns, *self.spec.order]:
             rows = rows.sortWithinPartitions(*order)
         options = {"partitionOverwriteMode": "dynamic" if dynamic else "static", "maxRecordsPerFile": _ROWS_PER_FILE}
-        rows.write.mode(mode).options(**options).partitionBy(*self._folder_columns).parquet(target.path)
+        writer = rows.write.mode(mode).options(**options).partitionBy(*self._folder_columns)
+        writer.parquet(target.path, compression="zstd")
 
     def _scan(self, source: Location, partitions: Collection[Partition] | None = None) -> DataFrame:
         columns = schema(self.spec.schema, **self._folder_columns)
