@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, sql_frame, sql_rows
 from tests.rows import april, demand, price, quote, reading, stored
 from wattledger.errors import ConvergenceError
-from wattledger.models import clustering, queries, regimes
+from wattledger.models import clustering, negative_prices, queries, regimes
 from wattledger.models.demand_forecast import demand_examples
 from wattledger.models.features import period_conditions
 from wattledger.models.negative_prices import classifier_examples
@@ -167,6 +167,22 @@ def test_classifier_scores_without_features_or_useful_history(history, spark, tm
     assert 0 <= scored.probability <= 0.5
 
 
+def test_classifier_learns_from_every_example_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    history = [price(april(0), 1, market % 3 - 1.0, market=market) for market in range(1000)]
+    feeds = stored(spark, tmp_path, price_records=[*history, price(april(1), 1, -5.0)])
+    sizes, fit = [], LogisticRegression.fit
+
+    def measure_and_fit(estimator, rows):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", measure_and_fit)
+    monkeypatch.setattr(negative_prices, "EXAMPLES_PER_FILE", 10)
+    assert queries.negative_price_classifier(spark, feeds.folder).count() == 1
+    assert sum(sizes) == 1000 + 2
+    assert max(sizes) <= 16 * 10
+
+
 @pytest.mark.sample
 def test_price_forecast_beats_the_market_mean(sample):
     forecast = queries.price_forecast(sample.spark, sample.folder)

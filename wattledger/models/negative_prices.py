@@ -12,6 +12,9 @@ from wattledger.models.features import calendar_features, demand_excess, with_ma
 from wattledger.models.training import feature_vector, score, train
 from wattledger.operators.enrich import SBP
 from wattledger.schemas import PERIOD
+from wattledger.session import small_splits
+
+EXAMPLES_PER_FILE = 200_000
 
 
 def _features() -> dict[str, Column]:
@@ -32,9 +35,14 @@ def classifier_examples(conditions: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def train_classifier(examples: DataFrame, cutoff: dt.date, path: str, max_passes: int = 500) -> None:
-    """Fit a logistic regression to the examples before the cutoff, and save it."""
+    """Fit a logistic regression to the examples before the cutoff, and save it.
+
+    Every pass reads each task's examples from the cache, where they are several times their stored
+    size. Small splits of files that hold ``EXAMPLES_PER_FILE`` at most keep that share bounded.
+    """
     estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=max_passes, tol=1e-4)
-    train(examples, cutoff, estimator, path, (0.0, 1.0), len(_features()))
+    with small_splits(examples.sparkSession):
+        train(examples, cutoff, estimator, path, (0.0, 1.0), len(_features()))
 
 
 def classify_periods(examples: DataFrame, cutoff: dt.date, path: str) -> DataFrame:

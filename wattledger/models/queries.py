@@ -31,7 +31,8 @@ def negative_price_classifier(spark: SparkSession, data_dir: str, cutoff: dt.dat
     """Learn the chance of a negative price from wind, demand and calendar, and score later periods."""
     feeds, path = Feeds(spark, data_dir), Scratch(spark).folder.path
     with Scratch(spark) as scratch:
-        examples = materialise(negative_prices.classifier_examples(scratch.keep(_conditions(feeds)), cutoff))
+        periods = negative_prices.classifier_examples(scratch.keep(_conditions(feeds)), cutoff)
+        examples = materialise(periods, negative_prices.EXAMPLES_PER_FILE)
     negative_prices.train_classifier(examples, cutoff, path)
     return negative_prices.classify_periods(examples, cutoff, path)
 

@@ -41,10 +41,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.discard()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
         """Write ``rows`` here and read them back, which cuts their lineage and fixes their content."""
         path = (self.folder / uuid.uuid4().hex).path
-        rows.write.parquet(path)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+        writer.parquet(path)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
@@ -53,9 +54,9 @@ class Scratch:
         file_system.delete(path, True)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a lazy result that reads them several times."""
-    return Scratch(rows.sparkSession).keep(rows)
+    return Scratch(rows.sparkSession).keep(rows, rows_per_file)
 
 
 @contextmanager
