@@ -5,7 +5,9 @@ import pytest
 from tests.awkward import awkward_feeds
 from tests.compare import assert_matches_sql, assert_same_rows, files_in
 from tests.rows import NOON, april, land, later, price, reading, record, response, stored
+from tests.shuffles import planned_writes, shuffles_of
 from tests.stops import stopped_after_applying, stopped_while_installing
+from wattledger.operators import dealing
 from wattledger.plans.fact.flow import publish_staged
 from wattledger.schemas import STORED_FEEDS
 from wattledger.sources.feeds import FeedStreams
@@ -78,6 +80,22 @@ def test_each_late_reading_is_diverted_once_and_other_days_rest(catch_up, wareho
     assert files_in(warehouse.table(readings.SEEN_READINGS))["day=2026-04-04"] == before["day=2026-04-04"]
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (900, 2)])
+def test_readings_take_one_shuffle_into_bounded_files_unless_most_are_copies(
+    copies, shuffles, catch_up, warehouse, monkeypatch
+):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 100)
+    varied = [reading(april(5), 1, "WIND", float(mw)) for mw in range(200)]
+    repeated = [reading(None, None, None, None, measured=None)] * copies
+    with planned_writes(readings.SEEN_READINGS.name) as plans:
+        catch_up(readings.FEED_DELAYS, fuel_readings=varied + repeated)
+    assert [shuffles_of("generation_mw", plan) for plan in plans] == [shuffles]
+    assert len(files_in(warehouse.table(readings.SEEN_READINGS))["day=2026-04-05"]) in (4, 5)
+
+    delays = catch_up(readings.FEED_DELAYS, fuel_readings=varied[:5] + repeated)
+    assert_same_rows(delays, [(1, april(5), 201, 1, 0, 0)])
+
+
 def test_a_batch_of_one_market_leaves_the_rest_of_its_day_alone(catch_up, warehouse):
     bucket_count(warehouse.root, 10)
     catch_up(fact.LIVE_FACT, price_records=[price(april(5), 1, 50.0, market=market) for market in range(160)])

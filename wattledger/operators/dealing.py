@@ -17,10 +17,10 @@ TASK_ROWS = 1_000_000
 _LEAST_TASK_ROWS = 20_000
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """Enough tasks for ``TASK_ROWS`` rows each at most, and one for every core if the rows are worth that."""
+def task_count(spark: SparkSession, rows: int, task_rows: int | None = None) -> int:
+    """Enough tasks for ``task_rows`` each, by default ``TASK_ROWS``, and one a core if the rows are worth that."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_TASK_ROWS)
-    return max(math.ceil(rows / TASK_ROWS), busy_cores, 1)
+    return max(math.ceil(rows / (task_rows or TASK_ROWS)), busy_cores, 1)
 
 
 class DateTasks:
@@ -31,12 +31,16 @@ class DateTasks:
     """
 
     def __init__(
-        self, spark: SparkSession, rows_by_date: Mapping[dt.date | None, int], together: Sequence[str]
+        self,
+        spark: SparkSession,
+        rows_by_date: Mapping[dt.date | None, int],
+        together: Sequence[str],
+        task_rows: int | None = None,
     ) -> None:
         dates = sorted(filter(None, rows_by_date))
         sizes = [rows_by_date[date] for date in dates]
         *firsts, total = accumulate(sizes, initial=0)
-        self._count = task_count(spark, sum(rows_by_date.values()))
+        self._count = task_count(spark, sum(rows_by_date.values()), task_rows)
         self._share = max(math.ceil(total / self._count), 1)
         self._together = together
         columns = pa.schema({"_span_date": pa.date32(), "_span_first": pa.int64(), "_span_rows": pa.int64()})

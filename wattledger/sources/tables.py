@@ -107,7 +107,7 @@ class Table:
             rows = self._scan(self.location, self.partitions() - drafted).unionByName(self._scan(draft))
         if first or last:
             first_partition = first.replace(day=1) if first and self.spec.grain == "month" else first
-            rows = rows.where(within(self.spec.grain, first_partition, last) & within(self._date(), first, last))
+            rows = rows.where(within(self.spec.grain, first_partition, last) & within(self.row_date(), first, last))
         return rows.select(*self.spec.schema.names)
 
     def write(self, rows: DataFrame, mode: WriteMode = "replace", regroup: bool = True) -> int:
@@ -145,6 +145,11 @@ class Table:
         names = [self.spec.grain, "bucket"] if by_bucket else self._folder_columns
         return {Partition(*row) for row in rows.select(*map(self._folder_value, names)).distinct().collect()}
 
+    def row_date(self) -> Column:
+        """The date that places a row in this table."""
+        dated_by = self.spec.dated_by
+        return utc_date(dated_by) if self.spec.schema[dated_by].dataType == TIMESTAMP else F.col(dated_by)
+
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of these partitions, for a writer: an interrupted rewrite is finished first.
 
@@ -239,7 +244,7 @@ class Table:
         # Rebalancing splits a large date over many tasks and merges small ones into few files. In a
         # large table each file so holds one date, and readers skip the others by their statistics.
         if regroup and self.spec.dated_by:
-            dated = rows.withColumn("_date", self._date())
+            dated = rows.withColumn("_date", self.row_date())
             rows = dated.hint("rebalance", "_date", *list(self._folder_columns)[1:]).drop("_date")
         elif regroup:
             rows = rows.hint("rebalance")
@@ -290,14 +295,10 @@ class Table:
         span = f"{self.spec.grain}={partition.start or _NULL_FOLDER}"
         return span if partition.bucket is None else f"{span}/bucket={partition.bucket}"
 
-    def _date(self) -> Column:
-        dated_by = self.spec.dated_by
-        return utc_date(dated_by) if self.spec.schema[dated_by].dataType == TIMESTAMP else F.col(dated_by)
-
     def _folder_value(self, name: str) -> Column:
         if name == "bucket":
             return F.pmod(F.hash(F.col("market_id").cast("long")), F.lit(self._buckets))
-        return month_of(self._date()) if name == "month" else self._date()
+        return month_of(self.row_date()) if name == "month" else self.row_date()
 
     @cached_property
     def _buckets(self) -> int:

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattledger.operators import dealing
 from wattledger.sources.scratch import cached
 from wattledger.sources.tables import Partition, Table, TableSpec
 from wattledger.sources.warehouse import Warehouse
@@ -62,5 +63,21 @@ def remember(table: Table, rows: DataFrame) -> set[Partition]:
         partitions = table.partitions_of(batch, by_bucket=True)
         # Narrowing the stored rows to those of the batch first means that a small batch never shuffles them.
         seen = table.read_partitions(partitions).intersect(batch)
-        table.write(batch.subtract(seen), "append")
+        same = [F.col(f"batch.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in batch.columns]
+        unseen = batch.alias("batch").join(seen.alias("seen"), same, "left_anti")
+        table.write(_distinct_by_date(unseen, batch, table.row_date()), "append", regroup=False)
     return partitions
+
+
+def _distinct_by_date(rows: DataFrame, batch: DataFrame, date: Column) -> DataFrame:
+    """The distinct ``rows``, a part of ``batch``, in tasks of bounded size that each hold few dates.
+
+    One shuffle does both, and brings all copies of a row to one task. If a date has too many copies
+    for that, well beyond the error of their estimate, the tasks that hold them drop them first.
+    """
+    dates = batch.groupBy(date).agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*batch.columns))).collect()
+    repetitive = any(count - distinct > max(dealing.TASK_ROWS, count / 5) for _, count, distinct in dates)
+    sizes = {day: distinct if repetitive else count for day, count, distinct in dates}
+    # A task holds its rows to compare them as well as to sort them, so it takes half the usual number.
+    tasks = dealing.DateTasks(rows.sparkSession, sizes, rows.columns, dealing.TASK_ROWS // 2)
+    return tasks.deal(rows.distinct(), date) if repetitive else tasks.deal(rows, date).distinct()
