@@ -45,6 +45,13 @@ def test_cutting_and_a_tiny_cache_change_no_id(name):
     agree()
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_the_next_text_does_not_cut_trailing_white_space(name):
+    tokenizer, texts = Tokenizer.from_file(tokenizer_file(name)), ["\n\n", ".", "a  ", "", "b\n\n", "c"]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded(CachingEncoder(tokenizer.to_str(), capacity=8), texts) == expected
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     vocabulary = {piece: number for number, piece in enumerate(["s", " ", "o", "s ", "s o"])}
     spanning = Tokenizer(models.BPE(vocabulary, [("s", " "), ("s ", "o")]))

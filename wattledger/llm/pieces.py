@@ -45,12 +45,13 @@ def cut_pieces(texts: pa.Array) -> Words:
     data, offsets = raw_bytes(texts)
     classes = classify(data, _CLASSES)
     this, following = classes[:-1], classes[1:]
-    before_word = following < _LINE_SPACE
-    line_space = before_word & (this == _LINE_SPACE)
     begins = np.zeros(len(data) + 1, bool)
-    begins[:-2] = line_space | (before_word & (this == _BLANK))
-    begins[1:-1] |= line_space | ((this == _LETTER) & (following == _STOP))
     begins[offsets] = True
+    # White space that ends a text is before no word, whatever the next text begins with.
+    before_word = (following < _LINE_SPACE) & ~begins[1:-1]
+    line_space = before_word & (this == _LINE_SPACE)
+    begins[:-2] |= line_space | (before_word & (this == _BLANK))
+    begins[1:-1] |= line_space | ((this == _LETTER) & (following == _STOP))
     cuts = np.flatnonzero(begins)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     encoded = pieces.dictionary_encode()
