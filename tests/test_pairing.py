@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, final_plan
+from wattledger.operators import dealing
 from wattledger.sources.scratch import Scratch
 from wattledger.streaming.prices import pair_prices_with_demand
 
@@ -46,3 +47,24 @@ def test_a_crowded_hour_is_paired_across_tasks(spark, settings, prices, demand):
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == prices * demand
     assert max(sizes) < sum(sizes) / 2
+
+
+@pytest.mark.parametrize("tile_records", [2, 2000], ids=["busy day", "quiet day"])
+def test_more_records_make_more_tasks_and_quiet_days_are_not_multiplied(spark, monkeypatch, tile_records):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 100)
+    # Stored, as the job's records are. Spark would plan constant keys out of the join.
+    feeds = (Scratch(spark).keep(published(spark, [(period, 0) for period in range(1000)])) for _ in range(2))
+    pairs = pair_prices_with_demand(*feeds, Scratch(spark), tile_records=tile_records)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) <= 100
+    assert ("Generate" in final_plan(pairs)) == (tile_records == 2)
+
+
+def test_busy_and_quiet_days_are_each_paired_once(spark):
+    market = (F.col("settlement_period") > 1).cast("long")
+    prices = published(spark, [(1, 0), (1, 5), (1, 99), (2, 0), (3, 0)]).withColumn("market_id", market)
+    demand = published(spark, [(1, 10), (1, 11), (2, -10), (3, 11)]).withColumn("market_id", market)
+    pairs = pair_prices_with_demand(prices, demand, Scratch(spark), 10, tile_records=4)
+    expected = [(0, 0), (1, 0), (1, 1), (2, None), (3, 2), (4, None)]
+    assert_same_rows(pairs.select("price_record_id", "demand_record_id"), expected)

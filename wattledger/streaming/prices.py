@@ -4,15 +4,18 @@ A record may be redelivered in any later batch, so both jobs remember the distin
 day, and derive a touched day's result from those.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.clock import SECOND_MICROS
+from wattledger.operators import dealing
 from wattledger.operators.enrich import SBP
 from wattledger.operators.joins import lookup
 from wattledger.operators.periods import PUBLICATION_ORDER, keyed
-from wattledger.schemas import DATE, DOUBLE, INT, LONG, PERIOD, PERIOD_KEY, STRING, TIMESTAMP, schema
+from wattledger.schemas import DATE, DAY, DOUBLE, INT, LONG, PERIOD, PERIOD_KEY, STRING, TIMESTAMP, schema
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import live_table, remember, start_job, state_table
@@ -21,6 +24,9 @@ PAIRING_SECONDS = 3600
 TILE_RECORDS = 2048
 
 _BUCKET = (*PERIOD, "bucket")
+_TILE = (*_BUCKET, "price_salt", "demand_salt")
+_RECORD_IDS = ("price_record_id", "demand_record_id")
+_PAIR = (*_RECORD_IDS, *(f"price.{name}" for name in PERIOD), SBP, "demand_mw")
 _RECORD = schema(PERIOD_KEY, record_id=LONG, published_at=TIMESTAMP, sbp_gbp_mwh=DOUBLE)
 
 ALERTS = live_table(
@@ -89,37 +95,70 @@ def pair_prices_with_demand(
 ) -> DataFrame:
     """Pair distinct records of one period that were published at most ``seconds`` apart.
 
-    A price without a partner keeps one row. The join key includes a bucket of publication time, so
-    records of a much-revised period are only compared with those published near them. A crowded
-    bucket is salted into tiles of about ``tile_records`` of each feed, which changes no result.
-    The result reads the list of such buckets from ``scratch``.
+    A price without a partner keeps one row. A market-day of up to ``tile_records`` records is simply
+    joined by period, and a busier one in tiles, which changes no result. The result reads the lists
+    of busy days and crowded buckets from ``scratch``.
     """
     reach = seconds * SECOND_MICROS
-    micros = F.unix_micros("published_at")
-    bucket = F.floor(micros / reach)
-    left = prices.select(
-        *PERIOD, bucket.alias("bucket"), micros.alias("price_at"), F.col("record_id").alias("price_record_id"), SBP
-    )
-    right = demand.select(
-        *PERIOD,
-        F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("bucket"),
-        micros.alias("demand_at"),
-        F.col("record_id").alias("demand_record_id"),
-        "demand_mw",
-    )
+    micros, record_id = F.unix_micros("published_at"), F.col("record_id")
+    left = prices.select(*PERIOD, micros.alias("price_at"), record_id.alias("price_record_id"), SBP)
+    right = demand.select(*PERIOD, micros.alias("demand_at"), record_id.alias("demand_record_id"), "demand_mw")
+
+    days = scratch.keep(left.select(*DAY).union(right.select(*DAY)).groupBy(*DAY).count())
+    is_busy = F.col("count") > tile_records
+    records = dict(days.groupBy(F.when(is_busy, "busy").otherwise("quiet")).sum("count").collect())
+    tiled = None
+    if "busy" in records:
+        busy_days = scratch.keep(days.where(is_busy).select(*DAY))
+        busy = (lookup(side, busy_days, DAY, "left_semi") for side in (left, right))
+        tiled = _pair_in_tiles(*busy, records["busy"], scratch, reach, tile_records)
+        left, right = (lookup(side, busy_days, DAY, "left_anti") for side in (left, right))
+    pairs = _join_close(left, right, PERIOD, records.get("quiet", 0), reach).select(*_PAIR)
+    return pairs if tiled is None else pairs.unionByName(tiled)
+
+
+def _pair_in_tiles(
+    prices: DataFrame, demand: DataFrame, records: int, scratch: Scratch, reach: int, tile_records: int
+) -> DataFrame:
+    """Pair feeds of ``records`` rows in all, however many of them one period has.
 
-    def is_close(demand_at: Column) -> Column:
-        return F.coalesce(F.abs(F.col("price_at") - demand_at) <= reach, F.lit(False))
+    The join key includes a bucket of publication time, so records of a much-revised period are only
+    compared with those published near them. A crowded bucket is salted into tiles of about
+    ``tile_records`` of each feed.
+    """
+    bucket = F.floor(F.col("demand_at") / reach)
+    left = prices.withColumn("bucket", F.floor(F.col("price_at") / reach))
+    right = demand.withColumn("bucket", F.explode(F.array(bucket - 1, bucket, bucket + 1)))
+    bucketed = _in_bounded_tasks(left.unionByName(right, allowMissingColumns=True), _RECORD_IDS, 3 * records)
+    crowds = scratch.keep(_crowded_buckets(bucketed, reach, tile_records))
+    (tiles,) = crowds.agg(F.sum(F.col("price_salts") * F.col("demand_salts"))).first()
 
-    crowds = scratch.keep(_crowded_buckets(left.unionByName(right, allowMissingColumns=True), reach, tile_records))
     left, right = _tiled(left, crowds, "price", "demand"), _tiled(right, crowds, "demand", "price")
-    same_tile = [F.col(f"price.{name}") == F.col(f"demand.{name}") for name in (*_BUCKET, "price_salt", "demand_salt")]
-    # A broadcast would leave all tiles of a bucket in the task that read its prices.
-    pairs = left.join(right.hint("merge"), [*same_tile, is_close(F.col("demand_at"))], "left")
+    pairs = _join_close(left, right, _TILE, 3 * records + 2 * tile_records * (tiles or 0), reach)
     # A price lies in several tiles. Only its first reports it as unmatched, and only if no other has a partner.
-    unmatched = (F.col("price.demand_salt") == 0) & ~is_close(F.col("price.before")) & ~is_close(F.col("price.after"))
-    kept = pairs.where(F.col("demand_at").isNotNull() | unmatched)
-    return kept.select("price_record_id", "demand_record_id", *(f"price.{name}" for name in PERIOD), SBP, "demand_mw")
+    has_partner = _is_close("price.before", reach) | _is_close("price.after", reach)
+    unmatched = (F.col("price.demand_salt") == 0) & ~has_partner
+    return pairs.where(F.col("demand_at").isNotNull() | unmatched).select(*_PAIR)
+
+
+def _join_close(prices: DataFrame, demand: DataFrame, keys: Sequence[str], rows: int, reach: int) -> DataFrame:
+    """Left-join at most ``rows`` rows in all, as ``price`` and ``demand``, on ``keys`` and nearness in time."""
+    left, right = (_in_bounded_tasks(side, keys, rows) for side in (prices, demand))
+    same_keys = [F.col(f"price.{name}") == F.col(f"demand.{name}") for name in keys]
+    # A broadcast would leave all tiles of a bucket in the task that read its prices.
+    partners = right.hint("merge").alias("demand")
+    return left.alias("price").join(partners, [*same_keys, _is_close("demand_at", reach)], "left")
+
+
+def _in_bounded_tasks(records: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    # Spark sizes tasks by compressed bytes, which take many times as much memory to sort or group.
+    if rows <= dealing.TASK_ROWS:
+        return records
+    return records.repartition(dealing.task_count(records.sparkSession, rows), *keys)
+
+
+def _is_close(demand_at: str, reach: int) -> Column:
+    return F.coalesce(F.abs(F.col("price_at") - F.col(demand_at)) <= reach, F.lit(False))
 
 
 def _crowded_buckets(records: DataFrame, reach: int, tile_records: int) -> DataFrame:
@@ -142,7 +181,7 @@ def _tiled(records: DataFrame, crowds: DataFrame, feed: str, other: str) -> Data
     """Each record with one salt of its own feed, once for every salt of the other."""
     ours, theirs = (F.coalesce(f"{name}_salts", F.lit(1)) for name in (feed, other))
     salted = lookup(records, crowds, _BUCKET).withColumn(f"{feed}_salt", F.pmod(F.xxhash64(f"{feed}_record_id"), ours))
-    return salted.withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), theirs - 1))).alias(feed)
+    return salted.withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), theirs - 1)))
 
 
 def apply_pair_batch(warehouse: Warehouse, batch: DataFrame) -> None:
