@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from tests.compare import assert_same_rows, files_in
+from tests.reads import rows_read
 from tests.rows import april, price, stored
 from tests.stops import stopped_while_installing
 from wattledger.errors import TableExistsError
@@ -78,6 +79,20 @@ def test_replacing_a_market_clears_the_months_that_it_leaves(table, frame):
     assert_same_rows(table.read(), [ROWS[2], ROWS[4], (1, april(3), 9.0)])
 
 
+def test_months_that_gain_rows_are_not_searched_for_rows_to_drop(spark, table, frame):
+    table.write(frame([(1, april(5), float(level)) for level in range(1000)]), "append")
+    with rows_read(spark) as counts:
+        table.replace_matching(frame([(1, april(3), 9.0)]), MARKET)
+    assert 1000 < sum(counts) < 2000
+    assert_same_rows(table.read(), [ROWS[2], ROWS[4], (1, april(3), 9.0)])
+
+
+def test_repeated_and_null_keys_in_a_scope_drop_nothing_more(table, frame):
+    table.write(frame([(None, april(-40), 6.0)]), "append")
+    table.replace_matching(frame([]), MARKET, frame([(1, None, None), (1, None, None), (None, None, None)]))
+    assert_same_rows(table.read(), [ROWS[2], ROWS[4], (None, april(-40), 6.0)])
+
+
 def test_undated_rows_are_replaced_like_any_others(table, frame):
     table.write(frame([(1, None, 6.0), (2, None, 7.0)]), "append")
     table.replace_matching(frame([(1, april(3), 9.0)]), MARKET)

@@ -2,10 +2,12 @@
 
 import gzip
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tests.compare import assert_same_rows, files_in
+from tests.reads import rows_read
 from tests.rows import april, land, later, price, quote, quote_file, reading, record, response, stored
 from tests.shuffles import planned_writes, shuffles_of
 from tests.stops import stopped_before_writing, stopped_while_installing
@@ -15,8 +17,10 @@ from wattledger.plans.fact.build import fact_of
 from wattledger.plans.fact.flow import publish_staged
 from wattledger.plans.fact.publish import publish_fact
 from wattledger.plans.ingest.landing import land_quotes, land_responses
+from wattledger.plans.ingest.staging import rejects_table
 from wattledger.plans.updates import merges, queries, refresh, routine
 from wattledger.schemas import COMMODITIES, STAGED_FUEL, STAGED_PRICES
+from wattledger.sources.tables import Table
 from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, FACT_POWER_MARKET, STG_FUEL_MIX, STG_SYSTEM_PRICES
 
 MARCH = "month=2026-03-01"
@@ -78,6 +82,26 @@ def test_the_routine_update_publishes_revisions_and_can_be_rerun_after_a_stop(sp
     assert_same_rows(published, [(april(-40), 50.0, None, 10.0), (april(1), 99.0, 100.0, None)])
 
 
+def test_a_merge_reads_its_records_and_finds_its_months_once(spark, warehouse, tmp_path):
+    sound = [record(april(1), 1, fuelType="WIND", generation=5)] * 1000
+    # Made-up faults: a record without a date, one without a fuel, and a body that is cut off.
+    faulty = [record(None, 1, fuelType="WIND"), record(april(1), 1)]
+    answers = [response("FUELINST", april(1), sound + faulty), response("FUELINST", april(2), '{"data": [')]
+    archive = land_responses(stored(spark, tmp_path / "feeds", api_responses=answers), warehouse)
+
+    searching = mock.patch.object(Table, "partitions_of", autospec=True, side_effect=Table.partitions_of)
+    with rows_read(spark) as counts, searching as searches:
+        routine.merge_responses(archive, warehouse)
+    assert 1000 < sum(counts) < 2000
+    assert [call.args[0].spec for call in searches.call_args_list] == [STG_SYSTEM_PRICES, STG_FUEL_MIX]
+    assert_same_rows(warehouse.table(STG_FUEL_MIX).read(), [(1, april(1), 1, "WIND", 5.0)] * 1000)
+    rejects = warehouse.table(rejects_table(STG_FUEL_MIX)).read().select("request_date", "position", "reason")
+    assert_same_rows(
+        rejects, [(april(1), 1000, "invalid_date"), (april(1), 1001, "invalid_fuel_type"), (april(2), None, "bad_json")]
+    )
+    assert warehouse.table(STG_SYSTEM_PRICES).read().isEmpty()
+
+
 def test_readings_are_stored_without_a_shuffle(spark, tmp_path):
     feeds = stored(spark, tmp_path, fuel_readings=[reading(april(day), 1, "WIND", 1.0) for day in (0, 1)])
     split = spark.conf.get("spark.sql.files.maxPartitionBytes")

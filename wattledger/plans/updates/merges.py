@@ -18,7 +18,7 @@ from wattledger.schemas import COMMODITIES, DATE, DAY, DOUBLE, LONG, PERIOD, STA
 from wattledger.session import small_splits
 from wattledger.sources.responses import usable
 from wattledger.sources.scratch import cached
-from wattledger.sources.tables import Table, TableSpec
+from wattledger.sources.tables import TableSpec
 from wattledger.sources.warehouse import DIM_COMMODITY_PRICES, STG_FUEL_MIX, STG_SYSTEM_PRICES, Warehouse
 
 PRICE_CHANGES = TableSpec("stg_system_prices_changes", schema(STAGED_PRICES, outcome=STRING))
@@ -29,10 +29,10 @@ _PRICES = ("sbp_gbp_mwh", "ssp_gbp_mwh")
 _QUOTE = ("gas_p_per_therm", "carbon_eur_per_tco2", "eur_gbp")
 
 
-def _with_stored(source: DataFrame, table: Table, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add the ``stored`` values of each key, and whether the table's rows of that key all ``agree`` on them."""
+def _with_stored(source: DataFrame, target: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add the ``stored`` values of each key, and whether the target's rows of that key all ``agree`` on them."""
     version = F.struct(*values)
-    rows = table.read_partitions(table.partitions_of(source)).groupBy(*keys)
+    rows = target.groupBy(*keys)
     stored = rows.agg(F.max(version).alias("stored"), (F.min(version) == F.max(version)).alias("agree"))
     return source.join(stored, list(keys), "left")
 
@@ -57,9 +57,12 @@ def upsert_prices(source: DataFrame, warehouse: Warehouse) -> DataFrame:
     same = F.col("agree") & (stored == F.struct(*_PRICES))
     outcome = F.when(stored.isNull(), "inserted").when(same, "unchanged").otherwise("updated")
     with cached(source):
-        changes.write(_with_stored(source, table, PERIOD, _PRICES).withColumn("outcome", outcome))
-    table.replace_matching(changes.read(), PERIOD)
-    return _with_outcomes(table.read(), changes.read().select(*PERIOD, "outcome"), PERIOD)
+        months = table.partitions_of(source)
+        compared = _with_stored(source, table.read_partitions(months), PERIOD, _PRICES)
+        changes.write(compared.withColumn("outcome", outcome))
+    incoming = changes.read()
+    table.replace_matching(incoming, PERIOD, scope=incoming, landing_in=months)
+    return _with_outcomes(table.read(), incoming.select(*PERIOD, "outcome"), PERIOD)
 
 
 def replace_fuel_days(source: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -69,10 +72,11 @@ def replace_fuel_days(source: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table, changes = warehouse.table(STG_FUEL_MIX), warehouse.table(FUEL_CHANGES)
     with small_splits(warehouse.spark), cached(source):
-        stored_days = table.read_partitions(table.partitions_of(source)).select(*DAY).distinct()
+        months = table.partitions_of(source)
+        stored_days = table.read_partitions(months).select(*DAY).distinct()
         replaced = stored_days.withColumn("outcome", F.lit("replaced"))
         changes.write(source.select(*DAY).distinct().join(replaced, list(DAY), "left").fillna({"outcome": "added"}))
-        table.replace_matching(source, DAY, changes.read(), regroup=False)
+        table.replace_matching(source, DAY, changes.read(), landing_in=months, regroup=False)
 
     summary = totals_with_periods(table.read(), DAY, generation_sum=F.sum("generation_mw"))
     days = _with_outcomes(summary, changes.read(), DAY)
@@ -94,10 +98,11 @@ def upsert_commodities(source: DataFrame, warehouse: Warehouse, params: MarketPa
         "old_cost": running_cost(stored, params),
     }
     with cached(source):
-        changes.write(_with_stored(source, table, DAY, _QUOTE).withColumns(resolved))
+        months = table.partitions_of(source)
+        target = table.read_partitions(months)
+        changes.write(_with_stored(source, target, DAY, _QUOTE).withColumns(resolved))
     incoming = changes.read().select(*COMMODITIES.names)
-    months = table.partitions_of(incoming)
-    merged = table.read_partitions(months).join(incoming, list(DAY), "left_anti").unionByName(incoming)
+    merged = target.join(incoming, list(DAY), "left_anti").unionByName(incoming)
     check_dimension(merged)
     table.rewrite_partitions(merged, months)
 

@@ -26,7 +26,8 @@ def merge_responses(
     with Scratch(warehouse.spark) as scratch:
         entries = {}
         for dataset in (PRICE_DATASET, FUEL_DATASET):
-            entries[dataset] = scratch.keep(current_entries(archive.read(dataset, first, last), dataset))
+            fetched = current_entries(archive.read(dataset, first, last), dataset)
+            entries[dataset] = scratch.keep_apart(fetched, "reason")
             set_aside(entries[dataset], dataset, warehouse)
         merges.upsert_prices(merges.fetched_prices(entries[PRICE_DATASET]), warehouse)
         merges.replace_fuel_days(usable(entries[FUEL_DATASET]).select(*STAGED_FUEL.names), warehouse)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.sources.folders import Location
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named in ``spark.checkpoint.dir``.
@@ -48,6 +50,18 @@ class Scratch:
         writer.parquet(path)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_apart(self, rows: DataFrame, column: str) -> DataFrame:
+        """Keep ``rows`` in a folder for each of a column's few values, so that a filter on it reads no others."""
+        spark, path = self.folder.spark, (self.folder / uuid.uuid4().hex).path
+        earlier = spark.conf.get(_OPEN_FILES)
+        try:
+            # With a file open in each folder, a task need not sort its rows by folder first.
+            spark.conf.set(_OPEN_FILES, 16)
+            rows.write.partitionBy(column).parquet(path)
+        finally:
+            spark.conf.set(_OPEN_FILES, earlier)
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
     def discard(self) -> None:
         """Remove this folder, which holds only what was put there since it was named."""
         file_system, path = self.folder.resolve()

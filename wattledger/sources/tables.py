@@ -201,15 +201,18 @@ class Table:
         """Drop the stored rows whose ``keys`` occur in ``scope``, by default in ``rows``, and add ``rows``.
 
         Only partitions that gain or lose a row are rewritten, and doing the same again changes
-        nothing. A caller that knows which partitions ``rows`` are ``landing_in`` saves a pass.
+        nothing. A ``scope`` should name each key once. A caller that knows which partitions ``rows``,
+        and the dates among the keys, are ``landing_in`` saves a pass.
         """
-        scope = (rows if scope is None else scope).select(*keys).distinct()
-        if self.spec.dated_by in keys:
-            partitions = self.partitions_of(scope)
-        else:
+        scope = rows.select(*keys).distinct() if scope is None else scope.select(*keys)
+        dated = self.spec.dated_by in keys
+        partitions = self.partitions_of(scope if dated else rows) if landing_in is None else landing_in
+        if not dated:
             self.recover()
-            losing = self.partitions_of(lookup(self.read(), scope, keys, "left_semi"))
-            partitions = losing | (self.partitions_of(rows) if landing_in is None else landing_in)
+            # Those that gain a row are rewritten anyway, so only the others are searched for rows to drop.
+            if others := self.partitions() - partitions:
+                dropped = lookup(self.read_partitions(others), scope, keys, "left_semi")
+                partitions = partitions | self.partitions_of(dropped)
         kept = lookup(self.read_partitions(partitions), scope, keys, "left_anti")
         return self.rewrite_partitions(kept.unionByName(rows.select(*self.spec.schema.names)), partitions, regroup)
 
