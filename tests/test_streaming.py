@@ -1,6 +1,9 @@
 """Arrival order, batch boundaries and restarts change no streaming result."""
 
+from unittest import mock
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_feeds
 from tests.compare import assert_matches_sql, assert_same_rows, files_in
@@ -80,6 +83,28 @@ def test_each_late_reading_is_diverted_once_and_other_days_rest(catch_up, wareho
     assert files_in(warehouse.table(readings.SEEN_READINGS))["day=2026-04-04"] == before["day=2026-04-04"]
 
 
+def test_the_delay_monitor_reads_the_feed_once_and_does_not_hash_small_days(spark, warehouse, tmp_path):
+    rows = [reading(april(5), 1, "WIND", 1.0, published=later(gap)) for gap in range(100)]
+    feeds = FeedStreams(spark, stored(spark, tmp_path, fuel_readings=rows).folder)
+    with mock.patch.object(F, "approx_count_distinct", side_effect=F.approx_count_distinct) as estimate:
+        job = start_named_job(readings.FEED_DELAYS.name, feeds, warehouse)
+        job.awaitTermination()
+    assert sum(progress.numInputRows for progress in job.recentProgress) == len(rows)
+    assert not estimate.called
+    assert_same_rows(warehouse.table(readings.FEED_DELAYS).read(), [(1, april(5), 100, 0, 39, 5940)])
+
+
+def test_the_delay_monitor_takes_empty_batches_and_counts_rows_with_nulls_once(catch_up, warehouse, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 4)
+    assert catch_up(readings.FEED_DELAYS).isEmpty()
+    late = reading(None, None, None, None, market=None, published=later(61))
+    unpublished = reading(april(5), 1, "WIND", 1.0, published=None)
+    for copies in (9, 1):
+        delays = catch_up(readings.FEED_DELAYS, fuel_readings=[late, late] + [unpublished] * copies)
+        assert_same_rows(delays, [(None, april(5), 1, 0, 1, 3660), (1, None, 1, 0, 0, None)])
+    assert warehouse.table(readings.LATE_READINGS).read().count() == 1
+
+
 @pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (900, 2)])
 def test_readings_take_one_shuffle_into_bounded_files_unless_most_are_copies(
     copies, shuffles, catch_up, warehouse, monkeypatch

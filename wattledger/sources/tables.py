@@ -150,6 +150,10 @@ class Table:
         dated_by = self.spec.dated_by
         return utc_date(dated_by) if self.spec.schema[dated_by].dataType == TIMESTAMP else F.col(dated_by)
 
+    def row_bucket(self) -> Column:
+        """The bucket of a row's market, even where buckets have no folders."""
+        return self._folder_value("bucket")
+
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of these partitions, for a writer: an interrupted rewrite is finished first.
 

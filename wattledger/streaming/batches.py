@@ -1,6 +1,8 @@
 """What the streaming jobs share: starting a query, and two repeatable ways to absorb a batch."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattledger.operators import dealing
+from wattledger.schemas import MARKET
 from wattledger.sources.scratch import cached
 from wattledger.sources.tables import Partition, Table, TableSpec
 from wattledger.sources.warehouse import Warehouse
@@ -58,26 +61,48 @@ def accumulate(table: Table, partials: DataFrame, batch_id: int, keys: Sequence[
 
 
 def remember(table: Table, rows: DataFrame) -> set[Partition]:
-    """Append the rows that a table of distinct rows does not hold yet. Returns their days and buckets."""
-    with cached(rows.select(*table.spec.schema.names)) as batch:
-        partitions = table.partitions_of(batch, by_bucket=True)
+    """Append the rows that a table of distinct rows does not hold yet. Returns their days and buckets.
+
+    Rows that the caller has cached are not cached a second time.
+    """
+    batch = rows.select(*table.spec.schema.names)
+    with nullcontext() if rows.is_cached else cached(batch):
+        partitions, sizes = _extent(table, batch)
         # Narrowing the stored rows to those of the batch first means that a small batch never shuffles them.
         seen = table.read_partitions(partitions).intersect(batch)
         same = [F.col(f"batch.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in batch.columns]
         unseen = batch.alias("batch").join(seen.alias("seen"), same, "left_anti")
-        table.write(_distinct_by_date(unseen, batch, table.row_date()), "append", regroup=False)
+        table.write(_distinct_by_date(unseen, batch, table.row_date(), sizes), "append", regroup=False)
     return partitions
 
 
-def _distinct_by_date(rows: DataFrame, batch: DataFrame, date: Column) -> DataFrame:
+def _extent(table: Table, batch: DataFrame) -> tuple[set[Partition], Counter]:
+    """The days and buckets of a batch, and its number of rows on each date, from a single pass."""
+    # One market and one time of a group name the partition of all its rows.
+    example = (F.min(name).alias(name) for name in (*MARKET, table.spec.dated_by))
+    grouped = batch.groupBy(table.row_date().alias("_date"), table.row_bucket().alias("_bucket"))
+    groups = grouped.agg(F.count("*").alias("_rows"), *example).toArrow()
+    sizes = Counter()
+    for group in groups.to_pylist():
+        sizes[group["_date"]] += group["_rows"]
+    if not sizes:
+        return set(), sizes
+    return table.partitions_of(batch.sparkSession.createDataFrame(groups).coalesce(1), by_bucket=True), sizes
+
+
+def _distinct_by_date(rows: DataFrame, batch: DataFrame, date: Column, sizes: Counter) -> DataFrame:
     """The distinct ``rows``, a part of ``batch``, in tasks of bounded size that each hold few dates.
 
     One shuffle does both, and brings all copies of a row to one task. If a date has too many copies
     for that, well beyond the error of their estimate, the tasks that hold them drop them first.
     """
-    dates = batch.groupBy(date).agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*batch.columns))).collect()
-    repetitive = any(count - distinct > max(dealing.TASK_ROWS, count / 5) for _, count, distinct in dates)
-    sizes = {day: distinct if repetitive else count for day, count, distinct in dates}
+    estimates = {}
+    # Only a date with more rows than a task takes can have too many copies.
+    if large := [day for day, count in sizes.items() if count > dealing.TASK_ROWS]:
+        dates = batch.where(date.isin(large) | date.isNull()).groupBy(date)
+        estimates = dict(dates.agg(F.approx_count_distinct(F.xxhash64(*batch.columns))).collect())
+    repetitive = any(sizes[day] - estimates[day] > max(dealing.TASK_ROWS, sizes[day] / 5) for day in estimates)
+    sizes = {**sizes, **estimates} if repetitive else sizes
     # A task holds its rows to compare them as well as to sort them, so it takes half the usual number.
     tasks = dealing.DateTasks(rows.sparkSession, sizes, rows.columns, dealing.TASK_ROWS // 2)
     return tasks.deal(rows.distinct(), date) if repetitive else tasks.deal(rows, date).distinct()

@@ -125,9 +125,10 @@ def apply_delay_batch(warehouse: Warehouse, readings: DataFrame) -> None:
     Repeats share their publication time, so only the days of publication in the batch are compared.
     """
     is_late = F.col("delay_seconds") > LATE_AFTER_SECONDS
-    remember(warehouse.table(LATE_READINGS), readings.withColumn("delay_seconds", _delay_seconds()).where(is_late))
     seen = warehouse.table(SEEN_READINGS)
-    touched = remember(seen, readings)
+    with cached(readings):
+        remember(warehouse.table(LATE_READINGS), readings.withColumn("delay_seconds", _delay_seconds()).where(is_late))
+        touched = remember(seen, readings)
     timed = seen.read_partitions(touched).withColumn("delay_seconds", _delay_seconds())
     delays = timed.groupBy(*MARKET, utc_date("published_at").alias("publish_date")).agg(
         F.count("*").alias("readings"),
