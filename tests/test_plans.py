@@ -7,11 +7,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import final_plan
+from tests.compare import assert_matches_sql, final_plan
+from tests.rows import april, later, reading, stored
 from wattledger.catalog import all_queries
+from wattledger.operators import dealing
 from wattledger.operators.joins import sort_rows
 from wattledger.plans.fact import views
 from wattledger.plans.fact.build import build_fact, fact_of
+from wattledger.plans.supply import fuels
+from wattledger.plans.supply.expected_sql import DAILY_FUEL_ENERGY
 from wattledger.schemas import PERIOD
 from wattledger.sources.responses import ResponseArchive
 
@@ -102,6 +106,37 @@ def test_days_meet_only_the_cells_within_their_reach(plan_of):
     assert join_keys and all("," in keys for keys in join_keys)
 
 
+def test_daily_energy_takes_one_shuffle_with_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 40)
+    for tasks in (2, 6):
+        rows = [reading(april(day), 1, "WIND", 1.0) for day in range(10 * tasks)]
+        plan = final_plan(fuels.daily_fuel_energy(stored(spark, tmp_path / str(tasks), fuel_readings=rows).readings()))
+        assert re.findall(r"Exchange \w+\(.*, (\d+)\)", plan) == [str(tasks)]
+
+
+def test_a_crowded_day_of_readings_is_not_sent_to_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 40)
+    crowded = [reading(april(1), 1, "WIND", float(mw), measured=later(mw % 7)) for mw in range(30)] * 2
+    usual = [reading(april(2), 1, "WIND", 1.0), reading(april(1), 1, "WIND", 2.0, market=2)]
+    feeds = stored(spark, tmp_path, fuel_readings=[*crowded, reading(april(1), 2, "CCGT", 5.0), *usual])
+    frame = type(feeds.readings())
+    with mock.patch.object(frame, "repartition", autospec=True, side_effect=frame.repartition) as by_day:
+        energy = fuels.daily_fuel_energy(feeds.readings())
+    assert [call.args[0].count() for call in by_day.call_args_list] == [len(usual)]
+    assert assert_matches_sql(energy, DAILY_FUEL_ENERGY, tmp_path) == 4
+
+
+@pytest.mark.parametrize(("copies", "fuels_found"), [(0, 0), (1, 2), (9, 2)])
+def test_daily_energy_skips_nulls_and_copies_on_days_of_any_size(copies, fuels_found, spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 40)
+    sound = reading(april(1), 1, "WIND", 1.0)
+    nullable = ("settlement_date", "settlement_period", "fuel_type", "generation_mw", "reading_at")
+    odd = [reading(april(1), 1, "wind", 1.0), reading(april(1), 99, "", -1.0)]
+    rows = [sound, *odd, *({**sound, name: None} for name in nullable)]
+    energy = fuels.daily_fuel_energy(stored(spark, tmp_path, fuel_readings=rows * copies).readings())
+    assert assert_matches_sql(energy, DAILY_FUEL_ENERGY, tmp_path) == fuels_found
+
+
 def test_a_hot_period_is_split_in_both_joins_of_the_fact(spark, awkward, settings, tmp_path):
     settings(
         {

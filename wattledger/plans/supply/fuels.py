Shuffle each reading once in daily_fuel_energy

Symptom: daily_fuel_energy shuffled about nineteen times the bytes of its input, in tasks that grew with it.
Evidence: At ten times sf0.1 its three groupings and its window each had a shuffle, of 449, 246, 77 and 6 MB. Few readings have a second version, so the first two moved nearly every row.
Fix: One shuffle by market and day now serves all four steps. A count over those two columns sizes the tasks, and a day too large for one task is still reduced step by step across all of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1162 -> 785 s, shuffle 9.94 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 805 -> 705 MB; at 6 GB of input CPU 6133 -> 3366 s, shuffle 61.32 -> 14.65 GB, spill 14.91 -> 0.00 GB, read 2.45 -> 2.70 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 1174 -> 705 MB; with hot keys, at 1 GB of input CPU 1079 -> 692 s, shuffle 9.94 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 805 -> 705 MB.

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.clock import PERIOD_HOURS
 from wattledger.functions.columns import all_present, percentage
+from wattledger.operators import dealing
 from wattledger.operators.generation import filed_readings, fuel_name
+from wattledger.operators.joins import lookup
 from wattledger.schemas import DAY, PERIOD
+from wattledger.sources.scratch import Scratch, materialise
 
 FUEL_GROUPS = ("wind", "gas", "nuclear", "interconnector", "other")
 
@@ -16,13 +19,31 @@ def daily_fuel_energy(readings: DataFrame) -> DataFrame:
 
     Versions share their period, fuel and ``reading_at``; the latest published wins, then the greatest.
     A period's energy is half an hour at the mean of its readings.
+
+    Every step stays within a market-day, so one shuffle by that serves them all. A count over those two
+    columns first sizes the tasks, and finds the days too large for one. These are shuffled step by step,
+    which drops copies where they are read and spreads the rest over all tasks.
     """
+    spark = readings.sparkSession
+    complete = filed_readings(readings).where(all_present("generation_mw", "reading_at", "published_at"))
+    # A task holds its rows for the sort and for each grouping at once, so it takes a quarter of the usual number.
+    task_rows = dealing.TASK_ROWS // 4
+    is_crowded = F.col("count") > task_rows
+    with Scratch(spark) as scratch:
+        sizes = scratch.keep(readings.where(all_present(*DAY)).groupBy(*DAY).count())
+        rows = dict(sizes.groupBy(F.when(is_crowded, "crowded").otherwise("usual")).sum("count").collect())
+        tasks = dealing.task_count(spark, rows.get("usual", 0), task_rows)
+        if "crowded" not in rows:
+            return _energy_by_day(complete.repartition(tasks, *DAY))
+        crowded_days = materialise(sizes.where(is_crowded).select(*DAY))
+    usual, crowded = (lookup(complete, crowded_days, DAY, how) for how in ("left_anti", "left_semi"))
+    return _energy_by_day(usual.repartition(tasks, *DAY)).unionByName(_energy_by_day(crowded))
+
+
+def _energy_by_day(readings: DataFrame) -> DataFrame:
     last_version = F.max(F.struct("published_at", "generation_mw"))
-    kept = (
-        filed_readings(readings)
-        .where(all_present("generation_mw", "reading_at", "published_at"))
-        .groupBy(*PERIOD, fuel_name().alias("fuel"), "reading_at")
-        .agg(last_version["generation_mw"].alias("mw"), F.count("*").alias("versions"))
+    kept = readings.groupBy(*PERIOD, fuel_name().alias("fuel"), "reading_at").agg(
+        last_version["generation_mw"].alias("mw"), F.count("*").alias("versions")
     )
     periods = kept.groupBy(*PERIOD, "fuel").agg(
         F.count("*").alias("readings"), F.sum("versions").alias("versions"), F.avg("mw").alias("mw")
